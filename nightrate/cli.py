@@ -42,12 +42,13 @@ JOB_MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules."""
+    """Every job by name: the job modules' public functions of a session and a data folder."""
     return {
         name: job
         for module in JOB_MODULES
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
