@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nightrate.functions.sql import literal
 from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
 from nightrate.runtime import materialize
@@ -16,6 +19,26 @@ from nightrate.runtime import materialize
 FEWEST_ROWS_PER_TASK = 2_500
 MOST_ROWS_PER_TASK = 500_000
 
+VECTOR = "_vector"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The ``slots`` of the feature array that a model reads, less their ``centres`` if given."""
+
+    slots: tuple[int, ...]
+    centres: tuple[float, ...] = ()
+
+    def add_vector(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the selected features as an MLlib vector."""
+        values = f"transform(array({', '.join(map(str, self.slots))}), slot -> features[slot])"
+        if self.centres:
+            centres = f"array({', '.join(map(literal, self.centres))})"
+            values = f"zip_with({values}, {centres}, (value, centre) -> value - centre)"
+        # Told the size, MLlib does not run a job to find it out.
+        size = {"ml_attr": {"num_attrs": len(self.slots)}}
+        return rows.select("*", array_to_vector(F.expr(values)).alias(VECTOR, metadata=size))
+
 
 @dataclass(frozen=True)
 class Matrix:
@@ -27,6 +50,7 @@ class Matrix:
     rows: DataFrame
     names: tuple[str, ...]
     n_rows: int
+    prepared_for: Selection | None = None
 
     @classmethod
     def store(cls, rows: DataFrame, names: Sequence[str], key: Sequence[str]) -> Matrix:
@@ -38,6 +62,22 @@ class Matrix:
         ordered = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
         return cls(materialize(ordered), tuple(names), n_rows)
 
+    def select(self, features: Collection[str] | None) -> Selection:
+        """The selection of ``features``, by default all, always in the order of ``names``."""
+        wanted = self.names if features is None else features
+        return Selection(tuple(sorted(map(self.names.index, wanted))))
+
+    def vectors(self, selection: Selection) -> DataFrame:
+        """The rows with the MLlib vector of ``selection``."""
+        if selection == self.prepared_for:
+            return self.rows
+        return selection.add_vector(self.rows.drop(VECTOR) if self.prepared_for else self.rows)
+
+    def prepare(self, features: Collection[str]) -> Matrix:
+        """The same matrix with the vectors of ``features`` stored, ahead of many fits on them."""
+        selection = self.select(features)
+        return replace(self, rows=materialize(self.vectors(selection)), prepared_for=selection)
+
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""
         fold = fold_number("id", n_folds)
@@ -45,9 +85,10 @@ class Matrix:
 
         def cut(number: int) -> tuple[Matrix, Matrix]:
             inside = sizes.get(number, 0)
+            outside = self.n_rows - inside
             return (
-                Matrix(self.rows.where(f"{fold} != {number}"), self.names, self.n_rows - inside),
-                Matrix(self.rows.where(f"{fold} = {number}"), self.names, inside),
+                replace(self, rows=self.rows.where(f"{fold} != {number}"), n_rows=outside),
+                replace(self, rows=self.rows.where(f"{fold} = {number}"), n_rows=inside),
             )
 
         return [cut(number) for number in range(n_folds)]

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from nightrate.functions.aggregates import regression_metrics
-from nightrate.functions.sql import literal
-from nightrate.models.matrix import Matrix
-from nightrate.operators.columns import aggregate, derive
+from nightrate.models.matrix import VECTOR, Matrix, Selection
+from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.splitting import hash_bucket
 from nightrate.settings import Boosting, Forest, Ridge
 
@@ -28,39 +25,30 @@ INTERCEPT = "(intercept)"
 # With early stopping, one id in this many is watched instead of fitted.
 WATCHED_ONE_IN = 8
 
-_VECTOR = "_vector"
-
 
 @dataclass(frozen=True)
 class Regressor:
-    """A model fitted on ``features``, which it picks out of arrays in ``names`` order.
+    """A model fitted on a ``selection`` from feature arrays in ``names`` order.
 
-    ``centres`` are subtracted from features first. Without train rows there is no ``model``,
-    and every prediction is null.
+    Without train rows there is no ``model``, and every prediction is null.
     """
 
     model: Model | None
     names: tuple[str, ...]
-    features: tuple[str, ...]
-    centres: Mapping[str, float] = field(default_factory=dict)
+    selection: Selection
+
+    @property
+    def features(self) -> list[str]:
+        return [self.names[slot] for slot in self.selection.slots]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` from their ``features``."""
-        if self.model is None:
-            return derive(rows, prediction="CAST(NULL AS DOUBLE)")
-        return self.model.transform(self.vectors(rows)).drop(_VECTOR)
+        return self._apply(self.selection.add_vector(rows)).drop(VECTOR)
 
     def score(self, matrix: Matrix) -> Scores:
         """``n_rows``, ``r2``, ``mse``, ``mae`` and ``mape`` on all rows of ``matrix``."""
-        metrics = aggregate(self.predict(matrix.rows), **regression_metrics("label", "prediction"))
-        return metrics.collect()[0].asDict()
-
-    def vectors(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the vector that MLlib reads."""
-        slots = ", ".join(str(self.names.index(name)) for name in self.features)
-        centres = ", ".join(literal(self.centres.get(name, 0.0)) for name in self.features)
-        picked = f"zip_with(array({slots}), array({centres}), (at, centre) -> features[at] - centre)"
-        return rows.withColumn(_VECTOR, array_to_vector(F.expr(picked)))
+        predicted = self._apply(matrix.vectors(self.selection))
+        return project(predicted, **regression_metrics("label", "prediction")).collect()[0].asDict()
 
     @cached_property
     def importances(self) -> dict[str, float]:
@@ -77,22 +65,31 @@ class Regressor:
         """A ridge model's intercept and its weight for each of ``names``, in raw units."""
         if self.model is None:
             return {}
-        weights = dict(zip(self.features, map(float, self.model.coefficients.toArray())))
-        shift = sum(weight * self.centres[name] for name, weight in weights.items())
-        return {INTERCEPT: self.model.intercept - shift} | dict.fromkeys(self.names, 0.0) | weights
+        weights = self.model.coefficients.toArray()
+        return {
+            INTERCEPT: self.model.intercept - float(weights @ self.selection.centres),
+            **dict.fromkeys(self.names, 0.0),
+            **dict(zip(self.features, weights.tolist())),
+        }
 
     def errors_by_tree(self, matrix: Matrix) -> list[float]:
         """A boosted model's mean squared error when cut to its first 1, 2, ... trees."""
         if self.model is None or not matrix.n_rows:
             return []
-        return list(self.model.evaluateEachIteration(self.vectors(matrix.rows), "squared"))
+        return list(self.model.evaluateEachIteration(matrix.vectors(self.selection), "squared"))
+
+    def _apply(self, vectors: DataFrame) -> DataFrame:
+        if self.model is None:
+            return derive(vectors, prediction="CAST(NULL AS DOUBLE)")
+        return self.model.transform(vectors)
 
 
 def fit(method: Method, train: Matrix, features: Collection[str] | None = None) -> Regressor:
     """Fit on ``features``, by default all. Their order does not affect the model."""
-    chosen = tuple(name for name in train.names if features is None or name in features)
-    blank = Regressor(None, train.names, chosen)
-    return _FITTERS[type(method)](method, blank, train) if train.n_rows else blank
+    selection = train.select(features)
+    if not train.n_rows:
+        return Regressor(None, train.names, selection)
+    return _FITTERS[type(method)](method, train, selection)
 
 
 def refit_on_top(method: Method, train: Matrix, ranker: Regressor, count: int) -> Regressor:
@@ -107,7 +104,7 @@ def refit_on_top(method: Method, train: Matrix, ranker: Regressor, count: int) -
     return ranker
 
 
-def fit_on_all_rows(method: Boosting, train: Matrix, features: Sequence[str]) -> Regressor:
+def fit_on_all_rows(method: Boosting, train: Matrix, features: Collection[str]) -> Regressor:
     """Let early stopping choose the number of trees, then grow that many with nothing held out."""
     stopped = fit(method, train, features)
     if method.stop_tolerance is None or stopped.model is None:
@@ -116,7 +113,7 @@ def fit_on_all_rows(method: Boosting, train: Matrix, features: Sequence[str]) ->
     return fit(replace(method, iterations=n_trees, stop_tolerance=None), train, features)
 
 
-def _fit_ridge(method: Ridge, blank: Regressor, train: Matrix) -> Regressor:
+def _fit_ridge(method: Ridge, train: Matrix, selection: Selection) -> Regressor:
     """Solve the normal equations exactly.
 
     Constant features would make them singular and are left out, which gives them weight 0.
@@ -124,22 +121,21 @@ def _fit_ridge(method: Ridge, blank: Regressor, train: Matrix) -> Regressor:
     """
     cells = train.rows.selectExpr("posexplode(array_prepend(features, label)) AS (at, value)")
     moments = aggregate(cells, "at", mean="avg(value)", std="stddev_pop(value)")
-    label, *others = sorted(moments.collect())
-    columns = dict(zip(train.names, others))
-    varying = tuple(name for name in blank.features if columns[name].std > 0) or blank.features[:1]
-    centred = replace(blank, features=varying, centres={n: columns[n].mean for n in varying})
+    label, *columns = sorted(moments.collect())
+    varying = [slot for slot in selection.slots if columns[slot].std > 0] or selection.slots[:1]
+    centred = Selection(tuple(varying), tuple(columns[slot].mean for slot in varying))
 
     # MLlib averages the squared errors and measures the label in standard deviations.
     penalty = method.alpha * label.std / train.n_rows
     estimator = LinearRegression(
-        featuresCol=_VECTOR, solver="normal", standardization=False, regParam=penalty
+        featuresCol=VECTOR, solver="normal", standardization=False, regParam=penalty
     )
-    return replace(centred, model=estimator.fit(centred.vectors(train.rows)))
+    return Regressor(estimator.fit(train.vectors(centred)), train.names, centred)
 
 
-def _fit_forest(method: Forest, blank: Regressor, train: Matrix) -> Regressor:
+def _fit_forest(method: Forest, train: Matrix, selection: Selection) -> Regressor:
     estimator = RandomForestRegressor(
-        featuresCol=_VECTOR,
+        featuresCol=VECTOR,
         numTrees=method.n_trees,
         maxDepth=method.depth,
         minInstancesPerNode=method.min_leaf_rows,
@@ -147,14 +143,15 @@ def _fit_forest(method: Forest, blank: Regressor, train: Matrix) -> Regressor:
         maxBins=method.n_bins,
         featureSubsetStrategy="all",
         bootstrap=True,
+        cacheNodeIds=True,
         seed=method.seed,
     )
-    return replace(blank, model=estimator.fit(blank.vectors(train.rows)))
+    return Regressor(estimator.fit(train.vectors(selection)), train.names, selection)
 
 
-def _fit_boosting(method: Boosting, blank: Regressor, train: Matrix) -> Regressor:
+def _fit_boosting(method: Boosting, train: Matrix, selection: Selection) -> Regressor:
     estimator = GBTRegressor(
-        featuresCol=_VECTOR,
+        featuresCol=VECTOR,
         lossType="squared",
         maxIter=method.iterations,
         maxDepth=method.depth,
@@ -163,11 +160,12 @@ def _fit_boosting(method: Boosting, blank: Regressor, train: Matrix) -> Regresso
         maxBins=method.n_bins,
         seed=method.seed,
     )
-    rows = blank.vectors(train.rows)
+    rows = train.vectors(selection)
     if method.stop_tolerance is not None:
-        estimator.setParams(validationIndicatorCol="watched", validationTol=method.stop_tolerance)
+        tolerance = method.stop_tolerance * method.learning_rate
+        estimator.setParams(validationIndicatorCol="watched", validationTol=tolerance)
         rows = _mark_watched(rows, train.n_rows)
-    return replace(blank, model=estimator.fit(rows))
+    return Regressor(estimator.fit(rows), train.names, selection)
 
 
 def _mark_watched(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -10,7 +10,6 @@ from nightrate.operators.correlation import correlations
 from nightrate.operators.splitting import IS_TRAIN, THREE_WAY
 from nightrate.plans.calendar import transforms as nights
 from nightrate.plans.exploration import transforms as explore
-from nightrate.plans.features.categories import top_train_values
 from nightrate.plans.features.table import Engineered
 from nightrate.plans.listings.columns import NUMERIC
 from nightrate.plans.listings.transforms import unusable
@@ -93,7 +92,6 @@ def _exploration(
         "price_box_stats": lambda: explore.price_boxes(explored),
         "category_counts": lambda: explore.category_shares(explored),
         "frequent_property_types": lambda: explore.frequent_types(seasonal),
-        "top_categories": lambda: top_train_values(seasonal, settings.kept_categories),
         "amenity_vocabulary": lambda: explore.amenity_tokens(prepared.explored),
         "amenity_price_gap": lambda: explore.amenity_gaps(prepared.explored),
         "avg_price_per_date": lambda: nights.daily_prices(calendar),

@@ -27,7 +27,7 @@ WEEKS_PER_YEAR = 52
 PEAK_WEEKS = 12
 
 # Whole cents add up exactly, so a sum depends on neither the number nor the order of rows.
-_CENTS = "price * 100"
+_CENTS = "IF(rint(price * 100) / 100 = price, rint(price * 100), price * 100)"
 
 
 def nights(calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,18 +90,17 @@ def listing_seasons(calendar: DataFrame, summer_weeks: tuple[int, int]) -> DataF
         name: f"FILTER (WHERE summer = {summer} AND weekend = {weekend})"
         for name, (summer, weekend) in PERIODS.items()
     }
-    mean_cents = f"avg({_CENTS})"
 
     def filled_mean(only: str) -> str:
-        gaps = f"(count(*) {only} - count(price) {only})"
-        cents = f"coalesce(sum({_CENTS}) {only}, 0) + {gaps} * {mean_cents}"
-        return f"try_divide({cents}, count(*) {only}) / 100"
+        gaps = f"(count(*) {only} - count(cents) {only})"
+        total = f"coalesce(sum(cents) {only}, 0) + {gaps} * avg(cents)"
+        return f"try_divide({total}, count(*) {only}) / 100"
 
     totals = aggregate(
-        add_date_features(nights(calendar), summer_weeks),
+        derive(add_date_features(nights(calendar), summer_weeks), cents=_CENTS),
         "listing_id",
         occupancy="avg(available)",
-        n_priced="count(price)",
+        n_priced="count(cents)",
         **{f"n_{name}": f"count(*) {only}" for name, only in in_period.items()},
         **{f"price_{name}": filled_mean(only) for name, only in in_period.items()},
     )

@@ -14,6 +14,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.parent.rglob("*.sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def definition_names() -> list[str]:
+    """The names that ``sql_definition`` takes."""
+    return sorted(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """One self-contained statement over views named like the input tables."""
     steps: dict[str, str] = {}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.errors import DataQualityError
 from nightrate.functions.sql import all_filled
+from nightrate.models.matrix import Selection
 from nightrate.models.regressors import Regressor
 from nightrate.operators.columns import project
 from nightrate.operators.outliers import Bounds
@@ -56,10 +57,11 @@ class PriceModel:
             features=f"transform({vector}, value -> coalesce(value, 0))",
         )
         predicted = self.regressor.predict(vectors)
+        price = "IF(scored, prediction, NULL)"
         gaps = catalog.incomplete(features, ["id"], _LISTING_NUMBERS)
         dropped = unusable(listings).select("id", "reason")
         return Quotes(
-            project(predicted, *catalog.ROW_KEY, "scored", prediction="IF(scored, prediction, NULL)"),
+            project(predicted, *catalog.ROW_KEY, "scored", prediction=price),
             dropped.unionByName(project(gaps, "id", reason="concat('no_', column_name)")),
         )
 
@@ -85,5 +87,6 @@ class PriceModel:
         recipe = Recipe(**{**learned, "price_bounds": Bounds(**learned["price_bounds"])})
         trees = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
         names = catalog.feature_names(recipe.categories)
-        regressor = Regressor(trees, names, tuple(description["features"]))
-        return cls(regressor, recipe, override(DEFAULTS, description["settings"]))
+        selection = Selection(tuple(map(names.index, description["features"])))
+        settings = override(DEFAULTS, description["settings"])
+        return cls(Regressor(trees, names, selection), recipe, settings)

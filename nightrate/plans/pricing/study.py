@@ -132,7 +132,8 @@ class Study:
     def search(self, features: Sequence[str]) -> list[selection.Trial]:
         """Cross-validate randomly drawn boosting settings on the train rows."""
         drawn = selection.draw_settings(self.settings.boosting, self.settings.search)
-        return selection.cross_validate(drawn, self.dataset.train, self.settings.n_folds, features)
+        train = self.dataset.train.prepare(features)
+        return selection.cross_validate(drawn, train, self.settings.n_folds, features)
 
     def search_table(self, trials: Sequence[selection.Trial]) -> DataFrame:
         best = selection.best_trial(trials)

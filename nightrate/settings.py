@@ -37,7 +37,7 @@ class Forest:
     depth: int = 12
     min_leaf_rows: int = 5
     min_leaf_share: float = 0.005
-    n_bins: int = 32
+    n_bins: int = 16
     seed: int = 12
 
 
@@ -46,7 +46,8 @@ class Boosting:
     """Boosted trees with squared error.
 
     With ``stop_tolerance`` set, ``iterations`` is the most trees allowed: boosting ends at
-    the first tree that cuts the error on held-out listings by less than that fraction.
+    the first tree that cuts the error on held-out listings by less than the fraction
+    ``stop_tolerance * learning_rate``, which asks the same of a tree at every rate.
     """
 
     iterations: int = 15
@@ -67,7 +68,7 @@ class Search:
     learning_rates: tuple[float, ...] = (0.01, 0.02, 0.03, 0.04)
     iterations: tuple[int, ...] = (50, 100, 300, 600, 1000, 2000)
     n_draws: int = 10
-    stop_tolerance: float | None = 0.01
+    stop_tolerance: float | None = 0.25
     seed: int = 12
 
 
@@ -120,8 +121,11 @@ def override(settings: Group, changes: Mapping[str, Any]) -> Group:
     for name, value in changes.items():
         if name not in known:
             raise ValueError(f"Unknown setting {name!r}; choose from {sorted(known)}")
+        current = getattr(settings, name)
+        if isinstance(value, Mapping) != dataclasses.is_dataclass(current):
+            raise ValueError(f"Setting {name!r} cannot be {value!r}; it is now {current!r}")
         if isinstance(value, Mapping):
-            values[name] = override(getattr(settings, name), value)
+            values[name] = override(current, value)
         else:
             values[name] = tuple(value) if isinstance(value, list) else value
     return dataclasses.replace(settings, **values)

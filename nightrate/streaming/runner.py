@@ -24,6 +24,9 @@ def catch_up(
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        # Nothing has landed yet. An empty batch gives the table its columns.
+        write(stream.sparkSession.createDataFrame([], stream.schema), -1)
     return table.read()
 
 
