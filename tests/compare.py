@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from nightrate.sources.schemas import TABLES
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as plain tuples, in a repeatable order."""
-    return sorted(map(tuple, frame.collect()), key=_sort_key)
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -30,13 +31,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                parts = path / "*.parquet" if path.is_dir() else path
+                database.execute(f"CREATE VIEW {name} AS FROM '{parts}'")
         return pa.table(database.sql(statement))
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless the frame has the statement's column names, types and rows."""
-    found, wanted = frame.toArrow(), run_sql(statement, data_dir)
+def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
+    """Fail unless both have the same column names, types and rows."""
     assert _columns(found) == _columns(wanted)
     assert_rows(_tuples(found), _tuples(wanted))
 
@@ -50,7 +53,7 @@ def _tuples(table: pa.Table) -> Iterable[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    return tuple(f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row)
+    return tuple(f"{value + 0:.7g}" if isinstance(value, float) else repr(value) for value in row)
 
 
 def _same(found, wanted) -> bool:
