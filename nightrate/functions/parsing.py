@@ -7,7 +7,6 @@ from nightrate.functions.sql import one_of
 PLAIN_NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 SIGNED_NUMBER = rf"[+-]?{PLAIN_NUMBER}(?:[eE][+-]?[0-9]+)?"
 SIGNED_INTEGER = r"[+-]?[0-9]+"
-ISO_DATE = r"\d\d\d\d-\d\d-\d\d"
 
 # The ways in which CSV exports write a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -49,8 +48,22 @@ def leading_year(text: str) -> str:
 
 
 def is_date(text: str) -> str:
-    """Whether the text is a real day written as yyyy-MM-dd; never null."""
-    return f"({_cast_if(text, ISO_DATE, 'DATE')} IS NOT NULL)"
+    """Whether the text is a real day written as yyyy-MM-dd; never null.
+
+    A cast also takes short fields, padding and a trailing time. None of those fits in ten
+    bytes with both dashes in place and a digit last, which is far cheaper to test than a
+    pattern on every night of the calendar.
+    """
+    fifth, eighth, tenth = (f"substr(binary({text}), {at}, 1)" for at in (5, 8, 10))
+    checks = (
+        f"try_cast({text} AS DATE) IS NOT NULL",
+        f"octet_length({text}) = 10",
+        f"{fifth} = binary('-')",
+        f"{eighth} = binary('-')",
+        f"{tenth} >= binary('0')",
+        f"{tenth} <= binary('9')",
+    )
+    return f"({' AND '.join(checks)})"
 
 
 def null_if_missing(text: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from nightrate.functions.parsing import matches, number
 from nightrate.functions.sql import one_of, quoted
 from nightrate.operators.columns import aggregate, derive, project, unpivot
+from nightrate.runtime import small_frame
 
 # Eighteen digits always fit a 64-bit integer.
 SAFE_INTEGER = "[+-]?[0-9]{1,18}"
@@ -21,8 +22,9 @@ def numeric_profile(texts: DataFrame, keep_text: Collection[str] = ()) -> DataFr
     """
     filled = unpivot(texts, texts.columns).where("value IS NOT NULL")
     # One null per column keeps every column in the result, even when there are no rows.
-    blank = project(texts.sparkSession.range(1), **dict.fromkeys(texts.columns, "string(NULL)"))
-    cells = filled.unionByName(unpivot(blank, texts.columns))
+    names = ({"column_name": name} for name in texts.columns)
+    blanks = small_frame(texts.sparkSession, names, "column_name string, value string")
+    cells = filled.unionByName(blanks)
     counts = aggregate(
         derive(cells, parsed=number("value")),
         "column_name",

@@ -7,14 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nightrate.functions.sql import quoted
+from nightrate.operators.columns import aggregate
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest by the ``precedence`` expressions, null being least.
+    """The row of each key that is greatest by the ``precedence`` columns, null being least.
 
-    Spark keeps one row per key in every partition before it shuffles, so the copies of a hot
-    key never gather in one task.
+    The other columns settle ties, so the choice never depends on row order. It is made within
+    every partition first, so the copies of a hot key never gather in one task.
     """
-    order = ", ".join(f"{value} DESC NULLS LAST" for value in precedence)
-    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    others = [name for name in rows.columns if name not in (*key, *precedence)]
+    compared = ", ".join(map(quoted, [*precedence, *others]))
+    winners = aggregate(rows, *key, _winner=f"max(struct({compared}))")
+    return winners.selectExpr(
+        *(quoted(name) if name in key else f"_winner.{quoted(name)}" for name in rows.columns)
+    )

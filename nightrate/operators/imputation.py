@@ -21,17 +21,22 @@ def fill_table(rows: DataFrame, mean: Sequence[str] = (), mode: Sequence[str] =
     equally frequent values the smallest wins. A column without values has a null fill.
     """
 
-    def cell(column: str, strategy: str) -> str:
-        is_text = isinstance(rows.schema[column].dataType, StringType)
+    texts = {field.name for field in rows.schema if isinstance(field.dataType, StringType)}
+    strategies = dict.fromkeys(mean, "mean") | dict.fromkeys(mode, "mode")
+
+    def cell(column: str, value: str) -> str:
         return record(
             column_name=literal(column),
-            strategy=literal(strategy),
-            number=f"CAST({'NULL' if is_text else quoted(column)} AS DOUBLE)",
-            text=f"CAST({quoted(column) if is_text else 'NULL'} AS STRING)",
+            strategy=literal(strategies[column]),
+            number=f"double({'NULL' if column in texts else value})",
+            text=f"string({value if column in texts else 'NULL'})",
         )
 
-    cells = rows.selectExpr(
-        as_rows([cell(name, "mean") for name in mean] + [cell(name, "mode") for name in mode])
+    # A weightless blank per column keeps every column in the result, even without rows.
+    values = as_rows(cell(name, quoted(name)) for name in strategies)
+    blanks = as_rows(cell(name, "NULL") for name in strategies)
+    cells = rows.selectExpr("1 AS weight", values).unionByName(
+        rows.sparkSession.sql(f"SELECT 0 AS weight, {blanks}")
     )
     candidates = aggregate(
         derive(cells, candidate="IF(strategy = 'mode', number, NULL)"),
@@ -41,7 +46,7 @@ def fill_table(rows: DataFrame, mean: Sequence[str] = (), mode: Sequence[str] =
         "candidate",
         number=steady_mean("number"),
         n_filled="count(number) + count(text)",
-        n_rows="count(*)",
+        n_rows="sum(weight)",
     )
     winners = aggregate(
         candidates,

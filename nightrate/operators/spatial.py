@@ -45,15 +45,11 @@ def locate(rows: DataFrame, lat: str, lon: str) -> DataFrame:
 def radius_join(sites: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Every located site and place strictly under ``radius_km`` apart, with their ``km``."""
     reach = _reach(radius_km)
-    filed = _file_by_cube(places.where("x IS NOT NULL"), reach, low="{}", high="{}")
-    filed = filed.withColumnsRenamed({axis: f"place_{axis}" for axis in AXES})
+    placed = places.where("x IS NOT NULL").withColumnsRenamed({a: f"place_{a}" for a in AXES})
+    filed = _file_by_cube(placed, reach, "place_{}", "place_{}")
+    probes = _probes(sites.where("x IS NOT NULL"), sites.columns, filed, reach)
     squared = _sum_of_squares("{0} - place_{0}")
-    pairs = tiled_join(
-        _in_own_cube(sites.where("x IS NOT NULL"), reach),
-        measure(filed),
-        "cube",
-        f"{squared} < {literal(reach**2)}",
-    )
+    pairs = tiled_join(probes, filed, "cube", f"{squared} < {literal(reach**2)}")
     columns = [name for name in sites.columns + places.columns if name not in AXES]
     return project(pairs, *columns, km=surface_km(squared))
 
@@ -75,7 +71,7 @@ class RadiusIndex:
         self._sums = {name: f"sum({quoted(name)})" for name in totals}
         positions = aggregate(places.where("x IS NOT NULL"), *AXES, **totals)
         top, *deeper = self._levels(materialize(positions), crowd)
-        self._top = measure(_file_by_cube(top.drop("cube"), self._reach, "min_{}", "max_{}"))
+        self._top = _file_by_cube(top.drop("cube"), self._reach, "min_{}", "max_{}")
         self._deeper: list[Measured] = [measure(level) for level in deeper]
 
     def totals(self, sites: DataFrame, key: str) -> DataFrame:
@@ -86,7 +82,7 @@ class RadiusIndex:
         touched = f"{nearest} < {limit}"
         on_edge = f"(block IS NOT NULL AND {farthest} >= {limit})"
 
-        probes = _in_own_cube(project(sites, key, *AXES), self._reach)
+        probes = _probes(project(sites, key, *AXES), [key], self._top, self._reach)
         met = [tiled_join(probes, self._top, "cube", touched, "left")]
         for level in self._deeper:
             opened = project(met[-1].where(on_edge), key, *AXES, cube="block")
@@ -151,11 +147,19 @@ def _search_side(reach: float) -> float:
     return max(2 * reach, SMALLEST_CUBE_KM)
 
 
-def _in_own_cube(sites: DataFrame, reach: float) -> DataFrame:
+def _probes(sites: DataFrame, identity: list[str], filed: Measured, reach: float) -> DataFrame:
+    """The sites under their own ``cube``.
+
+    A site is a few bytes but meets hundreds of places, so partitions that are sized by bytes
+    are too few. Unless the join shuffles anyway, sites are spread out by their ``identity``.
+    """
+    if filed.fits_broadcast:
+        n_tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sites = sites.repartition(n_tasks, *identity)
     return derive(sites, cube=f"coalesce({_cube_at(AXES, _search_side(reach))}, {NO_CUBE})")
 
 
-def _file_by_cube(entries: DataFrame, reach: float, low: str, high: str) -> DataFrame:
+def _file_by_cube(entries: DataFrame, reach: float, low: str, high: str) -> Measured:
     """Repeat each entry for every ``cube`` within ``reach`` of its box.
 
     ``low`` and ``high`` give the names of the box's corners, with ``{}`` for the axis.
@@ -166,7 +170,9 @@ def _file_by_cube(entries: DataFrame, reach: float, low: str, high: str) -> Data
         first = f"floor(({low.format(axis)} - {margin}) / {side})"
         last = f"floor(({high.format(axis)} + {margin}) / {side})"
         entries = entries.selectExpr("*", f"explode(sequence({first}, {last})) AS {step}")
-    return derive(entries, cube=_cube_number(steps)).drop(*steps)
+    filed = derive(entries, cube=_cube_number(steps)).drop(*steps)
+    # Sorted, the entries of a cube lie side by side in the join's hash table.
+    return measure(filed.sortWithinPartitions("cube"))
 
 
 def _cube_at(position: tuple[str, ...], side: float) -> str:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.plans.calendar import transforms
 from nightrate.plans.calendar.captures import LatestCalendar, deliveries
-from nightrate.plans.quality.transforms import unreadable_calendar_rows
-from nightrate.runtime import concurrently
 from nightrate.settings import DEFAULTS, Settings
 from nightrate.sources.inputs import read_table
 from nightrate.sources.workspace import Workspace
@@ -21,13 +19,8 @@ def clean_calendar(
     ``reports/unreadable_nights`` holds the raw rows that were set aside for their date, and
     those whose price could not be read and so counts as a gap.
     """
-    calendar = read_table(spark, data_dir, "calendar")
-    workspace, problems = Workspace(spark, output_dir), unreadable_calendar_rows(calendar)
-    cleaned, _ = concurrently(
-        spark,
-        lambda: transforms.clean(calendar),
-        lambda: workspace.report("unreadable_nights", problems, settings.strict),
-    )
+    cleaned, problems = transforms.clean_and_audit(read_table(spark, data_dir, "calendar"))
+    Workspace(spark, output_dir).report("unreadable_nights", problems, settings.strict)
     return cleaned
 
 

@@ -16,6 +16,7 @@ from nightrate.functions.parsing import flag, is_date, money
 from nightrate.functions.sql import as_rows, record
 from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.joins import lookup_join, measure
+from nightrate.runtime import materialize
 
 # The periods of the year as (summer, weekend), by name.
 PERIODS = {"base": (0, 0), "weekend": (0, 1), "summer": (1, 0), "summer_weekend": (1, 1)}
@@ -28,6 +29,7 @@ PEAK_WEEKS = 12
 
 # Whole cents add up exactly, so a sum depends on neither the number nor the order of rows.
 _CENTS = "IF(rint(price * 100) / 100 = price, rint(price * 100), price * 100)"
+_MEAN_PRICE = f"avg({_CENTS}) / 100"
 
 
 def nights(calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -44,11 +46,29 @@ def nights(calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean(calendar: DataFrame) -> DataFrame:
     """``nights`` with gaps filled by the listing's mean price; never-priced listings go."""
-    typed = nights(calendar)
-    means = aggregate(typed, "listing_id", mean_price=f"avg({_CENTS}) / 100")
-    with_means = lookup_join(typed, measure(means), "listing_id", needed="price IS NULL")
-    filled = derive(with_means, price="coalesce(price, mean_price)").drop("mean_price")
-    return filled.where("price IS NOT NULL")
+    means = aggregate(nights(calendar), "listing_id", mean_price=_MEAN_PRICE)
+    return _fill(calendar, means)
+
+
+def clean_and_audit(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both ``clean`` and ``unreadable``, for which the scan that takes the means serves too."""
+    judged = project(
+        _with_reason(calendar),
+        "listing_id",
+        faulty="IF(reason IS NULL, NULL, struct(* EXCEPT (_amount)))",
+        price="_amount",
+    )
+    totals = materialize(
+        aggregate(judged, "listing_id", "faulty", n_rows="count(*)", mean_price=_MEAN_PRICE)
+    )
+    means = project(totals.where("faulty IS NULL"), "listing_id", "mean_price")
+    return _fill(calendar, means), totals.where("faulty IS NOT NULL").select("faulty.*", "n_rows")
+
+
+def unreadable(calendar: DataFrame) -> DataFrame:
+    """Each distinct raw row whose date or price cannot be read, with ``reason`` and ``n_rows``."""
+    faulty = _with_reason(calendar).where("reason IS NOT NULL")
+    return aggregate(faulty, *calendar.columns, "reason", n_rows="count(*)")
 
 
 def add_date_features(rows: DataFrame, summer_weeks: tuple[int, int]) -> DataFrame:
@@ -75,7 +95,7 @@ def occupancy(calendar: DataFrame) -> DataFrame:
         n_available="sum(available)",
         occupancy="sum(available) / count(*)",
         n_priced="count(price)",
-        avg_price=f"avg({_CENTS}) / 100",
+        avg_price=_MEAN_PRICE,
     )
 
 
@@ -150,17 +170,19 @@ def peak_seasons(calendar: DataFrame, listings: DataFrame, n_weeks: int = PEAK_W
     weeks = _listing_weeks(calendar).where(f"week <= {WEEKS_PER_YEAR}").join(markets, "listing_id")
     prices = aggregate(weeks, "market", "week", price="sum(cents) / sum(n_rows) / 100")
 
-    starts = derive(prices, first_week=f"explode(sequence(1, {WEEKS_PER_YEAR}))")
-    inside = f"pmod(week - first_week, {WEEKS_PER_YEAR}) < {n_weeks}"
+    market = "OVER (PARTITION BY market)"
+    totals = derive(prices, year_sum=f"sum(price) {market}", n_known=f"count(*) {market}")
+    # Each week counts towards the runs that start in it or in the weeks just before it.
+    starts = derive(totals, start=f"explode(sequence(week - {n_weeks - 1}, week))")
     runs = aggregate(
-        starts.repartition("market"),
+        derive(starts, first_week=f"pmod(start - 1, {WEEKS_PER_YEAR}) + 1"),
         "market",
         "first_week",
-        n_inside=f"count_if({inside})",
-        peak_price=f"avg(price) FILTER (WHERE {inside})",
-        off_peak_price=f"avg(price) FILTER (WHERE NOT {inside})",
+        n_inside="count(*)",
+        peak_price="avg(price)",
+        off_peak_price=f"try_divide(max(year_sum) - sum(price), max(n_known) - {n_weeks})",
     ).where(f"n_inside = {n_weeks}")
-    ranked = derive(runs, highest="max(peak_price) OVER (PARTITION BY market)")
+    ranked = derive(runs, highest=f"max(peak_price) {market}")
     return aggregate(
         ranked.where(f"highest - peak_price <= {PRICE_TOLERANCE} * highest"),
         "market",
@@ -171,6 +193,21 @@ def peak_seasons(calendar: DataFrame, listings: DataFrame, n_weeks: int = PEAK_W
     )
 
 
+def _with_reason(calendar: DataFrame) -> DataFrame:
+    return derive(
+        derive(calendar, _amount=money("price")),
+        reason=f"""CASE WHEN NOT {is_date("date")} THEN 'unreadable_date'
+                        WHEN price IS NOT NULL AND _amount IS NULL THEN 'unreadable_price' END""",
+    )
+
+
+def _fill(calendar: DataFrame, means: DataFrame) -> DataFrame:
+    """Only nights without a price look up their listing's mean; the rest stay where they are."""
+    with_means = lookup_join(nights(calendar), measure(means), "listing_id", needed="price IS NULL")
+    filled = derive(with_means, price="coalesce(price, mean_price)").drop("mean_price")
+    return filled.where("price IS NOT NULL")
+
+
 def _listing_weeks(calendar: DataFrame) -> DataFrame:
     """Per priced listing and week, its rows and the sum of their filled prices in cents."""
     weeks = aggregate(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +37,7 @@ def ingest_listing_files(
     """
     workspace = Workspace(spark, output_dir)
     table = workspace.table("ingested_listings", key=["id"], precedence=["last_scraped"])
-    latest = partial(greatest_per_key, key=["id"], precedence=["last_scraped", "xxhash64(*)"])
-    _load(workspace, data_dir, "listing_files", LISTING_FORMAT, table, latest)
+    _load(workspace, data_dir, "listing_files", LISTING_FORMAT, table)
     return table.read()
 
 
@@ -61,12 +59,7 @@ def coerce_numeric_columns(
 
 
 def _load(
-    workspace: Workspace,
-    data_dir: str,
-    source: str,
-    export_format: ExportFormat,
-    table: Table,
-    tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    workspace: Workspace, data_dir: str, source: str, export_format: ExportFormat, table: Table
 ) -> None:
     """Land new exports, then add each delivery once to the table and to its quarantine."""
     spark, quarantine = workspace.spark, workspace.table(f"quarantine/{source}")
@@ -76,8 +69,11 @@ def _load(
         if table.versions.finished(tag) and quarantine.versions.finished(tag):
             continue
         records = export_format.records(spark, delivery)
+        accepted = export_format.accepted(records)
+        if table.key:
+            accepted = greatest_per_key(accepted, table.key, table.precedence)
         concurrently(
             spark,
-            partial(table.append, tidy(export_format.accepted(records)), tag),
+            partial(table.append, accepted, tag),
             partial(quarantine.append, export_format.rejected(records), tag),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightrate.operators.columns import labelled_union
 from nightrate.operators.profiling import distinct_estimates, require_none
 from nightrate.operators.splitting import THREE_WAY, assign_split
+from nightrate.plans.calendar.transforms import unreadable
 from nightrate.plans.features.reading import read_engineered
 from nightrate.plans.features.seasons import attach_seasons
 from nightrate.plans.listings.transforms import prepare, unusable
@@ -61,8 +62,8 @@ def dropped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unreadable_nights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar rows whose date or price cannot be read, to be fixed at the source."""
-    return transforms.unreadable_calendar_rows(read_table(spark, data_dir, "calendar"))
+    """The calendar rows whose date or price cannot be read, and how often each one came."""
+    return unreadable(read_table(spark, data_dir, "calendar"))
 
 
 def calendar_invariants(

@@ -74,17 +74,6 @@ def spot_checks(listings: DataFrame) -> DataFrame:
     return labelled_union("column_name", values).distinct()
 
 
-def unreadable_calendar_rows(calendar: DataFrame) -> DataFrame:
-    """The raw rows whose date or price cannot be read, with the ``reason``."""
-    judged = derive(
-        calendar,
-        reason=f"""CASE WHEN NOT {is_date("date")} THEN 'unreadable_date'
-                        WHEN price IS NOT NULL AND {money("price")} IS NULL THEN 'unreadable_price'
-                   END""",
-    )
-    return judged.where("reason IS NOT NULL")
-
-
 def rule_violations(calendar: DataFrame) -> DataFrame:
     """For each calendar rule, how many rows and listings break it."""
     broken = {rule: f"count_if({condition})" for rule, condition in _CALENDAR_RULES.items()}

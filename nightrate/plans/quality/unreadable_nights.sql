@@ -1,6 +1,8 @@
 -- uses: typed_calendar
 SELECT listing_id, raw.date, raw.available, raw.price, scraped_at,
        CASE WHEN typed_calendar.date IS NULL THEN 'unreadable_date' ELSE 'unreadable_price' END
-           AS reason
+           AS reason,
+       count(*) AS n_rows
 FROM typed_calendar
 WHERE typed_calendar.date IS NULL OR (typed_calendar.price IS NULL AND raw.price IS NOT NULL)
+GROUP BY ALL

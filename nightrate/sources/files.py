@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -19,10 +20,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted names of the files that match a glob pattern."""
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files that match a glob pattern, greatest first, fetched as needed."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+    ascending = system.globStatus(location) or ()
+    return (status.getPath().getName() for status in reversed(ascending))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

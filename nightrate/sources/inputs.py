@@ -34,7 +34,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<name>.parquet`` as a stream, to which each file that lands in the folder adds rows."""
     path = f"{data_dir}/{name}.parquet"
     is_folder = files.is_folder(spark, path)
-    if not is_folder or files.matching_names(spark, f"{path}/[^_.]*"):
+    if not is_folder or any(files.names_descending(spark, f"{path}/[^_.]*")):
         require_columns(spark.read.parquet(path), TABLES[name], path)
 
     reader = spark.readStream.schema(ddl(TABLES[name]))

@@ -41,28 +41,36 @@ class Versions:
 
     def finished(self, tag: str = "*") -> list[Version]:
         """The finished versions, oldest first; with ``tag``, only those written under it."""
-        versions = []
-        for name in files.matching_names(self.spark, f"{self.path}/_done/*_*_{tag}_*"):
-            number, kind, found_tag, _ = name.split("_")
-            versions.append(Version(int(number), kind == "full", found_tag, f"{self.path}/{name}"))
-        return versions
+        return list(self._newest_first(tag))[::-1]
+
+    def latest(self) -> Version | None:
+        return next(self._newest_first(), None)
 
     def current(self) -> list[Version]:
         """The last full version and the additions after it. Older ones are never read again."""
-        versions = self.finished()
-        start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
-        return versions[start:]
+        versions = []
+        for version in self._newest_first():
+            versions.append(version)
+            if version.is_full:
+                break
+        return versions[::-1]
 
     @contextmanager
     def writing(self, is_full: bool, tag: str = "") -> Iterator[str]:
         """Give the folder of a new version, which counts only if the block succeeds."""
         if not all(character.isalnum() or character in ".-" for character in tag):
             raise ValueError(f"A tag has only letters, digits, dots and dashes, unlike {tag!r}")
-        number = max((version.number for version in self.finished()), default=0) + 1
+        latest = self.latest()
+        number = latest.number + 1 if latest else 1
         name = f"{number:08d}_{'full' if is_full else 'part'}_{tag}_{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         files.write_text(self.spark, f"{self.path}/_done/{name}", "")
 
+    def _newest_first(self, tag: str = "*") -> Iterator[Version]:
+        for name in files.names_descending(self.spark, f"{self.path}/_done/*_*_{tag}_*"):
+            number, kind, found_tag, _ = name.split("_")
+            yield Version(int(number), kind == "full", found_tag, f"{self.path}/{name}")
+
 
 class Table:
     """A Parquet table that can be replaced, appended to or, given a ``key``, upserted into.
@@ -81,12 +89,12 @@ class Table:
         self.spark = spark
         self.path = path
         self.versions = Versions(spark, path)
-        self._key = key
-        self._precedence = precedence
+        self.key = key
+        self.precedence = precedence
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self.versions.finished())
+        return self.versions.latest() is not None
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change this DataFrame."""
@@ -94,11 +102,11 @@ class Table:
         if not paths:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
         reader = self.spark.read.schema(self._schema or self.spark.read.parquet(paths[-1]).schema)
-        if not self._key or len(paths) == 1:
+        if not self.key or len(paths) == 1:
             return reader.parquet(*paths)
         parts = (derive(reader.parquet(path), _part=str(at)) for at, path in enumerate(paths))
-        precedence = [*self._precedence, "_part"]
-        return greatest_per_key(union_all(parts), self._key, precedence).drop("_part")
+        precedence = [*self.precedence, "_part"]
+        return greatest_per_key(union_all(parts), self.key, precedence).drop("_part")
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as saved."""
@@ -112,7 +120,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
-        if not self._key:
+        if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         self._write(rows, False, "")
         if len(self.versions.current()) > MAX_UPSERT_PARTS:

@@ -117,8 +117,8 @@ def _first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pinned_model_folder(workspace: Workspace, data_dir: str, settings: Settings) -> str:
     spark, pins = workspace.spark, workspace.versions("live/listing_prices/_model")
-    if not pins.finished():
+    if not pins.latest():
         chosen = saved_model_folder(workspace, data_dir, settings).removeprefix(workspace.path)
         with pins.writing(is_full=True) as folder:
             files.write_text(spark, f"{folder}/folder.txt", chosen)
-    return workspace.path + files.read_text(spark, f"{pins.finished()[0].path}/folder.txt")
+    return workspace.path + files.read_text(spark, f"{pins.latest().path}/folder.txt")

@@ -49,6 +49,13 @@ def test_a_date_is_a_real_day_in_iso_form(spark):
     assert_maps(spark, parsing.is_date("x"), {"2016-02-29": True} | dict.fromkeys(broken, False))
 
 
+def test_the_quick_date_check_agrees_with_a_pattern_on_all_near_misses(spark):
+    # Every ten-character text over an alphabet of the characters that a cast treats specially.
+    characters = (f"substr('1- T+', int(id DIV {5**place} % 5) + 1, 1)" for place in range(10))
+    texts = spark.range(5**10).selectExpr(f"concat({', '.join(characters)}) AS x")
+    assert_rows(texts.where(parsing.is_date("x")), [("1111-11-11",)])
+
+
 def test_a_season_may_span_new_year(spark):
     assert_maps(spark, dates.season_flag("x", 49, 8), {48: 0, 49: 1, 53: 1, 8: 1, 9: 0}, "int")
 
