@@ -68,10 +68,12 @@ def parse_settings(assignments: Sequence[str]) -> Settings:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, show the start of its result and, given an output folder, save all of it."""
+    """Run one job and show the start of its result."""
     jobs = all_jobs()
     parser = _parser(jobs)
     options = parser.parse_args(arguments)
+    if options.save and not options.output:
+        parser.error("--save needs --output")
     try:
         offered = {"output_dir": options.output, "settings": parse_settings(options.set)}
     except ValueError as error:
@@ -86,7 +88,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, options.data_dir, **taken)
     except (DataQualityError, SchemaError) as error:
         parser.exit(1, f"{options.job} stopped: {error}\n")
-    if options.output:
+    if options.save:
         result = Workspace(spark, options.output).save(f"results/{options.job}", result)
     result.show()
 
@@ -102,6 +104,7 @@ def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParse
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder with the input tables")
     parser.add_argument("--output", metavar="DIR", help="folder for tables, reports and models")
+    parser.add_argument("--save", action="store_true", help="save the result as results/JOB")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting"

@@ -23,7 +23,7 @@ VECTOR = "_vector"
 
 
 @dataclass(frozen=True)
-class Selection:
+class FeatureSubset:
     """The ``slots`` of the feature array that a model reads, less their ``centres`` if given."""
 
     slots: tuple[int, ...]
@@ -50,7 +50,7 @@ class Matrix:
     rows: DataFrame
     names: tuple[str, ...]
     n_rows: int
-    prepared_for: Selection | None = None
+    prepared_for: FeatureSubset | None = None
 
     @classmethod
     def store(cls, rows: DataFrame, names: Sequence[str], key: Sequence[str]) -> Matrix:
@@ -62,21 +62,21 @@ class Matrix:
         ordered = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
         return cls(materialize(ordered), tuple(names), n_rows)
 
-    def select(self, features: Collection[str] | None) -> Selection:
-        """The selection of ``features``, by default all, always in the order of ``names``."""
+    def subset(self, features: Collection[str] | None) -> FeatureSubset:
+        """The subset of ``features``, by default all, always in the order of ``names``."""
         wanted = self.names if features is None else features
-        return Selection(tuple(sorted(map(self.names.index, wanted))))
+        return FeatureSubset(tuple(sorted(map(self.names.index, wanted))))
 
-    def vectors(self, selection: Selection) -> DataFrame:
-        """The rows with the MLlib vector of ``selection``."""
-        if selection == self.prepared_for:
+    def vectors(self, subset: FeatureSubset) -> DataFrame:
+        """The rows with the MLlib vector of ``subset``."""
+        if subset == self.prepared_for:
             return self.rows
-        return selection.add_vector(self.rows.drop(VECTOR) if self.prepared_for else self.rows)
+        return subset.add_vector(self.rows.drop(VECTOR) if self.prepared_for else self.rows)
 
     def prepare(self, features: Collection[str]) -> Matrix:
         """The same matrix with the vectors of ``features`` stored, ahead of many fits on them."""
-        selection = self.select(features)
-        return replace(self, rows=materialize(self.vectors(selection)), prepared_for=selection)
+        subset = self.subset(features)
+        return replace(self, rows=materialize(self.vectors(subset)), prepared_for=subset)
 
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -11,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import DataFrame
 
 from nightrate.functions.aggregates import regression_metrics
-from nightrate.models.matrix import VECTOR, Matrix, Selection
+from nightrate.models.matrix import VECTOR, FeatureSubset, Matrix
 from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.splitting import hash_bucket
 from nightrate.settings import Boosting, Forest, Ridge
@@ -28,26 +29,26 @@ WATCHED_ONE_IN = 8
 
 @dataclass(frozen=True)
 class Regressor:
-    """A model fitted on a ``selection`` from feature arrays in ``names`` order.
+    """A model fitted on a ``subset`` from feature arrays in ``names`` order.
 
     Without train rows there is no ``model``, and every prediction is null.
     """
 
     model: Model | None
     names: tuple[str, ...]
-    selection: Selection
+    subset: FeatureSubset
 
     @property
     def features(self) -> list[str]:
-        return [self.names[slot] for slot in self.selection.slots]
+        return [self.names[slot] for slot in self.subset.slots]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` from their ``features``."""
-        return self._apply(self.selection.add_vector(rows)).drop(VECTOR)
+        return self._apply(self.subset.add_vector(rows)).drop(VECTOR)
 
     def score(self, matrix: Matrix) -> Scores:
         """``n_rows``, ``r2``, ``mse``, ``mae`` and ``mape`` on all rows of ``matrix``."""
-        predicted = self._apply(matrix.vectors(self.selection))
+        predicted = self._apply(matrix.vectors(self.subset))
         return project(predicted, **regression_metrics("label", "prediction")).collect()[0].asDict()
 
     @cached_property
@@ -67,7 +68,7 @@ class Regressor:
             return {}
         weights = self.model.coefficients.toArray()
         return {
-            INTERCEPT: self.model.intercept - float(weights @ self.selection.centres),
+            INTERCEPT: self.model.intercept - float(weights @ self.subset.centres),
             **dict.fromkeys(self.names, 0.0),
             **dict(zip(self.features, weights.tolist())),
         }
@@ -76,7 +77,7 @@ class Regressor:
         """A boosted model's mean squared error when cut to its first 1, 2, ... trees."""
         if self.model is None or not matrix.n_rows:
             return []
-        return list(self.model.evaluateEachIteration(matrix.vectors(self.selection), "squared"))
+        return list(self.model.evaluateEachIteration(matrix.vectors(self.subset), "squared"))
 
     def _apply(self, vectors: DataFrame) -> DataFrame:
         if self.model is None:
@@ -86,10 +87,10 @@ class Regressor:
 
 def fit(method: Method, train: Matrix, features: Collection[str] | None = None) -> Regressor:
     """Fit on ``features``, by default all. Their order does not affect the model."""
-    selection = train.select(features)
+    subset = train.subset(features)
     if not train.n_rows:
-        return Regressor(None, train.names, selection)
-    return _FITTERS[type(method)](method, train, selection)
+        return Regressor(None, train.names, subset)
+    return _FITTERS[type(method)](method, train, subset)
 
 
 def refit_on_top(method: Method, train: Matrix, ranker: Regressor, count: int) -> Regressor:
@@ -113,7 +114,7 @@ def fit_on_all_rows(method: Boosting, train: Matrix, features: Collection[str])
     return fit(replace(method, iterations=n_trees, stop_tolerance=None), train, features)
 
 
-def _fit_ridge(method: Ridge, train: Matrix, selection: Selection) -> Regressor:
+def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor:
     """Solve the normal equations exactly.
 
     Constant features would make them singular and are left out, which gives them weight 0.
@@ -122,8 +123,8 @@ def _fit_ridge(method: Ridge, train: Matrix, selection: Selection) -> Regressor:
     cells = train.rows.selectExpr("posexplode(array_prepend(features, label)) AS (at, value)")
     moments = aggregate(cells, "at", mean="avg(value)", std="stddev_pop(value)")
     label, *columns = sorted(moments.collect())
-    varying = [slot for slot in selection.slots if columns[slot].std > 0] or selection.slots[:1]
-    centred = Selection(tuple(varying), tuple(columns[slot].mean for slot in varying))
+    varying = [slot for slot in subset.slots if columns[slot].std > 0] or subset.slots[:1]
+    centred = FeatureSubset(tuple(varying), tuple(columns[slot].mean for slot in varying))
 
     # MLlib averages the squared errors and measures the label in standard deviations.
     penalty = method.alpha * label.std / train.n_rows
@@ -133,7 +134,7 @@ def _fit_ridge(method: Ridge, train: Matrix, selection: Selection) -> Regressor:
     return Regressor(estimator.fit(train.vectors(centred)), train.names, centred)
 
 
-def _fit_forest(method: Forest, train: Matrix, selection: Selection) -> Regressor:
+def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regressor:
     estimator = RandomForestRegressor(
         featuresCol=VECTOR,
         numTrees=method.n_trees,
@@ -146,26 +147,26 @@ def _fit_forest(method: Forest, train: Matrix, selection: Selection) -> Regresso
         cacheNodeIds=True,
         seed=method.seed,
     )
-    return Regressor(estimator.fit(train.vectors(selection)), train.names, selection)
+    return Regressor(estimator.fit(train.vectors(subset)), train.names, subset)
 
 
-def _fit_boosting(method: Boosting, train: Matrix, selection: Selection) -> Regressor:
+def _fit_boosting(method: Boosting, train: Matrix, subset: FeatureSubset) -> Regressor:
     estimator = GBTRegressor(
         featuresCol=VECTOR,
         lossType="squared",
         maxIter=method.iterations,
         maxDepth=method.depth,
         stepSize=method.learning_rate,
-        minInstancesPerNode=method.min_leaf_rows,
+        minInstancesPerNode=max(1, math.ceil(method.leaf_scale * math.sqrt(train.n_rows))),
         maxBins=method.n_bins,
         seed=method.seed,
     )
-    rows = train.vectors(selection)
+    rows = train.vectors(subset)
     if method.stop_tolerance is not None:
         tolerance = method.stop_tolerance * method.learning_rate
         estimator.setParams(validationIndicatorCol="watched", validationTol=tolerance)
         rows = _mark_watched(rows, train.n_rows)
-    return Regressor(estimator.fit(rows), train.names, selection)
+    return Regressor(estimator.fit(rows), train.names, subset)
 
 
 def _mark_watched(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -8,6 +8,7 @@ apart themselves. Either way the result is that of a plain join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -54,19 +55,28 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, *size)
 
 
-def lookup_join(rows: DataFrame, lookup: Measured, key: str, needed: str = "true") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: Measured,
+    key: str,
+    needed: str = "true",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Left-join ``rows`` to a ``lookup`` that has one row per text or integer ``key``.
 
     Only rows that satisfy ``needed`` are looked up; the others get nulls. When the lookup
     is too large to broadcast, just its entries for the hottest keys are. Rows with those
-    keys, and rows that need nothing, then never enter a shuffle.
+    keys, and rows that need nothing, then never enter a shuffle. A caller that already has
+    ``key_counts``, with the key and its ``n_rows``, saves the scan that finds the hot keys.
     """
     probes = derive(rows, _key=f"IF({needed}, {quoted(key)}, NULL)")
     entries = lookup.rows.withColumnRenamed(key, "_key")
     if lookup.fits_broadcast:
         return probes.join(F.broadcast(entries), "_key", "left").drop("_key")
 
-    is_hot = one_of("_key", _hot_keys(probes))
+    if key_counts is None:
+        key_counts = project(rows.where(needed), key, n_rows="1")
+    is_hot = one_of("_key", _hot_keys(key_counts, key))
     in_place = probes.where(f"_key IS NULL OR {is_hot}").join(
         F.broadcast(entries.where(is_hot)), "_key", "left"
     )
@@ -101,10 +111,22 @@ def tiled_join(
     return keep_columns(left_tiles.join(right_tiles.hint("merge"), F.expr(same_tile), how), columns)
 
 
-def _hot_keys(probes: DataFrame) -> list:
-    counts = aggregate(probes.where("_key IS NOT NULL"), "_key", n="count(*)")
-    hottest = counts.where(f"n > {_option(probes, HOT_KEY_ROWS)}").orderBy(F.desc("n"))
-    return [row["_key"] for row in hottest.limit(MAX_HOT_KEYS).collect()]
+def without_known(rows: Measured, known: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal no ``known`` row in their ``identity`` columns; nulls are equal.
+
+    Few rows are broadcast to pick out their matches, so a large ``known`` is not shuffled.
+    """
+    keys = project(known, _known=f"struct({', '.join(map(quoted, identity))})")
+    same = F.expr(" AND ".join(f"{name} <=> _known.{name}" for name in map(quoted, identity)))
+    if rows.fits_broadcast:
+        keys = keys.join(F.broadcast(rows.rows), same, "left_semi")
+    return rows.rows.join(keys, same, "left_anti")
+
+
+def _hot_keys(key_counts: DataFrame, key: str) -> list:
+    totals = aggregate(key_counts.where(f"{quoted(key)} IS NOT NULL"), key, _n="sum(n_rows)")
+    hottest = totals.where(f"_n > {_option(key_counts, HOT_KEY_ROWS)}").orderBy(F.desc("_n"))
+    return [row[key] for row in hottest.limit(MAX_HOT_KEYS).collect()]
 
 
 def _stripe_counts(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -23,7 +23,7 @@ MAX_RADIUS_KM = 500.0
 
 # A cube with more distinct positions than CROWD is searched as a tree of blocks. Each level
 # cuts a block's side by BRANCHING, until a block has no more than LEAF positions.
-CROWD = 4_096
+CROWD = 1_024
 LEAF = 32
 BRANCHING = 4
 

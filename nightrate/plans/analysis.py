@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.operators.correlation import correlations
 from nightrate.operators.splitting import IS_TRAIN, THREE_WAY
-from nightrate.plans.calendar import transforms as nights
+from nightrate.plans.calendar import transforms as calendars
 from nightrate.plans.exploration import transforms as explore
 from nightrate.plans.features.table import Engineered
 from nightrate.plans.listings.columns import NUMERIC
@@ -80,7 +80,7 @@ def _exploration(
     prepared, seasonal = engineered.prepared, engineered.rows
     explored = seasonal.where(f"{IS_TRAIN} AND summer = 0 AND weekend = 0")
     grid = explore.price_grid(explored, settings.premium_price)
-    seasons = nights.listing_seasons(calendar, settings.summer_weeks)
+    seasons = calendars.listing_seasons(calendar, settings.summer_weeks)
     zipcodes = engineered.surroundings.zipcodes.rows
     return {
         "price_outlier_bounds": lambda: explore.outlier_summary(prepared),
@@ -94,9 +94,9 @@ def _exploration(
         "frequent_property_types": lambda: explore.frequent_types(seasonal),
         "amenity_vocabulary": lambda: explore.amenity_tokens(prepared.explored),
         "amenity_price_gap": lambda: explore.amenity_gaps(prepared.explored),
-        "avg_price_per_date": lambda: nights.daily_prices(calendar),
-        "avg_price_per_week": lambda: nights.weekly_prices(calendar, settings.summer_weeks),
-        "peak_season_by_market": lambda: nights.peak_seasons(calendar, listings),
+        "avg_price_per_date": lambda: calendars.daily_prices(calendar),
+        "avg_price_per_week": lambda: calendars.weekly_prices(calendar, settings.summer_weeks),
+        "peak_season_by_market": lambda: calendars.peak_seasons(calendar, listings),
         "approx_price_quartiles": lambda: explore.monthly_quartiles(listings, calendar),
         "seasonal_uplift_by_zipcode": lambda: explore.seasonal_uplift(
             prepared.cleaned, seasons, zipcodes

@@ -46,12 +46,16 @@ def nights(calendar: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def clean(calendar: DataFrame) -> DataFrame:
     """``nights`` with gaps filled by the listing's mean price; never-priced listings go."""
-    means = aggregate(nights(calendar), "listing_id", mean_price=_MEAN_PRICE)
+    means = aggregate(nights(calendar), "listing_id", n_rows="count(*)", mean_price=_MEAN_PRICE)
     return _fill(calendar, means)
 
 
 def clean_and_audit(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both ``clean`` and ``unreadable``, for which the scan that takes the means serves too."""
+    """Both ``clean`` and ``unreadable``, with one scan for the means and the faults together.
+
+    A listing's sound rows form one group, which gives its mean. Each distinct faulty row is a
+    group of its own.
+    """
     judged = project(
         _with_reason(calendar),
         "listing_id",
@@ -61,7 +65,8 @@ def clean_and_audit(calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
     totals = materialize(
         aggregate(judged, "listing_id", "faulty", n_rows="count(*)", mean_price=_MEAN_PRICE)
     )
-    means = project(totals.where("faulty IS NULL"), "listing_id", "mean_price")
+    dated = totals.where("NOT faulty.reason <=> 'unreadable_date'")
+    means = aggregate(dated, "listing_id", n_rows="sum(n_rows)", mean_price="max(mean_price)")
     return _fill(calendar, means), totals.where("faulty IS NOT NULL").select("faulty.*", "n_rows")
 
 
@@ -203,8 +208,9 @@ def _with_reason(calendar: DataFrame) -> DataFrame:
 
 def _fill(calendar: DataFrame, means: DataFrame) -> DataFrame:
     """Only nights without a price look up their listing's mean; the rest stay where they are."""
-    with_means = lookup_join(nights(calendar), measure(means), "listing_id", needed="price IS NULL")
-    filled = derive(with_means, price="coalesce(price, mean_price)").drop("mean_price")
+    lookup = measure(means)
+    with_means = lookup_join(nights(calendar), lookup, "listing_id", "price IS NULL", lookup.rows)
+    filled = derive(with_means, price="coalesce(price, mean_price)").drop("n_rows", "mean_price")
     return filled.where("price IS NOT NULL")
 
 

@@ -3,8 +3,9 @@ WITH lines AS (
     FROM calendar_files
 ),
 records AS (
-    SELECT [trim(field, '"') FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*")+|[^,]*),', 1)]
-        AS fields
+    SELECT [
+        trim(field, '"') FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*")+|[^,]*),', 1)
+    ] AS fields
     FROM lines
 )
 SELECT

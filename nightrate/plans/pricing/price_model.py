@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.errors import DataQualityError
 from nightrate.functions.sql import all_filled
-from nightrate.models.matrix import Selection
+from nightrate.models.matrix import FeatureSubset
 from nightrate.models.regressors import Regressor
 from nightrate.operators.columns import project
 from nightrate.operators.outliers import Bounds
@@ -24,6 +24,9 @@ from nightrate.settings import DEFAULTS, Settings, override
 from nightrate.sources import files
 from nightrate.sources.tables import Versions
 
+PRICE_MODEL = "price_model"
+TUNED_MODEL = "tuned_model"
+
 _LISTING_NUMBERS = [name for name in catalog.NUMBERS if name not in catalog.ROW_KEY]
 
 
@@ -87,6 +90,6 @@ class PriceModel:
         recipe = Recipe(**{**learned, "price_bounds": Bounds(**learned["price_bounds"])})
         trees = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
         names = catalog.feature_names(recipe.categories)
-        selection = Selection(tuple(map(names.index, description["features"])))
+        subset = FeatureSubset(tuple(map(names.index, description["features"])))
         settings = override(DEFAULTS, description["settings"])
-        return cls(Regressor(trees, names, selection), recipe, settings)
+        return cls(Regressor(trees, names, subset), recipe, settings)

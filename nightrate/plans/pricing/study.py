@@ -18,7 +18,7 @@ from nightrate.models.regressors import (
 )
 from nightrate.plans.features.catalog import left_out, original_features
 from nightrate.plans.pricing.dataset import Dataset
-from nightrate.plans.pricing.price_model import PriceModel
+from nightrate.plans.pricing.price_model import TUNED_MODEL, PriceModel
 from nightrate.runtime import concurrently, map_concurrently, small_frame
 from nightrate.settings import Settings
 from nightrate.sources.workspace import Workspace
@@ -108,6 +108,7 @@ class Study:
         )
 
     def sweep_table(self) -> DataFrame:
+        """One row per step of the sweep, with the best one marked."""
         best = selection.best_step(self.sweep)
         records = (
             {
@@ -136,6 +137,7 @@ class Study:
         return selection.cross_validate(drawn, train, self.settings.n_folds, features)
 
     def search_table(self, trials: Sequence[selection.Trial]) -> DataFrame:
+        """One row per setting and fold, with those of the best setting marked."""
         best = selection.best_trial(trials)
         records = (
             {
@@ -166,7 +168,7 @@ class Study:
         tuned = PriceModel(final, self.dataset.table.recipe, self.settings)
         concurrently(
             self._spark,
-            lambda: tuned.save(workspace.versions("tuned_model")),
+            lambda: tuned.save(workspace.versions(TUNED_MODEL)),
             lambda: workspace.report("incomplete_rows", left_out(self.dataset.table.rows)),
             lambda: workspace.save("tuning/comparison", comparison),
             lambda: workspace.save("tuning/sweep", self.sweep_table()),

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from nightrate.operators.columns import project
+from nightrate.operators.joins import measure, without_known
 from nightrate.operators.profiling import content_digest
 from nightrate.plans.restaurants.transforms import RADIUS_FEATURES, Surroundings
 from nightrate.runtime import materialize
@@ -57,7 +58,7 @@ class SavedSurroundings(Surroundings):
             self.table.replace(self._search(positions), self._basis)
             self._must_search = False
         else:
-            unsearched = materialize(positions.subtract(project(self.table.read(), *POSITION)))
+            unsearched = materialize(without_known(measure(positions), self.table.read(), POSITION))
             if not unsearched.isEmpty():
                 self.table.upsert(self._search(unsearched))
         return project(self.table.read(), "id", *RADIUS_FEATURES)

@@ -31,7 +31,11 @@ class Ridge:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest of bootstrapped trees that may split on any feature."""
+    """A random forest of bootstrapped trees that may split on any feature.
+
+    A leaf holds at least ``min_leaf_rows`` rows and ``min_leaf_share`` of its tree's sample,
+    which bounds the size of the model however many rows there are.
+    """
 
     n_trees: int = 100
     depth: int = 12
@@ -45,6 +49,9 @@ class Forest:
 class Boosting:
     """Boosted trees with squared error.
 
+    A leaf holds at least ``leaf_scale`` times the square root of the train rows. Seasonal rows
+    are near copies of each other, and smaller leaves would learn single listings by heart.
+
     With ``stop_tolerance`` set, ``iterations`` is the most trees allowed: boosting ends at
     the first tree that cuts the error on held-out listings by less than the fraction
     ``stop_tolerance * learning_rate``, which asks the same of a tree at every rate.
@@ -53,7 +60,7 @@ class Boosting:
     iterations: int = 15
     depth: int = 6
     learning_rate: float = 0.15
-    min_leaf_rows: int = 20
+    leaf_scale: float = 1.5
     stop_tolerance: float | None = None
     n_bins: int = 32
     seed: int = 12
@@ -89,6 +96,7 @@ class Settings:
         kept_categories: How many neighbourhoods and zipcodes keep a category of their own.
         premium_price: Nightly price above which a listing is premium.
         kept_features: How many of the most important features the price model keeps.
+        scoring_model: The saved model that prices new listings: price_model or tuned_model.
     """
 
     strict: bool = False
@@ -103,6 +111,7 @@ class Settings:
     kept_categories: int = 5
     premium_price: float = 250.0
     kept_features: int = 74
+    scoring_model: str = "price_model"
     downtown: Downtown = Downtown()
     ridge: Ridge = Ridge()
     forest: Forest = Forest()

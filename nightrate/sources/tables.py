@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from nightrate.operators.columns import derive, union_all
 from nightrate.operators.deduplication import greatest_per_key
+from nightrate.operators.joins import measure, without_known
 from nightrate.sources import files
 
 MAX_UPSERT_PARTS = 16
@@ -118,6 +119,11 @@ class Table:
         if not (tag and self.versions.finished(tag)):
             self._write(rows, False, tag)
 
+    def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> None:
+        """Add those ``rows`` whose ``identity`` columns match no row that is already there."""
+        unseen = without_known(measure(rows), self.read(), identity) if self.exists() else rows
+        self.append(unseen)
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
         if not self.key:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.operators.columns import derive, project
@@ -17,8 +19,9 @@ from nightrate.settings import DEFAULTS, Settings
 from nightrate.sources import files
 from nightrate.sources.inputs import read_stream
 from nightrate.sources.search_pages import complete_businesses
+from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
-from nightrate.streaming.runner import append_once, catch_up, keep_current
+from nightrate.streaming.runner import catch_up, keep_current
 
 
 def stream_listing_occupancy(
@@ -59,13 +62,8 @@ def stream_restaurant_snapshot(
     The table itself says what has been seen, so this also carries on from a batch refresh.
     """
     table = Workspace(spark, output_dir).table(RESTAURANTS)
-
-    def add_unseen(batch: DataFrame, _: int) -> None:
-        found = batch.distinct()
-        table.append(found.subtract(table.read()) if table.exists() else found)
-
-    businesses = complete_businesses(read_stream(spark, data_dir, "restaurant_pages"))
-    return catch_up(businesses, table, add_unseen)
+    found = complete_businesses(read_stream(spark, data_dir, "restaurant_pages"))
+    return catch_up(found, table, lambda rows: table.append_unseen(rows.distinct(), rows.columns))
 
 
 def stream_enrich_new_listings(
@@ -80,13 +78,15 @@ def stream_enrich_new_listings(
     surroundings = Surroundings(restaurants, settings.radius_km)
     location = location_columns(settings.downtown)
     columns = ("id", "zipcode", *location, *ZIPCODE_FEATURES, *RADIUS_FEATURES)
+    table = workspace.table("live/enriched_listings")
+    quarantine = workspace.table("quarantine/new_listings")
 
-    def enrich(arrivals: DataFrame) -> list[DataFrame]:
+    def enrich(arrivals: DataFrame) -> None:
         enriched = derive(surroundings.enrich(clean(arrivals)), **location)
-        return [project(enriched, *columns), unusable(arrivals)]
+        table.append_unseen(project(enriched, *columns), ["id"])
+        quarantine.append_unseen(unusable(arrivals), ["id"])
 
-    tables = [workspace.table("live/enriched_listings"), workspace.table("quarantine/new_listings")]
-    return append_once(_first_deliveries(spark, data_dir), tables, enrich)
+    return _follow_new_listings(data_dir, table, enrich)
 
 
 def stream_score_new_listings(
@@ -100,19 +100,27 @@ def stream_score_new_listings(
     workspace = Workspace(spark, output_dir)
     model = PriceModel.load(spark, _pinned_model_folder(workspace, data_dir, settings))
     surroundings = surroundings_for(model, workspace, data_dir)
+    table = workspace.table("live/listing_prices")
+    quarantine = workspace.table("quarantine/unpriced_listings")
 
-    def price(arrivals: DataFrame) -> list[DataFrame]:
+    def price(arrivals: DataFrame) -> None:
         quotes = model.quote(arrivals, surroundings)
-        return [quotes.prices, quotes.problems]
+        table.append_unseen(quotes.prices, ["id"])
+        quarantine.append_unseen(quotes.problems, ["id"])
 
-    names = ("live/listing_prices", "quarantine/unpriced_listings")
-    tables = [workspace.table(name) for name in names]
-    return append_once(_first_deliveries(spark, data_dir), tables, price)
+    return _follow_new_listings(data_dir, table, price)
 
 
-def _first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New listings, each once. The state holds nothing but the ids seen."""
-    return read_stream(spark, data_dir, "new_listings").dropDuplicates(["id"])
+def _follow_new_listings(
+    data_dir: str, table: Table, write: Callable[[DataFrame], None]
+) -> DataFrame:
+    """Hand each micro-batch's distinct listings to ``write``, which must skip ids it has saved.
+
+    A streaming ``dropDuplicates`` would hold every id for ever and send all copies of one to a
+    single task. Within a batch, copies are dropped before the shuffle.
+    """
+    arrivals = read_stream(table.spark, data_dir, "new_listings")
+    return catch_up(arrivals, table, lambda batch: write(batch.dropDuplicates(["id"])))
 
 
 def _pinned_model_folder(workspace: Workspace, data_dir: str, settings: Settings) -> str:

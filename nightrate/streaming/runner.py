@@ -6,27 +6,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from nightrate.runtime import materialize
 from nightrate.sources.tables import Table
 
 
 def catch_up(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame, table: Table, write: Callable[[DataFrame], None], mode: str = "append"
 ) -> DataFrame:
     """Hand every waiting micro-batch to ``write``, then return ``table``.
 
     Progress is kept in the table's folder. After a stop the last batch may come again, so
     writing a batch twice must be harmless.
     """
-    writer = stream.writeStream.foreachBatch(write).outputMode(mode).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: write(batch))
+        .outputMode(mode)
+        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not table.exists():
         # Nothing has landed yet. An empty batch gives the table its columns.
-        write(stream.sparkSession.createDataFrame([], stream.schema), -1)
+        write(stream.sparkSession.createDataFrame([], stream.schema))
     return table.read()
 
 
@@ -35,17 +39,4 @@ def keep_current(totals: DataFrame, table: Table) -> DataFrame:
 
     They are totals rather than increments, so a repeated batch counts nothing twice.
     """
-    return catch_up(totals, table, lambda changed, _: table.upsert(changed), "update")
-
-
-def append_once(
-    stream: DataFrame, tables: list[Table], outputs: Callable[[DataFrame], list[DataFrame]]
-) -> DataFrame:
-    """Append each of a batch's ``outputs`` to its table exactly once; return the first table."""
-
-    def write(batch: DataFrame, number: int) -> None:
-        # Stateful operators commit only if the batch is computed, even one already written.
-        for table, rows in zip(tables, outputs(materialize(batch))):
-            table.append(rows, tag=f"batch-{number}")
-
-    return catch_up(stream, tables[0], write)
+    return catch_up(totals, table, table.upsert, "update")

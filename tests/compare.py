@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -41,7 +42,23 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_same_table(found: pa.Table, wanted: pa.Table) -> None:
     """Fail unless both have the same column names, types and rows."""
     assert _columns(found) == _columns(wanted)
-    assert_rows(_tuples(found), _tuples(wanted))
+    assert found.num_rows == wanted.num_rows
+    if not all(map(_same_column, _sorted(found).columns, _sorted(wanted).columns)):
+        assert_rows(_tuples(found), _tuples(wanted))
+
+
+def _sorted(table: pa.Table) -> pa.Table:
+    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
+    flat.sort(key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in flat])
+
+
+def _same_column(found: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
+    """The quick way to pass; any doubt is left to the comparison of rows."""
+    if not pa.types.is_floating(found.type):
+        return found.equals(wanted)
+    close = np.allclose(found.fill_null(0), wanted.fill_null(0), rtol=1e-9, atol=0)
+    return close and found.is_null().equals(wanted.is_null())
 
 
 def _columns(table: pa.Table) -> list[tuple]:

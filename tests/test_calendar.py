@@ -90,7 +90,8 @@ def test_the_peak_may_wrap_and_ties_go_to_the_first_week(spark):
     rows += [night(2, day, "$0.10") for day in mondays.values()]
     rows += [night(3, day, "$5") for week, day in mondays.items() if week % 10]
     markets = [listing(1, market="south"), listing(2, market="flat"), listing(3, market="gappy")]
-    peaks = transforms.peak_seasons(table(spark, "calendar", rows), table(spark, "listings", markets))
+    listings = table(spark, "listings", markets)
+    peaks = transforms.peak_seasons(table(spark, "calendar", rows), listings)
     assert_rows(peaks, [("south", 47, 6, 3.0, 1.0), ("flat", 1, 12, 0.1, 0.1)])
 
 

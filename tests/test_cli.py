@@ -15,7 +15,8 @@ def existing_session(spark, monkeypatch):
 
 
 def test_a_job_runs_with_changed_settings_and_saves_its_result(spark, tiny_data, tmp_path):
-    cli.main(["split_listings", tiny_data, "--output", str(tmp_path), "--set", "n_folds=2"])
+    options = ["--output", str(tmp_path), "--save", "--set", "n_folds=2"]
+    cli.main(["split_listings", tiny_data, *options])
     saved = Workspace(spark, str(tmp_path)).table("results/split_listings").read()
     assert {row.fold for row in saved.collect()} == {0, 1}
 

@@ -45,7 +45,8 @@ def test_only_a_bare_t_is_true(spark):
 
 
 def test_a_date_is_a_real_day_in_iso_form(spark):
-    broken = ["2016-02-30", "0000-00-00", "2016-1-04", "2016-01-4 ", "2016-01-04\n", "2016", "", None]
+    broken = ["2016-02-30", "0000-00-00", "2016-1-04", "2016-01-4 ", "2016-01-04\n", "", None]
+    broken += ["2016", "2016-01-04T00", "+2016-01-04"]
     assert_maps(spark, parsing.is_date("x"), {"2016-02-29": True} | dict.fromkeys(broken, False))
 
 

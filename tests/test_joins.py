@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from nightrate.operators import joins
-from nightrate.operators.joins import lookup_join, measure, tiled_join
+from nightrate.operators.joins import lookup_join, measure, tiled_join, without_known
 from tests.builders import frame
 from tests.compare import assert_rows, plan_of
 
@@ -36,10 +36,15 @@ def test_lookup_is_a_left_join_of_the_rows_that_need_it(either_spark):
     lookup = measure(frame(either_spark, "key string, value int", LOOKUP.items()))
     joined = lookup_join(rows, lookup, "key", needed="n != 3")
     assert joined.columns == ["n", "key", "value"]
-    assert_rows(
-        joined,
-        [(n, key, None if n == 3 or key is None else LOOKUP.get(key)) for n, key in enumerate(KEYS)],
-    )
+    found = {**LOOKUP, None: None}
+    expected = [(n, key, found.get(key) if n != 3 else None) for n, key in enumerate(KEYS)]
+    assert_rows(joined, expected)
+
+
+def test_known_rows_are_removed_even_where_their_identity_is_null(either_spark):
+    rows = frame(either_spark, "a int, b string, c int", [(1, None, 7), (1, "x", 8), (2, "x", 9)])
+    known = frame(either_spark, "a int, b string", [(1, None), (1, None), (2, "x"), (3, "y")])
+    assert_rows(without_known(measure(rows), known, ["a", "b"]), [(1, "x", 8)])
 
 
 def test_hot_keys_beyond_the_bound_still_find_their_match(cramped_spark, monkeypatch):

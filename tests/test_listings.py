@@ -21,7 +21,8 @@ STRICT = replace(DEFAULTS, strict=True)
 @pytest.fixture(scope="module")
 def ids(spark) -> dict[str, list[int]]:
     """Listing ids by the split that they fall into."""
-    rows = spark.range(100).selectExpr("id", split_name("id", TWO_WAY, DEFAULTS.split_seed)).collect()
+    part_of_id = split_name("id", TWO_WAY, DEFAULTS.split_seed)
+    rows = spark.range(100).selectExpr("id", part_of_id).collect()
     return {split: [key for key, part in rows if part == split] for split in TWO_WAY}
 
 

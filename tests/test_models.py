@@ -117,5 +117,5 @@ def test_drawn_settings_are_distinct_repeatable_and_from_the_grid():
 
 def test_the_first_highest_score_wins_even_if_negative():
     scores = [[None, None], [-3.0, None], [-1.0, -3.0], [-2.0, None]]
-    trials = [selection.Trial(Ridge(n), [{"r2": r2} for r2 in folds]) for n, folds in enumerate(scores)]
+    trials = [selection.Trial(Ridge(), [{"r2": r2} for r2 in folds]) for folds in scores]
     assert selection.best_trial(trials) is trials[2]

@@ -10,10 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightrate.errors import DataQualityError
+from nightrate.operators.splitting import TWO_WAY
 from nightrate.plans.definitions import sql_definition
 from nightrate.plans.features.jobs import transform_new_listings
-from nightrate.plans.pricing.jobs import PRICE_MODEL, score_new_listings, train_price_model
-from nightrate.plans.pricing.price_model import PriceModel
+from nightrate.plans.features.reading import read_engineered
+from nightrate.plans.features.table import encode
+from nightrate.plans.pricing.jobs import score_new_listings, train_price_model
+from nightrate.plans.pricing.price_model import PRICE_MODEL, PriceModel
 from nightrate.settings import DEFAULTS
 from nightrate.sources.workspace import Workspace
 from nightrate.streaming.jobs import stream_score_new_listings
@@ -36,7 +39,8 @@ def data(small_data, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("pricing")
     for name in ("listings", "calendar", "restaurants"):
         (folder / f"{name}.parquet").symlink_to(Path(small_data, f"{name}.parquet").resolve())
-    return deliver(folder, "new_listings", records_of(small_data, "new_listings") + ODD_ARRIVALS * 2)
+    arrivals = records_of(small_data, "new_listings") + ODD_ARRIVALS * 2
+    return deliver(folder, "new_listings", arrivals)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +64,8 @@ def test_the_model_beats_the_train_mean_on_every_test_row(workspace, vectors):
     expected = scores(found.price.to_numpy(), found.prediction.to_numpy())
     assert_rows(workspace.table("test_score").read(), [expected])
     assert np.allclose(found.r2, expected[1])
-    assert expected[3] < 0.85 * (found.price - rows[rows.split == "train"].label.mean()).abs().mean()
+    train_mean = rows[rows.split == "train"].label.mean()
+    assert expected[3] < 0.85 * (found.price - train_mean).abs().mean()
 
 
 def test_the_loaded_model_predicts_what_it_did_before_saving(spark, workspace, vectors):
@@ -78,7 +83,8 @@ def test_new_listings_are_priced_or_reported(spark, data, workspace):
     assert set(prices.groupby("id").size()) == {4}
     assert not prices.duplicated(["id", "summer", "weekend"]).any()
     assert (prices.scored == np.isfinite(prices.prediction)).all()
-    assert prices[prices.id < 5].groupby("id").scored.all().to_dict() == {2: False, 3: False, 4: True}
+    odd = prices[prices.id < 5].groupby("id")
+    assert odd.scored.all().to_dict() == {2: False, 3: False, 4: True}
 
     report = workspace.table("reports/unpriced_listings").read().where("id < 5")
     assert_rows(report, [(1, "no_zipcode"), (2, "no_accommodates"), (3, "no_cancellation_policy")])
@@ -114,6 +120,23 @@ def test_a_republished_listing_gets_the_features_it_was_trained_with(spark, tiny
     assert_same_table(found.where(found.id.isin(trained["id"].to_pylist())).toArrow(), trained)
 
 
+def test_test_listings_teach_the_recipe_nothing(spark, tiny_data, tmp_path):
+    splits = run_sql(sql_definition("split_listings"), tiny_data).to_pylist()
+    tested = {row["id"] for row in splits if row["split"] == "test"}
+    changed = [
+        listing(row["id"], room_type="Tent", price="$9,999.00") if row["id"] in tested else row
+        for row in records_of(tiny_data, "listings")
+    ]
+    for name in ("calendar", "restaurants"):
+        deliver(tmp_path, name, records_of(tiny_data, name))
+    before, after = (
+        encode(read_engineered(spark, data, TWO_WAY, DEFAULTS), DEFAULTS).recipe
+        for data in (tiny_data, deliver(tmp_path, "listings", changed))
+    )
+    assert after.fills == pytest.approx(before.fills)
+    assert replace(after, fills={}) == replace(before, fills={})
+
+
 def test_a_strict_run_stops_before_it_trains(spark, tiny_data, tmp_path):
     with pytest.raises(DataQualityError):
         train_price_model(spark, tiny_data, str(tmp_path), replace(DEFAULTS, strict=True))

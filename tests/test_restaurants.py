@@ -56,15 +56,17 @@ def test_pages_are_judged_as_a_whole(spark):
 
 def test_a_refresh_keeps_each_complete_business_once_and_replaces_the_table(spark, tmp_path):
     blank = business(None, rating=None, price="€€€", location={"zip_code": None})
+    unescaped = json.dumps({"businesses": [business("Café", rating=4), blank]}, ensure_ascii=False)
     pages = [
         page(1, [business("Café"), blank, *INCOMPLETE]),
-        page(2, json.dumps({"businesses": [business("Café", rating=4), blank]}, ensure_ascii=False)),
+        page(2, unescaped),
         page(3, [business("Café", rating=4.5)]),
         page(4, json.dumps({"businesses": [business("Cut off")] * 2})[:-9]),
     ]
     deliver(tmp_path, "restaurants", [restaurant("Older")])
     data, output = deliver(tmp_path, "restaurant_pages", pages), str(tmp_path / "out")
-    assert jobs.refresh_restaurant_snapshot(spark, data, output, refresh=False).first()[0] == "Older"
+    unrefreshed = jobs.refresh_restaurant_snapshot(spark, data, output, refresh=False)
+    assert_rows(unrefreshed.select("name"), [("Older",)])
 
     expected = [("Café", 4.0, "01001", 2), ("Café", 4.5, "01001", 2), (None, None, None, 3)]
     for refresh in (True, False):

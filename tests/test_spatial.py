@@ -36,7 +36,9 @@ def brute_force_totals(near: np.ndarray) -> list[tuple]:
 
 def test_pairs_match_a_brute_force_geodesic_to_the_millimetre(either_spark):
     sites, places = scatter(1, 12), scatter(2, 12)
-    pairs = radius_join(located(either_spark, "site", sites), located(either_spark, "place", places), 5)
+    pairs = radius_join(
+        located(either_spark, "site", sites), located(either_spark, "place", places), 5
+    )
     found, exact = pairs.collect(), distances_km(sites, places)
     assert_rows([row[:2] for row in found], np.argwhere(exact < 5).tolist())
     assert max(abs(row.km - exact[row.site, row.place]) for row in found) < 1e-6

@@ -42,8 +42,8 @@ def test_a_restart_loses_and_repeats_nothing(spark, tiny_data, tmp_path, job, so
 
 def test_a_later_price_revises_the_nights_that_had_none(spark, tmp_path):
     output = str(tmp_path / "out")
-    first = [night(1, "2016-07-04", None), night(1, "2016-01-04", "$10"), night(2, "2016-07-04", None)]
-    data = deliver(tmp_path, "calendar", first)
+    gaps = [night(1, "2016-07-04", None), night(2, "2016-07-04", None)]
+    data = deliver(tmp_path, "calendar", [*gaps, night(1, "2016-01-04", "$10")])
     so_far = [(1, 0, 0, 1, 10.0, 10.0, False), (1, 1, 0, 1, 10.0, 10.0, False)]
     assert_rows(jobs.stream_period_prices(spark, data, output), so_far)
 
