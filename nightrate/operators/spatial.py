@@ -1,14 +1,14 @@
 """Radius searches between two tables of positions: *sites* look for nearby *places*.
 
 Space is cut into Earth-centred cubes as wide as the search circle, so the poles and the
-180th meridian are nothing special. A place is filed under the at most eight cubes that its
-circle reaches, a site under its own, and the search is an equi-join on the cube.
+180th meridian are nothing special. A place is filed under the eight cubes that its circle
+reaches, a site under its own, and the search is an equi-join on the cube.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -21,17 +21,23 @@ from nightrate.runtime import materialize
 AXES = ("x", "y", "z")
 MAX_RADIUS_KM = 500.0
 
-# A cube with more distinct positions than CROWD is searched as a tree of blocks. Each level
-# cuts a block's side by BRANCHING, until a block has no more than LEAF positions.
+# Where a cube as wide as the radius has more than CROWD distinct positions, they are searched
+# as a tree of blocks. Each level cuts a block's side by BRANCHING, down to LEAF positions.
 CROWD = 1_024
-LEAF = 32
 BRANCHING = 4
+LEAF = 4
 
 # Cube numbers take 21 bits per axis, which spans the Earth down to this side length.
 SMALLEST_CUBE_KM = 0.0065
 NO_CUBE = -1
 
-_BOX = [f"{end}_{axis}" for end in ("min", "max") for axis in AXES]
+_AS_PLACE = {axis: f"place_{axis}" for axis in AXES}
+_SQUARED_CHORD = " + ".join(f"({axis} - place_{axis}) * ({axis} - place_{axis})" for axis in AXES)
+
+# A block is a sphere around its places: the middle of their box, and half its diagonal.
+_SIDES = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AS_PLACE.values())
+_SPHERE = {axis: f"(min({axis}) + max({axis})) / 2" for axis in _AS_PLACE.values()}
+_SPHERE["spread"] = f"sqrt({_SIDES}) / 2"
 
 
 def locate(rows: DataFrame, lat: str, lon: str) -> DataFrame:
@@ -45,13 +51,11 @@ def locate(rows: DataFrame, lat: str, lon: str) -> DataFrame:
 def radius_join(sites: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Every located site and place strictly under ``radius_km`` apart, with their ``km``."""
     reach = _reach(radius_km)
-    placed = places.where("x IS NOT NULL").withColumnsRenamed({a: f"place_{a}" for a in AXES})
-    filed = _file_by_cube(placed, reach, "place_{}", "place_{}")
+    filed = measure(_file_by_cube(_as_places(places), reach))
     probes = _probes(sites.where("x IS NOT NULL"), sites.columns, filed, reach)
-    squared = _sum_of_squares("{0} - place_{0}")
-    pairs = tiled_join(probes, filed, "cube", f"{squared} < {literal(reach**2)}")
+    pairs = tiled_join(probes, filed, "cube", f"{_SQUARED_CHORD} < {literal(reach**2)}")
     columns = [name for name in sites.columns + places.columns if name not in AXES]
-    return project(pairs, *columns, km=surface_km(squared))
+    return project(pairs, *columns, km=surface_km(_SQUARED_CHORD))
 
 
 class RadiusIndex:
@@ -59,8 +63,8 @@ class RadiusIndex:
 
     Places that share a position are added up first. Where they are dense they are also
     added up in nested blocks: a block wholly inside a site's circle counts in one step, and
-    only those on the circle's edge are opened. Totals stay exact, yet a site in a crowd of
-    n places takes about sqrt(n) steps rather than n.
+    only those on the circle's edge are opened. Totals stay exact, yet a site's work in a
+    crowd grows with the square root of its size.
     """
 
     def __init__(
@@ -69,50 +73,53 @@ class RadiusIndex:
         """``totals`` names counts and sums over the located ``places``."""
         self._reach = _reach(radius_km)
         self._sums = {name: f"sum({quoted(name)})" for name in totals}
-        positions = aggregate(places.where("x IS NOT NULL"), *AXES, **totals)
-        top, *deeper = self._levels(materialize(positions), crowd)
-        self._top = _file_by_cube(top.drop("cube"), self._reach, "min_{}", "max_{}")
-        self._deeper: list[Measured] = [measure(level) for level in deeper]
+        positions = materialize(aggregate(_as_places(places), *_AS_PLACE.values(), **totals))
+        loose, blocks = self._levels(positions, crowd)
+        loose[0] = _file_by_cube(loose[0], self._reach)
+        if blocks:
+            blocks[0] = _file_by_cube(blocks[0], self._reach, "spread")
+        # Sorted, the entries of a cube lie side by side in a join's hash table.
+        self._loose = [measure(level.sortWithinPartitions("cube")) for level in loose]
+        self._blocks = [measure(level.sortWithinPartitions("cube")) for level in blocks]
 
     def totals(self, sites: DataFrame, key: str) -> DataFrame:
         """One row per located site, by its unique ``key``; totals are null if nothing is near."""
-        limit = literal(self._reach**2)
-        nearest = _sum_of_squares("greatest(min_{0} - {0}, {0} - max_{0}, 0D)")
-        farthest = _sum_of_squares("greatest({0} - min_{0}, max_{0} - {0})")
-        touched = f"{nearest} < {limit}"
-        on_edge = f"(block IS NOT NULL AND {farthest} >= {limit})"
-
-        probes = _probes(project(sites, key, *AXES), [key], self._top, self._reach)
-        met = [tiled_join(probes, self._top, "cube", touched, "left")]
-        for level in self._deeper:
-            opened = project(met[-1].where(on_edge), key, *AXES, cube="block")
-            met.append(tiled_join(opened, level, "cube", touched))
-        counted = union_all(project(rows.where(f"NOT {on_edge}"), key, *self._sums) for rows in met)
-        return aggregate(counted, key, **self._sums)
-
-    def _levels(self, positions: DataFrame, crowd: int) -> list[DataFrame]:
-        """The tree from the top down. An entry is a block or a position, under a ``cube``."""
-        box = {name: "{}({})".format(*name.split("_")) for name in _BOX}
-        point = {name: name[-1] for name in _BOX}
-
-        def as_entries(loose: DataFrame) -> DataFrame:
-            return project(loose, "cube", *self._sums, **point, block="CAST(NULL AS BIGINT)")
-
-        levels = []
+        within = f"{_SQUARED_CHORD} < {literal(self._reach**2)}"
+        overshoot = f"(sqrt({_SQUARED_CHORD}) - {literal(self._reach)})"
+        inside, on_edge = f"{overshoot} < -spread", f"abs({overshoot}) <= spread"
+
+        def added_up(matches: DataFrame) -> DataFrame:
+            return aggregate(matches, key, **self._sums)
+
+        probes = _probes(project(sites, key, *AXES), [key], self._loose[0], self._reach)
+        parts = [added_up(tiled_join(probes, self._loose[0], "cube", within, "left"))]
+        for blocks, loose in zip(self._blocks, self._loose[1:]):
+            parts.append(added_up(tiled_join(probes, blocks, "cube", inside)))
+            probes = project(tiled_join(probes, blocks, "cube", on_edge), key, *AXES, cube="block")
+            parts.append(added_up(tiled_join(probes, loose, "cube", within)))
+        return added_up(union_all(parts)) if self._blocks else parts[0]
+
+    def _levels(self, positions: DataFrame, crowd: int) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The loose positions and the blocks of each level, with their parent block as ``cube``.
+
+        The last level has no blocks, and where nothing is crowded it is the only one.
+        """
+        loose, blocks = [], []
         pending = derive(positions, cube=f"bigint({NO_CUBE})")
         side, most = self._reach, crowd
         while side >= SMALLEST_CUBE_KM:
-            placed = derive(pending, block=_cube_at(AXES, side))
-            summary = aggregate(placed, "cube", "block", **self._sums, **box, _n="count(*)")
-            blocks = measure(summary.where(f"_n > {most}").drop("_n"))
-            if not blocks.n_rows:
+            placed = derive(pending, block=_cube_at(list(_AS_PLACE.values()), side))
+            summary = aggregate(placed, "cube", "block", **self._sums, **_SPHERE, _n="count(*)")
+            crowded = materialize(summary.where(f"_n > {most}").drop("_n"))
+            if crowded.isEmpty():
                 break
-            crowded = measure(project(blocks.rows, "block", _crowded="true"))
-            marked = materialize(lookup_join(placed, crowded, "block"))
-            levels.append(blocks.rows.unionByName(as_entries(marked.where("_crowded IS NULL"))))
-            pending = project(marked.where("_crowded"), *AXES, *self._sums, cube="block")
+            flags = measure(project(crowded, "block", _crowded="true"))
+            marked = materialize(lookup_join(placed, flags, "block"))
+            blocks.append(crowded)
+            loose.append(project(marked.where("_crowded IS NULL"), *pending.columns))
+            pending = project(marked.where("_crowded"), *positions.columns, cube="block")
             side, most = side / BRANCHING, min(crowd, LEAF)
-        return [*levels, as_entries(pending)]
+        return [*loose, pending], blocks
 
 
 def approximate_totals(
@@ -147,7 +154,11 @@ def _search_side(reach: float) -> float:
     return max(2 * reach, SMALLEST_CUBE_KM)
 
 
-def _probes(sites: DataFrame, identity: list[str], filed: Measured, reach: float) -> DataFrame:
+def _as_places(located: DataFrame) -> DataFrame:
+    return located.where("x IS NOT NULL").withColumnsRenamed(_AS_PLACE)
+
+
+def _probes(sites: DataFrame, identity: Sequence[str], filed: Measured, reach: float) -> DataFrame:
     """The sites under their own ``cube``.
 
     A site is a few bytes but meets hundreds of places, so partitions that are sized by bytes
@@ -159,32 +170,21 @@ def _probes(sites: DataFrame, identity: list[str], filed: Measured, reach: float
     return derive(sites, cube=f"coalesce({_cube_at(AXES, _search_side(reach))}, {NO_CUBE})")
 
 
-def _file_by_cube(entries: DataFrame, reach: float, low: str, high: str) -> Measured:
-    """Repeat each entry for every ``cube`` within ``reach`` of its box.
-
-    ``low`` and ``high`` give the names of the box's corners, with ``{}`` for the axis.
-    """
-    side, margin = literal(_search_side(reach)), literal(reach)
+def _file_by_cube(entries: DataFrame, reach: float, spread: str = "0") -> DataFrame:
+    """Repeat each entry for every ``cube`` that it reaches, its own ``spread`` included."""
+    side, margin = literal(_search_side(reach)), f"({literal(reach)} + {spread})"
     steps = [f"_step_{axis}" for axis in AXES]
     for axis, step in zip(AXES, steps):
-        first = f"floor(({low.format(axis)} - {margin}) / {side})"
-        last = f"floor(({high.format(axis)} + {margin}) / {side})"
+        first = f"floor((place_{axis} - {margin}) / {side})"
+        last = f"floor((place_{axis} + {margin}) / {side})"
         entries = entries.selectExpr("*", f"explode(sequence({first}, {last})) AS {step}")
-    filed = derive(entries, cube=_cube_number(steps)).drop(*steps)
-    # Sorted, the entries of a cube lie side by side in the join's hash table.
-    return measure(filed.sortWithinPartitions("cube"))
+    return derive(entries, cube=_cube_number(steps)).drop(*steps)
 
 
-def _cube_at(position: tuple[str, ...], side: float) -> str:
+def _cube_at(position: Sequence[str], side: float) -> str:
     return _cube_number([f"floor({axis} / {literal(side)})" for axis in position])
 
 
-def _cube_number(steps: list[str]) -> str:
+def _cube_number(steps: Sequence[str]) -> str:
     digits = (f"shiftleft({step} + {1 << 20}, {21 * place})" for place, step in enumerate(steps))
     return f"({' + '.join(digits)})"
-
-
-def _sum_of_squares(term: str) -> str:
-    """The squared length of a vector whose components are ``term``, with ``{0}`` for the axis."""
-    components = [f"({term.format(axis)})" for axis in AXES]
-    return f"({' + '.join(f'{component} * {component}' for component in components)})"
