@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from nightrate.functions.aggregates import regression_metrics
+from nightrate.models.boosting import BoostedTrees, boost
+from nightrate.models.forest import ForestRegressor
 from nightrate.models.matrix import VECTOR, FeatureSubset, Matrix
 from nightrate.operators.columns import aggregate, derive, project
-from nightrate.operators.splitting import hash_bucket
 from nightrate.settings import Boosting, Forest, Ridge
 
 Method = Ridge | Forest | Boosting
@@ -23,9 +23,6 @@ Scores = dict[str, float | None]
 SCORE_SCHEMA = "n_rows bigint, r2 double, mse double, mae double, mape double"
 INTERCEPT = "(intercept)"
 
-# With early stopping, one id in this many is watched instead of fitted.
-WATCHED_ONE_IN = 8
-
 
 @dataclass(frozen=True)
 class Regressor:
@@ -34,7 +31,7 @@ class Regressor:
     Without train rows there is no ``model``, and every prediction is null.
     """
 
-    model: Model | None
+    model: Model | BoostedTrees | None
     names: tuple[str, ...]
     subset: FeatureSubset
 
@@ -54,7 +51,12 @@ class Regressor:
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's gain, largest first and ties by name."""
-        shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
+        if self.model is None:
+            shares = [0] * len(self.features)
+        elif isinstance(self.model, BoostedTrees):
+            shares = self.model.importances()
+        else:
+            shares = self.model.featureImportances.toArray()
         pairs = zip(self.features, map(float, shares))
         return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
 
@@ -75,9 +77,7 @@ class Regressor:
 
     def errors_by_tree(self, matrix: Matrix) -> list[float]:
         """A boosted model's mean squared error when cut to its first 1, 2, ... trees."""
-        if self.model is None or not matrix.n_rows:
-            return []
-        return list(self.model.evaluateEachIteration(matrix.vectors(self.subset), "squared"))
+        return self.model.errors_by_tree(matrix.vectors(self.subset)) if self.model else []
 
     def _apply(self, vectors: DataFrame) -> DataFrame:
         if self.model is None:
@@ -93,24 +93,12 @@ def fit(method: Method, train: Matrix, features: Collection[str] | None = None)
     return _FITTERS[type(method)](method, train, subset)
 
 
-def refit_on_top(method: Method, train: Matrix, ranker: Regressor, count: int) -> Regressor:
-    """Fit again on the top ``count`` features of ``ranker``, which ``method`` fitted on ``train``.
-
-    Trees take the best split among all their features, so removing only features that no
-    tree used would grow the same trees again. That fit is skipped.
-    """
-    kept = ranker.top_features(count)
-    if any(share > 0 for name, share in ranker.importances.items() if name not in kept):
-        return fit(method, train, kept)
-    return ranker
-
-
 def fit_on_all_rows(method: Boosting, train: Matrix, features: Collection[str]) -> Regressor:
     """Let early stopping choose the number of trees, then grow that many with nothing held out."""
     stopped = fit(method, train, features)
     if method.stop_tolerance is None or stopped.model is None:
         return stopped
-    n_trees = stopped.model.getNumTrees
+    n_trees = stopped.model.n_trees
     return fit(replace(method, iterations=n_trees, stop_tolerance=None), train, features)
 
 
@@ -135,7 +123,7 @@ def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor
 
 
 def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regressor:
-    estimator = RandomForestRegressor(
+    estimator = ForestRegressor(
         featuresCol=VECTOR,
         numTrees=method.n_trees,
         maxDepth=method.depth,
@@ -151,29 +139,7 @@ def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regress
 
 
 def _fit_boosting(method: Boosting, train: Matrix, subset: FeatureSubset) -> Regressor:
-    estimator = GBTRegressor(
-        featuresCol=VECTOR,
-        lossType="squared",
-        maxIter=method.iterations,
-        maxDepth=method.depth,
-        stepSize=method.learning_rate,
-        minInstancesPerNode=max(1, math.ceil(method.leaf_scale * math.sqrt(train.n_rows))),
-        maxBins=method.n_bins,
-        seed=method.seed,
-    )
-    rows = train.vectors(subset)
-    if method.stop_tolerance is not None:
-        tolerance = method.stop_tolerance * method.learning_rate
-        estimator.setParams(validationIndicatorCol="watched", validationTol=tolerance)
-        rows = _mark_watched(rows, train.n_rows)
-    return Regressor(estimator.fit(rows), train.names, subset)
-
-
-def _mark_watched(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark the rows whose error decides when to stop. Too few to spare any serve as both."""
-    if n_rows < 50 * WATCHED_ONE_IN:
-        return derive(rows, watched="explode(array(false, true))")
-    return derive(rows, watched=f"{hash_bucket('id', 'watch', WATCHED_ONE_IN)} = 0")
+    return Regressor(boost(method, train.vectors(subset), train.n_rows), train.names, subset)
 
 
 _FITTERS = {Ridge: _fit_ridge, Forest: _fit_forest, Boosting: _fit_boosting}

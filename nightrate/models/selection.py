@@ -10,7 +10,7 @@ from itertools import product
 from statistics import fmean
 
 from nightrate.models.matrix import Matrix
-from nightrate.models.regressors import Method, Regressor, Scores, fit, refit_on_top
+from nightrate.models.regressors import Method, Regressor, Scores, fit
 from nightrate.runtime import map_concurrently
 from nightrate.settings import Boosting, Search
 
@@ -40,18 +40,19 @@ class Trial:
 def sweep_feature_counts(
     method: Method, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
 ) -> list[SweepStep]:
-    """Score ``method`` on the top features of ``ranker`` for each count, smallest first."""
-    # All counts that cover the features in use give the ranker's own trees.
-    n_used = max(1, sum(share > 0 for share in ranker.importances.values()))
-    effective = {count: min(count, n_used) for count in sorted(counts)}
-    distinct = sorted(set(effective.values()))
-    results = map_concurrently(
-        train.rows.sparkSession,
-        lambda count: refit_on_top(method, train, ranker, count).score(validation),
-        distinct,
-    )
-    scores = dict(zip(distinct, results))
-    return [SweepStep(k, ranker.top_features(k), scores[same]) for k, same in effective.items()]
+    """Score ``method`` on the top features for each count, smallest first.
+
+    ``ranker`` is ``method`` fitted on all features, so it also serves counts that take them all.
+    """
+
+    def score(features: list[str]) -> Scores:
+        takes_all = len(features) == len(ranker.features)
+        return (ranker if takes_all else fit(method, train, features)).score(validation)
+
+    ordered = sorted(counts)
+    chosen = [ranker.top_features(count) for count in ordered]
+    scores = map_concurrently(train.rows.sparkSession, score, chosen)
+    return list(map(SweepStep, ordered, chosen, scores))
 
 
 def best_step(steps: Sequence[SweepStep]) -> SweepStep:

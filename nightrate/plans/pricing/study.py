@@ -8,14 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from nightrate.models import selection
-from nightrate.models.regressors import (
-    SCORE_SCHEMA,
-    Method,
-    Regressor,
-    fit,
-    fit_on_all_rows,
-    refit_on_top,
-)
+from nightrate.models.regressors import SCORE_SCHEMA, Method, Regressor, fit, fit_on_all_rows
 from nightrate.plans.features.catalog import left_out, original_features
 from nightrate.plans.pricing.dataset import Dataset
 from nightrate.plans.pricing.price_model import TUNED_MODEL, PriceModel
@@ -74,20 +67,18 @@ class Study:
 
     def comparison(self) -> DataFrame:
         """The validation scores of all ``COMPARISONS``. Ridge borrows the forest's ranking."""
-        train = self.dataset.train
 
         def compare(choice: tuple[str, str, int | None]) -> dict:
             kind, feature_set, count = choice
-            regressor, available = self.model(kind, feature_set), len(self.features(feature_set))
-            if count and kind == "ridge":
-                top = self.model("forest", feature_set).top_features(count)
-                regressor = fit(self._method(kind), train, top)
-            elif count:
-                regressor = refit_on_top(self._method(kind), train, regressor, count)
+            features, regressor = self.features(feature_set), self.model(kind, feature_set)
+            if count:
+                ranker = self.model("forest", feature_set) if kind == "ridge" else regressor
+                features = ranker.top_features(count)
+                regressor = fit(self._method(kind), self.dataset.train, features)
             return {
                 "model": kind,
                 "feature_set": f"{feature_set}_top{count}" if count else feature_set,
-                "n_features": min(count or available, available),
+                "n_features": len(features),
                 **regressor.score(self.dataset.held_out),
             }
 

@@ -49,18 +49,24 @@ class Forest:
 class Boosting:
     """Boosted trees with squared error.
 
-    A leaf holds at least ``leaf_scale`` times the square root of the train rows. Seasonal rows
-    are near copies of each other, and smaller leaves would learn single listings by heart.
-
-    With ``stop_tolerance`` set, ``iterations`` is the most trees allowed: boosting ends at
-    the first tree that cuts the error on held-out listings by less than the fraction
-    ``stop_tolerance * learning_rate``, which asks the same of a tree at every rate.
+    Attributes:
+        iterations: The number of trees or, with early stopping, the most allowed.
+        learning_rate: The weight of each tree.
+        batch_weight: The summed weight of the trees that are grown together on the same
+            residuals. At or below ``learning_rate``, trees are grown one at a time.
+        feature_share: The random share of the features that a split chooses from.
+        leaf_scale: A leaf holds at least this many times the square root of the train rows.
+            Seasonal rows are near copies, so small leaves would learn listings by heart.
+        stop_tolerance: If set, boosting ends with the first batch that cuts the error on
+            held-out listings by no more than this fraction.
     """
 
-    iterations: int = 15
+    iterations: int = 60
     depth: int = 6
-    learning_rate: float = 0.15
-    leaf_scale: float = 1.5
+    learning_rate: float = 0.05
+    batch_weight: float = 1.0
+    feature_share: float = 0.3
+    leaf_scale: float = 1.0
     stop_tolerance: float | None = None
     n_bins: int = 32
     seed: int = 12
@@ -75,7 +81,7 @@ class Search:
     learning_rates: tuple[float, ...] = (0.01, 0.02, 0.03, 0.04)
     iterations: tuple[int, ...] = (50, 100, 300, 600, 1000, 2000)
     n_draws: int = 10
-    stop_tolerance: float | None = 0.25
+    stop_tolerance: float | None = 0.05
     seed: int = 12
 
 
@@ -116,7 +122,7 @@ class Settings:
     ridge: Ridge = Ridge()
     forest: Forest = Forest()
     boosting: Boosting = Boosting()
-    learning_curve: Boosting = Boosting(iterations=50, learning_rate=0.04)
+    learning_curve: Boosting = Boosting(iterations=50, learning_rate=0.04, batch_weight=0.4)
     search: Search = Search()
 
 

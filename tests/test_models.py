@@ -7,13 +7,13 @@ import pytest
 
 from nightrate.models import selection
 from nightrate.models.matrix import Matrix
-from nightrate.models.regressors import INTERCEPT, fit, fit_on_all_rows, refit_on_top
+from nightrate.models.regressors import INTERCEPT, fit, fit_on_all_rows
 from nightrate.settings import Boosting, Forest, Ridge, Search
 from tests.builders import frame
 from tests.ridge import solve_ridge
 
 NAMES = ("flat", "noise", "size", "latitude", "entire", "not_entire")
-BOOSTING = Boosting(iterations=4, depth=2, learning_rate=0.3)
+BOOSTING = Boosting(iterations=25, depth=3, learning_rate=0.1, feature_share=0.5)
 
 
 def planted(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,25 +73,48 @@ def test_trees_find_the_planted_signal(train, unseen, method):
     assert len(regressor.top_features(99)) == len(NAMES)
 
 
-def test_skipping_a_refit_gives_what_the_refit_would(train, unseen):
-    ranker = fit(BOOSTING, train)
-    n_used = sum(share > 0 for share in ranker.importances.values())
-    assert 1 < n_used < len(NAMES)
-    assert refit_on_top(BOOSTING, train, ranker, n_used) is ranker
+def test_one_tree_at_a_time_is_textbook_boosting(train):
+    features, labels = planted(600, seed=1)
+    entire = features[:, NAMES.index("entire")] == 1
+    group_means = np.where(entire, labels[entire].mean(), labels[~entire].mean())
+    stepwise = Boosting(iterations=3, depth=1, learning_rate=0.3, batch_weight=0, feature_share=1)
+
+    expected, predictions = [], np.full(len(labels), labels.mean())
+    for _ in range(3):
+        predictions += 0.3 * (group_means - predictions)
+        expected.append(np.mean((labels - predictions) ** 2))
+    assert fit(stepwise, train, ["entire", "flat"]).errors_by_tree(train) == pytest.approx(expected)
+
+
+def test_every_tree_of_every_batch_lowers_the_train_error(train):
+    regressor = fit(replace(BOOSTING, batch_weight=0.7), train)
+    assert [batch.n_trees for batch in regressor.model.batches] == [7, 7, 7, 4]
+    errors = regressor.errors_by_tree(train)
+    assert errors == sorted(errors, reverse=True)
+    assert errors[-1] == pytest.approx(regressor.score(train)["mse"])
 
-    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, n_used, 1])
-    assert [len(step.features) for step in steps] == [1, n_used, len(NAMES)]
+
+def test_boosting_a_constant_label_never_splits(spark):
+    flat = matrix(spark, planted(30, seed=1)[0], np.full(30, 0.1))
+    regressor = fit(replace(BOOSTING, stop_tolerance=0.05), flat)
+    assert set(regressor.importances.values()) == {0}
+    assert regressor.score(flat)["mse"] == 0
+
+
+def test_the_sweep_scores_a_refit_for_each_count(train, unseen):
+    ranker = fit(BOOSTING, train)
+    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, len(NAMES), 1])
+    assert [len(step.features) for step in steps] == [1, len(NAMES), len(NAMES)]
     for step in steps[:2]:
         assert step.scores == pytest.approx(fit(BOOSTING, train, step.features).score(unseen))
-    assert selection.best_step(steps).count == n_used
+    assert selection.best_step(steps).count == len(NAMES)
 
 
 def test_early_stopping_ends_once_the_signal_is_learned(train, unseen):
-    patient = replace(BOOSTING, iterations=2000, depth=3, stop_tolerance=0.25)
-    regressor = fit_on_all_rows(patient, train, NAMES)
-    errors = regressor.errors_by_tree(train)
-    assert 2 < len(errors) < 30
-    assert errors == sorted(errors, reverse=True)
+    stopping = replace(BOOSTING, iterations=2000, stop_tolerance=0.1)
+    regressor = fit_on_all_rows(stopping, train, NAMES)
+    assert 10 < regressor.model.n_trees < 100
+    assert regressor.model.mean == pytest.approx(planted(600, seed=1)[1].mean())
     assert regressor.score(unseen)["r2"] > 0.95
 
 
