@@ -86,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     try:
         result = job(spark, options.data_dir, **taken)
-    except (DataQualityError, SchemaError) as error:
+    except (DataQualityError, FileNotFoundError, SchemaError) as error:
         parser.exit(1, f"{options.job} stopped: {error}\n")
     if options.save:
         result = Workspace(spark, options.output).save(f"results/{options.job}", result)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import Model
@@ -37,6 +37,7 @@ class Regressor:
 
     @property
     def features(self) -> list[str]:
+        """The names of the features that the model reads."""
         return [self.names[slot] for slot in self.subset.slots]
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -93,15 +94,6 @@ def fit(method: Method, train: Matrix, features: Collection[str] | None = None)
     return _FITTERS[type(method)](method, train, subset)
 
 
-def fit_on_all_rows(method: Boosting, train: Matrix, features: Collection[str]) -> Regressor:
-    """Let early stopping choose the number of trees, then grow that many with nothing held out."""
-    stopped = fit(method, train, features)
-    if method.stop_tolerance is None or stopped.model is None:
-        return stopped
-    n_trees = stopped.model.n_trees
-    return fit(replace(method, iterations=n_trees, stop_tolerance=None), train, features)
-
-
 def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor:
     """Solve the normal equations exactly.
 

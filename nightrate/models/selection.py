@@ -7,8 +7,9 @@ import random
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from statistics import fmean
+from statistics import fmean, median_high
 
+from nightrate.models.boosting import BoostedTrees
 from nightrate.models.matrix import Matrix
 from nightrate.models.regressors import Method, Regressor, Scores, fit
 from nightrate.runtime import map_concurrently
@@ -26,13 +27,17 @@ class SweepStep:
 
 @dataclass(frozen=True)
 class Trial:
-    """One method's scores on each fold, with the number of rows it was fitted on as ``n_fit``."""
+    """One method's scores on each fold.
+
+    They include ``n_fit``, the rows of the other folds, and for boosting the ``n_trees`` grown.
+    """
 
     method: Method
     folds: list[Scores]
 
     @property
     def mean_r2(self) -> float | None:
+        """The unweighted mean over the folds that have a score."""
         known = [fold["r2"] for fold in self.folds if fold["r2"] is not None]
         return fmean(known) if known else None
 
@@ -68,7 +73,11 @@ def cross_validate(
 
     def attempt(task: tuple[Method, tuple[Matrix, Matrix]]) -> Scores:
         method, (outside, inside) = task
-        return {"n_fit": outside.n_rows, **fit(method, outside, features).score(inside)}
+        regressor = fit(method, outside, features)
+        scores = {"n_fit": outside.n_rows, **regressor.score(inside)}
+        if isinstance(regressor.model, BoostedTrees):
+            scores["n_trees"] = regressor.model.n_trees
+        return scores
 
     scores = iter(map_concurrently(train.rows.sparkSession, attempt, product(methods, folds)))
     return [Trial(method, [next(scores) for _ in folds]) for method in methods]
@@ -90,5 +99,11 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: _nulls_last(trial.mean_r2))
 
 
+def refit(trial: Trial, train: Matrix, features: Collection[str]) -> Regressor:
+    """Fit a boosting trial on all of ``train``, with as many trees as its folds typically grew."""
+    n_trees = median_high(fold.get("n_trees", 1) for fold in trial.folds)
+    return fit(replace(trial.method, iterations=n_trees, stop_tolerance=None), train, features)
+
+
 def _nulls_last(score: float | None) -> float:
     return -math.inf if score is None else score

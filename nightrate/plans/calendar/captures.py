@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightrate.functions.parsing import is_date
-from nightrate.operators.columns import aggregate
+from nightrate.operators.columns import aggregate, require_columns
 from nightrate.operators.deduplication import greatest_per_key
 from nightrate.plans.calendar.transforms import nights
 from nightrate.runtime import concurrently
@@ -40,6 +40,7 @@ class LatestCalendar:
 
 def deliveries(calendar: DataFrame, count: int) -> list[DataFrame]:
     """The calendar cut into at most ``count`` equal spans of capture time."""
+    require_columns(calendar, CALENDAR, "A calendar to merge")
     [(first, last)] = calendar.selectExpr("min(scraped_at)", "max(scraped_at)").collect()
     if first == last:
         return [calendar]

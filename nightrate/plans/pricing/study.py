@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from nightrate.models import selection
-from nightrate.models.regressors import SCORE_SCHEMA, Method, Regressor, fit, fit_on_all_rows
+from nightrate.models.regressors import SCORE_SCHEMA, Method, Regressor, fit
 from nightrate.plans.features.catalog import left_out, original_features
 from nightrate.plans.pricing.dataset import Dataset
 from nightrate.plans.pricing.price_model import TUNED_MODEL, PriceModel
@@ -146,11 +146,16 @@ class Study:
 
     def tune(self, workspace: Workspace) -> DataFrame:
         """Run every step, save the reports and the winning model, and return its one-row score."""
-        comparison = self.comparison()
-        step = selection.best_step(self.sweep)
-        trials = self.search(step.features)
+
+        def choose() -> tuple[selection.SweepStep, list[selection.Trial]]:
+            step = selection.best_step(self.sweep)
+            return step, self.search(step.features)
+
+        # Both branches start from this model, so it is fitted before they run side by side.
+        self.model("boosting")
+        comparison, (step, trials) = concurrently(self._spark, self.comparison, choose)
         best = selection.best_trial(trials)
-        final = fit_on_all_rows(best.method, self.dataset.train, step.features)
+        final = selection.refit(best, self.dataset.train, step.features)
 
         outcome = {"k": step.count, **vars(best.method), "cv_r2": best.mean_r2}
         outcome |= final.score(self.dataset.held_out)

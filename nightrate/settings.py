@@ -65,7 +65,7 @@ class Boosting:
     depth: int = 6
     learning_rate: float = 0.05
     batch_weight: float = 1.0
-    feature_share: float = 0.3
+    feature_share: float = 0.2
     leaf_scale: float = 1.0
     stop_tolerance: float | None = None
     n_bins: int = 32

@@ -19,7 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Raises ``SchemaError`` if a declared column is missing. Other columns are ignored.
     """
     path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if name in CSV_TABLES and not files.exists(spark, path) and files.exists(spark, csv_path):
+    if not files.exists(spark, path):
+        if name not in CSV_TABLES or not files.exists(spark, csv_path):
+            raise FileNotFoundError(f"{data_dir} has no table {name}")
         return read_csv(spark, csv_path, CSV_TABLES[name], multiline=name != "calendar")
 
     stored, schema = spark.read.parquet(path), TABLES[name]
@@ -33,6 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<name>.parquet`` as a stream, to which each file that lands in the folder adds rows."""
     path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"{data_dir} has no Parquet table {name}")
     is_folder = files.is_folder(spark, path)
     if not is_folder or any(files.names_descending(spark, f"{path}/[^_.]*")):
         require_columns(spark.read.parquet(path), TABLES[name], path)

@@ -109,7 +109,9 @@ def test_a_data_folder_may_hold_csv_with_extra_and_reordered_columns(spark, tmp_
 
 
 @pytest.mark.parametrize("reader", [read_table, read_stream])
-def test_a_missing_column_is_an_error_rather_than_nulls(spark, tiny_data, tmp_path, reader):
+def test_a_missing_table_or_column_is_an_error(spark, tiny_data, tmp_path, reader):
+    with pytest.raises(FileNotFoundError, match="calendar"):
+        reader(spark, str(tmp_path), "calendar")
     calendar = read_table(spark, tiny_data, "calendar")
     calendar.drop("price").write.parquet(str(tmp_path / "calendar.parquet"))
     with pytest.raises(SchemaError, match="price"):

@@ -7,7 +7,7 @@ import pytest
 
 from nightrate.models import selection
 from nightrate.models.matrix import Matrix
-from nightrate.models.regressors import INTERCEPT, fit, fit_on_all_rows
+from nightrate.models.regressors import INTERCEPT, fit
 from nightrate.settings import Boosting, Forest, Ridge, Search
 from tests.builders import frame
 from tests.ridge import solve_ridge
@@ -110,9 +110,10 @@ def test_the_sweep_scores_a_refit_for_each_count(train, unseen):
     assert selection.best_step(steps).count == len(NAMES)
 
 
-def test_early_stopping_ends_once_the_signal_is_learned(train, unseen):
+def test_folds_stop_early_and_the_refit_uses_every_row(train, unseen):
     stopping = replace(BOOSTING, iterations=2000, stop_tolerance=0.1)
-    regressor = fit_on_all_rows(stopping, train, NAMES)
+    [trial] = selection.cross_validate([stopping], train, n_folds=4)
+    regressor = selection.refit(trial, train, NAMES)
     assert 10 < regressor.model.n_trees < 100
     assert regressor.model.mean == pytest.approx(planted(600, seed=1)[1].mean())
     assert regressor.score(unseen)["r2"] > 0.95
