@@ -1,3 +1,4 @@
+-- The cleaned calendar with each night's weekday, month, week, weekend and summer.
 -- uses: clean_calendar
 SELECT
     *,

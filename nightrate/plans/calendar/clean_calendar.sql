@@ -1,3 +1,4 @@
+-- Typed nights, with gaps filled by the listing's mean price and never-priced listings gone.
 -- uses: typed_calendar
 SELECT listing_id, date, available, coalesce(price, mean_price) AS price
 FROM (

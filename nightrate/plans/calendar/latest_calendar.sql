@@ -1,3 +1,4 @@
+-- The latest captured state of each listing and night.
 -- uses: typed_calendar
 SELECT listing_id, date, available, price, scraped_at
 FROM typed_calendar

@@ -1,3 +1,4 @@
+-- Each listing's mean price by summer and weekend, and whether it stands out.
 -- uses: calendar_features
 WITH periods AS (
     SELECT listing_id, summer, weekend, count(*) AS n_rows, avg(price) AS price

@@ -1,3 +1,4 @@
+-- Every calendar row, typed; an unreadable date or price is null.
 SELECT
     listing_id,
     CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -1,3 +1,4 @@
+-- Quartiles of the asked nightly prices by room type and month, without sorting nights.
 -- uses: typed_calendar
 SELECT room_type, month, len(prices) AS n_rows, prices[1] AS min_price,
        prices[(n_rows - 1) // 4 + 1] AS q1, prices[(n_rows - 1) // 2 + 1] AS median,

@@ -1,3 +1,4 @@
+-- Each listing's 18 amenity flags, by the keyword that sets each.
 SELECT
     id,
     contains(offered, 'conditioning')::INT AS has_ac,

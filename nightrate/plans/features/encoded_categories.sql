@@ -1,3 +1,4 @@
+-- Each listing's categories recoded: a bed flag, two scales, and rare values lumped.
 -- uses: trimmed_listings, top_categories
 SELECT
     id,

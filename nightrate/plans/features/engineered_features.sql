@@ -1,3 +1,4 @@
+-- The seasonal rows with all 31 engineered features; gaps in those are left as they are.
 -- uses: seasonal_rows, amenity_flags, host_features, location_features
 -- uses: zipcode_features, radius_features
 SELECT

@@ -1,3 +1,4 @@
+-- The model's features in vector order, each marked as original or engineered.
 -- uses: clean_listings, one_hot_indicators
 WITH engineered AS (
     SELECT unnest(names) AS feature, unnest(range(len(names))) AS place

@@ -1,3 +1,4 @@
+-- The seasonal rows with every feature as a named column, filled and recoded, price last.
 -- uses: engineered_features, encoded_categories
 SELECT
     id, summer, weekend, engineered_features.split,

@@ -1,3 +1,4 @@
+-- The design matrix: a label and a vector of features for each train and test row.
 -- uses: feature_table, feature_catalog
 WITH numbers AS (
     SELECT {'id': id, 'summer': summer, 'weekend': weekend, 'split': split, 'label': price} AS item,

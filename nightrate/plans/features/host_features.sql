@@ -1,3 +1,4 @@
+-- Each listing's host: verifications, years as host, and whether they live close by.
 SELECT
     id,
     len(string_split(coalesce(host_verifications, ''), ','))::INT AS num_conf,

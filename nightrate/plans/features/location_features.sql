@@ -1,3 +1,4 @@
+-- Whether each listing is downtown, and its distance in degrees to the city centre.
 SELECT
     id,
     coalesce(latitude BETWEEN 47.60 AND 47.66 AND longitude BETWEEN -122.40 AND -122.275, false)

@@ -1,3 +1,4 @@
+-- Each listing's 0/1 indicator for every train category.
 -- uses: encoded_categories
 WITH cells AS (
     SELECT id, split, column_name, value

@@ -1,3 +1,4 @@
+-- Each listing with copies for the summer and weekend periods in which its price differs.
 -- uses: trimmed_with_occupancy, period_prices
 SELECT id, 0 AS summer, 0 AS weekend, split, price, occupancy FROM trimmed_with_occupancy
 UNION ALL

@@ -22,7 +22,7 @@ from nightrate.plans.features.own import own_columns
 from nightrate.plans.features.seasons import attach_seasons, expand_seasons, learn_occupancy
 from nightrate.plans.listings.transforms import Prepared, clean, prepare
 from nightrate.plans.restaurants.transforms import ZIPCODE_FEATURES, Surroundings
-from nightrate.runtime import concurrently, materialize
+from nightrate.runtime import concurrently, materialize_columns
 from nightrate.settings import Settings
 
 RESTAURANT_MEANS = (*ZIPCODE_FEATURES, "avg_rating_radius", "avg_prices_radius")
@@ -94,7 +94,7 @@ def engineer(
     )
     described = derive(prepared.trimmed, **own_columns(settings)).drop(*_SPENT)
     with_seasons = attach_seasons(surroundings.add_zipcode_features(described), calendar, settings)
-    enriched = materialize(with_seasons.join(nearby, "id", "left"))
+    enriched = materialize_columns(with_seasons.join(nearby, "id", "left"))
     occupancy = learn_occupancy(enriched)
     rows = expand_seasons(apply_fills(enriched, occupancy))
     return Engineered(prepared, surroundings, occupancy, rows)

@@ -1,3 +1,4 @@
+-- The most frequent neighbourhoods and zipcodes of the train rows, which encoding keeps.
 -- uses: seasonal_rows
 WITH train AS (
     SELECT neighbourhood, zipcode

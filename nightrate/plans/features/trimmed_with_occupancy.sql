@@ -1,3 +1,4 @@
+-- The listings without train's price outliers, each with its share of available nights.
 -- uses: trimmed_listings, clean_calendar
 SELECT id, split, price,
        coalesce(share, avg(share) FILTER (split = 'train') OVER ()) AS occupancy

@@ -1,3 +1,4 @@
+-- Which columns of the listing exports can become numbers, because every value parses.
 WITH split_files AS (
     SELECT regexp_extract_all(replace(csv_text, chr(13), ''), '(?:"[^"]*"|[^"\n])+') AS lines
     FROM listing_files

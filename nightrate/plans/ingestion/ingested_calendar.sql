@@ -1,3 +1,4 @@
+-- The sound records of the calendar exports, typed.
 WITH lines AS (
     SELECT unnest(string_split(replace(csv_text, chr(13), ''), chr(10))[2:]) AS line
     FROM calendar_files

@@ -1,3 +1,4 @@
+-- The usable listings, with flags, money and percentages read as numbers.
 SELECT
     id, last_scraped, host_since, host_response_time,
     CASE WHEN regexp_full_match(rate_text, '[0-9]+(\.[0-9]+)?') THEN rate_text::DOUBLE END

@@ -1,3 +1,4 @@
+-- The train mean or mode that fills each imputed column.
 -- uses: cleaned_with_split
 WITH train AS (SELECT * FROM cleaned_with_split WHERE split = 'train'),
 mode_cells AS (

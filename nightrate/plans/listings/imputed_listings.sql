@@ -1,3 +1,4 @@
+-- The cleaned listings, split in two, with gaps filled from train alone.
 -- uses: cleaned_with_split, fill_values
 SELECT cleaned_with_split.* REPLACE (
     coalesce(host_response_time, texts['host_response_time']) AS host_response_time,

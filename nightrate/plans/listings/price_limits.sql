@@ -1,3 +1,4 @@
+-- The mean, deviation and outlier limits of the train prices.
 -- uses: cleaned_with_split
 SELECT
     count(*) AS n_train,

@@ -1,3 +1,4 @@
+-- Each listing's two-way split, three-way split and fold, all decided by its id.
 SELECT
     id,
     CASE WHEN bucket < 80 THEN 'train' ELSE 'test' END AS split,

@@ -1,3 +1,4 @@
+-- The imputed listings without train's price outliers.
 -- uses: imputed_listings, price_limits
 SELECT imputed_listings.*
 FROM imputed_listings, price_limits

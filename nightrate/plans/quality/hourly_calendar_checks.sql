@@ -1,3 +1,4 @@
+-- Unreadable dates and broken rules per hour of capture.
 -- uses: typed_calendar
 SELECT
     date_trunc('hour', scraped_at) AS hour_start,

@@ -1,3 +1,4 @@
+-- Every listing value that cannot be read; in a strict run, the first one is an error.
 SELECT id, column_name, raw_value
 FROM listings UNPIVOT (raw_value FOR column_name IN (
     price, extra_people, host_response_rate, host_since, host_response_time, cancellation_policy

@@ -1,3 +1,4 @@
+-- The rows and listings of each split at every stage of feature building.
 -- uses: three_way_split as splits, seasonal_rows
 WITH staged AS (
     SELECT 'raw' AS stage, split, id FROM splits

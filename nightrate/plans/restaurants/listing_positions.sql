@@ -1 +1,2 @@
+-- The position of each listing.
 SELECT id, latitude, longitude FROM listings

@@ -1,3 +1,4 @@
+-- Every business on a well-formed page, and whether it is complete.
 SELECT
     page_id,
     business,

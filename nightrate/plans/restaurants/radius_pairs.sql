@@ -1,3 +1,4 @@
+-- Every listing with every restaurant inside the radius, and the distance between them.
 -- uses: listing_positions as sites, saved_restaurants as places
 -- The distance is the arc over the chord, here worked out from reduced latitudes.
 WITH ends AS (

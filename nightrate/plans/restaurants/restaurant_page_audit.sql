@@ -1,3 +1,4 @@
+-- For each search response, whether it was usable and how many businesses it lost.
 -- uses: page_businesses
 SELECT
     page_id,

@@ -1,3 +1,4 @@
+-- Each distinct, complete business of the search responses.
 -- uses: page_businesses
 SELECT DISTINCT
     json_extract_string(business, '$.name') AS name,

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightrate.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -53,6 +55,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for wide rows of which later steps read a few columns.
+
+    The folder is made for this call and removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -41,6 +41,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a ``scratch`` folder that this run made removed when the application ends."""
+    system, location = _locate(spark, scratch)
+    system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
