@@ -16,7 +16,9 @@ from nightrate.operators.splitting import fold_number
 from nightrate.runtime import materialize
 
 # Every task sends one histogram per tree node, so tiny partitions cost more than they save.
+# Fits that run side by side keep the cores busy together, and so can take larger ones.
 FEWEST_ROWS_PER_TASK = 2_500
+FEWEST_ROWS_SIDE_BY_SIDE = 20_000
 MOST_ROWS_PER_TASK = 500_000
 
 VECTOR = "_vector"
@@ -78,6 +80,11 @@ class Matrix:
         subset = self.subset(features)
         return replace(self, rows=materialize(self.vectors(subset)), prepared_for=subset)
 
+    def side_by_side(self) -> Matrix:
+        """The same matrix in partitions sized for many fits at once."""
+        n_tasks = max(1, math.ceil(self.n_rows / FEWEST_ROWS_SIDE_BY_SIDE))
+        return replace(self, rows=self.rows.coalesce(n_tasks))
+
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""
         fold = fold_number("id", n_folds)

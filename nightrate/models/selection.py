@@ -49,10 +49,11 @@ def sweep_feature_counts(
 
     ``ranker`` is ``method`` fitted on all features, so it also serves counts that take them all.
     """
+    shared = train.side_by_side()
 
     def score(features: list[str]) -> Scores:
         takes_all = len(features) == len(ranker.features)
-        return (ranker if takes_all else fit(method, train, features)).score(validation)
+        return (ranker if takes_all else fit(method, shared, features)).score(validation)
 
     ordered = sorted(counts)
     chosen = [ranker.top_features(count) for count in ordered]
@@ -69,7 +70,7 @@ def cross_validate(
     methods: Sequence[Method], train: Matrix, n_folds: int, features: Collection[str] | None = None
 ) -> list[Trial]:
     """Fit each method once per fold on the other folds, and score it on that fold."""
-    folds = train.folds(n_folds)
+    folds = train.side_by_side().folds(n_folds)
 
     def attempt(task: tuple[Method, tuple[Matrix, Matrix]]) -> Scores:
         method, (outside, inside) = task
