@@ -6,7 +6,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 
@@ -69,7 +69,7 @@ class PieceModel:
 
     def tokenizer(self) -> Tokenizer:
         """The same model in ``tokenizers``. Control strings in a text are ordinary text."""
-        tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
+        tokenizer = self._unigram() if self.algorithm == UNIGRAM else self._bpe()
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.remove_extra_whitespaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
@@ -83,16 +83,23 @@ class PieceModel:
         tokenizer.decoder = decoders.Sequence(steps)
         return tokenizer
 
-    def _unigram(self) -> models.Unigram:
-        """Special pieces score so low that no text which spells one is encoded as it."""
-        floor = min(self.scores) * max(map(len, self.pieces)) - 1
+    def _unigram(self) -> Tokenizer:
+        """The library would match special pieces in a text, so they are put out of its reach.
+
+        No text has a space once it is marked. Byte pieces must keep their names, so a text that
+        spells one is cut before its last character.
+        """
         scored = [
-            (piece, score if kind == NORMAL else floor)
+            (piece if kind in (NORMAL, BYTE) else f" {piece}", score)
             for piece, score, kind in zip(self.pieces, self.scores, self.types)
         ]
-        return models.Unigram(scored, self.types.index(UNKNOWN), self.byte_fallback)
+        tokenizer = Tokenizer(models.Unigram(scored, self.types.index(UNKNOWN), self.byte_fallback))
+        if self.byte_fallback:
+            closing = Regex("(?<=<0x[0-9A-F]{2})>")
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(closing, "merged_with_next")
+        return tokenizer
 
-    def _bpe(self) -> models.BPE:
+    def _bpe(self) -> Tokenizer:
         """Every way to join two pieces into a third is a merge, ranked by the third's score.
 
         Of equal scores, as runs of spaces have, SentencePiece takes the leftmost pair. Ranking
@@ -109,13 +116,14 @@ class PieceModel:
             for cut in range(1, len(piece))
             if piece[:cut] in normal and piece[cut:] in normal
         )
-        return models.BPE(
+        model = models.BPE(
             {piece: number for number, piece in enumerate(self.pieces)},
             [(left, right) for _, _, left, right in ranked],
             unk_token=self.pieces[self.types.index(UNKNOWN)],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )
+        return Tokenizer(model)
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | float | bytes]]:
