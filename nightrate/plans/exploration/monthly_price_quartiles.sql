@@ -1,8 +1,8 @@
 -- Quartiles of the asked nightly prices by room type and month, without sorting nights.
 -- uses: typed_calendar
 SELECT room_type, month, len(prices) AS n_rows, prices[1] AS min_price,
-       prices[(n_rows - 1) // 4 + 1] AS q1, prices[(n_rows - 1) // 2 + 1] AS median,
-       prices[(n_rows - 1) * 3 // 4 + 1] AS q3, prices[-1] AS max_price
+       prices[(n_rows + 3) // 4] AS q1, prices[(n_rows + 1) // 2] AS median,
+       prices[(n_rows * 3 + 3) // 4] AS q3, prices[-1] AS max_price
 FROM (
     SELECT room_type, month(date)::INT AS month, list_sort(list(typed_calendar.price)) AS prices
     FROM typed_calendar JOIN listings ON id = listing_id
