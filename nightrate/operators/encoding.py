@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from nightrate.errors import DataQualityError
-from nightrate.functions.categories import indicator
-from nightrate.functions.sql import as_rows, literal, quoted, record
+from nightrate.functions.sql import literal, quoted, record
 from nightrate.operators.columns import aggregate, derive, project, unpivot
 from nightrate.runtime import materialize
 
 Categories = Mapping[str, Sequence[str]]
 
-MAX_INDICATORS = 2_000
-
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` per ``column_name`` and non-null ``category``, from a single scan."""
@@ -50,38 +46,43 @@ def top_values(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame
 def collect_categories(counts: DataFrame, columns: Sequence[str]) -> Categories:
     """The sorted categories of each column in ``value_counts`` or ``top_values``.
 
-    Raises ``DataQualityError`` if there are more than a design matrix can hold.
+    They name the features of a model, so like the model they are held in memory.
     """
-    found = counts.limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
-        raise DataQualityError(
-            f"{', '.join(columns)} hold over {MAX_INDICATORS} categories; lump the rare ones first"
-        )
+    found = counts.select("column_name", "category").collect()
     return {
         column: sorted(row.category for row in found if row.column_name == column)
         for column in columns
     }
 
 
-def indicators(categories: Categories) -> dict[str, str]:
-    """A 0/1 expression per category, named ``column_category``. Unseen values give all 0."""
+def indicators(categories: Categories) -> dict[str, tuple[str, str]]:
+    """The column and category behind each indicator, which is named ``column_category``."""
     return {
-        f"{column}_{category}": indicator(quoted(column), category)
+        f"{column}_{category}": (column, category)
         for column, values in categories.items()
         for category in values
     }
 
 
+def one_hot_array(column: str, values: Sequence[str]) -> str:
+    """A 0 or 1 for each of ``values``; all are 0 for a null or unseen value of ``column``.
+
+    The values form one constant, so the generated code is as short for thousands as for two.
+    """
+    return f"transform({_texts(values)}, _value -> int({quoted(column)} <=> _value))"
+
+
 def one_hot_rows(rows: DataFrame, categories: Categories, keep: Sequence[str]) -> DataFrame:
     """One row per input row and category, with its ``feature`` name and ``indicator``.
 
     Rows rather than columns, because categories that differ only in case are distinct
     while Spark's column names are not.
     """
-    cells = [
-        record(feature=literal(name), indicator=value)
-        for name, value in indicators(categories).items()
-    ]
-    if not cells:
-        return project(rows.where("false"), *keep, feature="''", indicator="0")
-    return rows.selectExpr(*map(quoted, keep), as_rows(cells))
+    flags = ", ".join(one_hot_array(column, values) for column, values in categories.items())
+    cell = record(feature="_name", indicator="_flag")
+    cells = f"zip_with({_texts(indicators(categories))}, concat({flags}), (_name, _flag) -> {cell})"
+    return rows.selectExpr(*map(quoted, keep), f"inline({cells})")
+
+
+def _texts(values: Iterable[str]) -> str:
+    return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from nightrate.functions.sql import all_filled, null_names
 from nightrate.operators.columns import project
-from nightrate.operators.encoding import Categories, indicators
+from nightrate.operators.encoding import Categories, indicators, one_hot_array
 from nightrate.plans.features.categories import NUMBERED
 from nightrate.plans.features.own import AMENITY_KEYWORDS
 from nightrate.plans.listings import columns
@@ -53,9 +54,13 @@ def original_features(features: Sequence[str]) -> list[str]:
 
 def feature_vector(categories: Categories) -> str:
     """The array of all features of a feature table row."""
-    encoded = indicators(categories)
-    values = ", ".join(encoded.get(name, name) for name in feature_names(categories))
-    return f"CAST(array({values}) AS ARRAY<DOUBLE>)"
+    encoded, parts = indicators(categories), []
+    origins = (encoded.get(name, (None, name)) for name in feature_names(categories))
+    for column, run in groupby(origins, key=lambda origin: origin[0]):
+        values = [value for _, value in run]
+        part = one_hot_array(column, values) if column else f"array({', '.join(values)})"
+        parts.append(f"CAST({part} AS ARRAY<DOUBLE>)")
+    return f"concat({', '.join(parts)})"
 
 
 def assemble(table: DataFrame, categories: Categories, keep: Sequence[str] = ()) -> DataFrame:
