@@ -11,23 +11,34 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightrate.operators.columns import derive, union_all
+from nightrate.functions.sql import quoted
+from nightrate.operators.columns import derive, project, union_all
 from nightrate.operators.deduplication import greatest_per_key
 from nightrate.operators.joins import measure, without_known
+from nightrate.runtime import materialize
 from nightrate.sources import files
 
-MAX_UPSERT_PARTS = 16
+# This many additions are merged into one, as many of those into one again, and so on. The
+# folders to read, and the times a row is rewritten, thus grow with the logarithm of the writes.
+MERGE_FACTOR = 8
+MAX_LISTED_KEYS = 1_000
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write: the whole content if ``is_full``, else an addition to it."""
+    """One finished write: the whole content if ``is_full``, else an addition to it.
+
+    It takes the place of the versions from number ``first`` up to its own.
+    """
 
     number: int
+    first: int
     is_full: bool
     tag: str
     path: str
@@ -51,26 +62,32 @@ class Versions:
         """The last full version and the additions after it. Older ones are never read again."""
         versions = []
         for version in self._newest_first():
-            versions.append(version)
+            if not versions or version.number < versions[-1].first:
+                versions.append(version)
             if version.is_full:
                 break
         return versions[::-1]
 
     @contextmanager
-    def writing(self, is_full: bool, tag: str = "") -> Iterator[str]:
-        """Give the folder of a new version, which counts only if the block succeeds."""
+    def writing(self, is_full: bool, tag: str = "", first: int | None = None) -> Iterator[str]:
+        """Give the folder of a new version, which counts only if the block succeeds.
+
+        With ``first``, it takes the place of the additions from that number on.
+        """
         if not all(character.isalnum() or character in ".-" for character in tag):
             raise ValueError(f"A tag has only letters, digits, dots and dashes, unlike {tag!r}")
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        name = f"{number:08d}_{'full' if is_full else 'part'}_{tag}_{uuid.uuid4().hex[:8]}"
+        kind = "full" if is_full else f"part{first or ''}"
+        name = f"{number:08d}_{kind}_{tag}_{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
         files.write_text(self.spark, f"{self.path}/_done/{name}", "")
 
     def _newest_first(self, tag: str = "*") -> Iterator[Version]:
         for name in files.names_descending(self.spark, f"{self.path}/_done/*_*_{tag}_*"):
             number, kind, found_tag, _ = name.split("_")
-            yield Version(int(number), kind == "full", found_tag, f"{self.path}/{name}")
+            first = int(kind[len("part") :] or number)
+            yield Version(int(number), first, kind == "full", found_tag, f"{self.path}/{name}")
 
 
 class Table:
@@ -99,15 +116,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change this DataFrame."""
-        paths = [version.path for version in self.versions.current()]
-        if not paths:
+        current = self.versions.current()
+        if not current:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
-        reader = self.spark.read.schema(self._schema or self.spark.read.parquet(paths[-1]).schema)
-        if not self.key or len(paths) == 1:
-            return reader.parquet(*paths)
-        parts = (derive(reader.parquet(path), _part=str(at)) for at, path in enumerate(paths))
-        precedence = [*self.precedence, "_part"]
-        return greatest_per_key(union_all(parts), self.key, precedence).drop("_part")
+        return self._read(current)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as saved."""
@@ -117,28 +129,70 @@ class Table:
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, unless rows were added under the same non-empty ``tag`` before."""
         if not (tag and self.versions.finished(tag)):
-            self._write(rows, False, tag)
+            self._add(rows, tag)
 
     def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> None:
-        """Add those ``rows`` whose ``identity`` columns match no row that is already there."""
-        unseen = without_known(measure(rows), self.read(), identity) if self.exists() else rows
-        self.append(unseen)
+        """Add those ``rows`` whose ``identity`` columns match no row that is already there.
+
+        Rows are stored in the order of these columns, so the lookup skips the row groups that
+        cannot hold a match. If nothing is new, nothing is written.
+        """
+        if self.exists():
+            arrivals = measure(rows)
+            known = self.read().where(_may_match(arrivals.rows, identity[0]))
+            rows = materialize(without_known(arrivals, known, identity))
+            if rows.isEmpty():
+                return
+        self._add(rows, order=identity)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which hold each key at most once."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._write(rows, False, "")
-        if len(self.versions.current()) > MAX_UPSERT_PARTS:
-            self.compact()
+        self._add(rows)
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reading it is a plain scan again."""
         current = self.versions.current()
         if len(current) > 1:
-            self._write(self.read(), True, current[0].tag)
+            self._write(self._read(current), True, current[0].tag)
 
-    def _write(self, rows: DataFrame, is_full: bool, tag: str) -> None:
-        with self.versions.writing(is_full, tag) as folder:
+    def _read(self, versions: Sequence[Version]) -> DataFrame:
+        paths = [version.path for version in versions]
+        reader = self.spark.read.schema(self._schema or self.spark.read.parquet(paths[-1]).schema)
+        if not self.key or len(paths) == 1:
+            return reader.parquet(*paths)
+        parts = (derive(reader.parquet(path), _part=str(at)) for at, path in enumerate(paths))
+        precedence = [*self.precedence, "_part"]
+        return greatest_per_key(union_all(parts), self.key, precedence).drop("_part")
+
+    def _add(self, rows: DataFrame, tag: str = "", order: Sequence[str] = ()) -> None:
+        columns = list(map(quoted, order))
+        self._write(rows.sortWithinPartitions(*columns) if order else rows, False, tag)
+        while ripe := _ripe_for_merging(self.versions.current()):
+            merged = self._read(ripe)
+            if order:
+                merged = merged.orderBy(*columns)
+            self._write(merged, False, "", ripe[0].first)
+
+    def _write(self, rows: DataFrame, is_full: bool, tag: str, first: int | None = None) -> None:
+        with self.versions.writing(is_full, tag, first) as folder:
             rows.write.parquet(folder)
         self._schema = rows.schema
+
+
+def _ripe_for_merging(current: Sequence[Version]) -> Sequence[Version]:
+    """The newest additions, if enough of them stand for no more writes than the very newest."""
+    additions = [version for version in current if not version.is_full]
+    spans = [version.number - version.first + 1 for version in additions]
+    n_alike = len(list(takewhile(lambda span: span < 2 * spans[-1], reversed(spans))))
+    return additions[-n_alike:] if n_alike >= MERGE_FACTOR else []
+
+
+def _may_match(rows: DataFrame, name: str) -> Column:
+    """A filter that Parquet can apply, and that passes every value of a column of ``rows``."""
+    column, values = F.col(quoted(name)), project(rows, value=quoted(name)).dropna()
+    listed = [row.value for row in values.distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return column.isNull() | column.isin(listed)
+    return column.isNull() | column.between(*values.selectExpr("min(value)", "max(value)").first())

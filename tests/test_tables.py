@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from nightrate.sources import tables
 from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
 from tests.builders import frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 
 def pairs(spark, *rows):
@@ -39,18 +40,46 @@ def test_a_tagged_append_happens_once(spark, tmp_path):
 
 
 def test_the_last_upsert_wins_before_and_after_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 2)
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 2)
     table = Table(spark, str(tmp_path), key=["key"])
     table.replace(pairs(spark, (1, 5), (2, 5)), tag="basis")
     table.upsert(pairs(spark, (2, None), (3, 6)))
     assert_rows(table.read(), [(1, 5), (2, None), (3, 6)])
 
     table.upsert(pairs(spark, (3, 1)))
+    assert len(table.versions.current()) == 2
+    assert_rows(table.read(), [(1, 5), (2, None), (3, 1)])
+
+    table.compact()
     [only] = table.versions.current()
     assert only.tag == "basis"
     assert_rows(table.read(), [(1, 5), (2, None), (3, 1)])
 
 
+def test_many_batches_leave_few_folders_and_repeats_write_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGE_FACTOR", 3)
+    table, n_folders = Table(spark, str(tmp_path)), []
+    for key in range(10):
+        table.append_unseen(pairs(spark, (key, 0), (None, 0)), ["key"])
+        n_folders.append(len(table.versions.current()))
+    assert n_folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(table.read(), [(key, 0) for key in [None, *range(10)]])
+
+    latest = table.versions.latest()
+    for most_listed in (1, 1_000):
+        monkeypatch.setattr(tables, "MAX_LISTED_KEYS", most_listed)
+        table.append_unseen(pairs(spark, (2, 1), (9, 1), (None, 1)), ["key"])
+    assert table.versions.latest() == latest
+
+
+def test_looking_up_a_batch_filters_at_the_scan(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    with mock.patch.object(tables, "without_known", wraps=tables.without_known) as lookup:
+        for key in (1, 2):
+            table.append_unseen(pairs(spark, (key, 0)), ["key"])
+    assert "PushedFilters: [Or(IsNull(key),EqualTo(key,2))]" in plan_of(lookup.call_args.args[1])
+
+
 def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     Workspace(spark, str(tmp_path)).save("nothing", pairs(spark))
     assert Workspace(spark, str(tmp_path)).table("nothing").read().columns == ["key", "value"]
