@@ -4,47 +4,74 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from nightrate.functions.parsing import is_date
-from nightrate.operators.columns import aggregate, require_columns
-from nightrate.operators.deduplication import greatest_per_key
-from nightrate.plans.calendar.transforms import nights
-from nightrate.runtime import concurrently
-from nightrate.sources.schemas import CALENDAR
+from nightrate.functions.parsing import flag, is_date, money
+from nightrate.functions.sql import record
+from nightrate.operators.columns import aggregate, project, require_columns, union_all
+from nightrate.runtime import map_concurrently, materialize_columns, small_frame
+from nightrate.sources import files
+from nightrate.sources.schemas import CALENDAR, ddl
+from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
 
+LATEST = "latest_calendar"
 KEY = ("listing_id", "date")
 PRECEDENCE = ("scraped_at", "available", "price")
 
+_COLUMNS = {**CALENDAR, "date": "date", "available": "int", "price": "double"}
+
 
 class LatestCalendar:
     """Merges deliveries of raw calendar rows, in any order and any number of times.
 
     The winner of a night is decided by the rows' values alone, so a merge writes only its
-    own delivery and need not read what is stored.
+    own delivery and need not read what is stored. Each quarter of a year is a table of its own,
+    so nights that are no longer captured are never written again.
     """
 
     def __init__(self, workspace: Workspace):
-        self.table = workspace.table("latest_calendar", KEY, PRECEDENCE)
+        self.workspace = workspace
         self.quarantine = workspace.table("quarantine/calendar_dates", list(CALENDAR), ["n_rows"])
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Insert new nights, update those captured later, and set unreadable dates aside."""
-        latest = greatest_per_key(nights(delivery, keep=["scraped_at"]), KEY, PRECEDENCE)
-        undated = aggregate(delivery.where(f"NOT {is_date('date')}"), *CALENDAR, n_rows="count(*)")
-        concurrently(
-            delivery.sparkSession,
-            lambda: self.table.upsert(latest),
-            lambda: self.quarantine.upsert(undated),
+    def merge(self, calendar: DataFrame, delivery: str = "0") -> list[Table]:
+        """Insert new nights, update those captured later, and set unreadable dates aside.
+
+        The rows are scanned once and go in by ascending ``delivery``, an integer expression with
+        few values. Returns the tables of the quarters that they touched.
+        """
+        require_columns(calendar, CALENDAR, "A calendar to merge")
+        night = f"IF({is_date('date')}, try_cast(date AS DATE), NULL)"
+        state = record(scraped_at="scraped_at", available=flag("available"), price=money("price"))
+        parsed = project(
+            calendar,
+            "listing_id",
+            date=night,
+            state=state,
+            undated=f"IF({night} IS NULL, struct({', '.join(CALENDAR)}), NULL)",
+            quarter=f"coalesce(year({night}) * 10 + quarter({night}), 0)",
+            delivery=f"int({delivery})",
         )
+        groups = ("quarter", "delivery")
+        winners = aggregate(parsed, *groups, *KEY, "undated", state="max(state)", n_rows="count(*)")
+        winners = materialize_columns(winners, partition_by=groups)
+        self.quarantine.upsert(winners.where("quarter = 0").select("undated.*", "n_rows"))
+
+        def merge_quarter(touched: tuple[int, list[int]]) -> Table:
+            quarter, numbers = touched
+            table = self._table(f"{quarter // 10:04d}q{quarter % 10}")
+            for number in sorted(numbers):
+                rows = winners.where(f"quarter = {quarter} AND delivery = {number}")
+                table.upsert(rows.select(*KEY, "state.*").select(*_COLUMNS))
+            return table
+
+        touched = aggregate(winners.where("quarter > 0"), "quarter", n="collect_set(delivery)")
+        return map_concurrently(self.workspace.spark, merge_quarter, touched.collect())
 
+    def read(self) -> DataFrame:
+        """The latest state of every listing and night."""
+        spark = self.workspace.spark
+        names = files.names_descending(spark, f"{self.workspace.path}/{LATEST}/*q?")
+        quarters = [table.read() for table in map(self._table, names) if table.exists()]
+        return union_all(quarters) if quarters else small_frame(spark, [], ddl(_COLUMNS))
 
-def deliveries(calendar: DataFrame, count: int) -> list[DataFrame]:
-    """The calendar cut into at most ``count`` equal spans of capture time."""
-    require_columns(calendar, CALENDAR, "A calendar to merge")
-    [(first, last)] = calendar.selectExpr("min(scraped_at)", "max(scraped_at)").collect()
-    if first == last:
-        return [calendar]
-    cuts = [f"TIMESTAMP_NTZ '{first + (last - first) * step / count}'" for step in range(1, count)]
-    after = ["true", *(f"scraped_at >= {cut}" for cut in cuts)]
-    before = [*(f"scraped_at < {cut}" for cut in cuts), "true"]
-    return [calendar.where(f"{start} AND {end}") for start, end in zip(after, before)]
+    def _table(self, quarter: str) -> Table:
+        return self.workspace.table(f"{LATEST}/{quarter}", KEY, PRECEDENCE)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.plans.calendar import transforms
-from nightrate.plans.calendar.captures import LatestCalendar, deliveries
+from nightrate.plans.calendar.captures import LatestCalendar
+from nightrate.runtime import map_concurrently
 from nightrate.settings import DEFAULTS, Settings
 from nightrate.sources.inputs import read_table
+from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
 
 
@@ -66,11 +68,11 @@ def merge_calendar_captures(
 ) -> DataFrame:
     """Merge the captures into ``latest_calendar``, the latest state of each listing and night.
 
-    The captures go in by spans of capture time, and the table is readable after each. Rows
+    The days of capture are dealt into deliveries, and the table is readable after each. Rows
     with unreadable dates go to ``quarantine/calendar_dates``.
     """
     latest = LatestCalendar(Workspace(spark, output_dir))
-    for delivery in deliveries(read_table(spark, data_dir, "calendar"), n_deliveries):
-        latest.merge(delivery)
-    latest.table.compact()
-    return latest.table.read()
+    delivery = f"pmod(coalesce(unix_date(date(scraped_at)), 0), {n_deliveries})"
+    touched = latest.merge(read_table(spark, data_dir, "calendar"), delivery)
+    map_concurrently(spark, Table.compact, touched)
+    return latest.read()

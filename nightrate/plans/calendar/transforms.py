@@ -16,7 +16,7 @@ from nightrate.functions.parsing import flag, is_date, money
 from nightrate.functions.sql import as_rows, record
 from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.joins import lookup_join, measure
-from nightrate.runtime import materialize
+from nightrate.runtime import materialize, materialize_columns
 
 # The periods of the year as (summer, weekend), by name.
 PERIODS = {"base": (0, 0), "weekend": (0, 1), "summer": (1, 0), "summer_weekend": (1, 1)}
@@ -154,8 +154,24 @@ def period_rows(seasons: DataFrame) -> DataFrame:
 
 
 def daily_prices(calendar: DataFrame) -> DataFrame:
-    """The mean filled price of every date."""
-    return aggregate(clean(calendar), "date", n_rows="count(*)", avg_price="avg(price)")
+    """The mean filled price of every date, from one scan.
+
+    Priced nights are totalled by date and again by listing. Only the unpriced ones are counted
+    by both, and those counts then meet their listing's mean.
+    """
+    by_both = record(listing_id="listing_id", date="date")
+    by_date = record(listing_id="NULL", date="date")
+    by_listing = record(listing_id="listing_id", date="NULL")
+    groups = f"IF(price IS NULL, array({by_both}), array({by_date}, {by_listing}))"
+    grouped = nights(calendar).selectExpr(f"inline({groups})", f"{_CENTS} AS cents")
+    totals = materialize_columns(
+        aggregate(grouped, "listing_id", "date", n_rows="count(*)", cents="sum(cents)")
+    )
+
+    means = project(totals.where("date IS NULL"), "listing_id", mean="cents / n_rows")
+    filled = derive(totals.where("cents IS NULL").join(means, "listing_id"), cents="n_rows * mean")
+    both = totals.where("listing_id IS NULL").unionByName(filled.drop("mean"))
+    return aggregate(both, "date", n_rows="sum(n_rows)", avg_price="sum(cents) / sum(n_rows) / 100")
 
 
 def weekly_prices(calendar: DataFrame, summer_weeks: tuple[int, int]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -55,14 +55,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame) -> DataFrame:
+def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``materialize``, but as Parquet, for wide rows of which later steps read a few columns.
 
     The folder is made for this call and removed when the application ends.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightrate.errors import DataQualityError
 from nightrate.plans.calendar import transforms
@@ -116,5 +117,39 @@ def test_merging_ignores_the_order_and_repetition_of_deliveries(spark, tmp_path)
     for delivery in (newer, older, older):
         latest.merge(table(spark, "calendar", delivery))
     day = date(2016, 1, 4)
-    assert_rows(latest.table.read(), [(1, day, 0, None, later), (2, day, 1, 20.0, CAPTURED)])
+    assert_rows(latest.read(), [(1, day, 0, None, later), (2, day, 1, 20.0, CAPTURED)])
     assert_rows(latest.quarantine.read(), [(1, "", "t", "$1", CAPTURED, 1)])
+
+
+def counting_scans(calendar):
+    """The same rows, and a function that says how often they have been read."""
+    n_rows, n_read = calendar.count(), calendar.sparkSession.sparkContext.accumulator(0)
+    tally = F.udf(lambda: n_read.add(1) or True, "boolean").asNondeterministic()
+    return calendar.where(tally()), lambda: n_read.value / n_rows
+
+
+def test_a_merge_scans_once_and_writes_only_the_quarters_that_it_touches(spark, tmp_path):
+    latest = LatestCalendar(Workspace(spark, str(tmp_path)))
+    assert latest.merge(table(spark, "calendar", [])) == latest.read().collect() == []
+    [winter] = latest.merge(table(spark, "calendar", [night(1, "2016-01-04", "$1")]))
+
+    rows = [night(n, "2016-07-04", "$2") for n in range(3)] + [night(1, None, "$2")]
+    calendar, n_scans = counting_scans(table(spark, "calendar", rows))
+    [summer] = latest.merge(calendar, delivery="listing_id")
+    assert latest.read().count() == 4
+    assert n_scans() == 1
+    assert [len(part.versions.finished()) for part in (winter, summer)] == [1, 3]
+
+
+def test_daily_and_weekly_means_count_a_gap_at_its_listings_mean(either_spark):
+    monday, tuesday, next_year, july = "2016-01-04", "2016-01-05", "2017-01-02", "2016-07-04"
+    rows = [night(1, monday, "$10"), night(1, tuesday, None), night(1, next_year, "$30")]
+    rows += [night(2, monday, None), night(2, monday, None), night(2, july, "$100")]
+    rows += [night(3, monday, None), night(3, "2016-03-01", None), night(1, "2016-02-30", "$9")]
+    calendar, n_scans = counting_scans(table(either_spark, "calendar", rows))
+
+    daily = transforms.daily_prices(calendar).withColumn("date", F.col("date").cast("string"))
+    assert_rows(daily, [(monday, 3, 70), (tuesday, 1, 20), (next_year, 1, 30), (july, 1, 100)])
+    assert n_scans() == 1
+    weekly = transforms.weekly_prices(calendar, DEFAULTS.summer_weeks)
+    assert_rows(weekly, [(1, 0, 5, 52.0), (27, 1, 1, 100.0)])
