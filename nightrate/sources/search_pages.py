@@ -68,7 +68,11 @@ def _parse(pages: DataFrame) -> DataFrame:
 
     The parser stops after the first value and ignores whatever follows. So the body is read
     as the first element of an array, which must go on with the body's own checksum.
+
+    JSON allows a key to come twice, and then the last value counts. Spark has only a session
+    option for that, which stays on because it is read when the query runs.
     """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = derive(pages, sealed="try_parse_json(concat('[', body, ',', crc32(body), ']'))")
     well_formed = "try_variant_get(sealed, '$[1]', 'bigint') = crc32(body)"
     businesses = "try_variant_get(sealed, '$[0].businesses', 'array<variant>')"
