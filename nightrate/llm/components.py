@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightrate.llm.storage import stored
+from nightrate.llm.summaries import join_summary
 from nightrate.operators.columns import aggregate, project
 
 
@@ -12,16 +13,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the two-column ``links``, and the smallest one it reaches as ``component``.
 
     Large-star and small-star steps alternate until every component is a star, which takes a
-    number of rounds that grows with the logarithm of its size. A node's neighbours are never
+    number of steps that grows with the logarithm of its size. A node's neighbours are never
     gathered: their minimum is aggregated and joined back. Links of a node to itself are ignored.
     """
     ends = project(links.toDF("a", "b"), node="greatest(a, b)", parent="least(a, b)")
     edges = stored(ends.where("node != parent").distinct())
     while not _is_star_forest(edges):
-        edges = _small_star(edges)
-        if _is_star_forest(edges):
-            break
-        edges = _large_star(edges)
+        edges = stored(_large_star(_small_star(edges)).distinct())
     centres = project(edges, node="parent", component="parent").distinct()
     return project(edges, "node", component="parent").unionByName(centres)
 
@@ -33,26 +31,25 @@ def sharing_components(postings: DataFrame) -> DataFrame:
     no key is left out.
     """
     hubs = aggregate(postings, "key", hub="min(node)", last="max(node)").where("hub < last")
-    spokes = postings.join(stored(hubs.select("key", "hub")), "key")
+    spokes = join_summary(postings, hubs, "key")
     return connected_components(spokes.select("node", "hub"))
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return stored(aggregate(edges, "node", smallest="min(parent)"))
+    return aggregate(edges, "node", smallest="min(parent)")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its other parents to its smallest parent."""
-    joined = edges.join(_smallest_parents(edges), "node")
-    moved = project(joined, node="IF(parent = smallest, node, parent)", parent="smallest")
-    return stored(moved.distinct())
+    joined = join_summary(edges, _smallest_parents(edges), "node")
+    return project(joined, node="IF(parent = smallest, node, parent)", parent="smallest")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the children of each node to its smallest parent, if it has one."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    joined = edges.join(above, "parent", "left")
-    return stored(project(joined, "node", parent="coalesce(smallest, parent)").distinct())
+    joined = join_summary(edges, above, "parent", "left")
+    return project(joined, "node", parent="coalesce(smallest, parent)")
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightrate.llm.batches import map_texts
 from nightrate.llm.corpus import or_empty
 from nightrate.llm.storage import stored
-from nightrate.operators.joins import measure
+from nightrate.operators.joins import Measured
 
 
 def text_digest() -> Column:
@@ -43,12 +43,13 @@ def distinct_texts(docs: DataFrame, profile: Callable[[str], tuple], schema: str
 
 
 def attach_text(chosen: DataFrame, docs: DataFrame) -> DataFrame:
-    """``chosen``, which has one row per ``digest``, with the ``text`` read again from ``docs``.
+    """The ``chosen`` rows, one per ``digest``, with their ``text`` read again from ``docs``.
 
-    If the chosen digests are measured to be few, other texts are left out before the shuffle.
+    If the chosen digests are counted to be few, other texts are left out before the shuffle.
     """
     texts = with_digest(docs).select("digest", or_empty("text").alias("text"))
-    wanted = measure(chosen.select(F.xxhash64("digest").alias("wanted")))
+    n_chosen = chosen.count()
+    wanted = Measured(chosen.select(F.xxhash64("digest").alias("wanted")), n_chosen, 16 * n_chosen)
     if wanted.fits_broadcast:
         texts = texts.join(F.broadcast(wanted.rows), F.expr("xxhash64(digest) = wanted"), "semi")
     return chosen.join(texts.dropDuplicates(["digest"]), "digest")

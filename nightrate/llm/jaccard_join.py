@@ -22,6 +22,7 @@ from nightrate.llm.copies import attach_text, distinct_texts, text_digest, with_
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, word_hashes
 from nightrate.llm.signature_tree import possible_pairs
 from nightrate.llm.storage import stored
+from nightrate.llm.summaries import join_summary
 from nightrate.llm.tiles import TILE_SHINGLES, link_blocks
 from nightrate.operators.columns import aggregate, project
 
@@ -104,13 +105,13 @@ def _group_texts(
 
     # The order puts shingles with a low hash first, so only those need counting. A text whose
     # prefix runs past its rare ones is unsettled, and all shingles of such texts are counted in a
-    # second round. A link with a settled end shows in the first round, any other in the second.
-    first_round = stored(_shared_prefixes(sampled, percent))
+    # second pass. A link with a settled end shows in the first pass, any other in the second.
+    first_pass = stored(_shared_prefixes(sampled, percent))
     short = sampled.where(f"size > 0 AND size(shingles) < {_prefix_length(percent)}")
-    common = first_round.where(f"n_texts > {RARE_TEXTS}")
+    common = first_pass.where(f"n_texts > {RARE_TEXTS}")
     unsettled = texts.join(short.select("node").union(common.select("node")).distinct(), "node")
-    second_round = stored(_shared_prefixes(stored(whole_sets(stored(unsettled))), percent))
-    blocks = sharing_components(first_round.where(f"n_texts <= {RARE_TEXTS}").union(second_round))
+    second_pass = stored(_shared_prefixes(stored(whole_sets(stored(unsettled))), percent))
+    blocks = sharing_components(first_pass.where(f"n_texts <= {RARE_TEXTS}").union(second_pass))
 
     members = stored(texts.join(blocks.withColumnRenamed("component", "block"), "node"))
     links = link_blocks(
@@ -124,18 +125,16 @@ def _group_texts(
     linked = members.join(connected_components(links.select("node", "root")), "node")
     linked = stored(linked.join(aggregate(links, "node", n_links="sum(n_links)"), "node"))
     itself = "struct(first_id IS NULL AS no_id, first_id, digest)"
-    heads = stored(aggregate(linked, "component", head=f"min({itself})"))
-    found = linked.join(heads, "component").select("node", "head", "n_links")
-    return stored(
-        project(
-            texts.join(found, "node", "left"),
-            "digest",
-            "first_id",
-            "n_copies",
-            "size",
-            head=f"coalesce(head, {itself})",
-            n_links="coalesce(n_links, 0)",
-        )
+    heads = aggregate(linked, "component", head=f"min({itself})")
+    found = join_summary(linked, heads, "component").select("node", "head", "n_links")
+    return project(
+        texts.join(found, "node", "left"),
+        "digest",
+        "first_id",
+        "n_copies",
+        "size",
+        head=f"coalesce(head, {itself})",
+        n_links="coalesce(n_links, 0)",
     )
 
 
@@ -151,8 +150,9 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """
     surplus = f"size(shingles) - {_prefix_length(percent)}"
     postings = project(sets, "node", key="explode(shingles)")
-    counts = stored(aggregate(postings, "key", n_texts="count(*)").where("n_texts > 1"))
-    shared = postings.join(counts, "key").join(project(sets, "node", surplus=surplus), "node")
+    counts = aggregate(postings, "key", n_texts="count(*)").where("n_texts > 1")
+    shared = join_summary(postings, counts, "key")
+    shared = shared.join(project(sets, "node", surplus=surplus), "node")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_texts"), "key")
     ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
     return ranked.where("rank > surplus").select("node", "key", "n_texts")

@@ -17,8 +17,6 @@ def stored(
     """``rows``, computed once into the shared folder, where they outlive lost executors.
 
     The shuffle files behind them are released at once, so local disks hold one step at a time.
-    Storing an aggregate before joining to it also lets adaptive execution split the join's hot
-    keys, which it cannot do while one side comes straight from an aggregation.
     """
     conf = rows.sparkSession.conf
     before = conf.get(SHUFFLE_CLEANUP)

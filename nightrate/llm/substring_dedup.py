@@ -30,6 +30,7 @@ from nightrate.llm.corpus import WORD
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, odd_multipliers, word_hashes
 from nightrate.llm.spans import merge_spans, replace_spans
 from nightrate.llm.storage import stored
+from nightrate.llm.summaries import join_summary
 from nightrate.llm.tiles import TILE_SHINGLES, Pairs, Sets, link_blocks
 from nightrate.operators.columns import aggregate, derive, project
 
@@ -122,12 +123,12 @@ def remove_repeated_passages(
     paragraphs = _alike_paragraphs(texts, docs, shingler, banding, percent, tile_shingles)
     copied = texts.where(f"n_words >= {min_words} AND first_id < coalesce(last_id, {LAST_ID})")
     repeats = (
-        stored(_repeats(paragraphs).select("text_no", "start", "stop", "keeper"))
+        project(_repeats(paragraphs), "text_no", "start", "stop", "keeper")
         .unionByName(_equal_runs(texts, docs, runs))
         .unionByName(project(copied, "text_no", start="0", stop="n_words", keeper="first_id"))
     )
     by_text = aggregate(repeats, "text_no", repeats="collect_list(array(start, stop, keeper))")
-    by_digest = stored(by_text.join(texts.select("text_no", "digest"), "text_no").drop("text_no"))
+    by_digest = by_text.join(texts.select("text_no", "digest"), "text_no")
     marked = with_digest(docs).join(by_digest, "digest", "left")
     return map_texts(
         marked, lambda *columns: map(_cut, *columns), _RESULT, ["doc_id"], ["doc_id", "repeats"]
@@ -160,7 +161,7 @@ class _Runs:
 def _repeats(pieces: DataFrame) -> DataFrame:
     """The pieces whose ``key`` is in several documents, with the first of those as ``keeper``."""
     holders = aggregate(pieces, "key", keeper="min(first_id)", last="max(first_id)")
-    return pieces.join(stored(holders.where("keeper < last").drop("last")), "key")
+    return join_summary(pieces, holders.where("keeper < last").drop("last"), "key")
 
 
 def _alike_paragraphs(

@@ -60,7 +60,7 @@ def link_blocks(
     def verify(task: pa.Table) -> pa.Table:
         return _link_task(task, propose, percent)
 
-    tasks = placed.join(stored(visits), ["block", "tile"]).join(sets, "node").groupBy("low", "high")
+    tasks = placed.join(visits, ["block", "tile"]).join(sets, "node").groupBy("low", "high")
     return stored(tasks.applyInArrow(verify, "node bigint, root bigint, n_links bigint"))
 
 
