@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,16 @@ from pyspark.sql.types import StructType
 from nightrate.operators.columns import keep_columns
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB of rows at a time, unless the session names another size.
+
+    The default is 64 MB, of which every task holds several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def text_slices(
@@ -40,6 +50,7 @@ def map_texts(
     ``compute`` takes a list of whole texts, null read as empty, and one more list per ``given``
     column. It gives one tuple per text. A computed column replaces a kept one of the same name.
     """
+    limit_batches(rows.sparkSession)
     computed = StructType.fromDDL(schema)
     keep = [name for name in keep if name.lower() not in computed.names]
     row_type = pa.struct(to_arrow_schema(computed))

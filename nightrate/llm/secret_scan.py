@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import map_texts
+from nightrate.llm.batches import limit_batches, map_texts
 from nightrate.llm.spans import replace_spans
 
 SECRETS = "secrets array<struct<kind: string, start: int, end: int>>"
@@ -158,4 +158,5 @@ def redact_secrets(
     def redact(text: str | None) -> str | None:
         return text and replace_spans(text, [span[1:] for span in scanner.scan(text)], placeholder)
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", redact("text"))

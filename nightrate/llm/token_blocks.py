@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import text_slices
+from nightrate.llm.batches import limit_batches, text_slices
 from nightrate.llm.storage import stored
 from nightrate.runtime import materialize
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 5 << 20
 
 # No word has a capital letter once it is lower-cased.
 END_WORD = "END"
@@ -75,6 +75,7 @@ def tokenize(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES)
                 }
             )
 
+    limit_batches(docs.sparkSession)
     flag = F.coalesce(held_out, F.lit(False)).alias("held_out")
     blocks = docs.select(F.col("doc_id").cast("bigint"), flag, "text").mapInArrow(pack, _SCHEMA)
     # Rows of megabytes suit a checkpoint, whereas Parquet is read thousands of rows at a time.
