@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.llm.batches import map_texts
-from nightrate.llm.components import connected_components, sharing_components
+from nightrate.llm.components import sharing_components
 from nightrate.llm.copies import attach_text, distinct_texts, text_digest, with_digest
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, word_hashes
 from nightrate.llm.signature_tree import possible_pairs
 from nightrate.llm.storage import stored
 from nightrate.llm.summaries import join_summary
-from nightrate.llm.tiles import TILE_SHINGLES, link_blocks
-from nightrate.operators.columns import aggregate, project
+from nightrate.llm.tiles import TILE_SHINGLES, Verifier
+from nightrate.operators.columns import aggregate, derive, project
 
 # Neither changes a result. The first is the share of shingles that is counted beyond what a
 # prefix needs on average; the second, the most texts that may hold a shingle which is called rare.
@@ -46,7 +46,7 @@ def jaccard_groups(
     with nothing. Repeated rows link with each other; rows that only share an id do not. Other
     columns are ignored. Shingles are compared by their 64-bit hashes.
     """
-    texts = _group_texts(docs, percent, shingle_words, tile_shingles)
+    texts = _group_texts(docs, percent, shingle_words, tile_shingles, count_links=True)
     return project(
         with_digest(docs).join(texts, "digest"),
         "doc_id",
@@ -67,7 +67,7 @@ def drop_near_duplicates(
     Null ids come last, and of rows with equal ids any one stays. Rows without a word stay, one
     per id and text.
     """
-    texts = _group_texts(docs, percent, shingle_words, tile_shingles)
+    texts = _group_texts(docs, percent, shingle_words, tile_shingles, count_links=False)
     heads = texts.where("size > 0 AND digest = head.digest")
     blanks = with_digest(docs).join(texts.where("size = 0"), "digest")
     kept = project(heads, "digest", doc_id="first_id").union(blanks.select("digest", "doc_id"))
@@ -79,9 +79,9 @@ def drop_near_duplicates(
 
 
 def _group_texts(
-    docs: DataFrame, percent: int, shingle_words: int, tile_shingles: int
+    docs: DataFrame, percent: int, shingle_words: int, tile_shingles: int, count_links: bool
 ) -> DataFrame:
-    """Each distinct text with the ``head`` of its component and its links to other texts."""
+    """Each distinct text with the ``head`` of its component and, if counted, its ``n_links``."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
     shingler = Shingler(shingle_words)
@@ -114,16 +114,15 @@ def _group_texts(
     blocks = sharing_components(first_pass.where(f"n_texts <= {RARE_TEXTS}").union(second_pass))
 
     members = stored(texts.join(blocks.withColumnRenamed("component", "block"), "node"))
-    links = link_blocks(
-        members.select("node", "block", "size", "n_copies"),
-        whole_sets(members).drop("size"),
-        partial(possible_pairs, percent=percent),
-        percent,
-        tile_shingles,
-    )
-
-    linked = members.join(connected_components(links.select("node", "root")), "node")
-    linked = stored(linked.join(aggregate(links, "node", n_links="sum(n_links)"), "node"))
+    traverse = partial(possible_pairs, percent=percent)
+    verifier = Verifier(whole_sets(members).drop("size"), traverse, percent, tile_shingles)
+    sized = members.select("node", "block", "size", "n_copies")
+    if count_links:
+        linked = verifier.count_links(sized)
+    else:
+        linked = derive(verifier.components(sized), n_links="0L")
+
+    linked = stored(members.join(linked, "node"))
     itself = "struct(first_id IS NULL AS no_id, first_id, digest)"
     heads = aggregate(linked, "component", head=f"min({itself})")
     found = join_summary(linked, heads, "component").select("node", "head", "n_links")

@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from nightrate.llm.batches import map_texts
-from nightrate.llm.components import connected_components, sharing_components
+from nightrate.llm.components import sharing_components
 from nightrate.llm.copies import attach_text, distinct_texts, with_digest
 from nightrate.llm.corpus import WORD
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, odd_multipliers, word_hashes
 from nightrate.llm.spans import merge_spans, replace_spans
 from nightrate.llm.storage import stored
 from nightrate.llm.summaries import join_summary
-from nightrate.llm.tiles import TILE_SHINGLES, Pairs, Sets, link_blocks
+from nightrate.llm.tiles import TILE_SHINGLES, Pairs, Sets, Verifier
 from nightrate.operators.columns import aggregate, derive, project
 
 LAST_ID = 2**63 - 1
@@ -188,15 +188,10 @@ def _alike_paragraphs(
     places = aggregate(members, "digest", places="collect_list(array(node, start, stop))")
     schema = "sets array<struct<node: bigint, shingles: array<bigint>>>"
     sets = map_texts(attach_text(places, docs), shingle, schema, keep=[], given=["places"])
-    links = link_blocks(
-        project(members, "node", "size", block="component", n_copies="1L"),
-        sets.select(F.inline("sets")),
-        banding.collisions,
-        percent,
-        tile_shingles,
-    )
+    verifier = Verifier(sets.select(F.inline("sets")), banding.collisions, percent, tile_shingles)
+    linked = verifier.components(project(members, "node", "size", block="component", n_copies="1L"))
 
-    clusters = distinct.join(connected_components(links.select("node", "root")), "node", "left")
+    clusters = distinct.join(linked, "node", "left")
     clusters = stored(project(clusters, "key", cluster="coalesce(component, node)"))
     clustered = paragraphs.join(clusters, "key")
     return stored(project(clustered, "text_no", "first_id", "start", "stop", key="cluster"))

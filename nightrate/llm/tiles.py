@@ -9,59 +9,102 @@ forest and link counts, never the pairs themselves.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nightrate.llm.components import connected_components
 from nightrate.llm.ordering import sums_before
 from nightrate.llm.storage import stored
+from nightrate.llm.summaries import join_summary
 from nightrate.operators.columns import aggregate, derive, project
 
 TILE_SHINGLES = 1 << 20
 TILE_SETS = 1024
+NEAR_TILES = 3
 
 Sets = Sequence[np.ndarray]
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-def link_blocks(
-    members: DataFrame,
-    sets: DataFrame,
-    propose: Callable[[Sets, Sets], Pairs],
-    percent: int,
-    tile_shingles: int = TILE_SHINGLES,
-) -> DataFrame:
-    """Link the proposed pairs of sets whose exact Jaccard similarity is at least ``percent``.
+@dataclass(frozen=True)
+class Verifier:
+    """Links the proposed pairs of sets whose exact Jaccard similarity is at least ``percent``.
 
-    Args:
-        members: One row per ``node``, with its ``block``, its ``size`` and its ``n_copies``.
+    Both methods take ``members``: a row per ``node`` with its ``block``, ``size`` and ``n_copies``.
+
+    Attributes:
         sets: The ``shingles`` of each ``node``.
         propose: Given two lists of sets, the positions of all pairs that deserve a check.
         percent: The least similarity of a link.
         tile_shingles: The size of a tile; a task holds two at most.
-
-    Returns:
-        Rows of ``node``, ``root`` and ``n_links``. Nodes are connected with their roots as they
-        are by the links. A node's ``n_links`` add up to the copies of all nodes it links with.
     """
-    weight = f"greatest(size, {max(1, tile_shingles // TILE_SETS)})"
-    placed = sums_before(members, ["block", "size", "node"], tile=weight)
-    placed = stored(derive(placed, tile=f"tile div {tile_shingles}"))
-
-    ranges = aggregate(placed, "block", "tile", smallest="min(size)", largest="max(size)")
-    meetings = project(ranges, "block", "largest", low="tile").join(
-        project(ranges, "block", "smallest", high="tile"), "block"
-    )
-    meetings = meetings.where(f"low <= high AND 100L * largest >= {percent}L * smallest")
-    either = "explode(array_distinct(array(low, high)))"
-    visits = project(meetings, "block", "low", "high", tile=either)
-
-    def verify(task: pa.Table) -> pa.Table:
-        return _link_task(task, propose, percent)
-
-    tasks = placed.join(visits, ["block", "tile"]).join(sets, "node").groupBy("low", "high")
-    return stored(tasks.applyInArrow(verify, "node bigint, root bigint, n_links bigint"))
+
+    sets: DataFrame
+    propose: Callable[[Sets, Sets], Pairs]
+    percent: int
+    tile_shingles: int = TILE_SHINGLES
+
+    def count_links(self, members: DataFrame) -> DataFrame:
+        """Each linked ``node``, its ``component``, and its partners' copies as ``n_links``."""
+        placed = self._place(members, "size")
+        links = self._verify(placed, _side(placed, "low").join(_side(placed, "high"), "block"))
+        return _components(links).join(aggregate(links, "node", n_links="sum(n_links)"), "node")
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """Each linked ``node`` and its ``component``, at a cost linear in a crowd of copies.
+
+        Tiles first meet only their neighbours, which is enough to connect such a crowd. Blocks
+        with more tiles are then laid out by component, and tiles of one component need not meet.
+        """
+        placed = self._place(members, "size")
+        near = derive(_side(placed, "low"), high=f"explode(sequence(low, low + {NEAR_TILES}))")
+        links = self._verify(placed, near.join(_side(placed, "high"), ["block", "high"]))
+        wide = aggregate(placed, "block", span="max(tile) - min(tile)")
+        wide = wide.where(f"span > {NEAR_TILES}")
+        if not wide.count():
+            return _components(links)
+
+        unfinished = join_summary(members, wide, "block").join(_components(links), "node", "left")
+        placed = self._place(derive(unfinished, known="coalesce(component, node)"), "known", "size")
+        # A tile's kind is its only component or, if it has several, a negative number of its own.
+        kind = "IF(min(known) = max(known), min(known), -1 - tile)"
+        lows, highs = _side(placed, "low", own_kind=kind), _side(placed, "high", kind=kind)
+        others = lows.join(highs.select("block", "kind").distinct(), "block")
+        meetings = others.where("kind != own_kind OR kind < 0").join(highs, ["block", "kind"])
+        return _components(links.union(self._verify(placed, meetings)))
+
+    def _place(self, members: DataFrame, *order: str) -> DataFrame:
+        weight = f"greatest(size, {max(1, self.tile_shingles // TILE_SETS)})"
+        placed = sums_before(members, ["block", *order, "node"], tile=weight)
+        return stored(derive(placed, tile=f"tile div {self.tile_shingles}"))
+
+    def _verify(self, placed: DataFrame, meetings: DataFrame) -> DataFrame:
+        """Per task and ``node``, the ``root`` of its tree there and the ``n_links`` found there."""
+        propose, percent = self.propose, self.percent
+        most, least = "least(low_largest, high_largest)", "greatest(low_smallest, high_smallest)"
+        meetings = meetings.where(f"low <= high AND 100L * {most} >= {percent}L * {least}")
+        either = "explode(array_distinct(array(low, high)))"
+        visits = project(meetings, "block", "low", "high", tile=either)
+        visits = placed.join(visits, ["block", "tile"])
+
+        def verify(task: pa.Table) -> pa.Table:
+            return _link_task(task, propose, percent)
+
+        tasks = visits.join(self.sets, "node").groupBy("low", "high")
+        return stored(tasks.applyInArrow(verify, "node bigint, root bigint, n_links bigint"))
+
+
+def _side(placed: DataFrame, name: str, **measures: str) -> DataFrame:
+    """Each block's tiles under ``name``, with the range of its sizes in each."""
+    sizes = {f"{name}_smallest": "min(size)", f"{name}_largest": "max(size)"}
+    return aggregate(placed, "block", "tile", **sizes, **measures).withColumnRenamed("tile", name)
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("node", "root"))
 
 
 def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent: int) -> pa.Table:
