@@ -23,7 +23,7 @@ from nightrate.llm.pstable import BucketIndex, HashTables, Probing
 from nightrate.llm.storage import stored
 from nightrate.operators.columns import aggregate, project
 
-SHARD_VALUES = 1 << 21
+SHARD_VALUES = 1 << 22
 WIDENING = 1.15
 
 log = logging.getLogger(__name__)
@@ -62,14 +62,15 @@ def tune_probing(
         vectors.join(F.broadcast(truth), "vec_id"),
         "query_id",
         near="collect_list(embedding)",
-        reach="max(score)",
+        distances="collect_list(score)",
     )
     cases = sample.join(neighbours, F.expr("vec_id = query_id")).collect()
-    reaches = [case.reach for case in cases if 0 < case.reach < math.inf]
-    if not reaches:
+    distances = [d for case in cases for d in case.distances if 0 < d < math.inf]
+    if not distances:
         return limits
 
-    probing = replace(limits, width=2 * float(np.median(reaches)))
+    reach = float(np.quantile(distances, recall, method="inverted_cdf"))
+    probing = replace(limits, width=1.5 * reach)
     while True:
         tables = {n: HashTables(probing, n) for n in {len(case.embedding) for case in cases}}
         needed = np.concatenate(
