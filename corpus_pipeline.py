@@ -15,8 +15,9 @@ from nightrate.llm.jobs import weighted_mix
 from nightrate.llm.language_id import fit_language_model, identify_languages
 from nightrate.llm.mixing import drawn_documents
 from nightrate.llm.secret_scan import redact_secrets
-from nightrate.llm.storage import stored
 from nightrate.llm.tokenization import PieceCodec, encode_documents
+from nightrate.sources.inputs import table_signature
+from nightrate.sources.workspace import Workspace
 
 # A text split evenly between two languages scores about a half, and stays.
 MIN_LANGUAGE_SCORE = 0.4
@@ -76,9 +77,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; each is written as Parquet to the shared folder and reread."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All stages over ``documents``, each saved as the Parquet table ``corpus/<stage>`` and reread.
+
+    A stage that ``output_dir`` already holds for the same input files is not run again. Without
+    that folder, the tables go to a fresh one under ``spark.checkpoint.dir``.
+    """
+    workspace, docs = Workspace(spark, output_dir), read_corpus(spark, sf_dir)
+    signature = table_signature(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        table = workspace.table(f"corpus/{name}")
+        saved = table.versions.latest()
+        is_done = saved is not None and saved.tag == signature
+        docs = table.read() if is_done else table.replace(stage(spark, docs, sf_dir), signature)
     return docs
