@@ -11,8 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightrate.sources.schemas import TABLES
-
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
@@ -31,11 +29,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                parts = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS FROM '{parts}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            parts = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{parts}'")
         return pa.table(database.sql(statement))
 
 
