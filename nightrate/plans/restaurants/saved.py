@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from nightrate.functions.sql import literal
 from nightrate.operators.columns import project
 from nightrate.operators.joins import measure, without_known
 from nightrate.operators.profiling import content_digest
@@ -38,6 +39,9 @@ class SavedSurroundings(Surroundings):
 
     The saved table records the positions searched from and a digest of the restaurants and
     the radius, so features are never reused after any of those has changed.
+
+    A row that comes from a republished listing is newer than the listings table. Only another
+    republication replaces it; features asked for at the old position are computed but not saved.
     """
 
     def __init__(self, workspace: Workspace, data_dir: str, settings: Settings):
@@ -49,23 +53,39 @@ class SavedSurroundings(Surroundings):
     def is_current(self) -> bool:
         """Whether saved features exist and may be used."""
         saved = self.table.versions.current()
-        return not self._must_search and bool(saved) and saved[0].tag == self._basis
+        return not self._must_search and bool(saved) and saved[0].tag == self.basis
 
-    def radius_features(self, listings: DataFrame) -> DataFrame:
+    def radius_features(self, listings: DataFrame, republished: bool = False) -> DataFrame:
         """The saved features, after a search for whichever of ``listings`` they lack."""
-        positions = project(listings, *POSITION)
+        positions = project(listings, *POSITION, republished=literal(republished))
         if not self.is_current():
-            self.table.replace(self._search(positions), self._basis)
-            self._must_search = False
-        else:
-            unsearched = materialize(without_known(measure(positions), self.table.read(), POSITION))
-            if not unsearched.isEmpty():
-                self.table.upsert(self._search(unsearched))
-        return project(self.table.read(), "id", *RADIUS_FEATURES)
-
-    def _search(self, positions: DataFrame) -> DataFrame:
-        return positions.join(super().radius_features(positions), "id")
+            return project(self._search_all(positions), "id", *RADIUS_FEATURES)
+
+        saved = self.table.read()
+        unsearched = materialize(without_known(measure(positions), saved, POSITION))
+        if not unsearched.isEmpty():
+            found = materialize(self._search(unsearched))
+            changes = found if republished else found.join(saved.where("republished"), "id", "anti")
+            if not changes.isEmpty():
+                self.table.upsert(changes)
+            saved = saved.join(found, "id", "anti").unionByName(found)
+        return project(saved, "id", *RADIUS_FEATURES)
 
     @cached_property
-    def _basis(self) -> str:
+    def basis(self) -> str:
+        """What the features depend on besides positions: the radius and the restaurants."""
         return f"{self.radius_km:g}km-{content_digest(self.restaurants)}"
+
+    def _search_all(self, positions: DataFrame) -> DataFrame:
+        """Replace the saved table. Republished listings are searched where they last were."""
+        found, self._must_search = self._search(positions), False
+        moved = self.table.read().where("republished") if self.table.exists() else None
+        if moved is None or moved.isEmpty():
+            return self.table.replace(found, self.basis)
+        found, moved = materialize(found), moved.select(*positions.columns)
+        newest = found.join(moved, "id", "anti").unionByName(self._search(moved))
+        self.table.replace(newest, self.basis)
+        return found
+
+    def _search(self, positions: DataFrame) -> DataFrame:
+        return positions.join(super().radius_features(positions), "id")

@@ -9,6 +9,8 @@ from nightrate.plans.restaurants import jobs
 from nightrate.plans.restaurants.transforms import Surroundings
 from nightrate.settings import DEFAULTS
 from nightrate.sources.search_pages import audit_pages
+from nightrate.sources.workspace import Workspace
+from nightrate.streaming.jobs import stream_restaurant_snapshot
 from tests.builders import business, deliver, listing, page, records_of, restaurant, table
 from tests.compare import assert_rows
 from tests.geodesic import distances_km
@@ -106,6 +108,33 @@ def test_extending_searches_only_for_new_and_moved_listings(spark, tmp_path, sea
     assert searched == [[1, 2, 3], [2, 4]]
 
 
+@pytest.mark.parametrize("refresh", [False, True])
+def test_a_republished_position_outlives_later_runs(spark, tmp_path, refresh):
+    deliver(tmp_path, "listings", [listing(1)])
+    deliver(tmp_path, "new_listings", [listing(1, latitude=0.0)])
+    data, output = deliver(tmp_path, "restaurants", [restaurant("Diner")]), str(tmp_path / "out")
+    jobs.extend_radius_cache(spark, data, output)
+
+    settings = replace(DEFAULTS, refresh_radius=refresh)
+    assert_rows(jobs.radius_features(spark, data, output, settings), [(1, 4.0, 2.0, 1)])
+    saved = Workspace(spark, output).table("radius_features", key=["id"]).read()
+    assert_rows(saved.select("id", "latitude", "restaurants_radius"), [(1, 0.0, 0)])
+
+    deliver(tmp_path, "listings", [listing(2)])
+    extended = jobs.extend_radius_cache(spark, data, output)
+    assert_rows(extended, [(1, None, None, 0, "updated"), (2, 4.0, 2.0, 1, "kept")])
+
+
+def test_a_repeated_json_key_loses_no_page_and_its_last_value_counts(spark, tmp_path):
+    # The repeated keys are made up for the test.
+    entry = json.dumps(business("Diner"))[:-1] + ', "rating": 2.5}'
+    body = f'{{"total": 1, "businesses": [{entry}], "total": 2}}'
+    data = deliver(tmp_path, "restaurant_pages", [page(1, body)])
+    assert_rows(jobs.restaurant_page_audit(spark.newSession(), data), [(1, "ok", 1, 0, 0)])
+    for job in (jobs.refresh_restaurant_snapshot, stream_restaurant_snapshot):
+        assert_rows(job(spark.newSession(), data).select("name", "rating"), [("Diner", 2.5)])
+
+
 def test_estimated_counts_lie_between_brute_force_counts(spark, small_data):
     listings = sorted(records_of(small_data, "listings"), key=lambda row: row["id"])
     rated = [row for row in records_of(small_data, "restaurants") if row["rating"] is not None]
