@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.functions.sql import quoted
 from nightrate.operators.columns import project, require_columns
+from nightrate.operators.profiling import content_digest
+from nightrate.runtime import materialize_columns
 from nightrate.sources import files
 from nightrate.sources.csv_files import read_csv
 from nightrate.sources.schemas import CSV_TABLES, TABLES, ddl
 
 BATCH_BYTES = "spark.nightrate.streamBatchBytes"
 
+_converting = threading.Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<name>.parquet``, or else ``<name>.csv``; either may be a file or a folder of files.
 
+    CSV is parsed once per session and then read from a Parquet copy in the shared folder.
     Raises ``SchemaError`` if a declared column is missing. Other columns are ignored.
     """
-    path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if not files.exists(spark, path):
-        if name not in CSV_TABLES or not files.exists(spark, csv_path):
-            raise FileNotFoundError(f"{data_dir} has no table {name}")
-        return read_csv(spark, csv_path, CSV_TABLES[name], multiline=name != "calendar")
+    path = _table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return _converted(spark, data_dir, name)
 
     stored, schema = spark.read.parquet(path), TABLES[name]
     if stored.dtypes == list(schema.items()):
@@ -32,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return project(stored, **casts)
 
 
+def table_signature(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the names, sizes and times of a table's files. Their content is not read."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return content_digest(reader.load(_table_path(spark, data_dir, name)).drop("content"))
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<name>.parquet`` as a stream, to which each file that lands in the folder adds rows."""
     path = f"{data_dir}/{name}.parquet"
@@ -45,3 +56,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(256 << 30)))
     # A file source takes a single file only in the form of a glob pattern.
     return reader.parquet(path if is_folder else f"{data_dir}/{{{name}.parquet}}")
+
+
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    for extension in ("parquet", "csv") if name in CSV_TABLES else ("parquet",):
+        if files.exists(spark, path := f"{data_dir}/{name}.{extension}"):
+            return path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
+
+
+def _converted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The Parquet copy of a CSV table, which the session remembers as a temporary view."""
+    view = quoted(f"nightrate_{name}_{table_signature(spark, data_dir, name)}")
+    with _converting:
+        if not spark.catalog.tableExists(view):
+            path = _table_path(spark, data_dir, name)
+            rows = read_csv(spark, path, CSV_TABLES[name], multiline=name != "calendar")
+            materialize_columns(rows).createTempView(view)
+    return spark.table(view)

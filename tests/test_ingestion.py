@@ -108,6 +108,17 @@ def test_a_data_folder_may_hold_csv_with_extra_and_reordered_columns(spark, tmp_
     assert_rows(read_table(spark, str(tmp_path), "calendar"), [(1, "2016-01-04", "t", "$1,000.00")])
 
 
+def test_csv_is_parsed_again_only_when_its_files_change(spark, tmp_path):
+    def copy() -> list[str]:
+        return read_table(spark, str(tmp_path), "calendar").inputFiles()
+
+    (tmp_path / "calendar.csv").write_text(f"{HEADER}\n1,2016-01-04,f,\n")
+    [first] = copy()
+    assert first.endswith(".parquet") and copy() == [first]
+    (tmp_path / "calendar.csv").write_text(f"{HEADER}\n22,2016-01-04,f,\n")
+    assert copy() != [first]
+
+
 @pytest.mark.parametrize("reader", [read_table, read_stream])
 def test_a_missing_table_or_column_is_an_error(spark, tiny_data, tmp_path, reader):
     with pytest.raises(FileNotFoundError, match="calendar"):
