@@ -1,156 +1,43 @@
-"""Gradient boosting with squared error that grows a batch of trees in each set of passes.
+"""Gradient boosting with squared error, by MLlib.
 
-MLlib's ``GBTRegressor`` passes over the data for every level of every tree, and takes its
-first tree at full weight. That rules out the hundreds of lightly weighted trees that predict
-best. At a small learning rate one tree barely moves the residuals, so here a batch of trees
-is fitted to the same residuals as one MLlib forest, in as many passes as a single tree takes.
+The features are binned once per fit. The first tree fits the labels and is the starting model.
+Every later tree fits the residuals of all trees before it and is added at the learning rate.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from dataclasses import dataclass
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 
-import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-
-from nightrate.functions.aggregates import steady_mean
-from nightrate.functions.sql import literal
-from nightrate.models.forest import ForestRegressor
 from nightrate.models.matrix import VECTOR
-from nightrate.operators.columns import aggregate, derive, project
-from nightrate.operators.splitting import hash_bucket
-from nightrate.runtime import map_concurrently, materialize
+from nightrate.operators.columns import project
 from nightrate.settings import Boosting
-from nightrate.sources import files
-
-# With early stopping, one id in this many is watched instead of fitted.
-WATCHED_ONE_IN = 8
-FEWEST_WATCHED_ROWS = 50
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Trees fitted to the same residuals, and by how much they cut the mean squared error."""
-
-    forest: RandomForestRegressionModel
-    n_trees: int
-    gain: float
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Predicts the train ``mean`` plus ``learning_rate`` times the sum over all trees."""
-
-    mean: float
-    learning_rate: float
-    batches: tuple[Batch, ...]
-
-    @property
-    def n_trees(self) -> int:
-        return sum(batch.n_trees for batch in self.batches)
-
-    def transform(self, vectors: DataFrame) -> DataFrame:
-        """``vectors`` with a ``prediction``."""
-        parts = [f"_batch_{at}" for at in range(len(self.batches))]
-        for part, batch in zip(parts, self.batches):
-            vectors = batch.forest.transform(vectors).withColumnRenamed("prediction", part)
-        total = " + ".join(f"{batch.n_trees} * {part}" for part, batch in zip(parts, self.batches))
-        return derive(vectors, prediction=self._prediction(total)).drop(*parts)
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the total gain, or all zeros if no tree has a split."""
-        shares = np.array([batch.forest.featureImportances.toArray() for batch in self.batches])
-        gains = np.array([batch.gain for batch in self.batches]) @ shares
-        return gains / gains.sum() if gains.any() else gains
-
-    def errors_by_tree(self, vectors: DataFrame) -> list[float]:
-        """The mean squared error of the model cut to its first 1, 2, ... trees, in one pass."""
-        parts = [f"_tree_{at}" for at in range(self.n_trees)]
-        trees = (tree for batch in self.batches for tree in batch.forest.trees)
-        for part, tree in zip(parts, trees):
-            vectors = tree.transform(vectors).withColumnRenamed("prediction", part)
-        outputs = project(vectors, "label", outputs=f"array({', '.join(parts)})")
-        total = "aggregate(slice(outputs, 1, n), 0D, (total, output) -> total + output)"
-        cuts = derive(outputs, n=f"explode(sequence(1, {self.n_trees}))")
-        errors = aggregate(cuts, "n", mse=f"avg(pow(label - {self._prediction(total)}, 2))")
-        return [row.mse for row in sorted(errors.collect())]
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into a new ``folder``."""
 
-        def save_batch(at: int) -> None:
-            self.batches[at].forest.write().session(spark).save(f"{folder}/batch-{at}")
+# A split that lowers the variance by less than this has only found rounding errors.
+ROUNDING_NOISE = 1e-7
 
-        map_concurrently(spark, save_batch, range(len(self.batches)))
-        batches = [{"n_trees": batch.n_trees, "gain": batch.gain} for batch in self.batches]
-        facts = {"mean": self.mean, "learning_rate": self.learning_rate, "batches": batches}
-        files.write_text(spark, f"{folder}/boosting.json", json.dumps(facts, indent=2))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        """Read a model that ``save`` wrote."""
-        facts = json.loads(files.read_text(spark, f"{folder}/boosting.json"))
-
-        def load_batch(at: int) -> Batch:
-            forest = RandomForestRegressionModel.read().session(spark).load(f"{folder}/batch-{at}")
-            return Batch(forest, **facts["batches"][at])
-
-        batches = map_concurrently(spark, load_batch, range(len(facts["batches"])))
-        return cls(facts["mean"], facts["learning_rate"], tuple(batches))
-
-    def _prediction(self, tree_total: str) -> str:
-        return f"({literal(self.mean)} + {literal(self.learning_rate)} * ({tree_total}))"
-
-
-def boost(method: Boosting, vectors: DataFrame, n_rows: int) -> BoostedTrees:
-    """Fit boosted trees to ``n_rows`` rows that have an ``id``, a ``label`` and a vector.
-
-    Residuals are checkpointed after every batch, so a lost executor redoes one batch at most.
-    """
-    stops_early = method.stop_tolerance is not None
-    spares_rows = stops_early and n_rows >= WATCHED_ONE_IN * FEWEST_WATCHED_ROWS
-    fitted = f"{hash_bucket('id', 'watch', WATCHED_ONE_IN)} != 0" if spares_rows else "true"
-    moments = vectors.where(fitted).selectExpr(steady_mean("label"), "var_pop(label)")
-    [(mean, fitted_error)] = moments.collect()
-    watched_error = math.inf
-    rows = project(vectors, VECTOR, fitted=fitted, residual=f"label - {literal(mean)}")
-
-    batches: list[Batch] = []
-    batch_size = max(1, round(method.batch_weight / method.learning_rate))
-    for grown in range(0, method.iterations, batch_size):
-        n_trees = min(batch_size, method.iterations - grown)
-        forest = _grower(method, n_trees, n_rows, method.seed + grown).fit(rows.where("fitted"))
-        residual = f"residual - {literal(n_trees * method.learning_rate)} * prediction"
-        rows = materialize(project(forest.transform(rows), VECTOR, "fitted", residual=residual))
-
-        fitted_before, watched_before = fitted_error, watched_error
-        fitted_error, watched_error = _errors(rows)
-        batches.append(Batch(forest, n_trees, gain=max(fitted_before - fitted_error, 0.0)))
-        if stops_early and watched_error >= (1 - method.stop_tolerance) * watched_before:
-            break
-    return BoostedTrees(mean, method.learning_rate, tuple(batches))
-
-
-def _grower(method: Boosting, n_trees: int, n_rows: int, seed: int) -> ForestRegressor:
-    """Every tree sees every row. Trees differ by the features that each split may choose from."""
-    return ForestRegressor(
+def boost(method: Boosting, vectors: DataFrame) -> GBTRegressionModel:
+    """Fit boosted trees to every row's ``label`` and vector; every split may use any feature."""
+    rate = method.learning_rate
+    estimator = GBTRegressor(
         featuresCol=VECTOR,
-        labelCol="residual",
-        numTrees=n_trees,
+        maxIter=method.iterations,
         maxDepth=method.depth,
-        minInstancesPerNode=max(1, math.ceil(method.leaf_scale * math.sqrt(n_rows))),
+        # MLlib fits its trees to the gradient, which is twice the residual.
+        stepSize=rate / 2,
+        minInstancesPerNode=method.min_leaf_rows,
+        minInfoGain=ROUNDING_NOISE,
         maxBins=method.n_bins,
-        featureSubsetStrategy=str(float(method.feature_share)),
-        bootstrap=False,
-        seed=seed,
+        featureSubsetStrategy="all",
+        seed=method.seed,
     )
+    if method.min_gain is None:
+        return estimator.fit(vectors)
 
-
-def _errors(rows: DataFrame) -> tuple[float, float]:
-    """The mean squared residual of the fitted rows, and of the watched ones if there are any."""
-    fitted = "avg(residual * residual) FILTER (WHERE fitted)"
-    watched = "avg(residual * residual) FILTER (WHERE NOT fitted)"
-    return tuple(rows.selectExpr(fitted, f"coalesce({watched}, {fitted})").collect()[0])
+    # MLlib stops by the error on rows that are marked for it, so each row goes in both ways.
+    # A tree that explains some share of the error removes rate * (2 - rate) of that share.
+    estimator.setParams(
+        validationIndicatorCol="watched", validationTol=method.min_gain * rate * (2 - rate)
+    )
+    return estimator.fit(project(vectors, VECTOR, "label", watched="explode(array(false, true))"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from nightrate.functions.sql import literal
@@ -15,10 +17,8 @@ from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
 from nightrate.runtime import materialize
 
-# Every task sends one histogram per tree node, so tiny partitions cost more than they save.
-# Fits that run side by side keep the cores busy together, and so can take larger ones.
-FEWEST_ROWS_PER_TASK = 2_500
-FEWEST_ROWS_SIDE_BY_SIDE = 20_000
+# Every task sends one histogram per tree node, which costs as much as reading this many rows.
+TASK_COST_IN_ROWS = 2_000
 MOST_ROWS_PER_TASK = 500_000
 
 VECTOR = "_vector"
@@ -56,14 +56,23 @@ class Matrix:
 
     @classmethod
     def store(cls, rows: DataFrame, names: Sequence[str], key: Sequence[str]) -> Matrix:
-        """Materialize ``rows`` in an order set by their unique ``key``, so that seeds repeat."""
+        """Materialize ``rows`` in a layout set by their number and their unique ``key`` alone.
+
+        Bootstrap samples follow the layout, so a seed gives the same model on any cluster.
+        """
         n_rows = rows.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
-        n_tasks = max(busy_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)
+        balanced = math.ceil(math.sqrt(n_rows / TASK_COST_IN_ROWS))
+        n_tasks = max(balanced, math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)
         ordered = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
         return cls(materialize(ordered), tuple(names), n_rows)
 
+    @cached_property
+    def moments(self) -> Row:
+        """The ``mean``, ``min`` and ``max`` vectors of the features, and the ``label_std``."""
+        summary = Summarizer.metrics("mean", "min", "max").summary(array_to_vector("features"))
+        totals = self.rows.select(summary.alias("of"), F.stddev_pop("label").alias("label_std"))
+        return totals.select("of.*", "label_std").first()
+
     def subset(self, features: Collection[str] | None) -> FeatureSubset:
         """The subset of ``features``, by default all, always in the order of ``names``."""
         wanted = self.names if features is None else features
@@ -80,11 +89,6 @@ class Matrix:
         subset = self.subset(features)
         return replace(self, rows=materialize(self.vectors(subset)), prepared_for=subset)
 
-    def side_by_side(self) -> Matrix:
-        """The same matrix in partitions sized for many fits at once."""
-        n_tasks = max(1, math.ceil(self.n_rows / FEWEST_ROWS_SIDE_BY_SIDE))
-        return replace(self, rows=self.rows.coalesce(n_tasks))
-
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""
         fold = fold_number("id", n_folds)

@@ -7,14 +7,13 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import Model
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from nightrate.functions.aggregates import regression_metrics
-from nightrate.models.boosting import BoostedTrees, boost
-from nightrate.models.forest import ForestRegressor
+from nightrate.models.boosting import boost
 from nightrate.models.matrix import VECTOR, FeatureSubset, Matrix
-from nightrate.operators.columns import aggregate, derive, project
+from nightrate.operators.columns import derive, project
 from nightrate.settings import Boosting, Forest, Ridge
 
 Method = Ridge | Forest | Boosting
@@ -31,7 +30,7 @@ class Regressor:
     Without train rows there is no ``model``, and every prediction is null.
     """
 
-    model: Model | BoostedTrees | None
+    model: Model | None
     names: tuple[str, ...]
     subset: FeatureSubset
 
@@ -40,6 +39,11 @@ class Regressor:
         """The names of the features that the model reads."""
         return [self.names[slot] for slot in self.subset.slots]
 
+    @property
+    def n_rounds(self) -> int | None:
+        """The number of trees that a boosted model grew; None for any other."""
+        return self.model.getNumTrees if isinstance(self.model, GBTRegressionModel) else None
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` from their ``features``."""
         return self._apply(self.subset.add_vector(rows)).drop(VECTOR)
@@ -52,12 +56,7 @@ class Regressor:
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's gain, largest first and ties by name."""
-        if self.model is None:
-            shares = [0] * len(self.features)
-        elif isinstance(self.model, BoostedTrees):
-            shares = self.model.importances()
-        else:
-            shares = self.model.featureImportances.toArray()
+        shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
         pairs = zip(self.features, map(float, shares))
         return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
 
@@ -78,7 +77,9 @@ class Regressor:
 
     def errors_by_tree(self, matrix: Matrix) -> list[float]:
         """A boosted model's mean squared error when cut to its first 1, 2, ... trees."""
-        return self.model.errors_by_tree(matrix.vectors(self.subset)) if self.model else []
+        if self.model is None or not matrix.n_rows:
+            return []
+        return list(self.model.evaluateEachIteration(matrix.vectors(self.subset), "squared"))
 
     def _apply(self, vectors: DataFrame) -> DataFrame:
         if self.model is None:
@@ -100,14 +101,12 @@ def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor
     Constant features would make them singular and are left out, which gives them weight 0.
     The rest are centred, since a latitude that barely varies would otherwise cost digits.
     """
-    cells = train.rows.selectExpr("posexplode(array_prepend(features, label)) AS (at, value)")
-    moments = aggregate(cells, "at", mean="avg(value)", std="stddev_pop(value)")
-    label, *columns = sorted(moments.collect())
-    varying = [slot for slot in subset.slots if columns[slot].std > 0] or subset.slots[:1]
-    centred = FeatureSubset(tuple(varying), tuple(columns[slot].mean for slot in varying))
+    moments = train.moments
+    varying = [at for at in subset.slots if moments.min[at] < moments.max[at]] or subset.slots[:1]
+    centred = FeatureSubset(tuple(varying), tuple(float(moments.mean[at]) for at in varying))
 
     # MLlib averages the squared errors and measures the label in standard deviations.
-    penalty = method.alpha * label.std / train.n_rows
+    penalty = method.alpha * moments.label_std / train.n_rows
     estimator = LinearRegression(
         featuresCol=VECTOR, solver="normal", standardization=False, regParam=penalty
     )
@@ -115,12 +114,11 @@ def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor
 
 
 def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regressor:
-    estimator = ForestRegressor(
+    estimator = RandomForestRegressor(
         featuresCol=VECTOR,
         numTrees=method.n_trees,
         maxDepth=method.depth,
         minInstancesPerNode=method.min_leaf_rows,
-        minWeightFractionPerNode=method.min_leaf_share,
         maxBins=method.n_bins,
         featureSubsetStrategy="all",
         bootstrap=True,
@@ -131,7 +129,7 @@ def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regress
 
 
 def _fit_boosting(method: Boosting, train: Matrix, subset: FeatureSubset) -> Regressor:
-    return Regressor(boost(method, train.vectors(subset), train.n_rows), train.names, subset)
+    return Regressor(boost(method, train.vectors(subset)), train.names, subset)
 
 
 _FITTERS = {Ridge: _fit_ridge, Forest: _fit_forest, Boosting: _fit_boosting}

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 import random
+from collections import ChainMap, defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from statistics import fmean, median_high
+from statistics import fmean
 
-from nightrate.models.boosting import BoostedTrees
 from nightrate.models.matrix import Matrix
 from nightrate.models.regressors import Method, Regressor, Scores, fit
 from nightrate.runtime import map_concurrently
@@ -43,17 +43,18 @@ class Trial:
 
 
 def sweep_feature_counts(
-    method: Method, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
+    method: Boosting, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
 ) -> list[SweepStep]:
     """Score ``method`` on the top features for each count, smallest first.
 
-    ``ranker`` is ``method`` fitted on all features, so it also serves counts that take them all.
+    ``ranker`` is ``method`` fitted on all features. Boosting draws nothing at random, so leaving
+    out features on which no tree split would give the same trees again, and the ranker serves.
     """
-    shared = train.side_by_side()
+    used = {name for name, share in ranker.importances.items() if share > 0}
 
     def score(features: list[str]) -> Scores:
-        takes_all = len(features) == len(ranker.features)
-        return (ranker if takes_all else fit(method, shared, features)).score(validation)
+        regressor = ranker if used.issubset(features) else fit(method, train, features)
+        return regressor.score(validation)
 
     ordered = sorted(counts)
     chosen = [ranker.top_features(count) for count in ordered]
@@ -69,26 +70,38 @@ def best_step(steps: Sequence[SweepStep]) -> SweepStep:
 def cross_validate(
     methods: Sequence[Method], train: Matrix, n_folds: int, features: Collection[str] | None = None
 ) -> list[Trial]:
-    """Fit each method once per fold on the other folds, and score it on that fold."""
-    folds = train.side_by_side().folds(n_folds)
+    """Fit each method once per fold on the other folds, and score it on that fold.
 
-    def attempt(task: tuple[Method, tuple[Matrix, Matrix]]) -> Scores:
-        method, (outside, inside) = task
-        regressor = fit(method, outside, features)
-        scores = {"n_fit": outside.n_rows, **regressor.score(inside)}
-        if isinstance(regressor.model, BoostedTrees):
-            scores["n_trees"] = regressor.model.n_trees
-        return scores
-
-    scores = iter(map_concurrently(train.rows.sparkSession, attempt, product(methods, folds)))
-    return [Trial(method, [next(scores) for _ in folds]) for method in methods]
+    Boosting that stopped early would stop there under a higher limit too, so settings that differ
+    only in ``iterations`` then share the fit.
+    """
+    folds, families = train.folds(n_folds), defaultdict(list)
+    for method in methods:
+        families[replace(method, iterations=0) if _most_trees(method) else method].append(method)
+
+    def attempt(task: tuple[list[Method], int]) -> dict[tuple[Method, int], Scores]:
+        family, fold = task
+        (outside, inside), found, stopped = folds[fold], {}, False
+        for method in sorted(family, key=_most_trees):
+            if not stopped:
+                regressor = fit(method, outside, features)
+                scores = {"n_fit": outside.n_rows, "n_trees": regressor.n_rounds}
+                scores |= regressor.score(inside)
+                stopped = (regressor.n_rounds or 0) < _most_trees(method)
+            found[method, fold] = scores
+        return found
+
+    # Settings come shallowest first, and the slowest fits should start first.
+    tasks = product(reversed(families.values()), range(n_folds))
+    scores = ChainMap(*map_concurrently(train.rows.sparkSession, attempt, tasks))
+    return [Trial(method, [scores[method, fold] for fold in range(n_folds)]) for method in methods]
 
 
 def draw_settings(base: Boosting, search: Search) -> list[Boosting]:
     """Distinct random variations of ``base``, ordered by depth, learning rate and iterations."""
     grid = sorted(set(product(search.depths, search.learning_rates, search.iterations)))
     drawn = random.Random(search.seed).sample(grid, min(search.n_draws, len(grid)))
-    stopping = replace(base, stop_tolerance=search.stop_tolerance)
+    stopping = replace(base, min_gain=search.min_gain)
     return [
         replace(stopping, depth=depth, learning_rate=rate, iterations=iterations)
         for depth, rate, iterations in sorted(drawn)
@@ -100,10 +113,8 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: _nulls_last(trial.mean_r2))
 
 
-def refit(trial: Trial, train: Matrix, features: Collection[str]) -> Regressor:
-    """Fit a boosting trial on all of ``train``, with as many trees as its folds typically grew."""
-    n_trees = median_high(fold.get("n_trees", 1) for fold in trial.folds)
-    return fit(replace(trial.method, iterations=n_trees, stop_tolerance=None), train, features)
+def _most_trees(method: Method) -> int:
+    return method.iterations if isinstance(method, Boosting) else 0
 
 
 def _nulls_last(score: float | None) -> float:

@@ -10,13 +10,14 @@ from nightrate.operators.correlation import correlations
 from nightrate.operators.splitting import IS_TRAIN, THREE_WAY
 from nightrate.plans.calendar import transforms as calendars
 from nightrate.plans.exploration import transforms as explore
-from nightrate.plans.features.table import Engineered
+from nightrate.plans.features.table import Engineered, encode
 from nightrate.plans.listings.columns import NUMERIC
 from nightrate.plans.listings.transforms import unusable
 from nightrate.plans.pricing.dataset import Dataset, engineer_in
 from nightrate.plans.pricing.study import Study
 from nightrate.plans.quality import transforms as check
 from nightrate.plans.quality.stages import stage_nulls
+from nightrate.plans.restaurants.saved import SavedSurroundings
 from nightrate.runtime import map_concurrently, small_frame
 from nightrate.settings import DEFAULTS, Settings
 from nightrate.sources.inputs import read_table
@@ -36,7 +37,8 @@ def analyze_and_model_listings(
     workspace = Workspace(spark, output_dir)
     listings = read_table(spark, data_dir, "listings")
     calendar = read_table(spark, data_dir, "calendar")
-    engineered = engineer_in(workspace, data_dir, THREE_WAY, settings)
+    surroundings = SavedSurroundings(workspace, data_dir, settings)
+    engineered = engineer_in(workspace, data_dir, surroundings, THREE_WAY, settings)
     sections = {
         "checks": _checks(listings, calendar, engineered),
         "exploration": _exploration(listings, calendar, engineered, settings),
@@ -50,7 +52,7 @@ def analyze_and_model_listings(
     entries = [(section, name) for section, tables in sections.items() for name in tables]
     summary = map_concurrently(spark, save, entries)
 
-    study = Study(Dataset.of(engineered, "validation", settings), settings)
+    study = Study(Dataset.of(encode(engineered, settings), "validation"), settings)
     [score] = study.tune(workspace).collect()
     summary += [
         {"section": "tuning", "name": "tuned_model", "measure": measure, "value": value}

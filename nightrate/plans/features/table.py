@@ -7,9 +7,10 @@ are learned from seasonal rows, where a listing counts up to four times.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.operators.columns import derive, keep_columns
 from nightrate.operators.encoding import Categories, collect_categories
@@ -24,6 +25,7 @@ from nightrate.plans.listings.transforms import Prepared, clean, prepare
 from nightrate.plans.restaurants.transforms import ZIPCODE_FEATURES, Surroundings
 from nightrate.runtime import concurrently, materialize_columns
 from nightrate.settings import Settings
+from nightrate.sources import files
 
 RESTAURANT_MEANS = (*ZIPCODE_FEATURES, "avg_rating_radius", "avg_prices_radius")
 
@@ -51,6 +53,11 @@ class Recipe:
     kept: Categories
     categories: Categories
 
+    @classmethod
+    def from_dict(cls, learned: dict) -> Recipe:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(**{**learned, "price_bounds": Bounds(**learned["price_bounds"])})
+
     def transform(
         self, listings: DataFrame, surroundings: Surroundings, settings: Settings
     ) -> DataFrame:
@@ -74,6 +81,18 @@ class FeatureTable:
     rows: DataFrame
     recipe: Recipe
 
+    def save(self, folder: str) -> None:
+        """Write the rows and the recipe into a new ``folder``."""
+        self.rows.write.parquet(f"{folder}/rows")
+        text = json.dumps(asdict(self.recipe), indent=2)
+        files.write_text(self.rows.sparkSession, f"{folder}/recipe.json", text)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> FeatureTable:
+        """Read a table that ``save`` wrote."""
+        recipe = Recipe.from_dict(json.loads(files.read_text(spark, f"{folder}/recipe.json")))
+        return cls(spark.read.parquet(f"{folder}/rows"), recipe)
+
 
 def engineer(
     listings: DataFrame,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from nightrate.functions.sql import literal
@@ -12,8 +13,8 @@ from nightrate.plans.features.table import Engineered, FeatureTable, encode, eng
 from nightrate.plans.quality.transforms import invalid_values, rule_violations
 from nightrate.plans.restaurants.saved import SavedSurroundings
 from nightrate.runtime import concurrently, map_concurrently
-from nightrate.settings import Settings
-from nightrate.sources.inputs import read_table
+from nightrate.settings import FEATURE_SETTINGS, Settings
+from nightrate.sources.inputs import read_table, table_signature
 from nightrate.sources.workspace import Workspace
 
 
@@ -26,9 +27,8 @@ class Dataset:
     held_out: Matrix
 
     @classmethod
-    def of(cls, engineered: Engineered, held_out: str, settings: Settings) -> Dataset:
-        """Encode and assemble engineered rows. Any other split is neither fitted nor scored."""
-        table = encode(engineered, settings)
+    def of(cls, table: FeatureTable, held_out: str) -> Dataset:
+        """Assemble the rows of ``table``. Any other split is neither fitted nor scored."""
         names = catalog.feature_names(table.recipe.categories)
         vectors = catalog.assemble(table.rows, table.recipe.categories, keep=["room_type"])
 
@@ -38,22 +38,46 @@ class Dataset:
         return cls(table, *map_concurrently(vectors.sparkSession, store, ["train", held_out]))
 
 
-def engineer_in(
+def feature_table_in(
     workspace: Workspace, data_dir: str, shares: Shares, settings: Settings
+) -> FeatureTable:
+    """The feature table under ``feature_tables``, which is built and saved unless it is there.
+
+    A table is saved under a digest of the input files, the restaurants and the settings that it
+    was built from, so a change to any of them means a new one. So does either refresh switch.
+    """
+    spark, versions = workspace.spark, workspace.versions("feature_tables")
+    surroundings = SavedSurroundings(workspace, data_dir, settings)
+    origins = concurrently(
+        spark,
+        lambda: table_signature(spark, data_dir, "listings"),
+        lambda: table_signature(spark, data_dir, "calendar"),
+        lambda: surroundings.basis,
+    )
+    origins += [shares, *(getattr(settings, name) for name in FEATURE_SETTINGS)]
+    tag = hashlib.sha256(repr(origins).encode()).hexdigest()[:32]
+    if settings.refresh_restaurants or settings.refresh_radius or not versions.finished(tag):
+        table = encode(engineer_in(workspace, data_dir, surroundings, shares, settings), settings)
+        with versions.writing(is_full=True, tag=tag) as folder:
+            table.save(folder)
+    return FeatureTable.load(spark, versions.finished(tag)[-1].path)
+
+
+def engineer_in(
+    workspace: Workspace,
+    data_dir: str,
+    surroundings: SavedSurroundings,
+    shares: Shares,
+    settings: Settings,
 ) -> Engineered:
-    """Engineer features for a whole run, with the inputs checked and the switches obeyed.
+    """Engineer features for a whole run, with the inputs checked and the findings reported.
 
-    Restaurants and radius features are refreshed or taken from the workspace as ``settings``
-    say. A strict run first stops on invalid listing values or a broken calendar rule.
+    A strict run first stops on invalid listing values or a broken calendar rule.
     """
     spark = workspace.spark
     listings = read_table(spark, data_dir, "listings")
     calendar = read_table(spark, data_dir, "calendar")
     if settings.strict:
         workspace.report("broken_rules", rule_violations(calendar).where("NOT passed"), strict=True)
-    _, surroundings = concurrently(
-        spark,
-        lambda: workspace.report("invalid_values", invalid_values(listings), settings.strict),
-        lambda: SavedSurroundings(workspace, data_dir, settings),
-    )
+    workspace.report("invalid_values", invalid_values(listings), settings.strict)
     return engineer(listings, calendar, surroundings, shares, settings)

@@ -5,15 +5,14 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.errors import DataQualityError
 from nightrate.functions.sql import all_filled
-from nightrate.models.boosting import BoostedTrees
 from nightrate.models.matrix import FeatureSubset
 from nightrate.models.regressors import Regressor
 from nightrate.operators.columns import project
-from nightrate.operators.outliers import Bounds
 from nightrate.plans.features import catalog
 from nightrate.plans.features.seasons import every_season
 from nightrate.plans.features.table import Recipe
@@ -78,7 +77,7 @@ class PriceModel:
             "settings": asdict(self.settings),
         }
         with versions.writing(is_full=True) as folder:
-            self.regressor.model.save(versions.spark, f"{folder}/trees")
+            self.regressor.model.write().session(versions.spark).save(f"{folder}/trees")
             text = json.dumps(description, indent=2)
             files.write_text(versions.spark, f"{folder}/model.json", text)
 
@@ -86,9 +85,8 @@ class PriceModel:
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
         """Load the version saved in ``folder``."""
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        learned = description["recipe"]
-        recipe = Recipe(**{**learned, "price_bounds": Bounds(**learned["price_bounds"])})
-        trees = BoostedTrees.load(spark, f"{folder}/trees")
+        recipe = Recipe.from_dict(description["recipe"])
+        trees = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
         names = catalog.feature_names(recipe.categories)
         subset = FeatureSubset(tuple(map(names.index, description["features"])))
         settings = override(DEFAULTS, description["settings"])

@@ -33,6 +33,9 @@ COMPARISONS = (
     ("boosting", "all", 70),
 )
 
+BEST_FEATURES = "tuning/best_features"
+BEST_SETTING = "tuning/best_setting"
+
 _SETTING_SCHEMA = "depth int, learning_rate double, iterations int"
 
 
@@ -128,7 +131,7 @@ class Study:
         return selection.cross_validate(drawn, train, self.settings.n_folds, features)
 
     def search_table(self, trials: Sequence[selection.Trial]) -> DataFrame:
-        """One row per setting and fold, with those of the best setting marked."""
+        """One row per setting and fold with the ``n_trees`` grown, and the best setting marked."""
         best = selection.best_trial(trials)
         records = (
             {
@@ -141,9 +144,15 @@ class Study:
             for trial in trials
             for fold, scores in enumerate(trial.folds)
         )
-        scores = "n_rows bigint, r2 double, mean_r2 double, is_best boolean"
+        scores = "n_trees int, n_rows bigint, r2 double, mean_r2 double, is_best boolean"
         return small_frame(self._spark, records, f"{_SETTING_SCHEMA}, fold int, {scores}")
 
+    def best_setting(self, trials: Sequence[selection.Trial]) -> DataFrame:
+        """One row with the winning setting and its ``mean_r2``."""
+        best = selection.best_trial(trials)
+        record = {**vars(best.method), "mean_r2": best.mean_r2}
+        return small_frame(self._spark, [record], f"{_SETTING_SCHEMA}, mean_r2 double")
+
     def tune(self, workspace: Workspace) -> DataFrame:
         """Run every step, save the reports and the winning model, and return its one-row score."""
 
@@ -155,7 +164,7 @@ class Study:
         self.model("boosting")
         comparison, (step, trials) = concurrently(self._spark, self.comparison, choose)
         best = selection.best_trial(trials)
-        final = selection.refit(best, self.dataset.train, step.features)
+        final = fit(best.method, self.dataset.train, step.features)
 
         outcome = {"k": step.count, **vars(best.method), "cv_r2": best.mean_r2}
         outcome |= final.score(self.dataset.held_out)
@@ -168,7 +177,8 @@ class Study:
             lambda: workspace.report("incomplete_rows", left_out(self.dataset.table.rows)),
             lambda: workspace.save("tuning/comparison", comparison),
             lambda: workspace.save("tuning/sweep", self.sweep_table()),
-            lambda: workspace.save("tuning/best_features", self.best_features()),
+            lambda: workspace.save(BEST_FEATURES, self.best_features()),
+            lambda: workspace.save(BEST_SETTING, self.best_setting(trials)),
             lambda: workspace.save("tuning/search", self.search_table(trials)),
             lambda: workspace.save("tuning/score", score),
         )

@@ -33,15 +33,13 @@ class Ridge:
 class Forest:
     """A random forest of bootstrapped trees that may split on any feature.
 
-    A leaf holds at least ``min_leaf_rows`` rows and ``min_leaf_share`` of its tree's sample,
-    which bounds the size of the model however many rows there are.
+    Only ``depth`` bounds the size of a tree, so trees grow more leaves as they get more rows.
     """
 
     n_trees: int = 100
     depth: int = 12
     min_leaf_rows: int = 5
-    min_leaf_share: float = 0.005
-    n_bins: int = 16
+    n_bins: int = 32
     seed: int = 12
 
 
@@ -51,23 +49,17 @@ class Boosting:
 
     Attributes:
         iterations: The number of trees or, with early stopping, the most allowed.
-        learning_rate: The weight of each tree.
-        batch_weight: The summed weight of the trees that are grown together on the same
-            residuals. At or below ``learning_rate``, trees are grown one at a time.
-        feature_share: The random share of the features that a split chooses from.
-        leaf_scale: A leaf holds at least this many times the square root of the train rows.
-            Seasonal rows are near copies, so small leaves would learn listings by heart.
-        stop_tolerance: If set, boosting ends with the first batch that cuts the error on
-            held-out listings by no more than this fraction.
+        learning_rate: The share of its fitted residuals that each round adds to the model.
+        min_leaf_rows: Seasonal rows are near copies, so tiny leaves would learn listings by heart.
+        min_gain: If set, boosting stops before the first tree that explains less than this share
+            of the remaining train error. No row is withheld for that.
     """
 
     iterations: int = 60
     depth: int = 6
-    learning_rate: float = 0.05
-    batch_weight: float = 1.0
-    feature_share: float = 0.2
-    leaf_scale: float = 1.0
-    stop_tolerance: float | None = None
+    learning_rate: float = 0.15
+    min_leaf_rows: int = 20
+    min_gain: float | None = None
     n_bins: int = 32
     seed: int = 12
 
@@ -81,7 +73,7 @@ class Search:
     learning_rates: tuple[float, ...] = (0.01, 0.02, 0.03, 0.04)
     iterations: tuple[int, ...] = (50, 100, 300, 600, 1000, 2000)
     n_draws: int = 10
-    stop_tolerance: float | None = 0.05
+    min_gain: float | None = 0.18
     seed: int = 12
 
 
@@ -93,6 +85,7 @@ class Settings:
         strict: Stop on unreadable values and broken calendar rules instead of reporting them.
         refresh_restaurants: Rebuild the restaurant table from the landed search responses.
         refresh_radius: Search the radius again even if saved features are there.
+        use_tuning: Train the price model with the features and setting that tuning saved.
         split_seed: Salt of the hash that assigns listings to train, validation and test.
         n_folds: Number of cross-validation folds.
         outlier_deviations: Train prices further from their mean than this are outliers.
@@ -108,6 +101,7 @@ class Settings:
     strict: bool = False
     refresh_restaurants: bool = False
     refresh_radius: bool = False
+    use_tuning: bool = False
     split_seed: int = 12
     n_folds: int = 5
     outlier_deviations: float = 3.0
@@ -122,12 +116,23 @@ class Settings:
     ridge: Ridge = Ridge()
     forest: Forest = Forest()
     boosting: Boosting = Boosting()
-    learning_curve: Boosting = Boosting(iterations=50, learning_rate=0.04, batch_weight=0.4)
+    learning_curve: Boosting = Boosting(iterations=50, learning_rate=0.04)
     search: Search = Search()
 
 
 DEFAULTS = Settings()
 
+# The settings that a feature table depends on, besides the radius of its restaurant features.
+FEATURE_SETTINGS = (
+    "strict",
+    "split_seed",
+    "outlier_deviations",
+    "summer_weeks",
+    "scrape_year",
+    "kept_categories",
+    "downtown",
+)
+
 
 def override(settings: Group, changes: Mapping[str, Any]) -> Group:
     """A copy of ``settings`` with JSON-style ``changes``; nested mappings reach into groups."""

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from nightrate.models import selection
 from nightrate.models.matrix import Matrix
@@ -13,7 +15,7 @@ from tests.builders import frame
 from tests.ridge import solve_ridge
 
 NAMES = ("flat", "noise", "size", "latitude", "entire", "not_entire")
-BOOSTING = Boosting(iterations=25, depth=3, learning_rate=0.1, feature_share=0.5)
+BOOSTING = Boosting(iterations=6, depth=3, learning_rate=0.5)
 
 
 def planted(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,50 +75,76 @@ def test_trees_find_the_planted_signal(train, unseen, method):
     assert len(regressor.top_features(99)) == len(NAMES)
 
 
-def test_one_tree_at_a_time_is_textbook_boosting(train):
+def best_stump(sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The predictions of the one split on ``sizes`` that has the least squared error."""
+    sides = (sizes <= cut for cut in np.unique(sizes)[:-1])
+    fits = [np.where(low, targets[low].mean(), targets[~low].mean()) for low in sides]
+    return min(fits, key=lambda fitted: np.sum((targets - fitted) ** 2))
+
+
+def stump_errors(rate: float, n_trees: int) -> list[float]:
+    """The train error of boosted stumps on ``size`` after each tree."""
     features, labels = planted(600, seed=1)
-    entire = features[:, NAMES.index("entire")] == 1
-    group_means = np.where(entire, labels[entire].mean(), labels[~entire].mean())
-    stepwise = Boosting(iterations=3, depth=1, learning_rate=0.3, batch_weight=0, feature_share=1)
+    residuals, errors = labels, []
+    for step in [1, *[rate] * (n_trees - 1)]:
+        residuals = residuals - step * best_stump(features[:, NAMES.index("size")], residuals)
+        errors.append(np.mean(residuals**2))
+    return errors
+
 
-    expected, predictions = [], np.full(len(labels), labels.mean())
-    for _ in range(3):
-        predictions += 0.3 * (group_means - predictions)
-        expected.append(np.mean((labels - predictions) ** 2))
-    assert fit(stepwise, train, ["entire", "flat"]).errors_by_tree(train) == pytest.approx(expected)
+@pytest.mark.parametrize("rate", [0.01, 0.04, 0.5])
+def test_each_round_fits_the_new_residuals_and_steps_by_the_learning_rate(train, rate):
+    stumps = Boosting(iterations=5, depth=1, learning_rate=rate)
+    found = fit(stumps, train, ["size", "flat"]).errors_by_tree(train)
+    assert found == pytest.approx(stump_errors(rate, 5))
 
 
-def test_every_tree_of_every_batch_lowers_the_train_error(train):
-    regressor = fit(replace(BOOSTING, batch_weight=0.7), train)
-    assert [batch.n_trees for batch in regressor.model.batches] == [7, 7, 7, 4]
-    errors = regressor.errors_by_tree(train)
-    assert errors == sorted(errors, reverse=True)
-    assert errors[-1] == pytest.approx(regressor.score(train)["mse"])
+def test_early_stopping_fits_every_row_and_goes_by_the_share_that_a_tree_explains(train):
+    errors = np.array(stump_errors(0.5, 40))
+    explained = (1 - errors[1:] / errors[:-1]) / 0.75
+    n_trees = 1 + np.argmax(explained < 0.05)
+    stopping = Boosting(iterations=2000, depth=1, learning_rate=0.5, min_gain=0.05)
+    regressor = fit(stopping, train, ["size"])
+    assert regressor.n_rounds == n_trees > 3
+    assert regressor.errors_by_tree(train) == pytest.approx(errors[:n_trees])
 
 
 def test_boosting_a_constant_label_never_splits(spark):
-    flat = matrix(spark, planted(30, seed=1)[0], np.full(30, 0.1))
-    regressor = fit(replace(BOOSTING, stop_tolerance=0.05), flat)
+    flat = matrix(spark, planted(90, seed=1)[0], np.full(90, 0.1))
+    regressor = fit(replace(BOOSTING, min_gain=0.05), flat)
     assert set(regressor.importances.values()) == {0}
-    assert regressor.score(flat)["mse"] == 0
+    assert regressor.score(flat)["mse"] == pytest.approx(0)
+
+
+def test_a_larger_matrix_grows_larger_trees_whatever_the_number_of_cores(spark):
+    def grown_on(n_cores: int) -> tuple[int, int, dict]:
+        with mock.patch.object(SparkContext, "defaultParallelism", n_cores):
+            large = matrix(spark, *planted(5000, seed=3))
+        forest = fit(Forest(n_trees=1), large)
+        return large.rows.rdd.getNumPartitions(), forest.model.totalNumNodes, forest.importances
+
+    n_tasks, n_nodes, _ = on_one_core = grown_on(1)
+    assert n_tasks > 1 and n_nodes > 2 * 400
+    assert grown_on(64) == on_one_core
 
 
 def test_the_sweep_scores_a_refit_for_each_count(train, unseen):
     ranker = fit(BOOSTING, train)
-    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, len(NAMES), 1])
-    assert [len(step.features) for step in steps] == [1, len(NAMES), len(NAMES)]
+    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, len(NAMES) - 1, 1])
+    assert [len(step.features) for step in steps] == [1, len(NAMES) - 1, len(NAMES)]
     for step in steps[:2]:
         assert step.scores == pytest.approx(fit(BOOSTING, train, step.features).score(unseen))
-    assert selection.best_step(steps).count == len(NAMES)
+    assert selection.best_step(steps).count == len(NAMES) - 1
 
 
-def test_folds_stop_early_and_the_refit_uses_every_row(train, unseen):
-    stopping = replace(BOOSTING, iterations=2000, stop_tolerance=0.1)
-    [trial] = selection.cross_validate([stopping], train, n_folds=4)
-    regressor = selection.refit(trial, train, NAMES)
-    assert 10 < regressor.model.n_trees < 100
-    assert regressor.model.mean == pytest.approx(planted(600, seed=1)[1].mean())
-    assert regressor.score(unseen)["r2"] > 0.95
+def test_settings_share_a_fit_only_if_it_stopped_early(train):
+    stumps = Boosting(depth=1, learning_rate=0.5, min_gain=0.3)
+    methods = [replace(stumps, iterations=limit) for limit in (2000, 1, 50)]
+    with mock.patch.object(selection, "fit", wraps=fit) as fits:
+        longest, one_tree, long = selection.cross_validate(methods, train, n_folds=2)
+    assert fits.call_count == 4
+    assert longest.folds == long.folds and long.mean_r2 > one_tree.mean_r2
+    assert [longest] == selection.cross_validate(methods[:1], train, n_folds=2)
 
 
 def test_folds_cover_every_row_and_keep_an_id_together(train):
