@@ -38,17 +38,32 @@ def text_slices(
             yield batch.slice(start, stop - start)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``n_bytes``, whether they come in smaller or larger ones."""
+    waiting, filled = [], 0
+    for part in text_slices(batches, min(n_bytes, SLICE_BYTES)):
+        waiting.append(part)
+        filled += part.nbytes
+        if filled >= n_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, filled = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[..., Iterable[tuple]],
     schema: str,
     keep: Sequence[str],
     given: Sequence[str] = (),
+    n_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of each row, followed by the ``schema`` columns made from its ``text``.
 
-    ``compute`` takes a list of whole texts, null read as empty, and one more list per ``given``
-    column. It gives one tuple per text. A computed column replaces a kept one of the same name.
+    ``compute`` takes a list of about ``n_bytes`` of whole texts, null read as empty, and one more
+    list per ``given`` column. It gives one tuple per text. A computed column replaces a kept one
+    of the same name.
     """
     limit_batches(rows.sparkSession)
     computed = StructType.fromDDL(schema)
@@ -56,7 +71,7 @@ def map_texts(
     row_type = pa.struct(to_arrow_schema(computed))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in regrouped(batches, n_bytes):
             inputs = [part["text"].fill_null(""), *part.select(given).columns]
             results = pa.array(list(compute(*(one.to_pylist() for one in inputs))), row_type)
             columns = [*part.select(keep).columns, *results.flatten()]

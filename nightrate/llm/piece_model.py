@@ -63,9 +63,9 @@ class PieceModel:
     @property
     def encodes_words_apart(self) -> bool:
         """Whether the ids of a text are those of its words, each encoded as a text of its own."""
-        keeps_spaces = self.remove_extra_whitespaces or not self.charsmap
         crosses_words = any(MARKER in piece.lstrip(MARKER) for piece in self.pieces)
-        return self.add_dummy_prefix and keeps_spaces and not crosses_words
+        marks_words = self.add_dummy_prefix and MARKER in self.pieces
+        return marks_words and not crosses_words and not self.charsmap
 
     def tokenizer(self) -> Tokenizer:
         """The same model in ``tokenizers``. Control strings in a text are ordinary text."""

@@ -7,13 +7,13 @@ Spark's file systems, and travels with the tasks.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -23,10 +23,9 @@ from nightrate.llm.batches import map_texts
 from nightrate.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-CACHED_BYTES = 8 << 20
-
-# A space that follows a word and does not end the text.
-_WORD_BREAK = re.compile(f" (?<=[^ {MARKER}] )(?=.)", re.DOTALL)
+BLOCK_BYTES = 12 << 20
+WORDS_PER_LINE = 64
+LINES_PER_CALL = 512
 
 
 class PieceCodec:
@@ -40,8 +39,6 @@ class PieceCodec:
         self._serialized = serialized
         self._threads = threads
         self._by_word = self.model.encodes_words_apart
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, threads: int = 2) -> PieceCodec:
@@ -50,31 +47,50 @@ class PieceCodec:
         return cls(bytes(spark.read.format("binaryFile").load(path).first().content), threads)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text. Words recur, so each is encoded once while the cache has room."""
-        if self._cached_bytes > CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        chunks = [_WORD_BREAK.split(text) if self._by_word else [text] for text in texts]
-        new = list(set().union(*chunks).difference(self._cache))
-        for chunk, encoding in zip(new, self._tokenizer.encode_batch_fast(new)):
-            ids = self._cache[chunk] = array("i", encoding.ids).tobytes()
-            self._cached_bytes += len(chunk) + len(ids)
-        return [np.frombuffer(b"".join(map(self._cache.get, text)), np.int32) for text in chunks]
+        """The ids of each text. If the model allows, each distinct word is encoded only once."""
+        if not self._by_word:
+            return [np.array(ids, np.int32) for ids in self._encode_each(texts)]
+
+        words = _split_words(texts)
+        found = words.flatten().dictionary_encode()
+        distinct = found.dictionary.cast(pa.string())
+        is_plain = np.array(pc.match_substring_regex(distinct, f"^[^ {MARKER}]+$"))
+        plain = self._encode_plain(distinct.filter(is_plain))
+        others = pa.array(self._encode_each(distinct.filter(~is_plain).to_pylist()), plain.type)
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        ids = pa.concat_arrays([plain, others]).take(places[found.indices])
+        flat, ends = np.asarray(ids.values), ids.offsets.take(words.offsets).to_pylist()
+        return [flat[start:end] for start, end in pairwise(ends)]
 
     def has_parity(self, texts: Sequence[str], encoded: Sequence[np.ndarray]) -> list[bool]:
         """Whether the ``sentencepiece`` library gives each whole text the same ids."""
-        expected = self._original.encode(list(texts), num_threads=self._threads)
-        return [ids.tolist() == wanted for ids, wanted in zip(encoded, expected)]
+        expected = self._original.encode_as_numpy(list(texts), num_threads=self._threads)
+        return list(map(np.array_equal, encoded, expected))
 
-    def decode(self, ids: Sequence[int]) -> str | None:
+    def decode(self, ids: pa.Array | Sequence[int]) -> str | None:
         """The text of ``ids`` without its control pieces, or None if one is not an id."""
-        try:
-            text = b"".join(map(self._surfaces.__getitem__, ids)).decode()
-        except KeyError:
+        ids = np.asarray(ids)
+        if not ((ids >= 0) & (ids < len(self.model.pieces))).all():
             return None
+        try:
+            text = str(self._surfaces.take(ids.astype(np.int32)).buffers()[2], "utf-8")
         except UnicodeDecodeError:
             return self._tokenizer.decode([i for i in ids if self.model.types[i] != CONTROL])
         return text.removeprefix(" ") if self.model.add_dummy_prefix else text
 
+    def _encode_each(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        for start in range(0, len(texts), LINES_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(texts[start : start + LINES_PER_CALL])
+            yield from (encoding.ids for encoding in encodings)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """The ids of words without a space. They go in as lines, and their markers part them."""
+        cuts = [*range(0, len(words), WORDS_PER_LINE), len(words)]
+        lines = pc.binary_join(pa.ListArray.from_arrays(cuts, words), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(self._encode_each(lines)), np.int32)
+        opens_word = np.array(pc.starts_with(pa.array(self.model.pieces), MARKER))
+        return pa.ListArray.from_arrays(np.append(np.flatnonzero(opens_word[ids]), len(ids)), ids)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
@@ -85,30 +101,34 @@ class PieceCodec:
         return SentencePieceProcessor(model_proto=self._serialized)
 
     @cached_property
-    def _surfaces(self) -> dict[int, bytes]:
+    def _surfaces(self) -> pa.Array:
         def surface(piece: str, kind: int) -> bytes:
             if kind == BYTE:
                 return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
             return {CONTROL: "", UNKNOWN: " ⁇ "}.get(kind, piece.replace(MARKER, " ")).encode()
 
-        return dict(enumerate(map(surface, self.model.pieces, self.model.types)))
+        return pa.array(list(map(surface, self.model.pieces, self.model.types)))
 
 
 def encode_documents(
     docs: DataFrame, codec: PieceCodec, keep: Sequence[str] = ("doc_id",), verify: bool = True
 ) -> DataFrame:
-    """One row per row of ``docs``, repeated or not: ``keep``, ``token_ids`` and ``parity``.
+    """One row per row of ``docs``, repeated or not: ``keep``, ``token_ids`` and two checks.
 
     A null or empty text has no ids. ``parity`` says whether the ``sentencepiece`` library agrees
-    on the whole text; it is null without ``verify``, which halves the cost. Kept columns that
-    have the name of a result are replaced.
+    on the whole text, and ``round_trip`` whether the ids decode to it. Both are null without
+    ``verify``, which is most of the cost. Kept columns that have the name of a result are replaced.
     """
 
     def encode(texts: list[str]) -> Iterator[tuple]:
         encoded = codec.encode(texts)
-        return zip(encoded, codec.has_parity(texts, encoded) if verify else [None] * len(texts))
+        if not verify:
+            return ((ids, None, None) for ids in encoded)
+        restored = (codec.decode(ids) == text for ids, text in zip(encoded, texts))
+        return zip(encoded, codec.has_parity(texts, encoded), restored)
 
-    return map_texts(docs, encode, "token_ids array<int>, parity boolean", keep)
+    schema = "token_ids array<int>, parity boolean, round_trip boolean"
+    return map_texts(docs, encode, schema, keep, n_bytes=BLOCK_BYTES)
 
 
 def decoded(token_ids: Column | str, codec: PieceCodec) -> Column:
@@ -120,7 +140,21 @@ def decoded(token_ids: Column | str, codec: PieceCodec) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        lists = (np.asarray(row.values).tolist() if row.is_valid else None for row in rows)
-        return pa.array([None if ids is None else codec.decode(ids) for ids in lists], pa.string())
+        texts = [codec.decode(row.values) if row.is_valid else None for row in rows]
+        return pa.array(texts, pa.string())
 
     return decode(token_ids)
+
+
+def _split_words(texts: Sequence[str]) -> pa.ListArray:
+    """Each text as UTF-8, cut at every space that follows a word and does not end the text."""
+    encoded = [text.encode() for text in texts]
+    offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+    data = np.frombuffer(bytearray().join([*encoded, b"."]), np.uint8)
+    is_space = data == ord(" ")
+    is_cut = is_space & ~np.roll(is_space | (data == MARKER.encode()[-1]), 1)
+    is_cut[offsets] = is_cut[offsets - 1] = False
+    # This byte never occurs in UTF-8.
+    data[is_cut] = 0xFF
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(texts), buffers), b"\xff")
