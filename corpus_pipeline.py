@@ -60,7 +60,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row as ``doc_id``, ``lang``, ``source``, ``token_ids``, ``parity`` and ``n_tokens``.
+    """Every row as ``doc_id``, ``lang``, ``source``, ``token_ids``, checks and ``n_tokens``.
 
     A null or empty text has no ids. Other columns are left behind.
     """
