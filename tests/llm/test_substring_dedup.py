@@ -96,7 +96,8 @@ def test_planted_passages_go_and_everything_else_stays(cramped_spark):
 
     by_id = {row.doc_id: row[2:] for row in result}
     assert by_id[1] == (213, 146, 0, [], [])
-    assert by_id[2] == (53, 50, 50, [(4, 404)], [1])
+    # This whole line is like a later one, but only the passage in it comes from an earlier text.
+    assert by_id[2] == (53, 53, 50, [(4, 404)], [1])
 
 
 def test_an_empty_table(spark):
