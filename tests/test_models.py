@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
@@ -109,6 +110,13 @@ def test_early_stopping_fits_every_row_and_goes_by_the_share_that_a_tree_explain
     assert regressor.errors_by_tree(train) == pytest.approx(errors[:n_trees])
 
 
+def test_a_fit_leaves_no_checkpoint_behind(spark, train):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(folder.iterdir())
+    fit(Boosting(iterations=12, depth=1), train)
+    assert set(folder.iterdir()) <= before
+
+
 def test_boosting_a_constant_label_never_splits(spark):
     flat = matrix(spark, planted(90, seed=1)[0], np.full(90, 0.1))
     regressor = fit(replace(BOOSTING, min_gain=0.05), flat)
