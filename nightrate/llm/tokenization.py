@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from nightrate.llm.batches import map_texts
 from nightrate.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
+from nightrate.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 BLOCK_BYTES = 12 << 20
@@ -44,7 +45,7 @@ class PieceCodec:
     def load(cls, spark: SparkSession, path: str | None = None, threads: int = 2) -> PieceCodec:
         """The model at ``path``; by default the one in the local folder ``TOKENIZER_DIR``."""
         path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-        return cls(bytes(spark.read.format("binaryFile").load(path).first().content), threads)
+        return cls(files.read_bytes(spark, path), threads)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. If the model allows, each distinct word is encoded only once."""
