@@ -36,6 +36,13 @@ def text_slices(
         starts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def regrouped(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -76,6 +83,7 @@ def map_texts(
             results = pa.array(list(compute(*(one.to_pylist() for one in inputs))), row_type)
             columns = [*part.select(keep).columns, *results.flatten()]
             yield pa.record_batch(columns, names=[*keep, *row_type.names])
+        release_memory()
 
     needed = keep_columns(rows, list(dict.fromkeys([*keep, *given, "text"])))
     return needed.mapInArrow(run, StructType([*(rows.schema[name] for name in keep), *computed]))

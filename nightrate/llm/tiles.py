@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from nightrate.llm.batches import release_memory
 from nightrate.llm.components import connected_components
 from nightrate.llm.ordering import sums_before
 from nightrate.llm.storage import stored
@@ -91,7 +92,9 @@ class Verifier:
         visits = placed.join(visits, ["block", "tile"])
 
         def verify(task: pa.Table) -> pa.Table:
-            return _link_task(task, propose, percent)
+            links = _link_task(task, propose, percent)
+            release_memory()
+            return links
 
         tasks = visits.join(self.sets, "node").groupBy("low", "high")
         return stored(tasks.applyInArrow(verify, "node bigint, root bigint, n_links bigint"))

@@ -24,7 +24,7 @@ from nightrate.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
 from nightrate.sources import files
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 3 << 20
 WORDS_PER_LINE = 64
 LINES_PER_CALL = 512
 
