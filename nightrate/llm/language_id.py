@@ -26,6 +26,7 @@ from nightrate.llm.storage import stored
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
+TEXTS_PER_STRIPE = 16
 BATCH_CELLS = 1 << 22
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -143,11 +144,13 @@ def _training_sample(labelled: DataFrame, limit: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", "text", F.xxhash64("lang", "text").alias("key"))
 
-    # Ranking within stripes first keeps a dominant language from meeting in one task.
+    # Each stripe gives an equal part, so a dominant language never meets in one task.
+    n_stripes = -(-limit // TEXTS_PER_STRIPE)
+    stripe = F.pmod("key", F.lit(n_stripes))
     keys = usable.select("lang", "key").distinct()
-    for group in (["lang", F.pmod("key", F.lit(256))], ["lang"]):
+    for group, most in ((["lang", stripe], TEXTS_PER_STRIPE), (["lang"], limit)):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
-        keys = keys.withColumn("rank", rank).where(F.col("rank") <= limit)
+        keys = keys.withColumn("rank", rank).where(F.col("rank") <= most)
     keys = stored(keys.select("key", "rank"))
     if keys.where("rank = 1").count() > MAX_LANGUAGES:
         raise DataQualityError(f"lang has over {MAX_LANGUAGES} values; are they language codes?")
