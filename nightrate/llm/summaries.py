@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined to an aggregate that has one row per ``key``; null is a key like any other.
+    """``rows`` joined to an aggregate that has one row per integer ``key``.
 
     Adaptive execution splits a join's hot keys only if both sides are shuffled for it, and an
-    aggregate already lies by its key. Comparing the keys as structs has it shuffled all the same.
+    aggregate already lies by its key. Comparing the keys' complements has it shuffled anyway.
     """
-    same = F.struct(F.col(key).alias("key")) == F.struct(F.col("_key").alias("key"))
+    same = F.bitwise_not(key) == F.bitwise_not("_key")
     return rows.join(summary.withColumnRenamed(key, "_key"), same, how).drop("_key")
