@@ -15,11 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import limit_batches, text_slices
+from nightrate.llm.batches import limit_batches, regrouped
 from nightrate.llm.storage import stored
 from nightrate.runtime import materialize
 
-BLOCK_BYTES = 5 << 20
+# The larger a block, the fewer words per token its dictionary lists.
+BLOCK_BYTES = 16 << 20
 
 # No word has a capital letter once it is lower-cased.
 END_WORD = "END"
@@ -59,7 +60,7 @@ def tokenize(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES)
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, block_bytes):
+        for part in regrouped(batches, block_bytes):
             lowered = pc.ascii_lower(part["text"].fill_null("")).cast(pa.string())
             ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, END_WORD, " "))
             tokens = pc.ascii_split_whitespace(ended)
