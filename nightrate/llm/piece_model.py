@@ -68,9 +68,12 @@ class PieceModel:
         return marks_words and not crosses_words and not self.charsmap
 
     def tokenizer(self) -> Tokenizer:
-        """The same model in ``tokenizers``. Control strings in a text are ordinary text."""
+        """The same model in ``tokenizers``, for texts that ``charsmap`` has been applied to.
+
+        Control strings in a text are ordinary text.
+        """
         tokenizer = self._unigram() if self.algorithm == UNIGRAM else self._bpe()
-        steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
+        steps = []
         if self.remove_extra_whitespaces:
             steps.append(normalizers.Replace(Regex(rf"\A +|[ {MARKER}]+\z|(?<= ) +"), ""))
         if self.add_dummy_prefix:

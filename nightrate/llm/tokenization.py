@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from nightrate.llm.batches import map_texts
+from nightrate.llm.character_map import CharacterMap, precompiled_rules
 from nightrate.llm.piece_model import BYTE, CONTROL, MARKER, UNKNOWN, PieceModel
 from nightrate.sources import files
 
@@ -50,7 +51,7 @@ class PieceCodec:
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. If the model allows, each distinct word is encoded only once."""
         if not self._by_word:
-            return [np.array(ids, np.int32) for ids in self._encode_each(texts)]
+            return [np.array(ids, np.int32) for ids in self._encode_whole(texts)]
 
         words = _split_words(texts)
         found = words.flatten().dictionary_encode()
@@ -79,6 +80,14 @@ class PieceCodec:
             return self._tokenizer.decode([i for i in ids if self.model.types[i] != CONTROL])
         return text.removeprefix(" ") if self.model.add_dummy_prefix else text
 
+    def _encode_whole(self, texts: Sequence[str]) -> Iterator[list[int]]:
+        """A text of which the character map leaves nothing may still keep its opening marker."""
+        marker_stays = self.model.add_dummy_prefix and not self.model.remove_extra_whitespaces
+        marker = [token.id for token in self._tokenizer.model.tokenize(MARKER)]
+        encoded = self._encode_each(list(map(self._character_map.apply, texts)))
+        for text, ids in zip(texts, encoded):
+            yield marker if text and not ids and marker_stays else ids
+
     def _encode_each(self, texts: Sequence[str]) -> Iterator[list[int]]:
         for start in range(0, len(texts), LINES_PER_CALL):
             encodings = self._tokenizer.encode_batch_fast(texts[start : start + LINES_PER_CALL])
@@ -97,6 +106,10 @@ class PieceCodec:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
         return self.model.tokenizer()
 
+    @cached_property
+    def _character_map(self) -> CharacterMap:
+        return CharacterMap(precompiled_rules(self.model.charsmap))
+
     @cached_property
     def _original(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._serialized)
