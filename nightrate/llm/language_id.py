@@ -7,6 +7,7 @@ per language tells it from the rest.
 
 Presence ignores how often an n-gram occurs, so one foreign paragraph would weigh as much as a
 whole book. Texts are therefore judged window by window, and the windows vote by their length.
+A window that is like no training text withholds most of its vote.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ TEXTS_PER_STRIPE = 16
 BATCH_CELLS = 1 << 22
 _MIXER = np.uint32(0x9E3779B1)
 
+# The regressions' outputs add up to about 1 for a learned language, and to little for a script
+# that they have never seen. From this sum on, a window casts its whole vote.
+FAMILIAR = 0.5
+
 
 @dataclass(frozen=True)
 class Spectrum:
@@ -68,26 +73,32 @@ class Spectrum:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The regressions, with the landmarks multiplied out to a weight per n-gram and language."""
+    """The regressions, with the landmarks multiplied out to a weight per n-gram and language.
+
+    The ``weights`` are whole numbers, ``scale`` times the fitted ones.
+    """
 
     spectrum: Spectrum
     languages: tuple[str, ...]
     weights: np.ndarray
+    scale: float = 1.0
 
     def predict(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        """Each text's language and that language's share of the positive regression outputs."""
-        outputs = np.zeros((len(texts), len(self.languages)))
-        judged = np.zeros(len(texts), bool)
+        """Each text's language, and its share of all the votes that the text could have cast."""
+        cast = np.zeros((len(texts), len(self.languages)))
+        possible = np.zeros(len(texts))
+        # A column of ones has the same product count each window's n-grams.
+        weights = np.pad(self.weights, [(0, 0), (0, 1)], constant_values=1)
         for owners, windows in self.spectrum.batches(texts if self.languages else ()):
-            fitted = (self.spectrum.presence(windows) @ self.weights).astype(float).clip(min=0)
-            shares = fitted / fitted.sum(axis=1, keepdims=True).clip(min=1)
-            np.add.at(outputs, owners, shares * np.array([[len(piece)] for piece in windows]))
-            judged[owners] = True
+            products = (self.spectrum.presence(windows) @ weights).astype(float)
+            fitted = products[:, :-1].clip(min=0) / (self.scale * np.sqrt(products[:, -1:]))
+            shares = fitted / fitted.sum(axis=1, keepdims=True).clip(min=FAMILIAR)
+            lengths = np.array([len(piece) for piece in windows])
+            np.add.at(cast, owners, shares * lengths[:, None])
+            np.add.at(possible, owners, lengths)
         return [
-            (self.languages[votes.argmax()], votes.max() / (votes.sum() or 1))
-            if has_letter
-            else (UNDETERMINED, 0.0)
-            for votes, has_letter in zip(outputs, judged)
+            (self.languages[votes.argmax()], votes.max() / most) if most else (UNDETERMINED, 0.0)
+            for votes, most in zip(cast, possible)
         ]
 
 
@@ -121,10 +132,10 @@ def fit_language_model(
     for landmark, dual in zip(landmarks, duals):
         grams = np.flatnonzero(np.unpackbits(landmark.view(np.uint8)))
         weights[grams] += dual / np.sqrt(len(grams))
-    # Only ratios matter, so the weights become whole numbers whose sums are exact in 32-bit
-    # floats. A text's score then does not depend on the batch that it is multiplied in.
-    whole = np.rint(weights * (1 << 23) / np.abs(weights).sum(axis=0).max())
-    return LanguageModel(spectrum, languages, whole.astype(np.float32))
+    # The weights become whole numbers whose sums are exact in 32-bit floats. A text's score then
+    # does not depend on the batch that it is multiplied in.
+    scale = (1 << 23) / np.abs(weights).sum(axis=0).max()
+    return LanguageModel(spectrum, languages, np.rint(weights * scale).astype(np.float32), scale)
 
 
 def identify_languages(
@@ -133,8 +144,9 @@ def identify_languages(
     """One row per row of ``docs``, repeated or not: ``keep``, ``lang_pred`` and ``score``.
 
     Only ``text`` is looked at, all of it, and nothing is shuffled. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model knows no language. A tie goes to
-    the language that sorts first. Kept columns that have the name of a result are replaced.
+    letter is ``und`` with score 0, as is every text if the model knows no language. One in a
+    script that was not learned gets the nearest language and a low score. A tie goes to the
+    language that sorts first. Kept columns that have the name of a result are replaced.
     """
     return map_texts(docs, model.predict, "lang_pred string, score double", keep)
 

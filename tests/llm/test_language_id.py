@@ -63,6 +63,15 @@ def test_odd_rows(spark, model):
     assert_rows(found.selectExpr("doc_id", "lang_pred", "round(score)"), expected)
 
 
+def test_a_script_that_was_not_learned_scores_low(model):
+    unknown = ["这是一种模型从未见过的语言。", "هذه لغة أخرى تماما", "Αυτή είναι μια άλλη γλώσσα."]
+    assert max(score for _, score in model.predict(unknown)) < 0.2
+
+    known = speak("aa", 5, 3_000)
+    [(language, score)] = model.predict([known + "语" * len(known)])
+    assert (language, score) == ("aa", pytest.approx(0.5, abs=0.1))
+
+
 def test_the_sample_does_not_depend_on_ids_copies_or_partitioning(spark):
     others = [(-n, text, lang) for n, text, lang in LABELLED[::-1] * 2]
     first, second = (

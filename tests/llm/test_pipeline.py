@@ -39,6 +39,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert_rows(texts, [row[:2] for row in results["source_mix"]])
 
 
+def test_a_text_in_a_script_that_no_label_teaches_goes(spark):
+    rows = [(n, prose(n, 100), "aa") for n in range(4)]
+    docs = documents(spark, [*rows, (4, prose(4, 100)), (5, "这是一种模型从未见过的语言。")])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(5)])
+
+
 def test_without_labels_only_texts_without_a_letter_go(spark):
     kept = corpus_pipeline.keep_known_languages(spark, numbered(spark, ["a", "1", None]), "")
     assert_rows(kept.select("text"), [("a",)])
