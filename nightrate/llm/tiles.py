@@ -3,7 +3,8 @@
 Sets come in blocks, and no link crosses two blocks. The blocks are laid end to end, each in
 order of size, and cut into tiles. Small blocks share a tile. A large one spans several, and each
 pair of its tiles whose size ranges allow a link is a task of its own. A task reports a spanning
-forest and link counts, never the pairs themselves.
+forest and link counts, never the pairs themselves. In a crowd of near copies, most pairs of tiles
+need not meet at all.
 """
 
 from __future__ import annotations
@@ -49,10 +50,25 @@ class Verifier:
     tile_shingles: int = TILE_SHINGLES
 
     def count_links(self, members: DataFrame) -> DataFrame:
-        """Each linked ``node``, its ``component``, and its partners' copies as ``n_links``."""
-        placed = self._place(members, "size")
-        links = self._verify(placed, _side(placed, "low").join(_side(placed, "high"), "block"))
-        return _components(links).join(aggregate(links, "node", n_links="sum(n_links)"), "node")
+        """Each linked ``node``, its ``component``, and its partners' copies as ``n_links``.
+
+        A wide block's clique is laid out last. Its tiles meet only the next one, which connects
+        them, and the links within it are counted from its size.
+        """
+        placed = self._place(derive(members, in_clique="false"), "size")
+        wide = _wide_blocks(placed)
+        if wide.count():
+            marked = members.join(self._cliques(placed, wide), "node", "left")
+            placed = self._place(marked.fillna({"in_clique": False}), "in_clique", "size")
+
+        lows, highs = _side(placed, "low", proven="every(in_clique)"), _side(placed, "high")
+        meetings = lows.where("NOT proven").join(highs, "block")
+        links = self._verify(placed, meetings.unionByName(_near(lows.where("proven"), highs, 1)))
+
+        cliques = placed.where("in_clique")
+        sized = join_summary(cliques, aggregate(cliques, "block", n="sum(n_copies)"), "block")
+        counts = links.drop("root").union(project(sized, "node", n_links="n - n_copies"))
+        return _components(links).join(aggregate(counts, "node", n_links="sum(n_links)"), "node")
 
     def components(self, members: DataFrame) -> DataFrame:
         """Each linked ``node`` and its ``component``, at a cost linear in a crowd of copies.
@@ -60,11 +76,10 @@ class Verifier:
         Tiles first meet only their neighbours, which is enough to connect such a crowd. Blocks
         with more tiles are then laid out by component, and tiles of one component need not meet.
         """
+        members = derive(members, in_clique="false")
         placed = self._place(members, "size")
-        near = derive(_side(placed, "low"), high=f"explode(sequence(low, low + {NEAR_TILES}))")
-        links = self._verify(placed, near.join(_side(placed, "high"), ["block", "high"]))
-        wide = aggregate(placed, "block", span="max(tile) - min(tile)")
-        wide = wide.where(f"span > {NEAR_TILES}")
+        links = self._verify(placed, _near(_side(placed, "low"), _side(placed, "high"), NEAR_TILES))
+        wide = _wide_blocks(placed)
         if not wide.count():
             return _components(links)
 
@@ -77,8 +92,32 @@ class Verifier:
         meetings = others.where("kind != own_kind OR kind < 0").join(highs, ["block", "kind"])
         return _components(links.union(self._verify(placed, meetings)))
 
+    def _cliques(self, placed: DataFrame, wide: DataFrame) -> DataFrame:
+        """Each ``node`` of the ``wide`` blocks that must link with all others so listed in its own.
+
+        A block's pivot is the shingles that most sets of its middle tile hold. Two sets that hold
+        ``a`` and ``b`` of them share at least ``a + b - size(pivot)``. A set is ``in_clique`` if
+        its half of that bound covers its half of the overlap that a link needs. That is true of
+        any pivot; a poor one only makes the clique smaller.
+        """
+        crowds = stored(join_summary(placed, wide, "block").join(self.sets, "node"))
+        voters = crowds.where("tile = middle")
+        votes = project(voters, "block", shingle="explode(shingles)")
+        votes = aggregate(votes, "block", "shingle", n="count(*)")
+        votes = votes.join(aggregate(voters, "block", n_voters="count(*)"), "block")
+        pivots = aggregate(votes.where("2 * n > n_voters"), "block", pivot="collect_list(shingle)")
+
+        # Each tile gets a copy of the pivot, so that a block is no hot key.
+        by_tile = crowds.select("block", "tile").distinct().join(pivots, "block")
+        bound = "2L * size(array_intersect(shingles, pivot)) - size(pivot)"
+        is_close = f"{100 + self.percent} * ({bound}) >= {2 * self.percent}L * size"
+        close = crowds.join(by_tile, ["block", "tile"]).where(is_close)
+        return stored(project(close, "node", in_clique="true"))
+
     def _place(self, members: DataFrame, *order: str) -> DataFrame:
-        weight = f"greatest(size, {max(1, self.tile_shingles // TILE_SETS)})"
+        """``members`` with their ``tile``. No set weighs more than one, so none is skipped."""
+        lightest = max(1, self.tile_shingles // TILE_SETS)
+        weight = f"least(greatest(size, {lightest}), {self.tile_shingles})"
         placed = sums_before(members, ["block", *order, "node"], tile=weight)
         return stored(derive(placed, tile=f"tile div {self.tile_shingles}"))
 
@@ -106,6 +145,19 @@ def _side(placed: DataFrame, name: str, **measures: str) -> DataFrame:
     return aggregate(placed, "block", "tile", **sizes, **measures).withColumnRenamed("tile", name)
 
 
+def _near(lows: DataFrame, highs: DataFrame, reach: int) -> DataFrame:
+    """Each tile with itself and the next ``reach`` tiles of its block."""
+    following = derive(lows, high=f"explode(sequence(low, low + {reach}))")
+    return following.join(highs, ["block", "high"])
+
+
+def _wide_blocks(placed: DataFrame) -> DataFrame:
+    """Each ``block`` whose tiles are not all near each other, and its ``middle`` tile."""
+    spans = aggregate(placed, "block", first="min(tile)", last="max(tile)")
+    wide = spans.where(f"last - first > {NEAR_TILES}")
+    return project(wide, "block", middle="(first + last) div 2")
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.select("node", "root"))
 
@@ -126,12 +178,15 @@ def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent:
     ends = np.concatenate([left[linked], right[linked]])
     others = np.concatenate([right[linked], left[linked]])
 
-    n_links = np.bincount(ends, copies[others], len(sets)).astype(np.int64)
+    in_clique = task["in_clique"].to_numpy()
+    counted = ~(in_clique[ends] & in_clique[others])
+    n_links = np.bincount(ends, copies[others] * counted, len(sets)).astype(np.int64)
     roots = np.arange(len(sets))
     while (roots[ends] != roots[others]).any():
         np.minimum.at(roots, ends, roots[others])
         roots = roots[roots]
-    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+    is_linked = np.bincount(ends, minlength=len(sets)) > 0
+    return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(is_linked)
 
 
 def _overlaps(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -95,6 +95,32 @@ def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
     assert n_compared.value < 400 * 400 / 8
 
 
+def test_the_links_of_a_crowd_are_counted_without_comparing_all_its_pairs(cramped_spark):
+    pick, base = random.Random(4), range(36)
+    # Sets that lack two of the base link at exactly 80%. Those that lack more link with some.
+    n_edits = [*[1, 2] * 200, *[3, 4] * 4, 30]
+    sets = [
+        [*pick.sample(base, len(base) - edits), *range(100 * n, 100 * n + edits)]
+        for n, edits in enumerate(n_edits, 1)
+    ]
+    n_compared = cramped_spark.sparkContext.accumulator(0)
+
+    def every_pair(left, right):
+        n_compared.add(len(left) * len(right))
+        return np.nonzero(np.ones((len(left), len(right))))
+
+    table = frame(cramped_spark, "node long, shingles array<long>", enumerate(sets))
+    members = table.selectExpr("node", "0L AS block", "36L AS size", "1 + node % 3 AS n_copies")
+    found = Verifier(table, every_pair, 80, tile_shingles=300).count_links(members)
+
+    def n_links(node: int) -> int:
+        alike = (n for n, other in enumerate(sets) if are_alike(set(sets[node]), set(other)))
+        return sum(1 + n % 3 for n in alike if n != node)
+
+    assert_rows(found, [(node, 0, n_links(node)) for node in range(len(sets) - 1)])
+    assert n_compared.value < 400 * 400 / 8
+
+
 def test_an_empty_table(spark):
     assert jaccard_groups(numbered(spark, [])).count() == 0
 
