@@ -93,7 +93,7 @@ class Verifier:
         return _components(links.union(self._verify(placed, meetings)))
 
     def _cliques(self, placed: DataFrame, wide: DataFrame) -> DataFrame:
-        """Each ``node`` of the ``wide`` blocks that must link with all others so listed in its own.
+        """From each ``wide`` block, the nodes that are proven to link with each other.
 
         A block's pivot is the shingles that most sets of its middle tile hold. Two sets that hold
         ``a`` and ``b`` of them share at least ``a + b - size(pivot)``. A set is ``in_clique`` if
@@ -115,7 +115,7 @@ class Verifier:
         return stored(project(close, "node", in_clique="true"))
 
     def _place(self, members: DataFrame, *order: str) -> DataFrame:
-        """``members`` with their ``tile``. No set weighs more than one, so none is skipped."""
+        """``members`` with their ``tile``. No set outweighs a tile, so the numbers have no gaps."""
         lightest = max(1, self.tile_shingles // TILE_SETS)
         weight = f"least(greatest(size, {lightest}), {self.tile_shingles})"
         placed = sums_before(members, ["block", *order, "node"], tile=weight)
@@ -167,8 +167,19 @@ def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent:
     nodes, tiles, copies = (task[name].to_numpy() for name in ("node", "tile", "n_copies"))
     low, high = (np.flatnonzero(tiles == task[side][0].as_py()) for side in ("low", "high"))
 
-    left, right = propose([sets[i] for i in low], [sets[i] for i in high])
-    left, right = low[left], high[right]
+    def candidates(some: np.ndarray, others: np.ndarray) -> Pairs:
+        if not len(some) or not len(others):
+            return some[:0], others[:0]
+        first, second = propose([sets[i] for i in some], [sets[i] for i in others])
+        return some[first], others[second]
+
+    # The first of a clique connects it, so the rest need only meet the sets outside it.
+    in_clique = task["in_clique"].to_numpy()
+    rest = low[in_clique[low]]
+    rest = np.delete(rest, np.unique(task["block"].to_numpy()[rest], return_index=True)[1])
+    left, right = np.hstack(
+        [candidates(np.setdiff1d(low, rest), high), candidates(rest, high[~in_clique[high]])]
+    )
     once = (tiles[left] != tiles[right]) | (left < right)
     left, right = left[once], right[once]
 
@@ -178,7 +189,6 @@ def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent:
     ends = np.concatenate([left[linked], right[linked]])
     others = np.concatenate([right[linked], left[linked]])
 
-    in_clique = task["in_clique"].to_numpy()
     counted = ~(in_clique[ends] & in_clique[others])
     n_links = np.bincount(ends, copies[others] * counted, len(sets)).astype(np.int64)
     roots = np.arange(len(sets))
