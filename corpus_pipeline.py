@@ -26,8 +26,9 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows, unchanged, whose text is clearly in a language that the labelled rows teach.
 
-    Null texts and those without a letter go. A row with a null ``lang`` is judged like any other.
-    If no row has a label there is nothing to judge by, and every text with a letter stays.
+    Null texts, those without a letter and those in an unlearned script go. A row with a null
+    ``lang`` is judged like any other. If no row has a label there is nothing to judge by, and
+    every text with a letter stays.
     """
     model = fit_language_model(docs)
     if not model.languages:
