@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -164,7 +165,8 @@ class Study:
         self.model("boosting")
         comparison, (step, trials) = concurrently(self._spark, self.comparison, choose)
         best = selection.best_trial(trials)
-        final = fit(best.method, self.dataset.train, step.features)
+        winner = replace(best.method, min_gain=self.settings.boosting.min_gain)
+        final = fit(winner, self.dataset.train, step.features)
 
         outcome = {"k": step.count, **vars(best.method), "cv_r2": best.mean_r2}
         outcome |= final.score(self.dataset.held_out)

@@ -66,14 +66,19 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Search:
-    """The feature counts to sweep and the grid from which boosting settings are drawn."""
+    """The feature counts to sweep and the grid from which boosting settings are drawn.
+
+    Attributes:
+        min_gain: If set, candidates stop early as in ``Boosting``, but the winner's refit does not.
+            A tree explains a smaller share of a larger table, so more rows then give fewer trees.
+    """
 
     feature_counts: tuple[int, ...] = tuple(range(70, 86))
     depths: tuple[int, ...] = (4, 5, 6, 7, 8, 9, 10)
     learning_rates: tuple[float, ...] = (0.01, 0.02, 0.03, 0.04)
     iterations: tuple[int, ...] = (50, 100, 300, 600, 1000, 2000)
     n_draws: int = 10
-    min_gain: float | None = 0.18
+    min_gain: float | None = None
     seed: int = 12
 
 

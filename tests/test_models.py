@@ -110,6 +110,14 @@ def test_early_stopping_fits_every_row_and_goes_by_the_share_that_a_tree_explain
     assert regressor.errors_by_tree(train) == pytest.approx(errors[:n_trees])
 
 
+def test_a_drawn_setting_grows_all_its_trees_on_a_large_matrix(spark):
+    drawn = selection.draw_settings(Boosting(), Search())
+    shortest = min(drawn, key=lambda method: method.iterations)
+    regressor = fit(shortest, matrix(spark, *planted(10_000, seed=4)))
+    assert regressor.n_rounds == shortest.iterations >= 50
+    assert {method.min_gain for method in drawn} == {None}
+
+
 def test_a_fit_leaves_no_checkpoint_behind(spark, train):
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.iterdir())
