@@ -2,10 +2,11 @@
 
 Paragraphs are matched by MinHash banding. Those that collide in a band are verified by their
 exact Jaccard similarity, and the links are clustered into components. The first document of a
-component keeps its paragraph and the others lose theirs.
+component keeps its paragraph and the others lose theirs. A paragraph is a line of at least
+``min_words`` words, or consecutive shorter lines that have as many together.
 
 Similarity between paragraphs cannot see a passage that was pasted into the middle of one, or that
-spreads over many short lines. So every run of ``min_words`` words is treated as a paragraph too,
+straddles two of them. So every run of ``min_words`` words is treated as a paragraph too,
 but must match word for word. Equal runs always collide, so one band of one minimum hash is
 enough for them, and neighbouring runs mostly share it.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -39,7 +40,14 @@ LAST_ID = 2**63 - 1
 _PROFILE = """
     n_words int,
     anchors array<bigint>,
-    paragraphs array<struct<start: int, stop: int, key: binary, size: bigint, bands: array<bigint>>>
+    paragraphs array<struct<
+        start: int, stop: int, is_joined: boolean, key: binary, size: bigint, bands: array<bigint>
+    >>
+"""
+_LOCATED = """
+    paragraphs array<struct<
+        place: int, kept_in: bigint, key: array<bigint>, start: array<int>, stop: array<int>
+    >>
 """
 _RESULT = """
     text string,
@@ -84,6 +92,34 @@ class Banding:
         return np.nonzero((first[:, None] == second[None]).any(axis=2))
 
 
+def paragraph_spans(text: str, min_words: int) -> Iterator[tuple[int, int, bool]]:
+    """The start and stop, in words, of each paragraph, and whether it was joined from lines.
+
+    A line of ``min_words`` words or more is a paragraph. So is as long a stretch of shorter lines.
+    That may hold several passages, so it is also cut at line ends into parts of ``min_words`` or
+    more. The parts do not overlap, or they would link each other into one component.
+    """
+    lines = pairwise(_line_edges(text))
+    for is_long, stretch in groupby(lines, lambda line: line[1] - line[0] >= min_words):
+        if is_long:
+            yield from ((*line, False) for line in stretch)
+            continue
+        starts, stops = zip(*stretch)
+        cuts, end = [starts[0]], stops[-1]
+        for stop in stops:
+            if min(stop - cuts[-1], end - stop) >= min_words:
+                cuts.append(stop)
+        if end - cuts[0] >= min_words:
+            yield cuts[0], end, True
+        if len(cuts) > 1:
+            yield from ((*part, True) for part in pairwise([*cuts, end]))
+
+
+def _line_edges(text: str) -> list[int]:
+    """The number of words before each line, and then in all of them."""
+    return list(accumulate((len(line.split()) for line in text.encode().splitlines()), initial=0))
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     min_words: int = 50,
@@ -93,10 +129,11 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per row of ``docs``, with ``text`` rid of what a document with a smaller id holds.
 
-    What goes is every line of at least ``min_words`` words whose shingles are ``percent`` like
-    those of a line in such a document, and every run of ``min_words`` words that occurs in one.
-    Case and white space do not matter. Pairs of lines right at ``percent`` are found with
-    probability ``recall``, more alike ones more surely, and equal runs always.
+    What goes is every paragraph (see ``paragraph_spans``) whose shingles are ``percent`` like those
+    of a paragraph in such a document, and every run of ``min_words`` words that occurs in one.
+    Case and white space do not matter. Pairs of paragraphs right at ``percent`` are found with
+    probability ``recall``, more alike ones more surely, and equal runs always. Lines at the ends
+    of a joined paragraph stay if the earlier paragraphs like it have none of their shingles.
 
     Besides ``doc_id`` and ``text``, a row has its ``n_words`` before the cut, the
     ``repeated_words`` that any other document holds, the ``removed_words`` among those, their
@@ -110,20 +147,20 @@ def remove_repeated_passages(
 
     def profile(text: str) -> tuple:
         words, paragraphs = word_hashes(text), []
-        lengths = (len(line.split()) for line in text.encode().splitlines())
-        for start, stop in pairwise(accumulate(lengths, initial=0)):
-            if stop - start >= min_words:
-                shingles = shingler.shingles(words[start:stop])
-                key = xxh3_128_digest(shingles)
-                paragraphs.append((start, stop, key, len(shingles), banding.keys(shingles)))
+        for start, stop, is_joined in paragraph_spans(text, min_words):
+            shingles = shingler.shingles(words[start:stop])
+            key = xxh3_128_digest(shingles)
+            paragraphs.append((start, stop, is_joined, key, len(shingles), banding.keys(shingles)))
         return len(words), runs.anchors(words), paragraphs
 
     texts = distinct_texts(docs, profile, _PROFILE)
     texts = derive(texts, first_id=f"coalesce(first_id, {LAST_ID})")
     paragraphs = _alike_paragraphs(texts, docs, shingler, banding, percent, tile_shingles)
+    alike = stored(_repeats(paragraphs))
     copied = texts.where(f"n_words >= {min_words} AND first_id < coalesce(last_id, {LAST_ID})")
     repeats = (
-        project(_repeats(paragraphs), "text_no", "start", "stop", "keeper")
+        project(alike.where("NOT (is_joined AND is_linked)"), "text_no", "start", "stop", "keeper")
+        .unionByName(_shared_lines(alike.where("is_linked"), texts, docs, shingler))
         .unionByName(_equal_runs(texts, docs, runs))
         .unionByName(project(copied, "text_no", start="0", stop="n_words", keeper="first_id"))
     )
@@ -172,7 +209,10 @@ def _alike_paragraphs(
     percent: int,
     tile_shingles: int,
 ) -> DataFrame:
-    """Every paragraph, with a ``key`` that it shares with the rest of its component."""
+    """Every paragraph, with a ``key`` that it shares with the rest of its component.
+
+    Unless it ``is_linked``, all paragraphs of that component have the same shingles.
+    """
     paragraphs = texts.select("text_no", "digest", "first_id", F.inline("paragraphs"))
     distinct = paragraphs.select("key", "digest", "start", "stop", "size", "bands")
     distinct = distinct.dropDuplicates(["key"]).withColumn("node", F.monotonically_increasing_id())
@@ -191,10 +231,46 @@ def _alike_paragraphs(
     verifier = Verifier(sets.select(F.inline("sets")), banding.collisions, percent, tile_shingles)
     linked = verifier.components(project(members, "node", "size", block="component", n_copies="1L"))
 
-    clusters = distinct.join(linked, "node", "left")
-    clusters = stored(project(clusters, "key", cluster="coalesce(component, node)"))
+    clusters = derive(distinct.join(linked, "node", "left"), is_linked="component IS NOT NULL")
+    clusters = stored(project(clusters, "key", "is_linked", cluster="coalesce(component, node)"))
     clustered = paragraphs.join(clusters, "key")
-    return stored(project(clustered, "text_no", "first_id", "start", "stop", key="cluster"))
+    columns = ("text_no", "first_id", "start", "stop", "is_joined", "is_linked")
+    return stored(project(clustered, *columns, key="cluster"))
+
+
+def _shared_lines(
+    alike: DataFrame, texts: DataFrame, docs: DataFrame, shingler: Shingler
+) -> DataFrame:
+    """Each paragraph, from its first to its last line with a shingle repeated in its component.
+
+    Joining may add a document's own lines, such as a heading, to a copied passage. They must stay.
+    """
+
+    def locate(text: str, places: list[list[int]]) -> tuple:
+        hashes, edges = shingler.runs(word_hashes(text)), np.array(_line_edges(text), np.int32)
+        paragraphs = []
+        for place, (cluster, start, stop, keeper) in enumerate(places):
+            at = np.arange(start, stop - SHINGLE_WORDS + 1)
+            line_starts = edges[np.searchsorted(edges, at, "right") - 1]
+            line_stops = edges[np.searchsorted(edges, at + SHINGLE_WORDS)]
+            paragraphs.append((place, keeper, hashes[at] ^ cluster, line_starts, line_stops))
+        return (paragraphs,)
+
+    wanted = aggregate(alike, "text_no", places="collect_list(array(key, start, stop, keeper))")
+    wanted = stored(wanted.join(texts.select("text_no", "digest", "first_id"), "text_no"))
+    located = map_texts(
+        attach_text(wanted, docs),
+        lambda *columns: map(locate, *columns),
+        _LOCATED,
+        keep=["text_no", "first_id"],
+        given=["places"],
+    )
+    located = stored(located).select("text_no", "first_id", F.inline("paragraphs"))
+    each_shingle = F.inline(F.arrays_zip("key", "start", "stop"))
+    shared = _repeats(located.select("text_no", "first_id", "place", "kept_in", each_shingle))
+    shared = shared.where("keeper < first_id OR kept_in = first_id")
+    bounds = {"start": "min(start)", "stop": "max(stop)", "keeper": "min(kept_in)"}
+    return stored(aggregate(shared, "text_no", "place", **bounds).drop("place"))
 
 
 def _equal_runs(texts: DataFrame, docs: DataFrame, runs: _Runs) -> DataFrame:

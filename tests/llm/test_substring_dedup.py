@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -23,20 +23,34 @@ from tests.llm.builders import (
 )
 
 
+def paragraphs_of(text: str) -> set[range]:
+    """The word positions of long lines, of the stretches between them, and of their parts."""
+    found, cuts, at = set(), [0], 0
+    for length in [*(len(split_words(line)) for line in text.split("\n")), None]:
+        if length is not None and length < 50:
+            at += length
+            cuts += [at] * (at - cuts[-1] >= 50)
+            continue
+        if len(cuts) > 1:
+            cuts[-1] = at
+            found |= {range(cuts[0], at), *map(range, cuts, cuts[1:])}
+        if length:
+            found.add(range(at, at + length))
+            at += length
+        cuts = [at]
+    return found
+
+
 def surviving_words(texts: dict[int, str]) -> dict[int, list[str]]:
-    """Compare every long line with every other, and look up every run of 50 words."""
+    """Compare every paragraph with every other, and look up every run of 50 words."""
     split = {doc_id: split_words(text) for doc_id, text in sorted(texts.items())}
     lost, first_holder, lines = defaultdict(set), {}, []
     for doc_id, found in split.items():
         for at in range(len(found) - 49):
             if first_holder.setdefault(tuple(found[at : at + 50]), doc_id) < doc_id:
                 lost[doc_id].update(range(at, at + 50))
-        at = 0
-        for line in texts[doc_id].split("\n"):
-            length = len(split_words(line))
-            if length >= 50:
-                lines.append((doc_id, range(at, at + length), shingle_set(line)))
-            at += length
+        for places in paragraphs_of(texts[doc_id]):
+            lines.append((doc_id, places, shingle_set(" ".join(found[at] for at in places))))
 
     holders = defaultdict(list)
     for number, (*_, shingles) in enumerate(lines):
@@ -44,9 +58,16 @@ def surviving_words(texts: dict[int, str]) -> dict[int, list[str]]:
             holders[shingle].append(number)
     touching = {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
     links = [(a, b) for a, b in touching if are_alike(lines[a][2], lines[b][2])]
+    earliest = {}
     for (doc_id, places, _), first in zip(lines, components_of(len(lines), links)):
+        held = set()
+        for at in places[:-4]:
+            if earliest.setdefault((first, *split[doc_id][at : at + 5]), doc_id) < doc_id:
+                held.update(range(at, at + 5))
         if lines[first][0] < doc_id:
-            lost[doc_id].update(places)
+            edges = [0, *accumulate(len(split_words(line)) for line in texts[doc_id].split("\n"))]
+            hit = [one for one in map(range, edges, edges[1:]) if one == places or held & set(one)]
+            lost[doc_id].update(range(hit[0].start, hit[-1].stop) if hit else ())
     return {n: [w for at, w in enumerate(found) if at not in lost[n]] for n, found in split.items()}
 
 
@@ -100,6 +121,33 @@ def test_planted_passages_go_and_everything_else_stays(cramped_spark):
     assert by_id[2] == (53, 53, 50, [(4, 404)], [1])
 
 
+def test_edited_passages_in_short_lines_go(spark):
+    def wrap(passage: list[str], width: int) -> str:
+        return "\n".join(" ".join(passage[at : at + width]) for at in range(0, len(passage), width))
+
+    # The edits are made up for the test, and leave no 50 words in a row as they were.
+    def edit(passage: list[str]) -> list[str]:
+        return ["changed" if at % 50 == 49 else word for at, word in enumerate(passage)]
+
+    verse, line, part, own = words("verse", 96), words("line", 240), words("part", 50), prose(0, 60)
+    half_new = wrap([*verse[:48], *words("new", 48)], 12)
+    cases = [
+        (1, wrap(verse, 12), None),
+        (2, wrap(edit(verse), 12), ""),
+        (3, f"{own}\n{wrap(edit(verse), 7)}", f"{own}\n"),
+        (4, half_new, None),
+        (5, " ".join(line), None),
+        (6, wrap(edit(line), 11), ""),
+        (7, wrap([*part, *words(7, 70)], 10), None),
+        (8, wrap([*edit(part), *words(8, 70)], 10), wrap(words(8, 70), 10)),
+        (9, wrap([*edit(part), *words(9, 70)], 1), wrap(words(9, 70), 1)),
+        (10, f"Own heading\n{wrap(edit(verse), 9)}\nown footer", "Own heading\nown footer"),
+    ]
+    result = remove_repeated_passages(documents(spark, [case[:2] for case in cases]))
+    expected = [(doc_id, text if cut is None else cut) for doc_id, text, cut in cases]
+    assert_rows(result.select("doc_id", "text"), expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(numbered(spark, [])).count() == 0
 
