@@ -61,6 +61,8 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", window=20, min_bits=3.0),
     CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.8),
+    # Last, so that the lower-case part of a longer key is not reported besides that key.
+    CharacterClass("entropy_base36", "a-z0-9", window=20, min_bits=3.4),
 )
 
 # Varied strings that are no secrets: words, names and paths built from words and short numbers,
