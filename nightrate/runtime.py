@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import threading
 import uuid
@@ -10,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,6 +68,11 @@ def materialize_columns(rows: DataFrame, partition_by: Sequence[str] = ()) -> Da
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's code with the tasks that use it, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

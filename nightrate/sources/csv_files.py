@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,6 +12,7 @@ from nightrate.errors import SchemaError
 from nightrate.functions.parsing import integer, null_if_missing, number
 from nightrate.functions.sql import literal, quoted
 from nightrate.operators.columns import project, require_columns
+from nightrate.sources.csv_records import split_records
 from nightrate.sources.schemas import Schema, ddl
 
 BROKEN_RECORD = "broken_record"
@@ -21,10 +23,12 @@ _READERS = {"bigint": integer, "int": integer, "double": number}
 def read_csv(spark: SparkSession, path: str, schema: Schema, multiline: bool) -> DataFrame:
     """Read headed CSV by column name, so extra or reordered columns do no harm.
 
-    A record with the wrong number of fields stops the job. Leave ``multiline`` off unless
-    fields hold line feeds: with it, a file cannot be split between tasks.
+    A record with the wrong number of fields stops the job. Set ``multiline`` if fields may hold
+    line feeds. Files are split between tasks either way, unless their quoting is irregular.
     """
-    texts = _reader(spark, multiline).csv(path, header=True, mode="FAILFAST")
+    texts = _read_in_ranges(spark, path) if multiline else None
+    if texts is None:
+        texts = _reader(spark, multiline).csv(path, header=True, mode="FAILFAST")
     require_columns(texts, schema, path)
     return project(texts, **typed_fields(schema))
 
@@ -66,6 +70,18 @@ def land_exports(exports: DataFrame, columns: Sequence[str], path: str) -> None:
         raise SchemaError(f"{check.get['misfit']} does not start with the header {header!r}")
 
 
+def _read_in_ranges(spark: SparkSession, path: str) -> DataFrame | None:
+    """The text fields of ``split_records``, if there are such and all files have one header."""
+    records = split_records(spark, path)
+    headers = [] if records is None else records.where("is_header").distinct().take(2)
+    if len(headers) != 1:
+        return None
+    [names] = csv.reader([headers[0].text])
+    schema = ddl({f"_{at}": "string" for at in range(len(names))})
+    fields = F.from_csv("text", schema, {"escape": '"', "mode": "FAILFAST"})
+    return records.where("NOT is_header").select(F.inline(F.array(fields))).toDF(*names)
+
+
 def _reader(spark: SparkSession, multiline: bool):
     # With column pruning, a record's field count would go unchecked.
     return spark.read.options(
