@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.operators.columns import derive, project
@@ -21,7 +19,8 @@ from nightrate.sources.inputs import read_stream
 from nightrate.sources.search_pages import complete_businesses
 from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
-from nightrate.streaming.runner import catch_up, keep_current
+from nightrate.streaming.runner import keep_current
+from nightrate.streaming.unseen import add_once
 
 
 def stream_listing_occupancy(
@@ -59,11 +58,11 @@ def stream_restaurant_snapshot(
 ) -> DataFrame:
     """Grow ``restaurants`` as search responses land, adding each distinct restaurant once.
 
-    The table itself says what has been seen, so this also carries on from a batch refresh.
+    This also carries on from a batch refresh of the table.
     """
     table = Workspace(spark, output_dir).table(RESTAURANTS)
     found = complete_businesses(read_stream(spark, data_dir, "restaurant_pages"))
-    return catch_up(found, table, lambda rows: table.append_unseen(rows.distinct(), rows.columns))
+    return add_once(found, found.columns, table, lambda rows: [(table, rows)])
 
 
 def stream_enrich_new_listings(
@@ -81,12 +80,11 @@ def stream_enrich_new_listings(
     table = workspace.table("live/enriched_listings")
     quarantine = workspace.table("quarantine/new_listings")
 
-    def enrich(arrivals: DataFrame) -> None:
+    def enrich(arrivals: DataFrame) -> list[tuple[Table, DataFrame]]:
         enriched = derive(surroundings.enrich(clean(arrivals)), **location)
-        table.append_unseen(project(enriched, *columns), ["id"])
-        quarantine.append_unseen(unusable(arrivals), ["id"])
+        return [(table, project(enriched, *columns)), (quarantine, unusable(arrivals))]
 
-    return _follow_new_listings(data_dir, table, enrich)
+    return add_once(read_stream(spark, data_dir, "new_listings"), ["id"], table, enrich)
 
 
 def stream_score_new_listings(
@@ -103,24 +101,11 @@ def stream_score_new_listings(
     table = workspace.table("live/listing_prices")
     quarantine = workspace.table("quarantine/unpriced_listings")
 
-    def price(arrivals: DataFrame) -> None:
+    def price(arrivals: DataFrame) -> list[tuple[Table, DataFrame]]:
         quotes = model.quote(arrivals, surroundings)
-        table.append_unseen(quotes.prices, ["id"])
-        quarantine.append_unseen(quotes.problems, ["id"])
-
-    return _follow_new_listings(data_dir, table, price)
-
+        return [(table, quotes.prices), (quarantine, quotes.problems)]
 
-def _follow_new_listings(
-    data_dir: str, table: Table, write: Callable[[DataFrame], None]
-) -> DataFrame:
-    """Hand each micro-batch's distinct listings to ``write``, which must skip ids it has saved.
-
-    A streaming ``dropDuplicates`` would hold every id for ever and send all copies of one to a
-    single task. Within a batch, copies are dropped before the shuffle.
-    """
-    arrivals = read_stream(table.spark, data_dir, "new_listings")
-    return catch_up(arrivals, table, lambda batch: write(batch.dropDuplicates(["id"])))
+    return add_once(read_stream(spark, data_dir, "new_listings"), ["id"], table, price)
 
 
 def _pinned_model_folder(workspace: Workspace, data_dir: str, settings: Settings) -> str:

@@ -10,17 +10,21 @@ from nightrate.sources.tables import Table
 
 
 def catch_up(
-    stream: DataFrame, table: Table, write: Callable[[DataFrame], None], mode: str = "append"
+    stream: DataFrame,
+    table: Table,
+    write: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    checkpoint: str = "_checkpoint",
 ) -> DataFrame:
-    """Hand every waiting micro-batch to ``write``, then return ``table``.
+    """Hand every waiting micro-batch and its number to ``write``, then return ``table``.
 
-    Progress is kept in the table's folder. After a stop the last batch may come again, so
-    writing a batch twice must be harmless.
+    Progress is kept under ``checkpoint`` in the table's folder. After a stop the last batch may
+    come again, so writing a batch twice must be harmless.
     """
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _: write(batch))
+        stream.writeStream.foreachBatch(write)
         .outputMode(mode)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
+        .option("checkpointLocation", f"{table.path}/{checkpoint}")
         .trigger(availableNow=True)
         .start()
     )
@@ -30,7 +34,7 @@ def catch_up(
         query.stop()
     if not table.exists():
         # Nothing has landed yet. An empty batch gives the table its columns.
-        write(stream.sparkSession.createDataFrame([], stream.schema))
+        write(stream.sparkSession.createDataFrame([], stream.schema), -1)
     return table.read()
 
 
@@ -39,4 +43,4 @@ def keep_current(totals: DataFrame, table: Table) -> DataFrame:
 
     They are totals rather than increments, so a repeated batch counts nothing twice.
     """
-    return catch_up(totals, table, table.upsert, "update")
+    return catch_up(totals, table, lambda batch, _: table.upsert(batch), "update")

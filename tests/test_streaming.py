@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightrate.plans.definitions import sql_definition
 from nightrate.plans.restaurants.jobs import refresh_restaurant_snapshot
+from nightrate.sources.tables import Table
 from nightrate.sources.workspace import Workspace
 from nightrate.streaming import jobs
-from tests.builders import business, deliver, listing, night, page, records_of, restaurant
+from tests.builders import business, deliver, listing, night, page, records_of, restaurant, table
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.faults import stop_after_next_write
 
@@ -68,6 +70,22 @@ def test_the_restaurant_stream_carries_on_from_a_batch_refresh(spark, tmp_path):
     assert_rows(names, [("Old",), ("New",)])
 
 
+def test_a_large_batch_is_checked_against_state_and_not_against_the_table(spark, tmp_path):
+    def land(numbers: range) -> str:
+        pages = [page(n, [business(f"{n * 7919 % 10007}")]) for n in numbers]
+        return deliver(tmp_path, "restaurant_pages", pages)
+
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    workspace.save("restaurants", table(spark, "restaurants", [restaurant("0")]))
+    data = land(range(1, 1500))
+    assert jobs.stream_restaurant_snapshot(spark, data, workspace.path).count() == 1500
+
+    land(range(0, 3000, 2))
+    with mock.patch.object(Table, "append_unseen", side_effect=AssertionError):
+        grown = jobs.stream_restaurant_snapshot(spark, data, workspace.path)
+    assert grown.count() == grown.distinct().count() == 2250
+
+
 def test_listings_that_cleaning_drops_are_set_aside_once(spark, tmp_path):
     deliver(tmp_path, "restaurants", [restaurant("Diner")])
     data = deliver(tmp_path, "new_listings", [listing(1, zipcode=None)] * 2)
@@ -81,3 +99,6 @@ def test_a_stream_may_start_before_anything_has_landed(spark, tmp_path):
     (tmp_path / "calendar.parquet").mkdir()
     empty = jobs.stream_listing_occupancy(spark, str(tmp_path))
     assert (empty.count(), empty.columns[0]) == (0, "listing_id")
+    (tmp_path / "restaurant_pages.parquet").mkdir()
+    empty = jobs.stream_restaurant_snapshot(spark, str(tmp_path))
+    assert (empty.count(), empty.columns[0]) == (0, "name")
