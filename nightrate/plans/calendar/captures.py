@@ -1,4 +1,4 @@
-"""The stored table that holds the latest state of every listing and night."""
+"""Repeated captures of a calendar: the latest state of every night, and how nights changed."""
 
 from __future__ import annotations
 
@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 
 from nightrate.functions.parsing import flag, is_date, money
 from nightrate.functions.sql import record
-from nightrate.operators.columns import aggregate, project, require_columns, union_all
+from nightrate.operators.columns import aggregate, derive, project, require_columns, union_all
+from nightrate.operators.deduplication import greatest_per_key
+from nightrate.operators.joins import lookup_join, measure
+from nightrate.operators.ordering import with_previous
+from nightrate.plans.calendar.transforms import nights
 from nightrate.runtime import map_concurrently, materialize_columns, small_frame
 from nightrate.sources import files
 from nightrate.sources.schemas import CALENDAR, ddl
@@ -20,6 +24,46 @@ PRECEDENCE = ("scraped_at", "available", "price")
 _COLUMNS = {**CALENDAR, "date": "date", "available": "int", "price": "double"}
 
 
+def latest_captures(calendar: DataFrame) -> DataFrame:
+    """Of each listing and night, only the raw row that ``LatestCalendar`` would keep."""
+    read = derive(calendar.where(is_date("date")), _open=flag("available"), _price=money("price"))
+    return greatest_per_key(read, KEY, ["scraped_at", "_open", "_price"]).drop("_open", "_price")
+
+
+def changes(calendar: DataFrame) -> DataFrame:
+    """Each captured state of a night whose availability or price differs from the one before.
+
+    Rows of one night and time are one state, chosen as in ``LatestCalendar``. Most listings are
+    captured once and cannot change, so their rows are left out before any shuffle.
+    """
+    captured = aggregate(
+        calendar, "listing_id", n_rows="count(*)", again="min(scraped_at) < max(scraped_at)"
+    )
+    repeated = measure(captured.where("again"))
+    rows = lookup_join(calendar, repeated, "listing_id", key_counts=repeated.rows).where("again")
+    best_price = "IF(max(available) = 1, max(IF(available = 1, price, NULL)), max(price))"
+    states = aggregate(
+        nights(rows, keep=["scraped_at"]),
+        *KEY,
+        "scraped_at",
+        available="max(available)",
+        price=best_price,
+    )
+    minute = "timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', scraped_at)"
+    steps = with_previous(states, KEY, "scraped_at", minute)
+    return project(
+        steps.where("previous IS NOT NULL").where(
+            "available != previous.available OR NOT price <=> previous.price"
+        ),
+        *KEY,
+        "scraped_at",
+        previous_scraped_at="previous.scraped_at",
+        change="decode(available - previous.available, -1, 'closed', 1, 'opened', 'repriced')",
+        old_price="previous.price",
+        new_price="price",
+    )
+
+
 class LatestCalendar:
     """Merges deliveries of raw calendar rows, in any order and any number of times.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.plans.calendar import transforms
-from nightrate.plans.calendar.captures import LatestCalendar
+from nightrate.plans.calendar.captures import LatestCalendar, changes
 from nightrate.runtime import map_concurrently
 from nightrate.settings import DEFAULTS, Settings
 from nightrate.sources.inputs import read_table
@@ -76,3 +76,8 @@ def merge_calendar_captures(
     touched = latest.merge(read_table(spark, data_dir, "calendar"), delivery)
     map_concurrently(spark, Table.compact, touched)
     return latest.read()
+
+
+def calendar_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights that were closed, reopened or repriced from one capture to the next."""
+    return changes(read_table(spark, data_dir, "calendar"))
