@@ -1 +1 @@
-"""Regression on MLlib: fitting, scoring, ranking features and choosing settings."""
+"""Regression on Spark: fitting, scoring, ranking features and choosing settings."""

@@ -1,43 +1,280 @@
-"""Gradient boosting with squared error, by MLlib.
+"""Gradient boosting with squared error, for many models at once.
 
-The features are binned once per fit. The first tree fits the labels and is the starting model.
-Every later tree fits the residuals of all trees before it and is added at the learning rate.
+A model starts from the mean label. Each tree adds the mean residual of its leaves, after all trees
+before it, times the learning rate. Trees are symmetric (Prokhorenkova et al., 2018), and a level
+takes the best of some randomly drawn splits (Geurts et al., 2006).
+
+The rows stay in their partitions. One *pass* over them is one Spark aggregation, and it serves
+every running fit: it adds a level to all their growing trees, and gives leaf values to those that
+have all their levels. A fit starts a new batch of trees with every pass, so it needs
+``iterations / batch size + depth`` passes and not ``iterations * depth``. Leaf values are exact.
+A split is chosen on the residuals as they are in its pass, which the trees that are still growing
+have yet to lower.
+
+A search takes hundreds of passes over the same blocks of arrays. They are therefore kept as an RDD,
+as in MLlib, where a pass needs neither planning nor conversion.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from types import SimpleNamespace
+
+import numpy as np
+from pyspark import RDD, Broadcast
+from pyspark.sql import SparkSession
+from pyspark.storagelevel import StorageLevel
 
-from nightrate.models.matrix import VECTOR
-from nightrate.operators.columns import project
+from nightrate.models.binning import Binned
+from nightrate.models.matrix import Matrix
+from nightrate.models.tallies import Order, add, advance, decide, tally_blocks
+from nightrate.models.trees import MAX_DEPTH, Trees
+from nightrate.operators.columns import aggregate, project
+from nightrate.operators.splitting import fold_number
+from nightrate.runtime import shared_folder
 from nightrate.settings import Boosting
+from nightrate.sources import files
+
+# The trees of a batch have at most this many leaves, which bounds the pairs of leaves in a tally.
+# Their rates add up to at most BATCH_RATE, or the later ones would find little left to fit.
+BATCH_LEAVES = 2_048
+BATCH_RATE = 0.8
+
+FITS_PER_TASK = 8
+TALLIES_PER_TASK = 64
+PASSES_PER_CHECKPOINT = 10
+
+NO_FOLD = -1
+
+# The part of a split that tasks need.
+_TEST = np.dtype([(name, np.int32) for name in ("position", "low", "high")])
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A model to fit on the features in ``slots``, without the rows of one ``fold`` if given."""
+
+    method: Boosting
+    slots: tuple[int, ...]
+    fold: int = NO_FOLD
+
+
+@dataclass(frozen=True, eq=False)
+class Boosted:
+    """The outcome of a fit. Without rows to fit there are no ``trees`` and no ``errors``.
+
+    Attributes:
+        errors: The mean squared error on the held-out rows after each tree.
+        variance: That of the held-out labels; 0 if they are all equal or there are none.
+    """
+
+    trees: Trees | None
+    n_fit: int
+    n_held_out: int = 0
+    errors: tuple[float, ...] = ()
+    variance: float = 0.0
+
+
+def boost(
+    train: Matrix, fits: Sequence[Fit], n_folds: int = 1, patience: int | None = None
+) -> Iterator[tuple[Fit, Boosted]]:
+    """Run the distinct ``fits`` together, and give each one's outcome as soon as it has ended.
+
+    A model depends on its rows, features and method, but not on the partitions or the other fits,
+    and its first trees do not depend on ``iterations``. With ``patience``, a fit ends once that
+    many trees in a row have not lowered its held-out error.
+    """
+    folds = aggregate(
+        project(train.rows, "label", fold=fold_number("id", n_folds)),
+        "fold",
+        n_rows="count(*)",
+        total="sum(label)",
+        variance="IF(min(label) < max(label), var_pop(label), 0D)",
+    ).collect()
+    running: dict[int, _Growth] = {}
+    for fit in dict.fromkeys(fits):
+        if not 1 <= fit.method.depth <= MAX_DEPTH or fit.method.iterations < 1:
+            raise ValueError(f"Boosting needs a tree or more, of a depth from 1 to {MAX_DEPTH}")
+        if any(fold.fold != fit.fold for fold in folds):
+            running[len(running)] = _Growth(fit, train.binned, folds, n_folds, patience)
+        else:
+            yield fit, Boosted(None, 0, train.n_rows)
+    if not running:
+        return
+
+    starts = {number: growth.start for number, growth in running.items()}
+    with closing(_Residuals(train.rows.sparkSession, train.binned.blocks, starts)) as residuals:
+        while running:
+            orders = {number: growth.order() for number, growth in running.items()}
+            decisions = residuals.run_pass(orders)
+            if max(len(order.added) for order in orders.values()) >= PASSES_PER_CHECKPOINT:
+                residuals.store(orders)
+                for growth in running.values():
+                    growth.mark_stored()
+            for number, decision in sorted(decisions.items()):
+                growth = running[number]
+                growth.accept(decision)
+                if growth.has_ended:
+                    yield growth.fit, running.pop(number).outcome()
+
+
+def batch_size(method: Boosting) -> int:
+    """The number of trees that a fit starts with each pass."""
+    limits = (BATCH_LEAVES >> method.depth, int(BATCH_RATE / method.learning_rate))
+    return max(1, min(method.trees_per_pass, *limits))
+
+
+class _Growth:
+    """The trees of one fit. A batch is an array of split numbers, by tree and level."""
+
+    def __init__(self, fit: Fit, binned: Binned, folds: list, n_folds: int, patience: int | None):
+        self.fit, self._binned, self._n_folds, self._patience = fit, binned, n_folds, patience
+        fitted = [fold for fold in folds if fold.fold != fit.fold]
+        self._held_out = next((fold for fold in folds if fold.fold == fit.fold), None)
+        self._n_fit = sum(fold.n_rows for fold in fitted)
+        self.start = round(math.fsum(fold.total for fold in fitted) / self._n_fit / binned.unit)
+
+        allowed = np.isin(binned.splits["slot"], fit.slots)
+        self._weights = np.cumsum(binned.splits["weight"] * allowed)
+        self._tests = binned.splits[list(_TEST.names)].astype(_TEST)
+        self._random = np.random.default_rng(fit.method.seed)
+        self._n_started = self._n_stored = self._n_scored = 0
+        self._growing: list[tuple[np.ndarray, np.ndarray]] = []
+        self._complete: np.ndarray | None = None
+        self._finished: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._errors: list[float] = []
+        self._start_batch()
+
+    def order(self) -> Order:
+        """What the next pass is to tally."""
+        tests = self._tests
+        return Order(
+            fold=self.fit.fold,
+            n_folds=self._n_folds,
+            rate=self.fit.method.learning_rate,
+            added=[(tests[batch], values) for batch, values, _ in self._finished[self._n_stored :]],
+            n_unscored=len(self._finished) - self._n_scored,
+            growing=[(tests[batch], tests[drawn[:, 0]]) for batch, drawn in self._growing],
+            complete=None if self._complete is None else tests[self._complete],
+        )
+
+    def mark_stored(self) -> None:
+        """Note that the stored residuals include all finished trees."""
+        self._n_stored = len(self._finished)
+
+    def accept(self, decision: SimpleNamespace) -> None:
+        """Move every batch on by one step, and start another."""
+        self._errors += decision.errors.tolist()
+        self._n_scored = len(self._finished)
+        if self._complete is not None:
+            self._finished.append((self._complete, decision.values, decision.sizes))
+
+        grown, self._growing, self._complete = self._growing, [], None
+        for (batch, drawn), chosen in zip(grown, decision.chosen):
+            level = np.where(chosen < 0, 0, drawn[np.arange(len(batch)), 0, chosen])
+            if drawn.shape[1] > 1:
+                self._growing.append((np.column_stack([batch, level]), drawn[:, 1:]))
+            else:
+                self._complete = np.column_stack([batch, level])
+        self._start_batch()
+
+    @property
+    def has_ended(self) -> bool:
+        if self._held_out is None:
+            return not self._growing and self._complete is None
+        return len(self._errors) == self.fit.method.iterations or self._stalled_at() is not None
+
+    def outcome(self) -> Boosted:
+        unit, kept = self._binned.unit, slice(self._stalled_at())
+        numbers, values, sizes = (np.concatenate(part)[kept] for part in zip(*self._finished))
+        slots, cuts = (self._binned.splits[field][numbers] for field in ("slot", "cut"))
+        trees = Trees(self.start * unit, slots, cuts, values.astype(float) * unit, sizes)
+        if self._held_out is None:
+            return Boosted(trees, self._n_fit)
+        n_rows = self._held_out.n_rows
+        errors = tuple(error * unit**2 / n_rows for error in self._errors[kept])
+        return Boosted(trees, self._n_fit, n_rows, errors, self._held_out.variance)
+
+    def _start_batch(self) -> None:
+        """Draw the candidates of all its levels, one from each equal share of the weights."""
+        method = self.fit.method
+        n_trees = min(batch_size(method), method.iterations - self._n_started)
+        if n_trees:
+            shape = (n_trees, method.depth, method.n_candidates)
+            points = (np.arange(shape[2]) + self._random.random(shape)) / shape[2]
+            drawn = np.searchsorted(self._weights, points * self._weights[-1])
+            self._growing.append((np.zeros((n_trees, 0), int), drawn))
+            self._n_started += n_trees
+
+    def _stalled_at(self) -> int | None:
+        """The first number of trees of which the last ``patience`` did not lower the error."""
+        if self._patience is None or self._held_out is None:
+            return None
+        lowest = np.minimum.accumulate(self._errors)
+        stalled = np.flatnonzero(lowest[self._patience :] == lowest[: -self._patience])
+        return int(stalled[0]) + self._patience + 1 if len(stalled) else None
+
+
+class _Residuals:
+    """Each block of rows with its residuals in every fit, as of the last checkpoint.
+
+    The fits are dealt into groups that tally in separate tasks. That bounds a task's memory, and
+    keeps the cores busy when there are more of them than partitions.
+    """
+
+    def __init__(self, spark: SparkSession, blocks: RDD, starts: Mapping[int, int]):
+        self._spark, self._context = spark, spark.sparkContext
+        self._n_parts = blocks.getNumPartitions()
+        spare = min(self._context.defaultParallelism // self._n_parts, len(starts))
+        self._n_groups = max(math.ceil(len(starts) / FITS_PER_TASK), spare)
+
+        def begin(group: int) -> RDD:
+            own = {fit: start for fit, start in starts.items() if fit % self._n_groups == group}
+            return blocks.map(lambda block: (block, {f: block.labels - own[f] for f in own}))
+
+        groups = list(map(begin, range(self._n_groups)))
+        self._rows = self._context.union(groups) if len(groups) > 1 else groups[0]
+        self._rows.persist(StorageLevel.MEMORY_AND_DISK)
+        self._orders: Broadcast | None = None
+
+    def run_pass(self, orders: Mapping[int, Order]) -> dict[int, SimpleNamespace]:
+        """Tally all rows, add the tallies up in a tree of tasks, and collect only the decisions."""
+        shared = self._context.broadcast(orders)
+
+        def tally(task: int, blocks: Iterator) -> Iterator:
+            return (((fit, task), found) for fit, found in tally_blocks(blocks, shared.value))
+
+        def merge(parts: RDD, n_left: int) -> RDD:
+            fewer = parts.map(lambda part: ((part[0][0], part[0][1] % n_left), part[1]))
+            return fewer.reduceByKey(add, n_left * self._n_groups, lambda k: k[0] * n_left + k[1])
+
+        parts, n_parts = self._rows.mapPartitionsWithIndex(tally), self._n_parts
+        while n_parts > 1:
+            n_parts = math.ceil(n_parts / TALLIES_PER_TASK)
+            parts = merge(parts, n_parts)
+        decisions = parts.map(lambda part: (part[0][0], decide(part[1], shared.value[part[0][0]])))
+        try:
+            return dict(decisions.collect())
+        finally:
+            decisions.cleanShuffleDependencies()
+            shared.destroy()
+
+    def store(self, orders: Mapping[int, Order]) -> None:
+        """Apply the added trees and checkpoint the result, so that no pass replays them."""
+        shared_folder(self._spark)
+        shared = self._context.broadcast(orders)
+        rows = self._rows.map(lambda row: advance(*row, shared.value))
+        rows.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        rows.count()
+        self.close()
+        self._rows, self._orders = rows, shared
 
-# A split that lowers the variance by less than this has only found rounding errors.
-ROUNDING_NOISE = 1e-7
-
-
-def boost(method: Boosting, vectors: DataFrame) -> GBTRegressionModel:
-    """Fit boosted trees to every row's ``label`` and vector; every split may use any feature."""
-    rate = method.learning_rate
-    estimator = GBTRegressor(
-        featuresCol=VECTOR,
-        maxIter=method.iterations,
-        maxDepth=method.depth,
-        # MLlib fits its trees to the gradient, which is twice the residual.
-        stepSize=rate / 2,
-        minInstancesPerNode=method.min_leaf_rows,
-        minInfoGain=ROUNDING_NOISE,
-        maxBins=method.n_bins,
-        featureSubsetStrategy="all",
-        seed=method.seed,
-    )
-    if method.min_gain is None:
-        return estimator.fit(vectors)
-
-    # MLlib stops by the error on rows that are marked for it, so each row goes in both ways.
-    # A tree that explains some share of the error removes rate * (2 - rate) of that share.
-    estimator.setParams(
-        validationIndicatorCol="watched", validationTol=method.min_gain * rate * (2 - rate)
-    )
-    return estimator.fit(project(vectors, VECTOR, "label", watched="explode(array(false, true))"))
+    def close(self) -> None:
+        """Release the residuals, with the checkpoint that was made for them."""
+        self._rows.unpersist()
+        if self._orders is not None:
+            files.remove(self._spark, self._rows.getCheckpointFile())
+            self._orders.destroy()

@@ -1,18 +1,18 @@
-"""Labelled feature vectors, laid out for repeated fits."""
+"""Labelled feature rows, laid out for repeated fits."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from nightrate.functions.sql import literal
+from nightrate.models.binning import Binned, bin_rows
+from nightrate.models.layout import VECTOR, Layout
 from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
 from nightrate.runtime import materialize
@@ -21,73 +21,46 @@ from nightrate.runtime import materialize
 TASK_COST_IN_ROWS = 2_000
 MOST_ROWS_PER_TASK = 500_000
 
-VECTOR = "_vector"
-
-
-@dataclass(frozen=True)
-class FeatureSubset:
-    """The ``slots`` of the feature array that a model reads, less their ``centres`` if given."""
-
-    slots: tuple[int, ...]
-    centres: tuple[float, ...] = ()
-
-    def add_vector(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the selected features as an MLlib vector."""
-        values = f"transform(array({', '.join(map(str, self.slots))}), slot -> features[slot])"
-        if self.centres:
-            centres = f"array({', '.join(map(literal, self.centres))})"
-            values = f"zip_with({values}, {centres}, (value, centre) -> value - centre)"
-        # Told the size, MLlib does not run a job to find it out.
-        size = {"ml_attr": {"num_attrs": len(self.slots)}}
-        return rows.select("*", array_to_vector(F.expr(values)).alias(VECTOR, metadata=size))
-
 
 @dataclass(frozen=True)
 class Matrix:
-    """``rows`` have an ``id``, a ``label`` and an array of ``features`` in ``names`` order.
+    """``rows`` have an ``id``, a ``label`` and an array of ``features`` as ``layout`` describes.
 
     Rows that share an id are copies of one thing and always stay on the same side of a cut.
     """
 
     rows: DataFrame
-    names: tuple[str, ...]
+    layout: Layout
     n_rows: int
-    prepared_for: FeatureSubset | None = None
 
     @classmethod
-    def store(cls, rows: DataFrame, names: Sequence[str], key: Sequence[str]) -> Matrix:
-        """Materialize ``rows`` in a layout set by their number and their unique ``key`` alone.
+    def store(cls, rows: DataFrame, layout: Layout, key: Sequence[str]) -> Matrix:
+        """Materialize ``rows`` in partitions set by their number and their unique ``key`` alone.
 
-        Bootstrap samples follow the layout, so a seed gives the same model on any cluster.
+        Bootstrap samples follow the partitions, so a seed gives the same model on any cluster.
         """
         n_rows = rows.count()
         balanced = math.ceil(math.sqrt(n_rows / TASK_COST_IN_ROWS))
         n_tasks = max(balanced, math.ceil(n_rows / MOST_ROWS_PER_TASK), 1)
         ordered = rows.repartition(n_tasks, *key).sortWithinPartitions(*key)
-        return cls(materialize(ordered), tuple(names), n_rows)
+        return cls(materialize(ordered), layout, n_rows)
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.layout.names
 
     @cached_property
     def moments(self) -> Row:
         """The ``mean``, ``min`` and ``max`` vectors of the features, and the ``label_std``."""
-        summary = Summarizer.metrics("mean", "min", "max").summary(array_to_vector("features"))
-        totals = self.rows.select(summary.alias("of"), F.stddev_pop("label").alias("label_std"))
+        summary = Summarizer.metrics("mean", "min", "max").summary(F.col(VECTOR))
+        vectors = self.layout.subset().add_vector(self.rows)
+        totals = vectors.select(summary.alias("of"), F.stddev_pop("label").alias("label_std"))
         return totals.select("of.*", "label_std").first()
 
-    def subset(self, features: Collection[str] | None) -> FeatureSubset:
-        """The subset of ``features``, by default all, always in the order of ``names``."""
-        wanted = self.names if features is None else features
-        return FeatureSubset(tuple(sorted(map(self.names.index, wanted))))
-
-    def vectors(self, subset: FeatureSubset) -> DataFrame:
-        """The rows with the MLlib vector of ``subset``."""
-        if subset == self.prepared_for:
-            return self.rows
-        return subset.add_vector(self.rows.drop(VECTOR) if self.prepared_for else self.rows)
-
-    def prepare(self, features: Collection[str]) -> Matrix:
-        """The same matrix with the vectors of ``features`` stored, ahead of many fits on them."""
-        subset = self.subset(features)
-        return replace(self, rows=materialize(self.vectors(subset)), prepared_for=subset)
+    @cached_property
+    def binned(self) -> Binned:
+        """The rows as bin numbers, which are made once for all boosted fits."""
+        return bin_rows(self.rows, self.layout)
 
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""

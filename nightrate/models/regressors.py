@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressionModel, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from nightrate.functions.aggregates import regression_metrics
-from nightrate.models.boosting import boost
-from nightrate.models.matrix import VECTOR, FeatureSubset, Matrix
+from nightrate.models import estimates
+from nightrate.models.boosting import Fit, boost
+from nightrate.models.layout import VECTOR, FeatureSubset, Layout
+from nightrate.models.matrix import Matrix
+from nightrate.models.trees import Trees
 from nightrate.operators.columns import derive, project
+from nightrate.runtime import map_concurrently
 from nightrate.settings import Boosting, Forest, Ridge
 
 Method = Ridge | Forest | Boosting
@@ -25,38 +29,54 @@ INTERCEPT = "(intercept)"
 
 @dataclass(frozen=True)
 class Regressor:
-    """A model fitted on a ``subset`` from feature arrays in ``names`` order.
+    """A model fitted on a ``subset`` of the features.
 
     Without train rows there is no ``model``, and every prediction is null.
     """
 
-    model: Model | None
-    names: tuple[str, ...]
+    model: Model | Trees | None
     subset: FeatureSubset
 
+    @property
+    def names(self) -> tuple[str, ...]:
+        """The names of all features of the rows that the model takes."""
+        return self.subset.layout.names
+
     @property
     def features(self) -> list[str]:
         """The names of the features that the model reads."""
-        return [self.names[slot] for slot in self.subset.slots]
+        return self.subset.names
 
     @property
     def n_rounds(self) -> int | None:
         """The number of trees that a boosted model grew; None for any other."""
-        return self.model.getNumTrees if isinstance(self.model, GBTRegressionModel) else None
+        return len(self.model) if isinstance(self.model, Trees) else None
+
+    def reading(self, layout: Layout) -> Regressor:
+        """The same model for rows that hold the same features in another ``layout``."""
+        return replace(self, subset=replace(self.subset, layout=layout))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a ``prediction`` from their ``features``."""
-        return self._apply(self.subset.add_vector(rows)).drop(VECTOR)
+        if self.model is None:
+            return derive(rows, prediction="CAST(NULL AS DOUBLE)")
+        if isinstance(self.model, Trees):
+            return rows.withColumn("prediction", estimates.routed([self.model], self.subset.layout))
+        return self.model.transform(self.subset.add_vector(rows)).drop(VECTOR)
 
     def score(self, matrix: Matrix) -> Scores:
         """``n_rows``, ``r2``, ``mse``, ``mae`` and ``mape`` on all rows of ``matrix``."""
-        predicted = self._apply(matrix.vectors(self.subset))
-        return project(predicted, **regression_metrics("label", "prediction")).collect()[0].asDict()
+        return scores_of(self.predict(matrix.rows))
 
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of a tree model's gain, largest first and ties by name."""
-        shares = self.model.featureImportances.toArray() if self.model else [0] * len(self.features)
+        if self.model is None:
+            shares = [0] * len(self.features)
+        elif isinstance(self.model, Trees):
+            shares = self.model.importances(len(self.names))[list(self.subset.slots)]
+        else:
+            shares = self.model.featureImportances.toArray()
         pairs = zip(self.features, map(float, shares))
         return dict(sorted(pairs, key=lambda pair: (-pair[1], pair[0])))
 
@@ -77,40 +97,52 @@ class Regressor:
 
     def errors_by_tree(self, matrix: Matrix) -> list[float]:
         """A boosted model's mean squared error when cut to its first 1, 2, ... trees."""
-        if self.model is None or not matrix.n_rows:
-            return []
-        return list(self.model.evaluateEachIteration(matrix.vectors(self.subset), "squared"))
+        return [] if self.model is None else estimates.errors_by_tree(self.model, matrix)
 
-    def _apply(self, vectors: DataFrame) -> DataFrame:
-        if self.model is None:
-            return derive(vectors, prediction="CAST(NULL AS DOUBLE)")
-        return self.model.transform(vectors)
+
+def scores_of(predicted: DataFrame) -> Scores:
+    """The scores of rows that have a ``label`` and a ``prediction``."""
+    return project(predicted, **regression_metrics("label", "prediction")).collect()[0].asDict()
 
 
 def fit(method: Method, train: Matrix, features: Collection[str] | None = None) -> Regressor:
     """Fit on ``features``, by default all. Their order does not affect the model."""
-    subset = train.subset(features)
+    return fit_each(method, train, [features])[0]
+
+
+def fit_each(
+    method: Method, train: Matrix, feature_sets: Sequence[Collection[str] | None]
+) -> list[Regressor]:
+    """One model per set of features. Boosted models share their passes over the rows."""
+    subsets = [train.layout.subset(features) for features in feature_sets]
     if not train.n_rows:
-        return Regressor(None, train.names, subset)
-    return _FITTERS[type(method)](method, train, subset)
+        return [Regressor(None, subset) for subset in subsets]
+    if isinstance(method, Boosting):
+        fits = [Fit(method, subset.slots) for subset in subsets]
+        outcomes = dict(boost(train, fits))
+        return [Regressor(outcomes[one].trees, subset) for one, subset in zip(fits, subsets)]
+    fitter = _fit_ridge if isinstance(method, Ridge) else _fit_forest
+    spark = train.rows.sparkSession
+    return map_concurrently(spark, lambda subset: fitter(method, train, subset), subsets)
 
 
 def _fit_ridge(method: Ridge, train: Matrix, subset: FeatureSubset) -> Regressor:
-    """Solve the normal equations exactly.
+    """Solve the normal equations exactly or, beyond MLlib's 4,096 features for those, by L-BFGS.
 
     Constant features would make them singular and are left out, which gives them weight 0.
-    The rest are centred, since a latitude that barely varies would otherwise cost digits.
+    Numbers are centred, since a latitude that barely varies would otherwise cost digits.
     """
-    moments = train.moments
+    moments, layout = train.moments, train.layout
     varying = [at for at in subset.slots if moments.min[at] < moments.max[at]] or subset.slots[:1]
-    centred = FeatureSubset(tuple(varying), tuple(float(moments.mean[at]) for at in varying))
+    centres = (0.0 if at in layout.indicators else float(moments.mean[at]) for at in varying)
+    centred = FeatureSubset(layout, tuple(varying), tuple(centres))
 
     # MLlib averages the squared errors and measures the label in standard deviations.
     penalty = method.alpha * moments.label_std / train.n_rows
     estimator = LinearRegression(
-        featuresCol=VECTOR, solver="normal", standardization=False, regParam=penalty
+        featuresCol=VECTOR, standardization=False, regParam=penalty, maxIter=1_000, tol=1e-12
     )
-    return Regressor(estimator.fit(train.vectors(centred)), train.names, centred)
+    return Regressor(estimator.fit(centred.add_vector(train.rows)), centred)
 
 
 def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regressor:
@@ -125,11 +157,4 @@ def _fit_forest(method: Forest, train: Matrix, subset: FeatureSubset) -> Regress
         cacheNodeIds=True,
         seed=method.seed,
     )
-    return Regressor(estimator.fit(train.vectors(subset)), train.names, subset)
-
-
-def _fit_boosting(method: Boosting, train: Matrix, subset: FeatureSubset) -> Regressor:
-    return Regressor(boost(method, train.vectors(subset)), train.names, subset)
-
-
-_FITTERS = {Ridge: _fit_ridge, Forest: _fit_forest, Boosting: _fit_boosting}
+    return Regressor(estimator.fit(subset.add_vector(train.rows)), subset)

@@ -1,17 +1,24 @@
-"""Choosing features and settings. Candidates are fitted side by side, each one by Spark."""
+"""Choosing features and settings, and scoring rows by models that have not seen them."""
 
 from __future__ import annotations
 
 import math
 import random
-from collections import ChainMap, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 
+from pyspark.sql import DataFrame
+
+from nightrate.models import estimates
+from nightrate.models.boosting import Boosted, Fit, boost
+from nightrate.models.layout import Layout
 from nightrate.models.matrix import Matrix
-from nightrate.models.regressors import Method, Regressor, Scores, fit
+from nightrate.models.regressors import Method, Regressor, Scores, fit, fit_each
+from nightrate.models.trees import Trees
+from nightrate.operators.splitting import fold_number
 from nightrate.runtime import map_concurrently
 from nightrate.settings import Boosting, Search
 
@@ -42,23 +49,34 @@ class Trial:
         return fmean(known) if known else None
 
 
-def sweep_feature_counts(
-    method: Boosting, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
-) -> list[SweepStep]:
-    """Score ``method`` on the top features for each count, smallest first.
+@dataclass(frozen=True)
+class CrossFitted:
+    """For each fold, boosted trees that were fitted on the rows of all other folds."""
 
-    ``ranker`` is ``method`` fitted on all features. Boosting draws nothing at random, so leaving
-    out features on which no tree split would give the same trees again, and the ranker serves.
-    """
-    used = {name for name, share in ranker.importances.items() if share > 0}
+    models: tuple[Trees | None, ...]
+    layout: Layout
+
+    @classmethod
+    def fit(cls, method: Boosting, train: Matrix, n_folds: int) -> CrossFitted:
+        """Fit the models together, on all features."""
+        fits = [Fit(method, train.layout.subset().slots, fold) for fold in range(n_folds)]
+        outcomes = dict(boost(train, fits, n_folds))
+        return cls(tuple(outcomes[one].trees for one in fits), train.layout)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``fold`` of their id and a ``prediction`` by the model without it."""
+        folded = rows.selectExpr("*", f"{fold_number('id', len(self.models))} AS fold")
+        return folded.withColumn("prediction", estimates.routed(self.models, self.layout, "fold"))
 
-    def score(features: list[str]) -> Scores:
-        regressor = ranker if used.issubset(features) else fit(method, train, features)
-        return regressor.score(validation)
 
+def sweep_feature_counts(
+    method: Boosting, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
+) -> list[SweepStep]:
+    """Score ``method`` on the features that ``ranker`` puts first, for each count, smallest first."""
     ordered = sorted(counts)
     chosen = [ranker.top_features(count) for count in ordered]
-    scores = map_concurrently(train.rows.sparkSession, score, chosen)
+    models = fit_each(method, train, chosen)
+    scores = map_concurrently(train.rows.sparkSession, lambda one: one.score(validation), models)
     return list(map(SweepStep, ordered, chosen, scores))
 
 
@@ -68,42 +86,51 @@ def best_step(steps: Sequence[SweepStep]) -> SweepStep:
 
 
 def cross_validate(
-    methods: Sequence[Method], train: Matrix, n_folds: int, features: Collection[str] | None = None
-) -> list[Trial]:
-    """Fit each method once per fold on the other folds, and score it on that fold.
+    method: Method, train: Matrix, n_folds: int, features: Collection[str] | None = None
+) -> Trial:
+    """Fit any one method once per fold on the other folds, and score it on that fold."""
+
+    def attempt(cut: tuple[Matrix, Matrix]) -> Scores:
+        outside, inside = cut
+        return {"n_fit": outside.n_rows, **fit(method, outside, features).score(inside)}
 
-    Boosting that stopped early would stop there under a higher limit too, so settings that differ
-    only in ``iterations`` then share the fit.
+    return Trial(method, map_concurrently(train.rows.sparkSession, attempt, train.folds(n_folds)))
+
+
+def try_settings(
+    methods: Sequence[Boosting],
+    train: Matrix,
+    n_folds: int,
+    features: Collection[str] | None = None,
+    patience: int | None = None,
+) -> Iterator[Trial]:
+    """Cross-validate boosting settings, and give each trial as soon as its folds have ended.
+
+    All settings and folds share their passes over the rows. Settings that differ only in
+    ``iterations`` also share their trees: the shorter ones are scored on the first of them.
     """
-    folds, families = train.folds(n_folds), defaultdict(list)
+    families: dict[Boosting, list[Boosting]] = defaultdict(list)
     for method in methods:
-        families[replace(method, iterations=0) if _most_trees(method) else method].append(method)
-
-    def attempt(task: tuple[list[Method], int]) -> dict[tuple[Method, int], Scores]:
-        family, fold = task
-        (outside, inside), found, stopped = folds[fold], {}, False
-        for method in sorted(family, key=_most_trees):
-            if not stopped:
-                regressor = fit(method, outside, features)
-                scores = {"n_fit": outside.n_rows, "n_trees": regressor.n_rounds}
-                scores |= regressor.score(inside)
-                stopped = (regressor.n_rounds or 0) < _most_trees(method)
-            found[method, fold] = scores
-        return found
-
-    # Settings come shallowest first, and the slowest fits should start first.
-    tasks = product(reversed(families.values()), range(n_folds))
-    scores = ChainMap(*map_concurrently(train.rows.sparkSession, attempt, tasks))
-    return [Trial(method, [scores[method, fold] for fold in range(n_folds)]) for method in methods]
+        alike = (other for other in methods if replace(other, iterations=method.iterations) == method)
+        families[max(alike, key=lambda other: other.iterations)].append(method)
+
+    slots, ended = train.layout.subset(features).slots, defaultdict(dict)
+    fits = [Fit(longest, slots, fold) for longest in families for fold in range(n_folds)]
+    for one, outcome in boost(train, fits, n_folds, patience):
+        folds = ended[one.method]
+        folds[one.fold] = outcome
+        if len(folds) == n_folds:
+            for method in families[one.method]:
+                yield Trial(method, [_scores(folds[fold], method) for fold in range(n_folds)])
+            folds.clear()
 
 
 def draw_settings(base: Boosting, search: Search) -> list[Boosting]:
     """Distinct random variations of ``base``, ordered by depth, learning rate and iterations."""
     grid = sorted(set(product(search.depths, search.learning_rates, search.iterations)))
     drawn = random.Random(search.seed).sample(grid, min(search.n_draws, len(grid)))
-    stopping = replace(base, min_gain=search.min_gain)
     return [
-        replace(stopping, depth=depth, learning_rate=rate, iterations=iterations)
+        replace(base, depth=depth, learning_rate=rate, iterations=iterations)
         for depth, rate, iterations in sorted(drawn)
     ]
 
@@ -113,8 +140,15 @@ def best_trial(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: _nulls_last(trial.mean_r2))
 
 
-def _most_trees(method: Method) -> int:
-    return method.iterations if isinstance(method, Boosting) else 0
+def _scores(outcome: Boosted, method: Boosting) -> Scores:
+    errors = outcome.errors[: method.iterations]
+    return {
+        "n_fit": outcome.n_fit,
+        "n_trees": outcome.trees and min(len(outcome.trees), method.iterations),
+        "n_rows": outcome.n_held_out,
+        "r2": 1 - errors[-1] / outcome.variance if errors and outcome.variance else None,
+        "mse": errors[-1] if errors else None,
+    }
 
 
 def _nulls_last(score: float | None) -> float:

@@ -6,17 +6,20 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from nightrate.functions.sql import literal, quoted, record
+from nightrate.functions.sql import literal, quoted
 from nightrate.operators.columns import aggregate, derive, project, unpivot
-from nightrate.runtime import materialize
+from nightrate.operators.joins import lookup_join, measure, tiled_join
+from nightrate.runtime import materialize, small_frame
 
 Categories = Mapping[str, Sequence[str]]
 
+INLINE_CATEGORIES = 32
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` per ``column_name`` and non-null ``category``, from a single scan."""
-    cells = unpivot(rows, columns, value="category").where("category IS NOT NULL")
-    return aggregate(cells, "column_name", "category", n_rows="count(*)")
+
+def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``n_rows`` per group of ``by``, ``column_name`` and non-null ``category``, from one scan."""
+    cells = unpivot(rows, columns, by, value="category").where("category IS NOT NULL")
+    return aggregate(cells, *by, "column_name", "category", n_rows="count(*)")
 
 
 def value_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,15 +31,19 @@ def value_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(counts.where("category IS NOT NULL"), share=share)
 
 
-def top_values(rows: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
-    """The ``count`` most frequent categories of each column; ties go to the smaller one.
+def top_values(
+    rows: DataFrame, columns: Sequence[str], count: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``count`` most frequent categories of each column and group; ties go to the smaller one.
 
     Spark applies the rank limit in every partition before it shuffles by column.
     """
+    group = ", ".join(map(quoted, [*by, "column_name"]))
     ranked = project(
-        value_counts(rows, columns),
+        value_counts(rows, columns, by),
+        *by,
         "column_name",
-        rank="row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, category)",
+        rank=f"row_number() OVER (PARTITION BY {group} ORDER BY n_rows DESC, category)",
         category="category",
         n_rows="n_rows",
     )
@@ -72,16 +79,36 @@ def one_hot_array(column: str, values: Sequence[str]) -> str:
     return f"transform({_texts(values)}, _value -> int({quoted(column)} <=> _value))"
 
 
-def one_hot_rows(rows: DataFrame, categories: Categories, keep: Sequence[str]) -> DataFrame:
+def one_hot_rows(
+    rows: DataFrame, categories: DataFrame, columns: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
     """One row per input row and category, with its ``feature`` name and ``indicator``.
 
-    Rows rather than columns, because categories that differ only in case are distinct
-    while Spark's column names are not.
+    ``categories`` is a table of ``column_name`` and ``category``, and stays one. The result has
+    rows rather than columns, because categories that differ only in case are distinct while
+    Spark's column names are not.
+    """
+    cells = unpivot(rows, columns, keep, value="_value")
+    known = measure(categories.select("column_name", "category"))
+    return project(
+        tiled_join(cells, known, "column_name", "true"),
+        *keep,
+        feature="concat(column_name, '_', category)",
+        indicator="int(_value <=> category)",
+    )
+
+
+def number_categories(rows: DataFrame, column: str, numbers: Mapping[str, int], name: str) -> DataFrame:
+    """Add as ``name`` the number of each row's category in ``column``; null if it has none.
+
+    A few categories are written into the expression. More are joined as a table.
     """
-    flags = ", ".join(one_hot_array(column, values) for column, values in categories.items())
-    cell = record(feature="_name", indicator="_flag")
-    cells = f"zip_with({_texts(indicators(categories))}, concat({flags}), (_name, _flag) -> {cell})"
-    return rows.selectExpr(*map(quoted, keep), f"inline({cells})")
+    if len(numbers) <= INLINE_CATEGORIES:
+        known = f"map_from_arrays({_texts(numbers)}, array({', '.join(map(str, numbers.values()))}))"
+        return derive(rows, **{name: f"int(try_element_at({known}, {quoted(column)}))"})
+    records = ({column: category, name: number} for category, number in numbers.items())
+    table = small_frame(rows.sparkSession, records, f"{quoted(column)} string, {quoted(name)} int")
+    return lookup_join(rows, measure(table), column)
 
 
 def _texts(values: Iterable[str]) -> str:

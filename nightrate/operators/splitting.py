@@ -19,10 +19,15 @@ THREE_WAY: Shares = {"train": 64, "validation": 16, "test": 20}
 IS_TRAIN = "split = 'train'"
 
 
-def hash_bucket(key: str, salt: str | int, n_buckets: int) -> str:
-    """A bucket from the MD5 digest of ``salt:key``, which any other tool can recompute."""
+def key_hash(key: str, salt: str | int) -> str:
+    """The first 32 bits of the MD5 digest of ``salt:key``, which any other tool can recompute."""
     digest = f"md5(concat({literal(f'{salt}:')}, CAST({key} AS STRING)))"
-    return f"CAST(CAST(conv(left({digest}, 8), 16, 10) AS BIGINT) % {n_buckets} AS INT)"
+    return f"CAST(conv(left({digest}, 8), 16, 10) AS BIGINT)"
+
+
+def hash_bucket(key: str, salt: str | int, n_buckets: int) -> str:
+    """A bucket from ``key_hash``."""
+    return f"CAST({key_hash(key, salt)} % {n_buckets} AS INT)"
 
 
 def split_name(key: str, shares: Shares, seed: int) -> str:
@@ -35,9 +40,14 @@ def split_name(key: str, shares: Shares, seed: int) -> str:
     return f"(CASE {cases} ELSE {literal(last)} END)" if earlier else literal(last)
 
 
+def fold_hash(key: str) -> str:
+    """The number whose remainder is the fold of ``key``, however many folds there are."""
+    return key_hash(key, "fold")
+
+
 def fold_number(key: str, n_folds: int) -> str:
     """The cross-validation fold of ``key``, independent of its split."""
-    return hash_bucket(key, "fold", n_folds)
+    return f"CAST({fold_hash(key)} % {n_folds} AS INT)"
 
 
 def assign_split(rows: DataFrame, key: str, shares: Shares, seed: int) -> DataFrame:

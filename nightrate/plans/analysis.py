@@ -13,14 +13,12 @@ from nightrate.plans.exploration import transforms as explore
 from nightrate.plans.features.table import Engineered, encode
 from nightrate.plans.listings.columns import NUMERIC
 from nightrate.plans.listings.transforms import unusable
-from nightrate.plans.pricing.dataset import Dataset, engineer_in
+from nightrate.plans.pricing.dataset import Dataset, Inputs
 from nightrate.plans.pricing.study import Study
 from nightrate.plans.quality import transforms as check
 from nightrate.plans.quality.stages import stage_nulls
-from nightrate.plans.restaurants.saved import SavedSurroundings
 from nightrate.runtime import map_concurrently, small_frame
 from nightrate.settings import DEFAULTS, Settings
-from nightrate.sources.inputs import read_table
 from nightrate.sources.workspace import Workspace
 
 Tables = dict[str, Callable[[], DataFrame]]
@@ -35,10 +33,8 @@ def analyze_and_model_listings(
     the settings and validation scores of ``tuned_model``.
     """
     workspace = Workspace(spark, output_dir)
-    listings = read_table(spark, data_dir, "listings")
-    calendar = read_table(spark, data_dir, "calendar")
-    surroundings = SavedSurroundings(workspace, data_dir, settings)
-    engineered = engineer_in(workspace, data_dir, surroundings, THREE_WAY, settings)
+    inputs = Inputs(workspace, data_dir, settings)
+    listings, calendar, engineered = inputs.listings, inputs.calendar, inputs.engineer(THREE_WAY)
     sections = {
         "checks": _checks(listings, calendar, engineered),
         "exploration": _exploration(listings, calendar, engineered, settings),
@@ -53,7 +49,7 @@ def analyze_and_model_listings(
     summary = map_concurrently(spark, save, entries)
 
     study = Study(Dataset.of(encode(engineered, settings), "validation"), settings)
-    [score] = study.tune(workspace).collect()
+    [score] = study.tune(inputs).collect()
     summary += [
         {"section": "tuning", "name": "tuned_model", "measure": measure, "value": value}
         for measure, value in score.asDict().items()

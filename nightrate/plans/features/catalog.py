@@ -8,8 +8,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from nightrate.functions.sql import all_filled, null_names
+from nightrate.models.layout import NO_CATEGORY, Layout
 from nightrate.operators.columns import project
-from nightrate.operators.encoding import Categories, indicators, one_hot_array
+from nightrate.operators.encoding import Categories, indicators, number_categories, one_hot_array
 from nightrate.plans.features.categories import NUMBERED
 from nightrate.plans.features.own import AMENITY_KEYWORDS
 from nightrate.plans.listings import columns
@@ -35,6 +36,9 @@ ENGINEERED_ROW = tuple(dict.fromkeys([*ROW_KEY, "split", "price", *ENGINEERED]))
 
 ORIGINAL_NUMBERS = (*(name for name in columns.NUMERIC if name != "price"), *NUMBERED)
 NUMBERS = (*ORIGINAL_NUMBERS, *ENGINEERED)
+LISTING_NUMBERS = tuple(name for name in NUMBERS if name not in ROW_KEY)
+
+IS_COMPLETE = all_filled(["price", *NUMBERS])
 
 
 def feature_names(categories: Categories) -> tuple[str, ...]:
@@ -63,11 +67,36 @@ def feature_vector(categories: Categories) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def assemble(table: DataFrame, categories: Categories, keep: Sequence[str] = ()) -> DataFrame:
+def assemble(table: DataFrame, categories: Categories) -> DataFrame:
     """``label`` and ``features`` of each feature table row that has all its numbers."""
-    complete = table.where(all_filled(["price", *NUMBERS]))
     vector = feature_vector(categories)
-    return project(complete, *ROW_KEY, "split", *keep, label="price", features=vector)
+    return project(table.where(IS_COMPLETE), *ROW_KEY, "split", label="price", features=vector)
+
+
+def layout(categories: Categories) -> Layout:
+    """Where ``pack`` puts each feature: the numbers, then one position per category column."""
+    names, encoded = feature_names(categories), indicators(categories)
+    stored = [*NUMBERS, *(column for column, values in categories.items() if values)]
+    return Layout(
+        names,
+        tuple(stored.index(encoded[name][0] if name in encoded else name) for name in names),
+        frozenset(slot for slot, name in enumerate(names) if name in encoded),
+    )
+
+
+def pack(table: DataFrame, categories: Categories, /, *kept: str, **derived: str) -> DataFrame:
+    """Like ``project``, with each row's ``features`` in the compact form that models take.
+
+    A missing number is packed as 0, so the caller must leave such rows out or mark them.
+    """
+    slots = {name: slot for slot, name in enumerate(feature_names(categories))}
+    stored = [f"coalesce(double({name}), 0D)" for name in NUMBERS]
+    for column, values in categories.items():
+        if values:
+            own = {value: slots[name] for name, (_, value) in indicators({column: values}).items()}
+            table = number_categories(table, column, own, f"_{column}")
+            stored.append(f"coalesce(double(_{column}), {NO_CATEGORY}D)")
+    return project(table, *kept, **derived, features=f"array({', '.join(stored)})")
 
 
 def incomplete(table: DataFrame, keep: Sequence[str], numbers: Sequence[str]) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from nightrate.functions.categories import indicator, keep_or_lump, ordinal
+from nightrate.functions.sql import literal, one_of
 from nightrate.operators.columns import derive
 from nightrate.operators.encoding import Categories, collect_categories, top_values, value_counts
 from nightrate.operators.splitting import IS_TRAIN
@@ -32,18 +35,23 @@ def learn_kept(seasonal: DataFrame, count: int) -> Categories:
 
 
 def recode(rows: DataFrame, kept: Categories) -> DataFrame:
-    """Number the bed type and the scales, and lump rare categories together.
+    """Number the bed type and the scales, and lump the categories that are not ``kept``."""
+    return recode_keeping(rows, {name: one_of(name, kept[name]) for name in LUMPED})
+
+
+def recode_keeping(rows: DataFrame, is_kept: Mapping[str, str]) -> DataFrame:
+    """Like ``recode``, given a condition for each lumped column under which its value is kept.
 
     A missing neighbourhood can take one of the kept places, yet is lumped all the same.
     """
-    neighbourhoods = [name for name in kept["neighbourhood"] if name != NO_NEIGHBOURHOOD]
+    is_named = f"neighbourhood != {literal(NO_NEIGHBOURHOOD)}"
     return derive(
         rows,
         bed_type=indicator("bed_type", PROPER_BED),
         **{name: ordinal(name, scale) for name, scale in SCALES.items()},
         property_type=keep_or_lump("property_type", MAIN_PROPERTY_TYPES, "Other"),
-        neighbourhood=keep_or_lump("neighbourhood", neighbourhoods, "other"),
-        zipcode=keep_or_lump("zipcode", kept["zipcode"], "other"),
+        neighbourhood=f"IF({is_kept['neighbourhood']} AND {is_named}, neighbourhood, 'other')",
+        zipcode=f"IF({is_kept['zipcode']}, zipcode, 'other')",
     )
 
 

@@ -82,7 +82,7 @@ def one_hot_encode(
     """Each listing's 0/1 indicator for every train category; those are saved as ``categories``."""
     recoded = _recoded(spark, data_dir, settings)
     saved = Workspace(spark, output_dir).save("categories", categories.train_categories(recoded))
-    rows = one_hot_rows(recoded, collect_categories(saved, categories.NOMINAL), ["id", "split"])
+    rows = one_hot_rows(recoded, saved, categories.NOMINAL, ["id", "split"])
     return project(rows, "id", "feature", "split", "indicator")
 
 

@@ -30,7 +30,7 @@ from nightrate.sources import files
 RESTAURANT_MEANS = (*ZIPCODE_FEATURES, "avg_rating_radius", "avg_prices_radius")
 
 # Text that is only needed until features have been derived from it.
-_SPENT = ("last_scraped", "host_since", "host_neighbourhood", "host_verifications", "amenities")
+SPENT_TEXT = ("last_scraped", "host_since", "host_neighbourhood", "host_verifications", "amenities")
 _FEATURE_COLUMNS = tuple(name for name in (*NOMINAL, *NUMBERS) if name not in ROW_KEY)
 
 
@@ -59,17 +59,21 @@ class Recipe:
         return cls(**{**learned, "price_bounds": Bounds(**learned["price_bounds"])})
 
     def transform(
-        self, listings: DataFrame, surroundings: Surroundings, settings: Settings
+        self,
+        listings: DataFrame,
+        surroundings: Surroundings,
+        settings: Settings,
+        calendar: DataFrame | None = None,
     ) -> DataFrame:
         """The features of each usable raw listing; ids must be unique. Nothing is learned.
 
-        A newly published listing has no calendar yet, so it takes the train occupancy.
+        A newly published listing has no ``calendar`` yet, so it takes the train occupancy.
         """
-        enriched = derive(
-            surroundings.enrich(clean(listings)),
-            occupancy="CAST(NULL AS DOUBLE)",
-            **own_columns(settings),
-        )
+        enriched = derive(surroundings.enrich(clean(listings)), **own_columns(settings))
+        if calendar is None:
+            enriched = derive(enriched, occupancy="CAST(NULL AS DOUBLE)")
+        else:
+            enriched = attach_seasons(enriched, calendar, settings)
         encoded = recode(apply_fills(enriched, self.fills), self.kept)
         return keep_columns(encoded, ["id", *_FEATURE_COLUMNS])
 
@@ -111,7 +115,7 @@ def engineer(
         lambda: surroundings.radius_features(listings),
         lambda: surroundings.zipcodes,
     )
-    described = derive(prepared.trimmed, **own_columns(settings)).drop(*_SPENT)
+    described = derive(prepared.trimmed, **own_columns(settings)).drop(*SPENT_TEXT)
     with_seasons = attach_seasons(surroundings.add_zipcode_features(described), calendar, settings)
     enriched = materialize_columns(with_seasons.join(nearby, "id", "left"))
     occupancy = learn_occupancy(enriched)

@@ -1,13 +1,16 @@
-"""The matrices that price models are fitted and scored on."""
+"""From raw inputs to the matrices that price models are fitted and scored on."""
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 
 from nightrate.functions.sql import literal
 from nightrate.models.matrix import Matrix
 from nightrate.operators.splitting import Shares
+from nightrate.plans.calendar.captures import latest_captures
 from nightrate.plans.features import catalog
 from nightrate.plans.features.table import Engineered, FeatureTable, encode, engineer
 from nightrate.plans.quality.transforms import invalid_values, rule_violations
@@ -15,6 +18,7 @@ from nightrate.plans.restaurants.saved import SavedSurroundings
 from nightrate.runtime import concurrently, map_concurrently
 from nightrate.settings import FEATURE_SETTINGS, Settings
 from nightrate.sources.inputs import read_table, table_signature
+from nightrate.sources.tables import tag_of
 from nightrate.sources.workspace import Workspace
 
 
@@ -29,55 +33,80 @@ class Dataset:
     @classmethod
     def of(cls, table: FeatureTable, held_out: str) -> Dataset:
         """Assemble the rows of ``table``. Any other split is neither fitted nor scored."""
-        names = catalog.feature_names(table.recipe.categories)
-        vectors = catalog.assemble(table.rows, table.recipe.categories, keep=["room_type"])
+        splits = ["train", held_out]
+        spark = table.rows.sparkSession
+        return cls(table, *map_concurrently(spark, lambda split: matrix_of(table, split), splits))
 
-        def store(split: str) -> Matrix:
-            return Matrix.store(vectors.where(f"split = {literal(split)}"), names, catalog.ROW_KEY)
 
-        return cls(table, *map_concurrently(vectors.sparkSession, store, ["train", held_out]))
+def matrix_of(table: FeatureTable, split: str) -> Matrix:
+    """The rows of one split that have all their numbers, stored for fitting or scoring."""
+    rows = table.rows.where(f"split = {literal(split)} AND {catalog.IS_COMPLETE}")
+    categories = table.recipe.categories
+    packed = catalog.pack(rows, categories, *catalog.ROW_KEY, "room_type", label="price")
+    return Matrix.store(packed, catalog.layout(categories), catalog.ROW_KEY)
 
 
-def feature_table_in(
-    workspace: Workspace, data_dir: str, shares: Shares, settings: Settings
-) -> FeatureTable:
-    """The feature table under ``feature_tables``, which is built and saved unless it is there.
+class Inputs:
+    """The raw tables of a whole run, and the features that a workspace has saved for them.
 
-    A table is saved under a digest of the input files, the restaurants and the settings that it
-    was built from, so a change to any of them means a new one. So does either refresh switch.
-    """
-    spark, versions = workspace.spark, workspace.versions("feature_tables")
-    surroundings = SavedSurroundings(workspace, data_dir, settings)
-    origins = concurrently(
-        spark,
-        lambda: table_signature(spark, data_dir, "listings"),
-        lambda: table_signature(spark, data_dir, "calendar"),
-        lambda: surroundings.basis,
-    )
-    origins += [shares, *(getattr(settings, name) for name in FEATURE_SETTINGS)]
-    tag = hashlib.sha256(repr(origins).encode()).hexdigest()[:32]
-    if settings.refresh_restaurants or settings.refresh_radius or not versions.finished(tag):
-        table = encode(engineer_in(workspace, data_dir, surroundings, shares, settings), settings)
-        with versions.writing(is_full=True, tag=tag) as folder:
-            table.save(folder)
-    return FeatureTable.load(spark, versions.finished(tag)[-1].path)
-
-
-def engineer_in(
-    workspace: Workspace,
-    data_dir: str,
-    surroundings: SavedSurroundings,
-    shares: Shares,
-    settings: Settings,
-) -> Engineered:
-    """Engineer features for a whole run, with the inputs checked and the findings reported.
-
-    A strict run first stops on invalid listing values or a broken calendar rule.
+    By default the restaurants are the workspace's; any other table may stand in for them.
     """
-    spark = workspace.spark
-    listings = read_table(spark, data_dir, "listings")
-    calendar = read_table(spark, data_dir, "calendar")
-    if settings.strict:
-        workspace.report("broken_rules", rule_violations(calendar).where("NOT passed"), strict=True)
-    workspace.report("invalid_values", invalid_values(listings), settings.strict)
-    return engineer(listings, calendar, surroundings, shares, settings)
+
+    def __init__(
+        self,
+        workspace: Workspace,
+        data_dir: str,
+        settings: Settings,
+        restaurants: DataFrame | None = None,
+    ):
+        self.workspace, self.data_dir, self.settings = workspace, data_dir, settings
+        if restaurants is None:
+            self.surroundings = SavedSurroundings.of(workspace, data_dir, settings)
+        else:
+            self.surroundings = SavedSurroundings(workspace, restaurants, settings)
+
+    @property
+    def listings(self) -> DataFrame:
+        return read_table(self.workspace.spark, self.data_dir, "listings")
+
+    @property
+    def calendar(self) -> DataFrame:
+        captures = read_table(self.workspace.spark, self.data_dir, "calendar")
+        return latest_captures(captures) if self.settings.latest_captures else captures
+
+    @cached_property
+    def tag(self) -> str:
+        """A digest of the input files, the restaurants and the settings that features depend on."""
+        spark = self.workspace.spark
+        origins = concurrently(
+            spark,
+            lambda: table_signature(spark, self.data_dir, "listings"),
+            lambda: table_signature(spark, self.data_dir, "calendar"),
+            lambda: self.surroundings.basis,
+        )
+        return tag_of(*origins, *(getattr(self.settings, name) for name in FEATURE_SETTINGS))
+
+    def feature_table(self, shares: Shares) -> FeatureTable:
+        """The table under ``feature_tables``, which is built and saved unless it is there.
+
+        A table is saved under ``tag``, so a change to any input means a new one. So does
+        ``refresh_radius``.
+        """
+        versions, tag = self.workspace.versions("feature_tables"), tag_of(self.tag, shares)
+        if self.settings.refresh_radius or not versions.finished(tag):
+            table = encode(self.engineer(shares), self.settings)
+            with versions.writing(is_full=True, tag=tag) as folder:
+                table.save(folder)
+        return FeatureTable.load(self.workspace.spark, versions.finished(tag)[-1].path)
+
+    def engineer(self, shares: Shares) -> Engineered:
+        """Engineer features, with the inputs checked and the findings reported.
+
+        A strict run first stops on invalid listing values or a broken calendar rule.
+        """
+        listings, calendar, strict = self.listings, self.calendar, self.settings.strict
+        if strict:
+            broken = rule_violations(calendar).where("NOT passed")
+            self.workspace.report("broken_rules", broken, strict)
+        self.workspace.report("invalid_values", invalid_values(listings), strict)
+        return engineer(listings, calendar, self.surroundings, shares, self.settings)

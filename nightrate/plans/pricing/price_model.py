@@ -5,20 +5,22 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nightrate.errors import DataQualityError
-from nightrate.functions.sql import all_filled
-from nightrate.models.matrix import FeatureSubset
+from nightrate.functions.sql import all_filled, literal
+from nightrate.models import estimates
 from nightrate.models.regressors import Regressor
+from nightrate.models.trees import Trees
 from nightrate.operators.columns import project
+from nightrate.operators.joins import lookup_join, measure
 from nightrate.plans.features import catalog
 from nightrate.plans.features.seasons import every_season
 from nightrate.plans.features.table import Recipe
 from nightrate.plans.listings.transforms import unusable
 from nightrate.plans.restaurants.transforms import Surroundings
-from nightrate.runtime import materialize
+from nightrate.runtime import materialize, small_frame
 from nightrate.settings import DEFAULTS, Settings, override
 from nightrate.sources import files
 from nightrate.sources.tables import Versions
@@ -26,8 +28,6 @@ from nightrate.sources.tables import Versions
 PRICE_MODEL = "price_model"
 TUNED_MODEL = "tuned_model"
 
-_LISTING_NUMBERS = [name for name in catalog.NUMBERS if name not in catalog.ROW_KEY]
-
 
 @dataclass(frozen=True)
 class Quotes:
@@ -51,23 +51,39 @@ class PriceModel:
         A listing that lacks a number which no fill covers gets ``scored`` false and no price.
         """
         features = materialize(self.recipe.transform(listings, surroundings, self.settings))
-        vector = catalog.feature_vector(self.recipe.categories)
-        vectors = project(
-            every_season(features),
-            *catalog.ROW_KEY,
-            scored=all_filled(_LISTING_NUMBERS),
-            features=f"transform({vector}, value -> coalesce(value, 0))",
-        )
-        predicted = self.regressor.predict(vectors)
+        predicted = self.regressor.predict(self._in_every_season(features))
         price = "IF(scored, prediction, NULL)"
-        gaps = catalog.incomplete(features, ["id"], _LISTING_NUMBERS)
+        gaps = catalog.incomplete(features, ["id"], catalog.LISTING_NUMBERS)
         dropped = unusable(listings).select("id", "reason")
         return Quotes(
             project(predicted, *catalog.ROW_KEY, "scored", prediction=price),
             dropped.unionByName(project(gaps, "id", reason="concat('no_', column_name)")),
         )
 
-    def save(self, versions: Versions) -> None:
+    def explain(self, listings: DataFrame, surroundings: Surroundings) -> DataFrame:
+        """For each price of ``quote`` and each feature, what that feature adds to the base price.
+
+        The ``base_price`` is the model's mean estimate over its train rows, and a price is that
+        plus all its contributions. A feature that the model left out contributes 0.
+        """
+        features = materialize(self.recipe.transform(listings, surroundings, self.settings))
+        predicted = self.regressor.predict(self._in_every_season(features).where("scored"))
+        trees, layout = self.regressor.model, self.regressor.subset.layout
+        credits = predicted.withColumn("credits", estimates.contributions(trees, layout)).select(
+            *catalog.ROW_KEY, "prediction", F.posexplode("credits").alias("slot", "contribution")
+        )
+        records = ({"slot": slot, "feature": name} for slot, name in enumerate(layout.names))
+        names = small_frame(listings.sparkSession, records, "slot int, feature string")
+        return project(
+            lookup_join(credits, measure(names), "slot"),
+            *catalog.ROW_KEY,
+            "feature",
+            "contribution",
+            base_price=literal(trees.mean_estimate),
+            prediction="prediction",
+        )
+
+    def save(self, versions: Versions, tag: str = "") -> None:
         """Save as a new version, which can be loaded only once it is complete."""
         if self.regressor.model is None:
             raise DataQualityError("There are no complete train rows to fit a price model on")
@@ -76,18 +92,21 @@ class PriceModel:
             "recipe": asdict(self.recipe),
             "settings": asdict(self.settings),
         }
-        with versions.writing(is_full=True) as folder:
-            self.regressor.model.write().session(versions.spark).save(f"{folder}/trees")
-            text = json.dumps(description, indent=2)
-            files.write_text(versions.spark, f"{folder}/model.json", text)
+        spark = versions.spark
+        with versions.writing(is_full=True, tag=tag) as folder:
+            files.write_bytes(spark, f"{folder}/trees.npz", self.regressor.model.to_bytes())
+            files.write_text(spark, f"{folder}/model.json", json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PriceModel:
         """Load the version saved in ``folder``."""
         description = json.loads(files.read_text(spark, f"{folder}/model.json"))
         recipe = Recipe.from_dict(description["recipe"])
-        trees = GBTRegressionModel.read().session(spark).load(f"{folder}/trees")
-        names = catalog.feature_names(recipe.categories)
-        subset = FeatureSubset(tuple(map(names.index, description["features"])))
-        settings = override(DEFAULTS, description["settings"])
-        return cls(Regressor(trees, names, subset), recipe, settings)
+        trees = Trees.from_bytes(files.read_bytes(spark, f"{folder}/trees.npz"))
+        subset = catalog.layout(recipe.categories).subset(description["features"])
+        return cls(Regressor(trees, subset), recipe, override(DEFAULTS, description["settings"]))
+
+    def _in_every_season(self, features: DataFrame) -> DataFrame:
+        scored = all_filled(catalog.LISTING_NUMBERS)
+        seasonal = every_season(features)
+        return catalog.pack(seasonal, self.recipe.categories, *catalog.ROW_KEY, scored=scored)

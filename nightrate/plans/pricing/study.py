@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,11 +10,11 @@ from pyspark.sql import DataFrame
 from nightrate.models import selection
 from nightrate.models.regressors import SCORE_SCHEMA, Method, Regressor, fit
 from nightrate.plans.features.catalog import left_out, original_features
-from nightrate.plans.pricing.dataset import Dataset
+from nightrate.plans.pricing.dataset import Dataset, Inputs
 from nightrate.plans.pricing.price_model import TUNED_MODEL, PriceModel
+from nightrate.plans.pricing.tuning import Tuned, TuningRecord
 from nightrate.runtime import concurrently, map_concurrently, small_frame
 from nightrate.settings import Settings
-from nightrate.sources.workspace import Workspace
 
 # The models to compare: the kind, the features it starts from, and how many of them it keeps.
 COMPARISONS = (
@@ -125,11 +124,23 @@ class Study:
         records = ({"rank": rank, "feature": name} for rank, name in ranked)
         return small_frame(self._spark, records, "rank int, feature string")
 
-    def search(self, features: Sequence[str]) -> list[selection.Trial]:
-        """Cross-validate randomly drawn boosting settings on the train rows."""
-        drawn = selection.draw_settings(self.settings.boosting, self.settings.search)
-        train = self.dataset.train.prepare(features)
-        return selection.cross_validate(drawn, train, self.settings.n_folds, features)
+    def search(
+        self, features: Sequence[str], record: TuningRecord | None = None
+    ) -> list[selection.Trial]:
+        """Cross-validate randomly drawn boosting settings on the train rows.
+
+        With a ``record``, trials are saved as they end, and those already in it are not run again.
+        """
+        settings, search = self.settings, self.settings.search
+        drawn = selection.draw_settings(settings.boosting, search)
+        conditions = (settings.n_folds, sorted(features), search.patience)
+        trials = {trial.method: trial for trial in record.trials(conditions)} if record else {}
+        untried = [method for method in drawn if method not in trials]
+        for trial in selection.try_settings(untried, self.dataset.train, *conditions):
+            trials[trial.method] = trial
+            if record:
+                record.add_trial(trial, conditions)
+        return [trials[method] for method in drawn]
 
     def search_table(self, trials: Sequence[selection.Trial]) -> DataFrame:
         """One row per setting and fold with the ``n_trees`` grown, and the best setting marked."""
@@ -154,19 +165,23 @@ class Study:
         record = {**vars(best.method), "mean_r2": best.mean_r2}
         return small_frame(self._spark, [record], f"{_SETTING_SCHEMA}, mean_r2 double")
 
-    def tune(self, workspace: Workspace) -> DataFrame:
-        """Run every step, save the reports and the winning model, and return its one-row score."""
+    def tune(self, inputs: Inputs) -> DataFrame:
+        """Run every step, save the reports and the winning model, and return its one-row score.
 
-        def choose() -> tuple[selection.SweepStep, list[selection.Trial]]:
+        The choice is recorded last, so a run counts as tuned only once all else has been saved.
+        """
+        workspace, record = inputs.workspace, TuningRecord(inputs)
+
+        def choose() -> tuple[selection.SweepStep, list[selection.Trial], Regressor]:
             step = selection.best_step(self.sweep)
-            return step, self.search(step.features)
+            trials = self.search(step.features, record)
+            winner = selection.best_trial(trials).method
+            return step, trials, fit(winner, self.dataset.train, step.features)
 
         # Both branches start from this model, so it is fitted before they run side by side.
         self.model("boosting")
-        comparison, (step, trials) = concurrently(self._spark, self.comparison, choose)
+        comparison, (step, trials, final) = concurrently(self._spark, self.comparison, choose)
         best = selection.best_trial(trials)
-        winner = replace(best.method, min_gain=self.settings.boosting.min_gain)
-        final = fit(winner, self.dataset.train, step.features)
 
         outcome = {"k": step.count, **vars(best.method), "cv_r2": best.mean_r2}
         outcome |= final.score(self.dataset.held_out)
@@ -184,6 +199,7 @@ class Study:
             lambda: workspace.save("tuning/search", self.search_table(trials)),
             lambda: workspace.save("tuning/score", score),
         )
+        record.finish(Tuned(step.count, tuple(step.features), best.method))
         return score
 
     def _method(self, kind: str) -> Method:

@@ -10,7 +10,7 @@ from nightrate.functions.sql import literal
 from nightrate.operators.columns import project
 from nightrate.operators.joins import measure, without_known
 from nightrate.operators.profiling import content_digest
-from nightrate.plans.restaurants.transforms import RADIUS_FEATURES, Surroundings
+from nightrate.plans.restaurants.transforms import RADIUS_FEATURES, Surroundings, changes_near
 from nightrate.runtime import materialize
 from nightrate.settings import Settings
 from nightrate.sources.inputs import read_table
@@ -37,28 +37,49 @@ def restaurant_table(workspace: Workspace, data_dir: str, refresh: bool) -> Data
 class SavedSurroundings(Surroundings):
     """Surroundings whose radius features are searched once and then loaded by id.
 
-    The saved table records the positions searched from and a digest of the restaurants and
-    the radius, so features are never reused after any of those has changed.
+    The saved table records the positions searched from, and is tagged with the radius and the
+    restaurants, which are kept beside it. When restaurants change, only the listings near those
+    that came or went are searched again. Their new rows and the new tag appear in one write.
 
     A row that comes from a republished listing is newer than the listings table. Only another
     republication replaces it; features asked for at the old position are computed but not saved.
     """
 
-    def __init__(self, workspace: Workspace, data_dir: str, settings: Settings):
-        restaurants = restaurant_table(workspace, data_dir, settings.refresh_restaurants)
+    def __init__(self, workspace: Workspace, restaurants: DataFrame, settings: Settings):
         super().__init__(restaurants, settings.radius_km)
         self.table = workspace.table("radius_features", key=["id"])
-        self._must_search = settings.refresh_radius or settings.refresh_restaurants
+        self._searched = workspace.versions("radius_restaurants")
+        self._must_search = settings.refresh_radius
 
-    def is_current(self) -> bool:
-        """Whether saved features exist and may be used."""
-        saved = self.table.versions.current()
-        return not self._must_search and bool(saved) and saved[0].tag == self.basis
+    @classmethod
+    def of(cls, workspace: Workspace, data_dir: str, settings: Settings) -> SavedSurroundings:
+        """The surroundings of ``restaurant_table``, refreshed if the settings say so."""
+        restaurants = restaurant_table(workspace, data_dir, settings.refresh_restaurants)
+        return cls(workspace, restaurants, settings)
+
+    def bring_up_to_date(self) -> bool:
+        """Make the saved features true of these restaurants; false if none are saved to build on."""
+        saved_basis = self.table.versions.latest_tag()
+        if self._must_search or not saved_basis.startswith(self._radius_tag):
+            return False
+        if saved_basis == self.basis:
+            return True
+        earlier = self._searched.finished(saved_basis)
+        if not earlier:
+            return False
+        before = self.table.spark.read.parquet(earlier[-1].path)
+        saved = self.table.read().drop(*RADIUS_FEATURES)
+        near = changes_near(saved, before, self.restaurants, self.radius_km)
+        stale = materialize(saved.join(near.where("n_added + n_removed > 0"), "id", "semi"))
+        found = self.table.read().limit(0) if stale.isEmpty() else self._search(stale)
+        self._keep_restaurants()
+        self.table.upsert(found, self.basis)
+        return True
 
     def radius_features(self, listings: DataFrame, republished: bool = False) -> DataFrame:
         """The saved features, after a search for whichever of ``listings`` they lack."""
         positions = project(listings, *POSITION, republished=literal(republished))
-        if not self.is_current():
+        if not self.bring_up_to_date():
             return project(self._search_all(positions), "id", *RADIUS_FEATURES)
 
         saved = self.table.read()
@@ -74,11 +95,21 @@ class SavedSurroundings(Surroundings):
     @cached_property
     def basis(self) -> str:
         """What the features depend on besides positions: the radius and the restaurants."""
-        return f"{self.radius_km:g}km-{content_digest(self.restaurants)}"
+        return self._radius_tag + content_digest(self.restaurants)
+
+    @property
+    def _radius_tag(self) -> str:
+        return f"{self.radius_km:.12g}km-"
+
+    def _keep_restaurants(self) -> None:
+        if not self._searched.finished(self.basis):
+            with self._searched.writing(is_full=True, tag=self.basis) as folder:
+                self.restaurants.write.parquet(folder)
 
     def _search_all(self, positions: DataFrame) -> DataFrame:
         """Replace the saved table. Republished listings are searched where they last were."""
         found, self._must_search = self._search(positions), False
+        self._keep_restaurants()
         moved = self.table.read().where("republished") if self.table.exists() else None
         if moved is None or moved.isEmpty():
             return self.table.replace(found, self.basis)

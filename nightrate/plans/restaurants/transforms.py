@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from nightrate.operators.columns import aggregate, project
+from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.joins import Measured, lookup_join, measure
 from nightrate.operators.spatial import RadiusIndex, approximate_totals, locate
 
@@ -70,6 +70,21 @@ class Surroundings:
         return RadiusIndex(places, self.radius_km, _RATING_TOTALS | _PRICE_TOTALS)
 
 
+def changes_near(
+    listings: DataFrame, before: DataFrame, after: DataFrame, radius_km: float
+) -> DataFrame:
+    """By ``id``, how many nearby restaurant rows only ``after`` has, and how many only ``before``.
+
+    All columns compare exactly, so a restaurant that changed is both removed and added.
+    """
+    signed = derive(after, _sign="1").unionByName(derive(before, _sign="-1"))
+    changed = aggregate(signed, *after.columns, _more="sum(_sign)").where("_more != 0")
+    counts = {"n_added": "sum(greatest(_more, 0))", "n_removed": "sum(greatest(-_more, 0))"}
+    index = RadiusIndex(locate(changed, "lat", "lon"), radius_km, counts)
+    totals = index.totals(listing_sites(listings), "id")
+    return project(totals, "id", **{name: f"coalesce({name}, 0)" for name in counts})
+
+
 def estimate_nearby(
     listings: DataFrame, restaurants: DataFrame, radius_km: float, tolerance_km: float
 ) -> DataFrame:

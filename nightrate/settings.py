@@ -45,22 +45,22 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees with squared error.
+    """Boosted symmetric trees with squared error.
 
     Attributes:
-        iterations: The number of trees or, with early stopping, the most allowed.
-        learning_rate: The share of its fitted residuals that each round adds to the model.
-        min_leaf_rows: Seasonal rows are near copies, so tiny leaves would learn listings by heart.
-        min_gain: If set, boosting stops before the first tree that explains less than this share
-            of the remaining train error. No row is withheld for that.
+        iterations: The number of trees.
+        learning_rate: The share of its fitted residuals that each tree adds to the model.
+        n_candidates: How many randomly drawn splits compete for each level of a tree. Seasonal
+            rows are near copies, so the best of all splits would learn listings by heart.
+        trees_per_pass: The most trees that start with each pass over the rows. More need fewer
+            passes, but choose their splits on older residuals.
     """
 
-    iterations: int = 60
+    iterations: int = 400
     depth: int = 6
-    learning_rate: float = 0.15
-    min_leaf_rows: int = 20
-    min_gain: float | None = None
-    n_bins: int = 32
+    learning_rate: float = 0.05
+    n_candidates: int = 36
+    trees_per_pass: int = 16
     seed: int = 12
 
 
@@ -69,8 +69,8 @@ class Search:
     """The feature counts to sweep and the grid from which boosting settings are drawn.
 
     Attributes:
-        min_gain: If set, candidates stop early as in ``Boosting``, but the winner's refit does not.
-            A tree explains a smaller share of a larger table, so more rows then give fewer trees.
+        patience: If set, a candidate stops once this many trees in a row have not lowered the error
+            on its fold. That flatters its score a little. The winner's refit never stops early.
     """
 
     feature_counts: tuple[int, ...] = tuple(range(70, 86))
@@ -78,7 +78,7 @@ class Search:
     learning_rates: tuple[float, ...] = (0.01, 0.02, 0.03, 0.04)
     iterations: tuple[int, ...] = (50, 100, 300, 600, 1000, 2000)
     n_draws: int = 10
-    min_gain: float | None = None
+    patience: int | None = None
     seed: int = 12
 
 
@@ -90,7 +90,8 @@ class Settings:
         strict: Stop on unreadable values and broken calendar rules instead of reporting them.
         refresh_restaurants: Rebuild the restaurant table from the landed search responses.
         refresh_radius: Search the radius again even if saved features are there.
-        use_tuning: Train the price model with the features and setting that tuning saved.
+        latest_captures: Build model features from only the latest capture of each night.
+        use_tuning: Train the price model with the features and setting that tuning chooses.
         split_seed: Salt of the hash that assigns listings to train, validation and test.
         n_folds: Number of cross-validation folds.
         outlier_deviations: Train prices further from their mean than this are outliers.
@@ -106,6 +107,7 @@ class Settings:
     strict: bool = False
     refresh_restaurants: bool = False
     refresh_radius: bool = False
+    latest_captures: bool = False
     use_tuning: bool = False
     split_seed: int = 12
     n_folds: int = 5
@@ -130,6 +132,7 @@ DEFAULTS = Settings()
 # The settings that a feature table depends on, besides the radius of its restaurant features.
 FEATURE_SETTINGS = (
     "strict",
+    "latest_captures",
     "split_seed",
     "outlier_deviations",
     "summer_weeks",

@@ -28,10 +28,15 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new text file; one that exists is never overwritten."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; one that exists is never overwritten."""
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,6 +51,12 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
+def remove(spark: SparkSession, scratch: str) -> None:
+    """Remove a ``scratch`` folder that this run made."""
+    system, location = _locate(spark, scratch)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, scratch: str) -> None:
     """Have a ``scratch`` folder that this run made removed when the application ends."""
     system, location = _locate(spark, scratch)

@@ -7,6 +7,7 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -58,6 +59,10 @@ class Versions:
     def latest(self) -> Version | None:
         return next(self._newest_first(), None)
 
+    def latest_tag(self) -> str:
+        """The tag of the last version that has one."""
+        return next((version.tag for version in self._newest_first() if version.tag), "")
+
     def current(self) -> list[Version]:
         """The last full version and the additions after it. Older ones are never read again."""
         versions = []
@@ -145,17 +150,17 @@ class Table:
                 return
         self._add(rows, order=identity)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert or update ``rows``, which hold each key at most once."""
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._add(rows)
+        self._add(rows, tag)
 
     def compact(self) -> None:
         """Rewrite the table as one version, so that reading it is a plain scan again."""
         current = self.versions.current()
         if len(current) > 1:
-            self._write(self._read(current), True, current[0].tag)
+            self._write(self._read(current), True, self.versions.latest_tag())
 
     def _read(self, versions: Sequence[Version]) -> DataFrame:
         paths = [version.path for version in versions]
@@ -181,6 +186,11 @@ class Table:
         self._schema = rows.schema
 
 
+def tag_of(*origins: object) -> str:
+    """A tag that changes whenever the printed form of any of ``origins`` does."""
+    return hashlib.sha256(repr(origins).encode()).hexdigest()[:32]
+
+
 def _ripe_for_merging(current: Sequence[Version]) -> Sequence[Version]:
     """The newest additions, if enough of them stand for no more writes than the very newest."""
     additions = [version for version in current if not version.is_full]

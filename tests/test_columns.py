@@ -57,12 +57,22 @@ def test_shares_are_of_all_rows(spark):
     assert_rows(encoding.value_shares(rows, ["x", "y"]), expected)
 
 
-def test_unseen_and_null_categories_get_no_indicator(spark):
-    rows = frame(spark, "id int, x string", [(1, "it's"), (2, "It's"), (3, "new"), (4, None)])
-    encoded = encoding.one_hot_rows(rows, {"x": ["It's", "it's"]}, ["id"]).collect()
+def test_unseen_and_null_categories_get_no_indicator(either_spark):
+    values = [(1, "it's"), (2, "It's"), (3, "new"), (4, None)]
+    rows = frame(either_spark, "id int, x string", values)
+    known = encoding.value_counts(rows.where("id < 3"), ["x"])
+    encoded = encoding.one_hot_rows(rows, known, ["x"], ["id"]).collect()
     assert len(encoded) == 8
     assert_rows([row for row in encoded if row.indicator], [(1, "x_it's", 1), (2, "x_It's", 1)])
-    assert encoding.one_hot_rows(rows, {"x": []}, ["id"]).count() == 0
+    assert encoding.one_hot_rows(rows, known.limit(0), ["x"], ["id"]).count() == 0
+
+
+@pytest.mark.parametrize("n_categories", [3, 3000])
+def test_categories_are_numbered_alike_inline_and_by_a_join(spark, n_categories):
+    rows = frame(spark, "x string", [("it's 2",), ("It's 2",), (None,)])
+    numbers = {f"it's {n}": 10 + n for n in range(n_categories)}
+    numbered = encoding.number_categories(rows, "x", numbers, "slot")
+    assert_rows(numbered, [("it's 2", 12), ("It's 2", None), (None, None)])
 
 
 def test_a_column_becomes_numeric_only_if_every_value_parses(spark):

@@ -7,8 +7,10 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
 
-from nightrate.models import selection
+from nightrate.models import boosting, selection
+from nightrate.models.layout import NO_CATEGORY, VECTOR, Layout
 from nightrate.models.matrix import Matrix
 from nightrate.models.regressors import INTERCEPT, fit
 from nightrate.settings import Boosting, Forest, Ridge, Search
@@ -28,11 +30,11 @@ def planted(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     return np.column_stack(columns), 20 * size + 40 * entire + random.normal(50, 5, count)
 
 
-def matrix(spark, features: np.ndarray, labels: np.ndarray) -> Matrix:
+def matrix(spark, features: np.ndarray, labels: np.ndarray, layout=Layout.plain(NAMES)) -> Matrix:
     """Every two rows share an id."""
     rows = [(n // 2, n, *row) for n, row in enumerate(zip(labels.tolist(), features.tolist()))]
     schema = "id long, n int, label double, features array<double>"
-    return Matrix.store(frame(spark, schema, rows), NAMES, ["n"])
+    return Matrix.store(frame(spark, schema, rows), layout, ["n"])
 
 
 @pytest.fixture(scope="module")
@@ -83,31 +85,32 @@ def best_stump(sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return min(fits, key=lambda fitted: np.sum((targets - fitted) ** 2))
 
 
-def stump_errors(rate: float, n_trees: int) -> list[float]:
-    """The train error of boosted stumps on ``size`` after each tree."""
+def stump_errors(rate: float, n_trees: int, per_pass: int) -> list[float]:
+    """The train error after each stump on ``size``, whose split is chosen a pass before its leaves."""
     features, labels = planted(600, seed=1)
-    residuals, errors = labels, []
-    for step in [1, *[rate] * (n_trees - 1)]:
-        residuals = residuals - step * best_stump(features[:, NAMES.index("size")], residuals)
-        errors.append(np.mean(residuals**2))
-    return errors
-
-
-@pytest.mark.parametrize("rate", [0.01, 0.04, 0.5])
-def test_each_round_fits_the_new_residuals_and_steps_by_the_learning_rate(train, rate):
-    stumps = Boosting(iterations=5, depth=1, learning_rate=rate)
+    history = [labels - labels.mean()]
+    for tree in range(n_trees):
+        known = history[max(tree // per_pass - 1, 0) * per_pass]
+        sides = best_stump(features[:, NAMES.index("size")], known)
+        low, residuals = sides == sides[0], history[-1]
+        history.append(residuals - rate * np.where(low, residuals[low].mean(), residuals[~low].mean()))
+    return [np.mean(residuals**2) for residuals in history[1:]]
+
+
+@pytest.mark.parametrize(("rate", "per_pass"), [(0.01, 16), (0.04, 3), (0.5, 1)])
+def test_each_round_fits_the_new_residuals_and_steps_by_the_learning_rate(train, rate, per_pass):
+    stumps = Boosting(iterations=5 * per_pass, depth=1, learning_rate=rate, trees_per_pass=per_pass)
     found = fit(stumps, train, ["size", "flat"]).errors_by_tree(train)
-    assert found == pytest.approx(stump_errors(rate, 5))
+    assert found == pytest.approx(stump_errors(rate, stumps.iterations, per_pass))
 
 
-def test_early_stopping_fits_every_row_and_goes_by_the_share_that_a_tree_explains(train):
-    errors = np.array(stump_errors(0.5, 40))
-    explained = (1 - errors[1:] / errors[:-1]) / 0.75
-    n_trees = 1 + np.argmax(explained < 0.05)
-    stopping = Boosting(iterations=2000, depth=1, learning_rate=0.5, min_gain=0.05)
-    regressor = fit(stopping, train, ["size"])
-    assert regressor.n_rounds == n_trees > 3
-    assert regressor.errors_by_tree(train) == pytest.approx(errors[:n_trees])
+def test_early_stopping_goes_by_the_held_out_error_and_changes_no_tree(train):
+    eager = boosting.Fit(Boosting(iterations=60, depth=4, learning_rate=0.2), (1, 2, 3, 4), fold=0)
+    [(_, whole)] = boosting.boost(train, [eager], n_folds=2)
+    [(_, stopped)] = boosting.boost(train, [eager], n_folds=2, patience=5)
+    n_trees = next(n for n in range(6, 60) if min(whole.errors[:n]) == min(whole.errors[: n - 5]))
+    assert len(stopped.trees) == n_trees > 10
+    assert stopped.errors == whole.errors[:n_trees]
 
 
 def test_a_drawn_setting_grows_all_its_trees_on_a_large_matrix(spark):
@@ -115,23 +118,43 @@ def test_a_drawn_setting_grows_all_its_trees_on_a_large_matrix(spark):
     shortest = min(drawn, key=lambda method: method.iterations)
     regressor = fit(shortest, matrix(spark, *planted(10_000, seed=4)))
     assert regressor.n_rounds == shortest.iterations >= 50
-    assert {method.min_gain for method in drawn} == {None}
+    assert Search().patience is None
 
 
-def test_a_fit_leaves_no_checkpoint_behind(spark, train):
+def test_a_fit_leaves_no_checkpoint_behind(spark, train, monkeypatch):
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 2)
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     before = set(folder.iterdir())
-    fit(Boosting(iterations=12, depth=1), train)
+    fit(BOOSTING, train)
     assert set(folder.iterdir()) <= before
 
 
 def test_boosting_a_constant_label_never_splits(spark):
     flat = matrix(spark, planted(90, seed=1)[0], np.full(90, 0.1))
-    regressor = fit(replace(BOOSTING, min_gain=0.05), flat)
+    regressor = fit(BOOSTING, flat)
     assert set(regressor.importances.values()) == {0}
     assert regressor.score(flat)["mse"] == pytest.approx(0)
 
 
+@pytest.mark.parametrize("n_kinds", [3, 300])
+def test_categories_share_one_position_and_fit_like_their_indicators(spark, n_kinds):
+    random = np.random.default_rng(5)
+    sizes, kinds = random.normal(4, 1, 900), np.minimum(random.zipf(1.3, 900) - 1, n_kinds)
+    labels = 10 * sizes + 50 * (kinds == 1) + random.normal(size=900)
+    names = (*(f"kind_{kind}" for kind in range(n_kinds)), "size")
+    layout = Layout(names, (*[1] * n_kinds, 0), frozenset(range(n_kinds)))
+    slots = np.where(kinds < n_kinds, kinds, NO_CATEGORY)
+    packed = matrix(spark, np.column_stack([sizes, slots]), labels, layout)
+
+    intercept, weights = solve_ridge(np.c_[kinds[:, None] == np.arange(n_kinds), sizes], labels)
+    expected = {INTERCEPT: intercept, **dict(zip(names, weights))}
+    assert fit(Ridge(), packed).coefficients() == pytest.approx(expected, abs=1e-8)
+    assert fit(BOOSTING, packed).top_features(2) == ["kind_1", "size"]
+
+    vector = layout.subset().add_vector(packed.rows).first()[VECTOR]
+    assert isinstance(vector, SparseVector) == (n_kinds > 3) and len(vector.values) <= 4
+
+
 def test_a_larger_matrix_grows_larger_trees_whatever_the_number_of_cores(spark):
     def grown_on(n_cores: int) -> tuple[int, int, dict]:
         with mock.patch.object(SparkContext, "defaultParallelism", n_cores):
@@ -146,21 +169,24 @@ def test_a_larger_matrix_grows_larger_trees_whatever_the_number_of_cores(spark):
 
 def test_the_sweep_scores_a_refit_for_each_count(train, unseen):
     ranker = fit(BOOSTING, train)
-    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, len(NAMES) - 1, 1])
-    assert [len(step.features) for step in steps] == [1, len(NAMES) - 1, len(NAMES)]
+    counts = [1, len(NAMES) - 1, len(NAMES)]
+    steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [99, *counts])
+    assert [len(step.features) for step in steps] == [*counts, len(NAMES)]
     for step in steps[:2]:
         assert step.scores == pytest.approx(fit(BOOSTING, train, step.features).score(unseen))
-    assert selection.best_step(steps).count == len(NAMES) - 1
-
-
-def test_settings_share_a_fit_only_if_it_stopped_early(train):
-    stumps = Boosting(depth=1, learning_rate=0.5, min_gain=0.3)
-    methods = [replace(stumps, iterations=limit) for limit in (2000, 1, 50)]
-    with mock.patch.object(selection, "fit", wraps=fit) as fits:
-        longest, one_tree, long = selection.cross_validate(methods, train, n_folds=2)
-    assert fits.call_count == 4
-    assert longest.folds == long.folds and long.mean_r2 > one_tree.mean_r2
-    assert [longest] == selection.cross_validate(methods[:1], train, n_folds=2)
+    assert selection.best_step([steps[0], *steps[2:]]).count == len(NAMES)
+
+
+def test_all_settings_and_folds_share_their_passes_and_shorter_ones_their_trees(train):
+    methods = [BOOSTING, replace(BOOSTING, iterations=1), replace(BOOSTING, depth=1)]
+    run_pass = boosting._Residuals.run_pass
+    with mock.patch.object(boosting._Residuals, "run_pass", autospec=True) as passes:
+        passes.side_effect = run_pass
+        trials = {trial.method: trial for trial in selection.try_settings(methods, train, n_folds=3)}
+    assert passes.call_count == BOOSTING.iterations + BOOSTING.depth + 1
+    assert len(passes.call_args_list[0].args[1]) == 2 * 3
+    assert trials[methods[0]].mean_r2 > trials[methods[1]].mean_r2
+    assert [trials[methods[1]]] == list(selection.try_settings(methods[1:2], train, n_folds=3))
 
 
 def test_folds_cover_every_row_and_keep_an_id_together(train):

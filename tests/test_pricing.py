@@ -10,12 +10,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nightrate.errors import DataQualityError
+from nightrate.models.layout import Layout
 from nightrate.operators.splitting import TWO_WAY
 from nightrate.plans.definitions import sql_definition
 from nightrate.plans.features.jobs import transform_new_listings
 from nightrate.plans.features.reading import read_engineered
 from nightrate.plans.features.table import encode
-from nightrate.plans.pricing.jobs import score_new_listings, train_price_model
+from nightrate.plans.pricing.jobs import (
+    explain_price_estimates,
+    score_new_listings,
+    train_price_model,
+)
 from nightrate.plans.pricing.price_model import PRICE_MODEL, PriceModel
 from nightrate.settings import DEFAULTS
 from nightrate.sources.workspace import Workspace
@@ -73,7 +78,8 @@ def test_the_loaded_model_predicts_what_it_did_before_saving(spark, workspace, v
     assert len(model.regressor.features) == DEFAULTS.kept_features
     assert model.settings == DEFAULTS
     columns = ["id", "summer", "weekend", "prediction"]
-    again = model.regressor.predict(spark.createDataFrame(vectors).where("split = 'test'"))
+    on_vectors = model.regressor.reading(Layout.plain(model.regressor.names))
+    again = on_vectors.predict(spark.createDataFrame(vectors).where("split = 'test'"))
     assert_rows(again[columns], workspace.table("test_predictions").read()[columns].collect())
 
 
@@ -94,6 +100,25 @@ def test_new_listings_are_priced_or_reported(spark, data, workspace):
     assert by_room["Entire home/apt"] > by_room["Private room"]
 
 
+def test_contributions_add_up_to_the_prices_of_the_saved_model(spark, data, workspace, vectors):
+    found = explain_price_estimates(spark, data, workspace.path).toPandas()
+    [version] = workspace.versions(PRICE_MODEL).finished()
+    regressor = PriceModel.load(spark, version.path).regressor
+    prices = score_new_listings(spark, data, workspace.path).where("scored").drop("scored").collect()
+
+    by_row = found.groupby(["id", "summer", "weekend"])
+    assert set(by_row.feature.agg(frozenset)) == {frozenset(regressor.names)}
+    for totals in (by_row.prediction.first(), by_row.contribution.sum() + found.base_price[0]):
+        assert_rows(totals.reset_index().itertuples(index=False), prices)
+    assert np.allclose(found.base_price, vectors.to_pandas().query("split == 'train'").label.mean())
+    assert set(found[~found.feature.isin(regressor.features)].contribution) == {0}
+
+    rooms = {row["id"]: row["room_type"] for row in records_of(data, "new_listings")}
+    of_rooms = found[found.feature.str.startswith("room_type_")]
+    by_room = of_rooms.groupby(of_rooms.id.map(rooms)).contribution.mean()
+    assert by_room["Entire home/apt"] > 0 > by_room["Private room"]
+
+
 def test_the_stream_resumes_with_its_own_model_and_ends_like_the_batch(spark, data, workspace):
     stream_score_new_listings(spark, data, workspace.path)
     deliver(Path(data), "new_listings", [listing(5), *ODD_ARRIVALS])

@@ -2,17 +2,20 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
+from nightrate.plans.definitions import sql_definition
 from nightrate.plans.restaurants import jobs
-from nightrate.plans.restaurants.transforms import Surroundings
+from nightrate.plans.restaurants.transforms import RADIUS_FEATURES, Surroundings
 from nightrate.settings import DEFAULTS
 from nightrate.sources.search_pages import audit_pages
 from nightrate.sources.workspace import Workspace
 from nightrate.streaming.jobs import stream_restaurant_snapshot
-from tests.builders import business, deliver, listing, page, records_of, restaurant, table
-from tests.compare import assert_rows
+from tests.builders import CAPTURED, business, deliver, listing, page, records_of, restaurant, table
+from tests.compare import assert_rows, assert_same_table, run_sql
+from tests.faults import stop_after_next_write
 from tests.geodesic import distances_km
 
 INCOMPLETE = [
@@ -88,7 +91,38 @@ def test_saved_radius_features_are_reused_until_they_are_stale(spark, tmp_path,
     jobs.radius_features(spark, data, output, replace(DEFAULTS, refresh_radius=True))
     deliver(tmp_path, "restaurants", [restaurant("Newly opened", rating=1.0, prices=3)])
     assert_rows(jobs.radius_features(spark, data, output), [(1, 2.5, 3, 2), (2, None, None, 0)])
-    assert searched == [[1, 2]] * 3
+    assert searched == [[1, 2], [1, 2], [1]]
+
+
+def test_a_refresh_searches_only_for_the_listings_around_its_changes(spark, tmp_path, searched):
+    def at(latitude: float, name: str, **values) -> dict:
+        return business(name, coordinates={"latitude": latitude, "longitude": -122.331}, **values)
+
+    deliver(tmp_path, "listings", [listing(n, latitude=10.0 * n or None) for n in range(4)])
+    saved = [restaurant("Stays", lat=10.0), restaurant("Rerated", lat=20.0, rating=None)]
+    deliver(tmp_path, "restaurants", [*saved, restaurant("Closes", lat=30.0)])
+    landed = page(1, [at(10.0, "Stays"), at(20.0, "Rerated", rating=3.0), at(None, "Nowhere")])
+    repeated = {**landed, "page_id": 0, "fetched_at": CAPTURED + timedelta(days=1)}
+    data = deliver(tmp_path, "restaurant_pages", [repeated, landed])
+
+    features = [(None, None, 0), (4.0, 2.0, 1), (3.0, 2.0, 1), (None, None, 0)]
+    changes = [(0, 0), (0, 0), (1, 1), (0, 1)]
+    expected = [(1, n, *changes[n], *features[n]) for n in range(4)]
+    expected += [(2, n, 0, 0, *features[n]) for n in range(4)]
+    assert_rows(jobs.apply_restaurant_changes(spark, data, f"{data}/out"), expected)
+    assert searched == [[0, 1, 2, 3], [2, 3]]
+
+    with stop_after_next_write(), pytest.raises(InterruptedError):
+        jobs.apply_restaurant_changes(spark, data, f"{data}/out")
+    loaded = jobs.radius_features(spark, data, f"{data}/out")
+    assert_rows(loaded, [(n, *features[n]) for n in range(4)])
+
+
+def test_updated_radius_features_equal_those_searched_afresh(spark, small_data):
+    updated = jobs.apply_restaurant_changes(spark, small_data).where("refresh = 2")
+    found = updated.select("id", *RADIUS_FEATURES).toArrow()
+    afresh = run_sql(sql_definition("fresh_restaurant_features"), small_data)
+    assert_same_table(found, afresh.select(found.column_names))
 
 
 def test_extending_searches_only_for_new_and_moved_listings(spark, tmp_path, searched):
