@@ -18,10 +18,12 @@ from nightrate.plans.exploration import jobs as exploration
 from nightrate.plans.features import jobs as features
 from nightrate.plans.ingestion import jobs as ingestion
 from nightrate.plans.listings import jobs as listings
+from nightrate.plans.markets import jobs as markets
 from nightrate.plans.pricing import experiments
 from nightrate.plans.pricing import jobs as pricing
 from nightrate.plans.quality import jobs as quality
 from nightrate.plans.restaurants import jobs as restaurants
+from nightrate.plans.review import jobs as review
 from nightrate.session import cluster_session, local_session
 from nightrate.settings import DEFAULTS, Settings, override
 from nightrate.sources.workspace import Workspace
@@ -37,6 +39,8 @@ JOB_MODULES = (
     exploration,
     experiments,
     pricing,
+    markets,
+    review,
     analysis,
     streaming,
 )

@@ -78,6 +78,26 @@ def fit_fills(rows: DataFrame, mean: Sequence[str] = (), mode: Sequence[str] = (
     return read_fills(fill_table(rows, mean, mode))
 
 
+def group_fills(
+    rows: DataFrame, group: str, mean: Sequence[str] = (), mode: Sequence[str] = ()
+) -> DataFrame:
+    """One row per ``group``, with a struct of the ``fills`` that ``fit_fills`` gives its rows."""
+    means = {f"_{name}": steady_mean(quoted(name)) for name in mean}
+    learned = aggregate(rows, group, _n="count(*)", **means)
+    if mode:
+        # Each cell has the value of one column and nulls for the others, so all keep their types.
+        cells = as_rows(
+            record(**{name: quoted(name) if name == own else "NULL" for name in mode})
+            for own in mode
+        )
+        counts = aggregate(rows.selectExpr(quoted(group), cells), group, *mode, _n="count(*)")
+        winner = "(min(struct(-_n, {0})) FILTER (WHERE {0} IS NOT NULL)).{0}"
+        modes = {f"_{name}": winner.format(quoted(name)) for name in mode}
+        learned = learned.join(aggregate(counts, group, **modes), group)
+    fields = {name: quoted(f"_{name}") for name in (*mean, *mode)}
+    return project(learned, group, fills=record(**fields))
+
+
 def apply_fills(rows: DataFrame, fills: Mapping[str, Scalar]) -> DataFrame:
     """Replace nulls by their column's fill. An integer column widens to hold a mean."""
     filled = {name: f"coalesce({quoted(name)}, {literal(fill)})" for name, fill in fills.items()}

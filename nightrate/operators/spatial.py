@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from nightrate.functions.geo import chord_of, earth_centred, surface_km
-from nightrate.functions.sql import literal, quoted
+from nightrate.functions.sql import all_filled, literal, quoted
 from nightrate.operators.columns import aggregate, derive, project, union_all
 from nightrate.operators.joins import Measured, lookup_join, measure, tiled_join
 from nightrate.runtime import materialize
@@ -58,6 +58,63 @@ def radius_join(sites: DataFrame, places: DataFrame, radius_km: float) -> DataFr
     return project(pairs, *columns, km=surface_km(_SQUARED_CHORD))
 
 
+def nearest_join(
+    sites: DataFrame,
+    places: DataFrame,
+    count: int,
+    radius_km: float,
+    keys: tuple[str, str],
+    same: Sequence[str] = (),
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Each located site's ``count`` nearest places under ``radius_km``, with ``rank`` and ``km``.
+
+    ``keys`` names the unique keys of sites and places; a site never meets the place with its own.
+    Both must be equal and not null in the columns ``same``. Distances compare in whole metres, and
+    ties go to the smaller key.
+
+    Where places are dense, the search starts with a circle that holds few of them, and widens it
+    only for the sites that have not yet found enough.
+    """
+    site_key, place_key = keys
+    usable, kind = all_filled(["x", *same]), f"struct({', '.join(['0', *map(quoted, same)])})"
+    pending = derive(sites.where(usable), _kind=kind).drop(*same)
+    entries = derive(_as_places(places.where(usable)), _place_kind=kind).drop(*same)
+
+    # Of the places at one position, only those with the smallest keys can be among the nearest.
+    position = ", ".join(["_place_kind", *_AS_PLACE.values()])
+    turn = f"row_number() OVER (PARTITION BY {position} ORDER BY {quoted(place_key)})"
+    entries = materialize(derive(entries, _turn=turn).where(f"_turn <= {count + 1}").drop("_turn"))
+
+    circles = [radius_km]
+    while _search_side(_reach(circles[0])) > SMALLEST_CUBE_KM:
+        cube = _cube_at(list(_AS_PLACE.values()), _search_side(_reach(circles[0])))
+        sizes = aggregate(derive(entries, cube=cube), "cube", "_place_kind", n="count(*)")
+        if sizes.where(f"n > {crowd}").isEmpty():
+            break
+        circles.insert(0, circles[0] / BRANCHING)
+
+    metres, found = "round(1000 * km)", []
+    by_distance = f"PARTITION BY {quoted(site_key)} ORDER BY {metres}, {quoted(place_key)}"
+    matches = f"_kind = _place_kind AND {quoted(site_key)} != {quoted(place_key)}"
+    for circle in circles:
+        reach, pending = _reach(circle), materialize(pending)
+        filed = measure(derive(_file_by_cube(entries, reach), cube="xxhash64(cube, _place_kind)"))
+        probes = derive(_probes(pending, [site_key], filed, reach), cube="xxhash64(cube, _kind)")
+        within = f"{matches} AND {_SQUARED_CHORD} < {literal(reach**2)}"
+        pairs = derive(tiled_join(probes, filed, "cube", within), km=surface_km(_SQUARED_CHORD))
+        nearest = derive(pairs, rank=f"row_number() OVER ({by_distance})").where(f"rank <= {count}")
+        if circle < radius_km:
+            # A place beyond the circle must not even tie with the last one found.
+            nearest = materialize(nearest)
+            settled = nearest.where(f"rank = {count} AND {metres} + 1 <= {1000 * circle}")
+            pending = pending.join(settled.select(site_key), site_key, "anti")
+            nearest = nearest.join(settled.select(site_key), site_key, "semi")
+        found.append(nearest)
+    columns = [name for name in sites.columns + places.columns if name not in (*AXES, *same)]
+    return project(union_all(found), *columns, "rank", "km")
+
+
 class RadiusIndex:
     """Places made ready for totalling what lies within a radius of any number of sites.
 
