@@ -22,6 +22,12 @@ TABLES = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A vector has a direction if all its components are finite and not all are zero.
+IS_USABLE_VECTOR = """
+    forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))
+    AND exists(embedding, x -> x != 0)
+"""
+
 N_FOLDS = 5
 
 

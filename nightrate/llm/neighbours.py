@@ -36,8 +36,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     part. Of several vectors with one id, the one that sorts first stays. Other columns are ignored.
     """
     typed = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
-    finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    usable = typed.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    usable = typed.where(f"vec_id IS NOT NULL AND {IS_USABLE_VECTOR}")
     return stored(aggregate(usable, "vec_id", embedding="min(embedding)"))
 
 

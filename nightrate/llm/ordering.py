@@ -1,35 +1,10 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size, with the ranges stored like any other step."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from functools import partial
 
 from nightrate.llm.storage import stored
+from nightrate.operators import ordering
 
-
-def sums_before(
-    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **values: str
-) -> DataFrame:
-    """``rows`` plus, for each named expression, its sum over the earlier rows of the group.
-
-    A plain window would pull each group through one task. Here the rows are cut into sorted
-    ranges that are summed apart, and only one total per range and group is gathered. The
-    ``within`` columns must not be null.
-    """
-    ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    ranged = stored(ranged)
-    part = [*within, "_range"]
-
-    def earlier(value: str, group: Sequence[str], by: Sequence[Column | str]) -> Column:
-        frame = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(F.expr(value)).over(frame), F.lit(0))
-
-    totals = ranged.groupBy(*part).agg(
-        *(F.sum(F.expr(value)).alias(name) for name, value in values.items())
-    )
-    offsets = totals.withColumns({name: earlier(name, within, ["_range"]) for name in values})
-    running = {name: F.col(name) + earlier(value, part, order) for name, value in values.items()}
-    return ranged.join(offsets, part).withColumns(running).drop("_range")
+sums_before = partial(ordering.sums_before, store=stored)

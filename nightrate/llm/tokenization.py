@@ -30,6 +30,14 @@ WORDS_PER_LINE = 64
 LINES_PER_CALL = 512
 
 
+def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) -> bytes:
+    """The file at ``path`` or, without one, ``default_name`` in the local folder ``TOKENIZER_DIR``."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not path and not folder:
+        raise FileNotFoundError(f"Give the path of {default_name}, or set TOKENIZER_DIR to its folder")
+    return files.read_bytes(spark, path or f"file://{os.path.abspath(folder)}/{default_name}")
+
+
 class PieceCodec:
     """A model file, ready to encode and decode. Each task builds its own tokenizer on first use.
 
@@ -45,8 +53,7 @@ class PieceCodec:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None, threads: int = 2) -> PieceCodec:
         """The model at ``path``; by default the one in the local folder ``TOKENIZER_DIR``."""
-        path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_MODEL}"
-        return cls(files.read_bytes(spark, path), threads)
+        return cls(read_tokenizer(spark, path, DEFAULT_MODEL), threads)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. If the model allows, each distinct word is encoded only once."""
