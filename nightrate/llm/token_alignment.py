@@ -101,7 +101,7 @@ class Alignments:
         id_type = self.id_type
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in text_slices(batches, 4 << 20, column="packed"):
+            for part in text_slices(batches, column="packed"):
                 yield pa.record_batch({"doc_id": part["doc_id"], **compute(_unpacked(part, id_type))})
 
         return self.rows.mapInArrow(run, f"doc_id bigint, {schema}")
