@@ -1,7 +1,7 @@
 """Reading prompt, instruction and message records as canonical turns.
 
-A record is a JSON text. The hash of its nested field paths selects a declarative mapping, which
-gives its turns as ``array<struct<role, text>>``. All of it is SQL expressions over single rows.
+The hash of a record's nested field paths selects a declarative mapping, which gives its turns as
+``array<struct<role, text>>``. All of it is SQL expressions over single rows.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from nightrate.llm.corpus import or_empty
+from nightrate.llm.expressions import let
 
 LAST_PART = 2**63 - 1
+LONGEST_JSON_STRING = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -102,12 +105,17 @@ def turn(role: Column, text: Column) -> Column:
 def canonical_turns(
     records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS, column: str = "record"
 ) -> DataFrame:
-    """Every row of ``records``, with the JSON ``column`` replaced by ``layout`` and ``turns``.
+    """Every row of ``records``, with ``column`` replaced by ``layout`` and ``turns``.
+
+    A record is a struct, a variant or a JSON text, in which the last of two equal keys counts.
+    Spark's JSON parser takes no string of over 20 million characters, so such a text stops the job;
+    structs and variants never meet that parser.
 
     Only paths that some layout requires enter the fingerprint, so ids, metadata and the order of
-    fields do not matter. Both results are null for a record that is null, malformed or of no
-    known layout; ``schema_census`` shows what those look like. Other columns pass through,
-    unless they have the name of a result.
+    fields do not matter. A record with more of those paths than any one layout gets the most
+    specific layout that it satisfies, and of equals the first. Both results are null for a record
+    that is null, malformed or of no known layout; ``schema_census`` shows what those look like.
+    Other columns pass through, unless they have the name of a result. No rows give no rows.
     """
     required = {
         name: sorted({path for part in layout for path in part.required})
@@ -125,13 +133,20 @@ def canonical_turns(
     record = F.col(column)
     paths = F.array_intersect(F.lit(known), field_paths(record, depth))
     by_fingerprint = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+
+    def choose(found: Column) -> Column:
+        specific_first = sorted(required, key=lambda name: -len(required[name]))
+        lacking = (F.array_except(F.lit(required[name]), found) for name in specific_first)
+        satisfied = (F.when(F.size(gaps) == 0, name) for gaps, name in zip(lacking, specific_first))
+        return F.coalesce(F.try_element_at(by_fingerprint, _fingerprint(found)), *satisfied)
+
     mapped = (
         F.when(F.col("layout") == name, F.concat(*(part.turns(record) for part in layout)))
         for name, layout in layouts.items()
     )
     return (
-        records.withColumn(column, F.try_parse_json(record))
-        .withColumn("layout", F.try_element_at(by_fingerprint, _fingerprint(paths)))
+        records.withColumn(column, _as_variant(records, column))
+        .withColumn("layout", let(paths, choose))
         .withColumn("turns", F.coalesce(*mapped))
         .drop(column)
     )
@@ -142,7 +157,7 @@ def schema_census(records: DataFrame, column: str = "record", depth: int = 5) ->
 
     Null and malformed records have the single path ``""``.
     """
-    parsed = records.select(F.try_parse_json(column).alias("record"))
+    parsed = records.select(_as_variant(records, column).alias("record"))
     shapes = parsed.select(F.sort_array(field_paths(F.col("record"), depth)).alias("paths"))
     counted = shapes.groupBy("paths").agg(F.count("*").alias("n_records"))
     return counted.select(_fingerprint(F.col("paths")).alias("fingerprint"), "*")
@@ -181,6 +196,18 @@ def gather_turns(rows: DataFrame, turns_per_part: int = 128) -> DataFrame:
     return rows.groupBy("conv_id", part).agg(turns.alias("turns"))
 
 
+def _as_variant(records: DataFrame, column: str) -> Column:
+    kind = records.schema[column].dataType
+    if isinstance(kind, VariantType):
+        return F.col(column)
+    if not isinstance(kind, StringType):
+        return F.to_variant_object(column)
+    # Spark has only a session option for repeated keys, and reads it when the query runs.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    is_long = F.octet_length(column) > LONGEST_JSON_STRING
+    return F.when(is_long, F.parse_json(column)).otherwise(F.try_parse_json(column))
+
+
 def _fingerprint(paths: Column) -> Column:
     return F.sha2(F.array_join(F.sort_array(paths), "\n"), 256)
 

@@ -8,6 +8,7 @@ surrounds it. About ``2 / (k - s + 1)`` of the k-mers are anchors, and two texts
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -128,11 +129,27 @@ def fingerprint_documents(
     """All rows and columns of ``docs`` plus the fingerprint of ``text``, with no shuffle.
 
     Equal texts have equal fingerprints; a null or blank one has the empty fingerprint. Equal inner
-    substrings tie in favour of the edge. A column that is already named ``into`` is replaced.
+    substrings tie in favour of the edge. A column that is already named ``into`` is replaced. Texts
+    of any length are read whole, and an empty table stays empty.
     """
     return docs.withColumn(into, to_fingerprint(syncmers.anchors(text)))
 
 
+def compare_fingerprints(
+    rows: DataFrame, others: Sequence[str], syncmers: Syncmers = Syncmers()
+) -> DataFrame:
+    """``rows`` with ``text`` and the ``others`` text columns replaced by fingerprints and likenesses.
+
+    Beside the ``fingerprint`` of ``text``, each other column gives ``<name>_fingerprint`` and
+    ``near_<name>``. Null texts are empty, and nothing is shuffled.
+    """
+    anchored = rows.withColumns({name: syncmers.anchors(name) for name in ("text", *others)})
+    results = {"fingerprint": to_fingerprint("text")}
+    results |= {f"{name}_fingerprint": to_fingerprint(name) for name in others}
+    results |= {f"near_{name}": likeness(F.col("text"), F.col(name)) for name in others}
+    return anchored.withColumns(results).drop("text", *others)
+
+
 def _unique_matches(left: Column | str, right: Column | str) -> Column:
     """The ``offset`` and left position ``at`` of each hash that is once in either text, sorted."""
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from nightrate.llm import chat_layouts
+from nightrate.llm.chat_digests import read_back_digests
 from nightrate.llm.chat_layouts import (
     LAST_PART,
     LAYOUTS,
@@ -70,6 +73,38 @@ def test_optional_fields_nulls_and_unknown_records(spark):
     )
 
 
+def test_extra_known_fields_and_repeated_keys_lose_no_record(spark):
+    odd = [
+        {"prompt": "Other", "messages": messages("Hi", "Hello")},
+        {"prompt": "Other", "instruction": "Hi", "output": "Hello"},
+        {"prompt": "Other", "completion": "Other", "messages": messages(parts("Hi"), "Hello")},
+        '{"prompt": "Other", "completion": "Hello", "prompt": "Hi"}',
+    ]
+    layouts = ["messages", "instruction_output", "mixed_messages", "prompt_completion"]
+    found = canonical_turns(records(spark.newSession(), odd)).select("n", "layout", "turns")
+    assert_rows(found, [(n, layout, GREETING) for n, layout in enumerate(layouts)])
+
+
+def test_a_turn_beyond_the_json_parser_is_kept_or_refused_but_never_lost(spark, monkeypatch):
+    answer = "abc" * 7_000_000
+    record = "named_struct('prompt', 'Hi', 'completion', IF(id = 0, 'Ok', repeat('abc', 7000000)))"
+    both = spark.range(2).selectExpr("1 AS conv_id", "id AS part", f"{record} AS record")
+    said = "".join(f"user\nHi\nassistant\n{text}\n" for text in ("Ok", answer))
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (said, f"Ok{answer}")]
+    found = read_back_digests(format_turns(canonical_turns(both))).drop("formatted_chars")
+    assert_rows(found, [(1, 4, digests[0], 2 + len(answer), digests[1])])
+
+    monkeypatch.setattr(chat_layouts, "LONGEST_JSON_STRING", 5)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        canonical_turns(records(spark, ['{"prompt": "too long to parse'])).collect()
+
+
+def test_an_unreadable_part_is_never_summed_over(spark):
+    unknown = records(spark, [{"prompt": "Hi"}]).selectExpr("7 AS conv_id", "n AS part", "record")
+    with pytest.raises(Exception, match="Part 0 of conversation 7"):
+        read_back_digests(format_turns(canonical_turns(unknown))).collect()
+
+
 def test_a_layout_seen_in_the_census_can_be_declared(spark):
     question, answer = {"q": {"body": "Hi"}}, {"a": [{"t": "Hello"}]}
     nested = [question | answer, answer | question]

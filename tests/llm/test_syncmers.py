@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from nightrate.llm.jobs import document_fingerprints
-from nightrate.llm.syncmers import Syncmers, fingerprint_documents, from_fingerprint, likeness
+from nightrate.llm.syncmers import (
+    Syncmers,
+    compare_fingerprints,
+    fingerprint_documents,
+    from_fingerprint,
+    likeness,
+)
 from tests.builders import frame, records_of
 from tests.compare import assert_rows
 from tests.llm.builders import assert_no_python, cluttered, documents, numbered, prose
@@ -89,3 +95,12 @@ def test_the_job_gives_equal_texts_equal_fingerprints(spark, tiny_data):
     found = dict(document_fingerprints(spark, tiny_data).collect())
     assert len({(texts[doc_id], found[doc_id]) for doc_id in texts}) == len(set(texts.values()))
     assert len(set(found.values())) >= 0.98 * len(set(texts.values()))
+
+
+def test_other_texts_of_a_row_are_fingerprinted_and_held_against_its_own(spark):
+    own = prose("own", 400)
+    rows = frame(spark, "n int, text string, other string", [(0, own, own), (1, own, prose(1, 400))])
+    found = compare_fingerprints(rows, ["other"])
+    assert_no_python(found)
+    sameness = found.selectExpr("n", "fingerprint = other_fingerprint", "near_other")
+    assert_rows(sameness, [(0, True, 1.0), (1, False, 0.0)])
