@@ -90,9 +90,10 @@ def mix_sources(
 
     A piece is the ``n_tokens`` from ``first_token`` of the document with ``row_no`` and ``doc_id``,
     drawn in an ``epoch`` of its ``source``. Each source gives its target rounded to a token, so
-    its last block is short. The schedule may give a source a few slots more or fewer than it has
-    blocks: spare slots stay empty, and spare blocks follow the last slot. The same rows and
-    ``seed`` give the same mix however they are partitioned. Empty documents are never drawn.
+    its last block is short. A block is drawn only by a slot of the schedule, and the slots that a
+    source gets after its last block stay empty. The same rows and ``seed`` give the same mix however
+    they are partitioned. A long document spans many blocks, an empty one is never drawn, and an
+    empty table gives no rows.
     """
     quotas = derive(targets, quota="CAST(round(target) AS BIGINT)").where("quota > 0")
     quotas = derive(quotas, n_blocks=f"(quota - 1) div {block_tokens} + 1")
@@ -106,13 +107,13 @@ def mix_sources(
     laid_out = sums_before(draws, shuffled, within=["source_no"], start="size")
     laid_out = derive(laid_out.where("start < quota"), stop="least(start + size, quota)")
 
-    [n_slots] = quotas.selectExpr("coalesce(sum(n_blocks), 0)").first()
+    [n_blocks] = quotas.selectExpr("coalesce(sum(n_blocks), 0)").first()
     blocks = f"explode(sequence(start div {block_tokens}, (stop - 1) div {block_tokens}))"
     pieces = derive(laid_out, block=blocks)
-    pieces = pieces.join(_schedule(quotas, n_slots), ["source_no", "block"], "left")
+    pieces = pieces.join(_schedule(quotas, n_blocks), ["source_no", "block"])
     begin = f"greatest(start, block * {block_tokens})"
     return pieces.selectExpr(
-        f"coalesce(slot, {n_slots} + first_block + block) AS slot",
+        "slot",
         f"{begin} - block * {block_tokens} AS offset",
         "source",
         "epoch",
@@ -124,29 +125,42 @@ def mix_sources(
 
 
 def tokens_taken(sizes: DataFrame, targets: DataFrame, mix: DataFrame) -> DataFrame:
-    """Each row of ``sizes`` with its source's ``targets`` and the tokens ``taken`` by ``mix``."""
-    taken = aggregate(mix, "row_no", taken="sum(n_tokens)")
-    return _by_source(sizes, targets, "inner").join(taken, "row_no", "left").fillna({"taken": 0})
+    """Each row of ``sizes`` with its source's ``targets`` and the tokens ``taken`` by ``mix``.
+
+    ``slots`` lists where each of its draws begins.
+    """
+    starts = "sort_array(collect_list(IF(first_token = 0, slot, NULL)))"
+    taken = aggregate(mix, "row_no", taken="sum(n_tokens)", slots=starts)
+    rows = _by_source(sizes, targets, "inner").join(taken, "row_no", "left")
+    return derive(rows, taken="coalesce(taken, 0)", slots="coalesce(slots, array())")
 
 
 def drawn_documents(docs: DataFrame, taken: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as ``tokens_taken`` says that the mix draws it.
+    """The rows of ``docs``, once for each of their draws in ``tokens_taken``, in order of slot.
 
-    Texts stay whole: the draw at which a source reaches its target counts if half of it fits.
+    Texts stay whole: the draw at which a source reaches its target counts if half of it fits. Rows
+    that are copies of each other take the slots of the one that is drawn most.
     """
-    draws = aggregate(taken, "doc_id", "content", n="round(try_divide(sum(taken), sum(size)))")
-    draws = stored(draws.where("n > 0"))
+    n_draws = "int(round(sum(taken) / sum(size)))"
+    slots = f"slice(max(struct(taken, slots)).slots, 1, {n_draws})"
+    draws = stored(aggregate(taken.where("size > 0"), "doc_id", "content", slots=slots))
     same = docs["doc_id"].eqNullSafe(draws["doc_id"]) & (_content(docs) == draws["content"])
-    copies = F.array_repeat(F.struct(docs["*"]), draws["n"].cast("int"))
-    return docs.join(draws, same).select(F.inline(copies))
+    drawn = docs.join(draws, same).select(
+        F.struct(docs["*"]).alias("row"), draws["content"], F.explode(draws["slots"]).alias("slot")
+    )
+    return drawn.orderBy("slot", "content").select("row.*")
 
 
-def _schedule(quotas: DataFrame, n_slots: int) -> DataFrame:
-    """Each ``slot`` with its ``source_no`` and its rank among that source's slots, as ``block``."""
+def _schedule(quotas: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``slot`` with its ``source_no`` and its rank among that source's slots, as ``block``.
+
+    No gap between the first n points is as wide as 2 / n (Sós, 1958), so twice as many slots as
+    blocks give every source a slot for each of its blocks.
+    """
     # Decimals keep the fraction exact far beyond the slots at which doubles would lose it.
     fraction = f"CAST(CAST(id AS DECIMAL(13)) * {GOLDEN_FRACTION} % 1 AS DOUBLE)"
-    slots = quotas.sparkSession.range(n_slots)
-    points = project(slots, slot="id", at=f"floor({fraction} * {n_slots})")
+    slots = quotas.sparkSession.range(2 * n_blocks)
+    points = project(slots, slot="id", at=f"floor({fraction} * {n_blocks})")
 
     # Cutting the interval into cells makes the lookup an equi-join with evenly filled keys.
     shares = project(quotas, "source_no", low="first_block", high="first_block + n_blocks - 1")

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
-from itertools import cycle
+from itertools import count, cycle
 
 import pandas as pd
 import pytest
@@ -74,6 +75,34 @@ def test_every_start_of_the_mix_has_the_target_proportions(pieces):
         assert ((order == source).cumsum() - share * (order.index + 1)).abs().max() < 4
 
 
+def test_slots_and_tokens_are_those_of_a_plain_golden_ratio_loop(planned, pieces):
+    left = {row.source: math.floor(row.target + 0.5) for row in planned[1].collect()}
+    owners = [source for source in sorted(left) for _ in range(math.ceil(left[source] / BLOCK))]
+    expected, slots = [], count()
+    while any(left.values()):
+        slot = next(slots)
+        source = owners[int(slot * (math.sqrt(5) - 1) / 2 % 1 * len(owners))]
+        if left[source]:
+            expected.append((slot, source, min(left[source], BLOCK)))
+            left[source] -= expected[-1][-1]
+    blocks = pieces.groupby(["slot", "source"]).n_tokens.sum().reset_index()
+    assert_rows(blocks.itertuples(index=False), expected)
+
+
+def test_nothing_is_taken_without_the_schedule(planned, monkeypatch):
+    schedule = mixing._schedule
+    monkeypatch.setattr(mixing, "_schedule", lambda *arguments: schedule(*arguments).limit(0))
+    assert weighted_mix(planned[0]).where("taken > 0 OR size(slots) > 0").isEmpty()
+
+
+def test_drawn_documents_come_interleaved_by_their_weights(planned):
+    drawn = mixing.drawn_documents(planned[0], weighted_mix(planned[0])).toPandas()
+    n_words = drawn.n_chars // 2
+    for source, share in {"a": 5 / 8, "b": 2 / 8, "c": 1 / 8}.items():
+        lead = (n_words * ((drawn.source == source) - share)).cumsum()
+        assert lead.abs().max() < 2 * 1024 < n_words.sum() / 10
+
+
 def test_documents_are_read_through_and_reshuffled_each_epoch(pieces):
     draws = pieces.groupby(["doc_id", "epoch"])
     assert (draws.n_tokens.cumsum() - pieces.n_tokens == pieces.first_token).all()
