@@ -24,15 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return project(edges, "node", component="parent").unionByName(centres)
 
 
-def sharing_components(postings: DataFrame) -> DataFrame:
-    """The components that form when each ``node`` is linked with all that share a ``key`` with it.
+def key_hubs(postings: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``hub`` of every ``key`` that it shares: that key's smallest node.
 
-    A key's nodes are linked to the smallest of them, so no pairs are listed. A node that shares
-    no key is left out.
+    Nodes that share a key thus share a hub, and no pairs are listed.
     """
     hubs = aggregate(postings, "key", hub="min(node)", last="max(node)").where("hub < last")
-    spokes = join_summary(postings, hubs, "key")
-    return connected_components(spokes.select("node", "hub"))
+    return join_summary(postings, hubs, "key").select("node", "hub").distinct()
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

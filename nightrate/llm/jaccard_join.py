@@ -2,7 +2,7 @@
 
 Links are found by traversing two signature trees together (``signature_tree``). One tree over a
 whole corpus would prune nothing, because the bitmaps of its upper nodes fill up. So the corpus is
-first split into blocks that no link can cross, and the trees are built over tiles of the blocks.
+first split into blocks that hold every link, and the trees are built over tiles of the blocks.
 
 Blocks come from the prefix principle. If all shingles are put in one order, two linked sets share
 one of the first ``size - least overlap + 1`` shingles of each. With the rarest shingles first,
@@ -17,13 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.llm.batches import map_texts
-from nightrate.llm.components import sharing_components
 from nightrate.llm.copies import attach_text, distinct_texts, text_digest, with_digest
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, word_hashes
 from nightrate.llm.signature_tree import possible_pairs
 from nightrate.llm.storage import stored
 from nightrate.llm.summaries import join_summary
-from nightrate.llm.tiles import TILE_SHINGLES, Verifier
+from nightrate.llm.tiles import IS_FIRST_BLOCK, TILE_SHINGLES, Verifier, candidate_blocks
 from nightrate.operators.columns import aggregate, derive, project
 
 # Neither changes a result. The first is the share of shingles that is counted beyond what a
@@ -44,7 +43,8 @@ def jaccard_groups(
     goes by the smallest id that its links reach, which is null only if all its ids are. A text
     with fewer than ``shingle_words`` words is one shingle. One that is null or has no word links
     with nothing. Repeated rows link with each other; rows that only share an id do not. Other
-    columns are ignored. Shingles are compared by their 64-bit hashes.
+    columns are ignored. Shingles are compared by their 64-bit hashes. Texts of any length are
+    read whole, and an empty table gives no rows.
     """
     texts = _group_texts(docs, percent, shingle_words, tile_shingles, count_links=True)
     return project(
@@ -111,12 +111,13 @@ def _group_texts(
     common = first_pass.where(f"n_texts > {RARE_TEXTS}")
     unsettled = texts.join(short.select("node").union(common.select("node")).distinct(), "node")
     second_pass = stored(_shared_prefixes(stored(whole_sets(stored(unsettled))), percent))
-    blocks = sharing_components(first_pass.where(f"n_texts <= {RARE_TEXTS}").union(second_pass))
+    blocks = candidate_blocks(first_pass.where(f"n_texts <= {RARE_TEXTS}").union(second_pass))
 
-    members = stored(texts.join(blocks.withColumnRenamed("component", "block"), "node"))
+    placings = stored(texts.join(blocks, "node"))
+    members = placings.where(IS_FIRST_BLOCK).drop("block", "blocks")
     traverse = partial(possible_pairs, percent=percent)
     verifier = Verifier(whole_sets(members).drop("size"), traverse, percent, tile_shingles)
-    sized = members.select("node", "block", "size", "n_copies")
+    sized = placings.select("node", "block", "blocks", "size", "n_copies")
     if count_links:
         linked = verifier.count_links(sized)
     else:

@@ -25,14 +25,20 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from nightrate.llm.batches import map_texts
-from nightrate.llm.components import sharing_components
 from nightrate.llm.copies import attach_text, distinct_texts, with_digest
 from nightrate.llm.corpus import WORD
 from nightrate.llm.shingles import SHINGLE_WORDS, Shingler, odd_multipliers, word_hashes
 from nightrate.llm.spans import merge_spans, replace_spans
 from nightrate.llm.storage import stored
 from nightrate.llm.summaries import join_summary
-from nightrate.llm.tiles import TILE_SHINGLES, Pairs, Sets, Verifier
+from nightrate.llm.tiles import (
+    IS_FIRST_BLOCK,
+    TILE_SHINGLES,
+    Pairs,
+    Sets,
+    Verifier,
+    candidate_blocks,
+)
 from nightrate.operators.columns import aggregate, derive, project
 
 LAST_ID = 2**63 - 1
@@ -140,7 +146,8 @@ def remove_repeated_passages(
     ``removed_spans`` in code points of the old text, and the documents they are ``kept_in``.
 
     A null text comes back empty. Repeats within one document stay, and so do those between rows
-    with the same id. Null ids count as one id after all others. Other columns are ignored.
+    with the same id. Null ids count as one id after all others. Other columns are ignored. Texts of
+    any length are read whole, and an empty table gives no rows.
     """
     shingler, banding = Shingler(SHINGLE_WORDS), Banding(*tune_bands(percent / 100, recall))
     runs = _Runs(min_words)
@@ -218,18 +225,20 @@ def _alike_paragraphs(
     distinct = distinct.dropDuplicates(["key"]).withColumn("node", F.monotonically_increasing_id())
     distinct = stored(distinct)
 
-    blocks = sharing_components(project(distinct, "node", key="explode(bands)"))
+    blocks = candidate_blocks(project(distinct, "node", key="explode(bands)"))
     members = stored(distinct.drop("key", "bands").join(blocks, "node"))
 
     def shingle(batch: list[str], wanted: list[list[list[int]]]) -> Iterator[tuple]:
         for words, places in zip(map(word_hashes, batch), wanted):
             yield ([(node, shingler.shingles(words[start:stop])) for node, start, stop in places],)
 
-    places = aggregate(members, "digest", places="collect_list(array(node, start, stop))")
+    places = aggregate(
+        members.where(IS_FIRST_BLOCK), "digest", places="collect_list(array(node, start, stop))"
+    )
     schema = "sets array<struct<node: bigint, shingles: array<bigint>>>"
     sets = map_texts(attach_text(places, docs), shingle, schema, keep=[], given=["places"])
     verifier = Verifier(sets.select(F.inline("sets")), banding.collisions, percent, tile_shingles)
-    linked = verifier.components(project(members, "node", "size", block="component", n_copies="1L"))
+    linked = verifier.components(project(members, "node", "block", "blocks", "size", n_copies="1L"))
 
     clusters = derive(distinct.join(linked, "node", "left"), is_linked="component IS NOT NULL")
     clusters = stored(project(clusters, "key", "is_linked", cluster="coalesce(component, node)"))

@@ -1,6 +1,6 @@
 """Verifying the Jaccard similarity of sets that may be alike, in tasks of bounded size.
 
-Sets come in blocks, and no link crosses two blocks. The blocks are laid end to end, each in
+Sets come in blocks, and two sets that link share one. The blocks are laid end to end, each in
 order of size, and cut into tiles. Small blocks share a tile. A large one spans several, and each
 pair of its tiles whose size ranges allow a link is a task of its own. A task reports a spanning
 forest and link counts, never the pairs themselves. In a crowd of near copies, most pairs of tiles
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from nightrate.llm.batches import release_memory
-from nightrate.llm.components import connected_components
+from nightrate.llm.components import connected_components, key_hubs
 from nightrate.llm.ordering import sums_before
 from nightrate.llm.storage import stored
 from nightrate.llm.summaries import join_summary
@@ -27,15 +28,39 @@ TILE_SHINGLES = 1 << 20
 TILE_SETS = 1024
 NEAR_TILES = 3
 
+# True of exactly one row per node of ``candidate_blocks``.
+IS_FIRST_BLOCK = "size(blocks) = 1"
+
 Sets = Sequence[np.ndarray]
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+def candidate_blocks(postings: DataFrame) -> DataFrame:
+    """A row per ``node`` and ``block``, such that nodes which share a ``key`` share a block.
+
+    As a rule a block is a connected component, so that a set is sent to one place. But shared
+    sentences can chain a whole corpus into one component, most of whose pairs share nothing. Such a
+    component is taken apart into one block per hub, so the work follows the candidate pairs.
+    ``blocks`` lists the node's blocks up to this one, and a pair belongs to the first it shares.
+    """
+    spokes = stored(key_hubs(postings))
+    components = connected_components(spokes)
+    stars = aggregate(project(spokes, node="hub"), "node", n_spokes="count(*)")
+    is_loose = f"count(*) > {TILE_SETS} AND 2 * sum(pow(n_spokes, 2)) < pow(count(*), 2)"
+    judged = aggregate(components.join(stars, "node", "left"), "component", is_loose=is_loose)
+    if not judged.where("is_loose").count():
+        return project(components, "node", block="component", blocks="array(component)")
+
+    marked = spokes.join(join_summary(components, judged, "component"), "node")
+    members = project(marked, "node", block="IF(is_loose, hub, component)").distinct()
+    return derive(members, blocks="collect_list(block) OVER (PARTITION BY node ORDER BY block)")
+
+
 @dataclass(frozen=True)
 class Verifier:
     """Links the proposed pairs of sets whose exact Jaccard similarity is at least ``percent``.
 
-    Both methods take ``members``: a row per ``node`` with its ``block``, ``size`` and ``n_copies``.
+    Both methods take ``members``: the rows of ``candidate_blocks``, with ``size`` and ``n_copies``.
 
     Attributes:
         sets: The ``shingles`` of each ``node``.
@@ -58,7 +83,7 @@ class Verifier:
         placed = self._place(derive(members, in_clique="false"), "size")
         wide = _wide_blocks(placed)
         if wide.count():
-            marked = members.join(self._cliques(placed, wide), "node", "left")
+            marked = members.join(self._cliques(placed, wide), ["node", "block"], "left")
             placed = self._place(marked.fillna({"in_clique": False}), "in_clique", "size")
 
         lows, highs = _side(placed, "low", proven="every(in_clique)"), _side(placed, "high")
@@ -111,8 +136,8 @@ class Verifier:
         by_tile = crowds.select("block", "tile").distinct().join(pivots, "block")
         bound = "2L * size(array_intersect(shingles, pivot)) - size(pivot)"
         is_close = f"{100 + self.percent} * ({bound}) >= {2 * self.percent}L * size"
-        close = crowds.join(by_tile, ["block", "tile"]).where(is_close)
-        return stored(project(close, "node", in_clique="true"))
+        close = crowds.join(by_tile, ["block", "tile"]).where(f"{is_close} AND {IS_FIRST_BLOCK}")
+        return stored(project(close, "node", "block", in_clique="true"))
 
     def _place(self, members: DataFrame, *order: str) -> DataFrame:
         """``members`` with their ``tile``. No set outweighs a tile, so the numbers have no gaps."""
@@ -181,7 +206,7 @@ def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent:
         [candidates(np.setdiff1d(low, rest), high), candidates(rest, high[~in_clique[high]])]
     )
     once = (tiles[left] != tiles[right]) | (left < right)
-    left, right = left[once], right[once]
+    left, right = _in_first_shared_block(task, left[once], right[once])
 
     sizes = np.array([len(shingles) for shingles in sets])
     shared = _overlaps(sets, left, right)
@@ -199,6 +224,16 @@ def _link_task(task: pa.Table, propose: Callable[[Sets, Sets], Pairs], percent:
     return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(is_linked)
 
 
+def _in_first_shared_block(task: pa.Table, left: np.ndarray, right: np.ndarray) -> Pairs:
+    blocks, n_blocks = task["block"].to_numpy(), pc.list_value_length(task["blocks"]).to_numpy()
+    is_own = blocks[left] == blocks[right]
+    doubtful = is_own & (n_blocks[left] > 1) & (n_blocks[right] > 1)
+    if doubtful.any():
+        listed = [np.asarray(row.values) for row in task["blocks"]]
+        is_own[doubtful] = _overlaps(listed, left[doubtful], right[doubtful]) == 1
+    return left[is_own], right[is_own]
+
+
 def _overlaps(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The size of each pair's intersection. A left set is marked once for all its partners."""
     sizes = np.array([len(shingles) for shingles in sets])

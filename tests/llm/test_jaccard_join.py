@@ -7,7 +7,7 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from nightrate.llm import jaccard_join
+from nightrate.llm import jaccard_join, tiles
 from nightrate.llm.jaccard_join import drop_near_duplicates, jaccard_groups
 from nightrate.llm.jobs import near_duplicate_groups
 from nightrate.llm.signature_tree import possible_pairs
@@ -25,6 +25,8 @@ from tests.llm.builders import (
     words,
 )
 
+ONE_BLOCK = ("node", "0L AS block", "array(0L) AS blocks")
+
 
 def brute_force(texts: list[str | None], percent: int = 80) -> list[tuple]:
     sets = [{hash(shingle) for shingle in shingle_set(text)} for text in texts]
@@ -89,7 +91,7 @@ def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
         return np.nonzero(np.ones((len(left), len(right))))
 
     table = frame(spark, "node long, shingles array<long>", enumerate(sets))
-    members = table.selectExpr("node", "0L AS block", "20L AS size", "1L AS n_copies")
+    members = table.selectExpr(*ONE_BLOCK, "20L AS size", "1L AS n_copies")
     found = Verifier(table, every_pair, 80, tile_shingles=160).components(members)
     assert_rows(found, enumerate([0, *[1] * 400, 0]))
     assert n_compared.value < 400 * 400 / 8
@@ -110,7 +112,7 @@ def test_the_links_of_a_crowd_are_counted_without_comparing_all_its_pairs(crampe
         return np.nonzero(np.ones((len(left), len(right))))
 
     table = frame(cramped_spark, "node long, shingles array<long>", enumerate(sets))
-    members = table.selectExpr("node", "0L AS block", "36L AS size", "1 + node % 3 AS n_copies")
+    members = table.selectExpr(*ONE_BLOCK, "36L AS size", "1 + node % 3 AS n_copies")
     found = Verifier(table, every_pair, 80, tile_shingles=300).count_links(members)
 
     def n_links(node: int) -> int:
@@ -121,6 +123,33 @@ def test_the_links_of_a_crowd_are_counted_without_comparing_all_its_pairs(crampe
     assert n_compared.value < 400 * 400 / 8
 
 
+def test_the_pairs_in_blocks_grow_like_a_corpus_of_pooled_sentences(spark):
+    def n_pairs(n_texts: int) -> int:
+        sentences = f"explode(transform(sequence(1, 4), n -> pmod(xxhash64(id, n), {n_texts})))"
+        postings = spark.range(n_texts).selectExpr("id AS node", f"{sentences} AS key")
+        sizes = tiles.candidate_blocks(postings).groupBy("block").count()
+        return sizes.selectExpr("sum(count * count)").first()[0]
+
+    assert n_pairs(8192) < 4.5 * n_pairs(2048) < 8192 * 50
+
+
+def test_texts_in_several_blocks_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_SETS", 6)
+    pick, base = random.Random(5), words("crowd", 90)
+    texts = [" ".join(prose(n, 20) for n in pick.sample(range(150), 4)) for _ in range(300)]
+    texts += [f"{text} {prose(n, n % 3 + 1)}" for n, text in enumerate(texts[:40] * 2, 100)]
+    texts += [" ".join(w if pick.random() > 0.015 else f"typo{n}" for w in base) for n in range(30)]
+    placings = []
+
+    def watched(postings):
+        placings.append(tiles.candidate_blocks(postings))
+        return placings[0]
+
+    monkeypatch.setattr(jaccard_join, "candidate_blocks", watched)
+    assert_rows(jaccard_groups(numbered(spark, texts), 50), brute_force(texts, 50))
+    assert placings[0].where("size(blocks) > 1").count() > 100
+
+
 def test_an_empty_table(spark):
     assert jaccard_groups(numbered(spark, [])).count() == 0
 
