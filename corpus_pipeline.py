@@ -2,6 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns they were given. An empty table stays empty through every stage.
+Texts of any length are read whole, and an extra column may have any name.
 """
 
 from __future__ import annotations
@@ -9,18 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrate import __version__
+from nightrate.llm import jobs
 from nightrate.llm.corpus import read_corpus
 from nightrate.llm.jaccard_join import drop_near_duplicates
-from nightrate.llm.jobs import weighted_mix
 from nightrate.llm.language_id import fit_language_model, identify_languages
 from nightrate.llm.mixing import drawn_documents
-from nightrate.llm.secret_scan import redact_secrets
+from nightrate.llm.secret_scan import Scanner, redact_secrets
 from nightrate.llm.tokenization import PieceCodec, encode_documents
 from nightrate.sources.inputs import table_signature
+from nightrate.sources.tables import tag_of
 from nightrate.sources.workspace import Workspace
 
 # A text split evenly between two languages scores about a half, and stays.
 MIN_LANGUAGE_SCORE = 0.4
+NEAR_DUPLICATE_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null ids come last. Texts that are null or have no word are like no other, and stay.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,15 +59,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row from zero to three times, so that the sources' words follow their weights.
 
+    Rows come in the order of the schedule, so every stretch of them has nearly those weights.
     A null source is weighed last. Texts that are null or have no word are never drawn.
     """
-    return drawn_documents(docs, weighted_mix(docs))
+    return drawn_documents(docs, jobs.weighted_mix(docs))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row as ``doc_id``, ``lang``, ``source``, ``token_ids``, checks and ``n_tokens``.
 
-    A null or empty text has no ids. Other columns are left behind.
+    A null or empty text has no ids. Other columns are left behind, and rows stay in their order.
     """
     encoded = encode_documents(docs, PieceCodec.load(spark), keep=["doc_id", "lang", "source"])
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
@@ -81,14 +86,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """All stages over ``documents``, each saved as the Parquet table ``corpus/<stage>`` and reread.
 
-    A stage that ``output_dir`` already holds for the same input files is not run again. Without
-    that folder, the tables go to a fresh one under ``spark.checkpoint.dir``.
+    A stage that ``output_dir`` already holds is not run again, unless the input files, the library's
+    version or a setting up to that stage has changed. Without that folder, the tables go to a fresh
+    one under ``spark.checkpoint.dir``.
     """
     workspace, docs = Workspace(spark, output_dir), read_corpus(spark, sf_dir)
-    signature = table_signature(spark, sf_dir, "documents")
+    settings = {
+        "language_id": MIN_LANGUAGE_SCORE,
+        "near_duplicates": NEAR_DUPLICATE_PERCENT,
+        "secret_scan": Scanner(),
+        "source_mix": jobs.SOURCE_WEIGHTS,
+        "sentencepiece": PieceCodec.load(spark).digest,
+    }
+    tag = tag_of(table_signature(spark, sf_dir, "documents"), __version__)
     for name, stage in STAGES:
-        table = workspace.table(f"corpus/{name}")
-        saved = table.versions.latest()
-        is_done = saved is not None and saved.tag == signature
-        docs = table.read() if is_done else table.replace(stage(spark, docs, sf_dir), signature)
+        table, tag = workspace.table(f"corpus/{name}"), tag_of(tag, settings[name])
+        is_done = table.versions.latest_tag() == tag
+        docs = table.read() if is_done else table.replace(stage(spark, docs, sf_dir), tag)
     return docs

@@ -118,7 +118,8 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     ``n_tokens`` counts the words and one end, and ``n_known`` those that are among the model's
     ``train_tokens``. ``score`` is the log10 probability of the whole text and ``perplexity`` the
     matching figure per token. ``base_score`` is that of a unigram model that adds 0.5 to every
-    count, for comparison. A null or empty text is just its end. Other columns are ignored.
+    count, for comparison. A null or empty text is just its end. Other columns are ignored. Texts of
+    any length are scored whole, and an empty table gives no rows.
     """
     return _score(_encode(tokenize(docs, F.lit(True)), model.vocabulary), model).drop("held_out")
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from nightrate.errors import DataQualityError
 from nightrate.llm.batches import map_texts, sum_arrays, text_slices
 from nightrate.llm.storage import stored
+from nightrate.operators.joins import Measured
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 TEXTS_PER_STRIPE = 16
 BATCH_CELLS = 1 << 22
 _MIXER = np.uint32(0x9E3779B1)
@@ -108,16 +108,22 @@ def fit_language_model(
     n_landmarks: int = 384,
     ridge: float = 0.01,
     spectrum: Spectrum = Spectrum(),
+    max_languages: int | None = None,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, on at most ``docs_per_language`` distinct texts of each.
 
     The sample follows a hash of the text, so it does not depend on partitioning or ids. Rows
     without a label or a letter teach nothing; with no other rows the model knows no language.
     Tasks sum the normal equations, so only the landmarks and one small matrix are collected.
+
+    The model grows with the number of labels. Give ``max_languages`` to have ``DataQualityError``
+    raised beyond that many, as a guard against a column that does not hold language codes.
     """
     sample = _training_sample(labelled, docs_per_language)
     first_letters = F.regexp_substr("text", F.lit(rf"(?s)\p{{L}}.{{0,{spectrum.window - 1}}}"))
     languages = tuple(sorted(row.lang for row in sample.select("lang").distinct().collect()))
+    if max_languages is not None and len(languages) > max_languages:
+        raise DataQualityError(f"lang has over {max_languages} values; are they language codes?")
     chosen = sample.select("rank", "lang", first_letters.alias("text")).orderBy("rank", "lang")
     chosen = chosen.limit(max(n_landmarks, 4 * len(languages))).collect()
     landmarks = _bitsets(spectrum, [row.text for row in chosen])
@@ -164,10 +170,10 @@ def _training_sample(labelled: DataFrame, limit: int) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy("key"))
         keys = keys.withColumn("rank", rank).where(F.col("rank") <= most)
     keys = stored(keys.select("key", "rank"))
-    if keys.where("rank = 1").count() > MAX_LANGUAGES:
-        raise DataQualityError(f"lang has over {MAX_LANGUAGES} values; are they language codes?")
-    # There are at most MAX_LANGUAGES * limit keys.
-    return stored(usable.join(F.broadcast(keys), "key").drop("key").distinct())
+    n_keys = keys.count()
+    if Measured(keys, n_keys, 24 * n_keys).fits_broadcast:
+        keys = F.broadcast(keys)
+    return stored(usable.join(keys, "key").drop("key").distinct())
 
 
 def _normal_equations(

@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,8 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """One row per row of ``docs``, repeated or not: ``doc_id`` and the spans of its ``secrets``.
 
-    A null or empty text has none. Null ids pass through, and other columns are ignored.
+    A null or empty text has none. Null ids pass through, and other columns are ignored. Texts of
+    any length are scanned whole, and an empty table gives no rows.
     """
     return map_texts(
         docs, lambda texts: [(scanner.scan(text),) for text in texts], SECRETS, keep=["doc_id"]
@@ -156,9 +158,12 @@ def redact_secrets(
     Overlapping secrets become one placeholder, and a null text stays null.
     """
 
-    @F.udf("string", useArrow=True)
-    def redact(text: str | None) -> str | None:
+    def masked(text: str | None) -> str | None:
         return text and replace_spans(text, [span[1:] for span in scanner.scan(text)], placeholder)
 
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array(list(map(masked, texts.to_pylist())), pa.string())
+
     limit_batches(docs.sparkSession)
     return docs.withColumn("text", redact("text"))

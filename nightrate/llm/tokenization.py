@@ -6,6 +6,7 @@ Spark's file systems, and travels with the tasks.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Iterator, Sequence
 from functools import cached_property
@@ -55,6 +56,11 @@ class PieceCodec:
         """The model at ``path``; by default the one in the local folder ``TOKENIZER_DIR``."""
         return cls(read_tokenizer(spark, path, DEFAULT_MODEL), threads)
 
+    @property
+    def digest(self) -> str:
+        """What identifies the model file."""
+        return hashlib.sha256(self._serialized).hexdigest()
+
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text. If the model allows, each distinct word is encoded only once."""
         if not self._by_word:
@@ -139,6 +145,7 @@ def encode_documents(
     A null or empty text has no ids. ``parity`` says whether the ``sentencepiece`` library agrees
     on the whole text, and ``round_trip`` whether the ids decode to it. Both are null without
     ``verify``, which is most of the cost. Kept columns that have the name of a result are replaced.
+    Texts of any length are encoded whole, and an empty table gives no rows.
     """
 
     def encode(texts: list[str]) -> Iterator[tuple]:

@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import random
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from nightrate.errors import DataQualityError
 from nightrate.llm.jobs import predicted_languages
 from nightrate.llm.language_id import Spectrum, fit_language_model, identify_languages
 from tests.builders import records_of
@@ -95,3 +97,15 @@ def test_held_out_accuracy(spark, small_data):
     }
     assert all(0 <= row.score <= 1 for row in found)
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in found if row.held_out]) > 0.97
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    undecided = replace(model, weights=np.ones_like(model.weights))
+    assert undecided.predict(["either"]) == [("aa", pytest.approx(1 / 3))]
+
+
+def test_the_number_of_languages_is_limited_only_on_request(cramped_spark):
+    labelled = documents(cramped_spark, LABELLED)
+    assert len(fit_language_model(labelled, n_landmarks=15, max_languages=3).languages) == 3
+    with pytest.raises(DataQualityError, match="over 2 values"):
+        fit_language_model(labelled, max_languages=2)

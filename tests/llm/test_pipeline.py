@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 
 import corpus_pipeline
+from nightrate.llm import jobs
 from nightrate.llm.secret_scan import Scanner
 from nightrate.llm.storage import stored
 from nightrate.llm.tokenization import PieceCodec, decoded
@@ -39,6 +40,27 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert_rows(texts, [row[:2] for row in results["source_mix"]])
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_reads_a_very_long_text_to_its_end_beside_an_empty_one(spark, name, stage):
+    # The password is made up for the test.
+    long = f"{prose('long', 60_000)} password=hunter2222"
+    found = stage(spark, documents(spark, [(1, long, "aa", "web"), (2, "", "aa", "web")]), "")
+    if name == "sentencepiece":
+        found = found.withColumn("text", decoded("token_ids", PieceCodec.load(spark)))
+    expected = [(1, long.replace("hunter2222", "[SECRET]") if name == "secret_scan" else long)]
+    expected += [] if name in ("language_id", "source_mix") else [(2, "")]
+    assert_rows(found.select("doc_id", "text"), expected)
+
+
+def test_a_changed_setting_reruns_its_stage_and_the_later_ones(spark, tiny_data, tmp_path):
+    stages = [(name, mock.Mock(return_value=spark.range(1))) for name, _ in corpus_pipeline.STAGES]
+    with mock.patch.object(corpus_pipeline, "STAGES", stages):
+        corpus_pipeline.run(spark, tiny_data, str(tmp_path))
+        with mock.patch.object(jobs, "SOURCE_WEIGHTS", (1,)):
+            corpus_pipeline.run(spark, tiny_data, str(tmp_path))
+    assert [stage.call_count for _, stage in stages] == [1, 1, 1, 2, 2]
+
+
 def test_a_text_in_a_script_that_no_label_teaches_goes(spark):
     rows = [(n, prose(n, 100), "aa") for n in range(4)]
     docs = documents(spark, [*rows, (4, prose(4, 100)), (5, "这是一种模型从未见过的语言。")])
