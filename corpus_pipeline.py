@@ -86,9 +86,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """All stages over ``documents``, each saved as the Parquet table ``corpus/<stage>`` and reread.
 
-    A stage that ``output_dir`` already holds is not run again, unless the input files, the library's
-    version or a setting up to that stage has changed. Without that folder, the tables go to a fresh
-    one under ``spark.checkpoint.dir``.
+    A stage that ``output_dir`` already holds is not run again, unless the input files, the
+    library's version or a setting up to that stage has changed. Without that folder, the tables go
+    to a fresh one under ``spark.checkpoint.dir``.
     """
     workspace, docs = Workspace(spark, output_dir), read_corpus(spark, sf_dir)
     settings = {

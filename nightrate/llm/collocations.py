@@ -27,7 +27,7 @@ class Mining:
     Attributes:
         max_words: The length of the longest phrases; the shortest have two words.
         min_count: How often a phrase must occur to be a candidate.
-        nested_percent: A candidate goes if a longer one that contains it has this share of its count.
+        nested_percent: A candidate goes if a longer one around it has this share of its count.
         top: How many phrases each language reports.
     """
 
@@ -44,15 +44,16 @@ class Mining:
 def mine_collocations(
     docs: DataFrame, mining: Mining = Mining(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Each ``lang``'s strongest phrases: ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
+    """The strongest phrases of each ``lang``, by ``rank``, with their counts and ``score``.
 
-    ``a`` counts the phrase, ``l`` and ``r`` its two parts at the cut where it is weakest, and ``n``
-    all words. The score is a million times ``a * a / (l * r)``, rounded down exactly. Of equally weak
-    cuts the first counts. Ranks go by score, then by count, then by the phrase's bytes.
+    ``a`` counts the ``phrase``, ``l`` and ``r`` its two parts at the cut where it is weakest, and
+    ``n`` all words. The score is a million times ``a * a / (l * r)``, rounded down exactly. Of
+    equally weak cuts the first counts. Ranks go by score, then by count, then by the phrase's
+    bytes.
 
-    Texts of any length are read whole, with A to Z lower-cased, and no phrase crosses punctuation or
-    a line end. Null and empty texts add nothing, repeated rows count each time, and a null ``lang``
-    is ``und``. Other columns are ignored, and an empty table gives no rows.
+    Texts of any length are read whole, with A to Z lower-cased, and no phrase crosses punctuation
+    or a line end. Null and empty texts add nothing, repeated rows count each time, and a null
+    ``lang`` is ``und``. Other columns are ignored, and an empty table gives no rows.
     """
     counts = phrase_counts(docs, mining, block_bytes)
     candidates = project(counts.where("n_words > 1"), "lang", "phrase", "n_words", a="f")
@@ -102,7 +103,7 @@ def _without_nested(candidates: DataFrame, mining: Mining) -> DataFrame:
     inner = inner.where("size < n_words AND start + size <= n_words")
     inner = derive(inner, phrase="array_join(slice(words, start + 1, size), ' ')")
     longer = aggregate(inner, "lang", "phrase", longer="max(a)")
-    is_nested = f"100 * CAST(longer AS DECIMAL(19)) >= {mining.nested_percent} * CAST(a AS DECIMAL(19))"
+    is_nested = f"100 * longer >= {mining.nested_percent} * a"
     return candidates.join(longer, ["lang", "phrase"], "left").where(f"({is_nested}) IS NOT TRUE")
 
 

@@ -137,7 +137,7 @@ def tile_pairs(placed: DataFrame, threshold: float) -> DataFrame:
     while spans[0] * FAN_OUT <= last_tile:
         spans.insert(0, spans[0] * FAN_OUT)
 
-    sides = ", ".join(f"struct(min(point[{at}]) AS least, max(point[{at}]) AS most)" for at in SIDES)
+    sides = ", ".join(f"struct(min(point[{n}]) AS least, max(point[{n}]) AS most)" for n in SIDES)
     gaps = "zip_with(low_box, high_box, (a, b) -> greatest(a.least - b.most, b.least - a.most, 0))"
     best_cosine = f"1 - aggregate({gaps}, 0D, (total, gap) -> total + gap * gap) / 2"
     pairs = project(placed.select("n_dims").distinct(), "n_dims", low="0L", high="0L")
@@ -178,7 +178,7 @@ def _points(units: np.ndarray) -> np.ndarray:
 
 
 def _curve(points: np.ndarray, spreads: np.ndarray) -> np.ndarray:
-    """Each point's place on a Z-curve whose every next bit halves the axis with the widest cells."""
+    """Each point's place on a Z-curve whose every bit halves the axis with the widest cells."""
     widths = 4 * np.pad(spreads, (0, CURVE_AXES))[:CURVE_AXES] + MARGIN
     cells = (points[:, :CURVE_AXES] / widths + 0.5).clip(0, 1) * (2**CURVE_BITS - 1)
     bits = cells.astype(np.int64)[:, :, None] >> np.arange(CURVE_BITS) & 1

@@ -1,10 +1,10 @@
 """The monoid of alignment fragments.
 
 Two tokenizations of one text are *cut* wherever tokens of both end together, and the tokens between
-two cuts are a group. A fragment holds the tokens that end in a range of bytes. Those up to its first
-cut are an open prefix, since their group may have begun before the range; those after its last cut
-are an open suffix. Fragments of adjoining ranges compose by closing one's suffix with the next one's
-prefix, and it does not matter which neighbours are composed first.
+two cuts are a group. A fragment holds the tokens that end in a range of bytes. Those up to its
+first cut are an open prefix, since their group may have begun before the range; those after its
+last cut are an open suffix. Fragments of adjoining ranges compose by closing one's suffix with the
+next one's prefix, and it does not matter which neighbours are composed first.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ class Fragment:
         n_ending = np.zeros(stop - start + 1, np.uint8)
         n_ending[a_ends] = 1
         n_ending[b_ends] += 1
-        return cls._cut_after(a.ids[own[0]], b.ids[own[1]], n_ending[a_ends] == 2, n_ending[b_ends] == 2)
+        is_cut = n_ending == 2
+        return cls._cut_after(a.ids[own[0]], b.ids[own[1]], is_cut[a_ends], is_cut[b_ends])
 
     def compose(self, following: Fragment) -> Fragment:
         """The fragment of this range and the ``following`` one together."""
@@ -66,7 +67,7 @@ class Fragment:
         a_ends, b_ends = self.groups.cumsum(axis=1)
         is_cut[a_ends - 1] = is_cut[len(self.a) - 1 + b_ends] = True
         lengths = np.array([len(self.a), len(self.b)], np.uint32)
-        return b"".join([lengths, self.a.astype(id_type), self.b.astype(id_type), np.packbits(is_cut)])
+        return b"".join([lengths, np.append(self.a, self.b).astype(id_type), np.packbits(is_cut)])
 
     @classmethod
     def unpack(cls, packed: bytes, id_type: np.dtype) -> Fragment:
@@ -76,7 +77,9 @@ class Fragment:
         return cls._cut_after(ids[:n_a], ids[n_a:], is_cut[:n_a], is_cut[n_a:])
 
     @classmethod
-    def _cut_after(cls, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> Fragment:
+    def _cut_after(
+        cls, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray
+    ) -> Fragment:
         lasts = np.full((2, np.count_nonzero(a_cuts) + 2), -1)
         lasts[0, 1:-1], lasts[0, -1] = a_cuts.nonzero()[0], len(a) - 1
         lasts[1, 1:-1], lasts[1, -1] = b_cuts.nonzero()[0], len(b) - 1

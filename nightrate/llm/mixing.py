@@ -89,11 +89,11 @@ def mix_sources(
     """The mix, as one row per piece of a document in a block; read it by ``slot``, ``offset``.
 
     A piece is the ``n_tokens`` from ``first_token`` of the document with ``row_no`` and ``doc_id``,
-    drawn in an ``epoch`` of its ``source``. Each source gives its target rounded to a token, so
-    its last block is short. A block is drawn only by a slot of the schedule, and the slots that a
-    source gets after its last block stay empty. The same rows and ``seed`` give the same mix however
-    they are partitioned. A long document spans many blocks, an empty one is never drawn, and an
-    empty table gives no rows.
+    drawn in an ``epoch`` of its ``source``. Each source gives its target rounded to a token, so its
+    last block is short. A block is drawn only by a slot of the schedule, and the slots that a
+    source gets after its last block stay empty. The same rows and ``seed`` give the same mix
+    however they are partitioned. A long document spans many blocks, an empty one is never drawn,
+    and an empty table gives no rows.
     """
     quotas = derive(targets, quota="CAST(round(target) AS BIGINT)").where("quota > 0")
     quotas = derive(quotas, n_blocks=f"(quota - 1) div {block_tokens} + 1")

@@ -138,7 +138,7 @@ def fingerprint_documents(
 def compare_fingerprints(
     rows: DataFrame, others: Sequence[str], syncmers: Syncmers = Syncmers()
 ) -> DataFrame:
-    """``rows`` with ``text`` and the ``others`` text columns replaced by fingerprints and likenesses.
+    """``rows`` with ``text`` and the ``others`` replaced by fingerprints and likenesses.
 
     Beside the ``fingerprint`` of ``text``, each other column gives ``<name>_fingerprint`` and
     ``near_<name>``. Null texts are empty, and nothing is shuffled.

@@ -1,8 +1,8 @@
 """Aligning the tokens that two tokenizers give the same texts, and counting which ids meet.
 
-A text is cut into ranges of bytes, and each range yields a fragment (``fragments``). A short text is
-one range and is aligned where it lies. The ranges of a long one are dealt out to many tasks, each
-widened to whole words, and a tree of tasks composes their fragments.
+A text is cut into ranges of bytes, and each range yields a fragment (``fragments``). A short text
+is one range and is aligned where it lies. The ranges of a long one are dealt out to many tasks,
+each widened to whole words, and a tree of tasks composes their fragments.
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ class Alignments:
 
         partial = self.rows.select("packed").mapInArrow(count, "key bigint, n_links bigint")
         totals = aggregate(partial, "key", n_links="sum(n_links)")
-        return project(totals, a_id="key div 4294967296", b_id="key % 4294967296", n_links="n_links")
+        return project(totals, a_id=f"key div {2**32}", b_id=f"key % {2**32}", n_links="n_links")
 
     def scored(self) -> DataFrame:
         """Per document, its numbers of tokens, groups and links, and how usual its links are.
@@ -97,12 +97,13 @@ class Alignments:
         numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
         return self._per_document(score, " bigint, ".join([*numbers, "groups string"]))
 
-    def _per_document(self, compute: Callable[[Sequence[Fragment]], dict], schema: str) -> DataFrame:
+    def _per_document(self, compute: Callable[[list[Fragment]], dict], schema: str) -> DataFrame:
         id_type = self.id_type
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches, column="packed"):
-                yield pa.record_batch({"doc_id": part["doc_id"], **compute(_unpacked(part, id_type))})
+                computed = compute(_unpacked(part, id_type))
+                yield pa.record_batch({"doc_id": part["doc_id"], **computed})
 
         return self.rows.mapInArrow(run, f"doc_id bigint, {schema}")
 
@@ -120,7 +121,8 @@ def align_documents(
     limit_batches(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text="concat(' ', coalesce(text, ''))")
     texts = derive(texts, last_range=f"(octet_length(text) - 1) div {range_bytes}")
-    whole = derive(texts.where("last_range = 0"), first_range="0L", bounds="array(0, octet_length(text))")
+    short = texts.where("last_range = 0")
+    whole = derive(short, first_range="0L", bounds="array(0, octet_length(text))")
     # Rows of megabytes suit a checkpoint, whereas Parquet is read thousands of rows at a time.
     finished = [stored(_fragments(whole, tokenizers), materialize)]
 
@@ -202,7 +204,7 @@ def _link_keys(fragments: Sequence[Fragment]) -> pa.Array:
 
 
 def _spelled(fragments: Sequence[Fragment]) -> pa.Array:
-    """Each text's groups in writing. Every id is looked up together with the mark that follows it."""
+    """Each text's groups in writing. Every id is looked up with the mark that follows it."""
     sizes = np.hstack([one.groups for one in fragments]).T.ravel()
     is_b = np.repeat(np.arange(len(sizes)) % 2 == 1, sizes)
     codes = np.empty(len(is_b), np.int32)

@@ -64,7 +64,8 @@ class TokenizerPair:
         spaces = 2 + np.flatnonzero((values[2:-1] == ord(" ")) & self._by_word)
         last, second_last = values[spaces - 1], values[spaces - 2]
         # No character from U+0021 to U+007E or from U+00C0 to U+07FF is white space.
-        is_ascii, has_two_bytes = (last > 0x20) & (last < 0x7F), (second_last > 0xC2) & (second_last < 0xE0)
+        is_ascii = (last > 0x20) & (last < 0x7F)
+        has_two_bytes = (second_last > 0xC2) & (second_last < 0xE0)
         return spaces[is_ascii | has_two_bytes]
 
     def encode(self, texts: Sequence[bytes]) -> Iterator[tuple[Tokens, Tokens] | None]:
@@ -127,10 +128,10 @@ def _encode_words(
 ) -> tuple[pa.ListArray, np.ndarray]:
     """The ids of each word, and whether their bytes are the word's."""
     texts = np.asarray(words.cast(pa.string())).tolist()
-    calls = (texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL))
+    calls = (texts[at : at + WORDS_PER_CALL] for at in range(0, len(texts), WORDS_PER_CALL))
     ids = pa.concat_arrays([pa.array(encode(call), pa.list_(pa.int32())) for call in calls])
-    spelled = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, token_bytes.take(ids.values)), b"")
-    return ids, np.asarray(pc.equal(spelled, words))
+    spelled = pa.ListArray.from_arrays(ids.offsets, token_bytes.take(ids.values))
+    return ids, np.asarray(pc.equal(pc.binary_join(spelled, b""), words))
 
 
 def _by_text(by_word: pa.ListArray, firsts: np.ndarray, token_bytes: pa.Array) -> Iterator[Tokens]:

@@ -32,10 +32,10 @@ LINES_PER_CALL = 512
 
 
 def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) -> bytes:
-    """The file at ``path`` or, without one, ``default_name`` in the local folder ``TOKENIZER_DIR``."""
+    """The file at ``path`` or else ``default_name`` in the local folder ``TOKENIZER_DIR``."""
     folder = os.environ.get("TOKENIZER_DIR")
     if not path and not folder:
-        raise FileNotFoundError(f"Give the path of {default_name}, or set TOKENIZER_DIR to its folder")
+        raise FileNotFoundError(f"Give a path, or set TOKENIZER_DIR to the folder of {default_name}")
     return files.read_bytes(spark, path or f"file://{os.path.abspath(folder)}/{default_name}")
 
 

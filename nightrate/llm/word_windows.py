@@ -126,7 +126,8 @@ def _bundles(
 
 
 def _pad_rare_tails(bucket: pa.Table, n_words: int, min_count: int) -> pa.Table:
-    dictionary, numbers = _numbered(pc.split_pattern(bucket["words"].combine_chunks(), " ").flatten())
+    listed = pc.split_pattern(bucket["words"].combine_chunks(), " ")
+    dictionary, numbers = _numbered(listed.flatten())
     windows = numbers.reshape(-1, n_words).T.copy()
     counts = np.frombuffer(b"".join(bucket["counts"].to_pylist()), np.int32)
     is_spread = np.repeat(bucket["is_spread"], np.asarray(pc.binary_length(bucket["counts"])) // 4)

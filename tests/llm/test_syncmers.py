@@ -98,8 +98,8 @@ def test_the_job_gives_equal_texts_equal_fingerprints(spark, tiny_data):
 
 
 def test_other_texts_of_a_row_are_fingerprinted_and_held_against_its_own(spark):
-    own = prose("own", 400)
-    rows = frame(spark, "n int, text string, other string", [(0, own, own), (1, own, prose(1, 400))])
+    own, other = prose("own", 400), prose(1, 400)
+    rows = frame(spark, "n int, text string, other string", [(0, own, own), (1, own, other)])
     found = compare_fingerprints(rows, ["other"])
     assert_no_python(found)
     sameness = found.selectExpr("n", "fingerprint = other_fingerprint", "near_other")

@@ -38,7 +38,9 @@ def groups_of():
 
     def piece_bytes(number: int) -> bytes:
         piece = second.id_to_piece(number)
-        return bytes([int(piece[1:-1], 16)]) if second.is_byte(number) else piece.replace("▁", " ").encode()
+        if second.is_byte(number):
+            return bytes([int(piece[1:-1], 16)])
+        return piece.replace("▁", " ").encode()
 
     def groups(text: str | None) -> list[tuple[list[int], list[int]]]:
         b_ids = second.encode(text or "")
@@ -62,12 +64,14 @@ def scored_by_hand(aligned: list[tuple]) -> list[tuple]:
         sizes = [sum(len(group[side]) for group in groups) for side in (0, 1)]
         n_best = sum(counts[link] == highest[link[1]] for link in links)
         text = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
-        rows.append((doc_id, *sizes, len(groups), len(links), n_best, sum(map(counts.get, links)), text))
+        count_sum = sum(map(counts.get, links))
+        rows.append((doc_id, *sizes, len(groups), len(links), n_best, count_sum, text))
     return rows
 
 
 def test_the_job_equals_brute_force(spark, tiny_data, groups_of):
-    aligned = [(row["doc_id"], groups_of(row["text"])) for row in records_of(tiny_data, "documents")]
+    docs = records_of(tiny_data, "documents")
+    aligned = [(row["doc_id"], groups_of(row["text"])) for row in docs]
     expected = [
         (*numbers, text and hashlib.sha256(text.encode()).hexdigest())
         for *numbers, text in scored_by_hand(aligned)
@@ -79,7 +83,7 @@ def test_the_job_equals_brute_force(spark, tiny_data, groups_of):
 def test_odd_and_long_texts_align_alike_in_ranges_of_any_size(spark, groups_of, range_bytes):
     chance = random.Random(1)
     texts = ["".join(chance.choices(SCRAPS, k=n % 25)) for n in range(150)]
-    texts += [None, " ", "a ", "a  b", prose("long", 300), "x" * 500, prose("marked", 40) + " ▁ end"]
+    texts += [None, " ", "a ", "a  b", prose("long", 300), "x" * 500, f"{prose(1, 40)} ▁ end"]
     rows = [*enumerate(texts), *[(None, texts[24])] * 2, (1, texts[23])]
     docs = cluttered(documents(spark, rows))
     alignments = align_documents(docs, TokenizerPair.load(spark), range_bytes)
