@@ -72,7 +72,7 @@ class CrossFitted:
 def sweep_feature_counts(
     method: Boosting, train: Matrix, validation: Matrix, ranker: Regressor, counts: Iterable[int]
 ) -> list[SweepStep]:
-    """Score ``method`` on the features that ``ranker`` puts first, for each count, smallest first."""
+    """Score ``method`` on the top features of ``ranker`` for each count, smallest first."""
     ordered = sorted(counts)
     chosen = [ranker.top_features(count) for count in ordered]
     models = fit_each(method, train, chosen)
@@ -111,8 +111,8 @@ def try_settings(
     """
     families: dict[Boosting, list[Boosting]] = defaultdict(list)
     for method in methods:
-        alike = (other for other in methods if replace(other, iterations=method.iterations) == method)
-        families[max(alike, key=lambda other: other.iterations)].append(method)
+        alike = (one for one in methods if replace(one, iterations=method.iterations) == method)
+        families[max(alike, key=lambda one: one.iterations)].append(method)
 
     slots, ended = train.layout.subset(features).slots, defaultdict(dict)
     fits = [Fit(longest, slots, fold) for longest in families for fold in range(n_folds)]

@@ -125,7 +125,8 @@ def _tally(block: Block, residuals: np.ndarray, order: Order) -> Tally:
     if order.complete is not None:
         n_trees, depth = order.complete.shape
         n_leaves = n_trees << depth
-        found = _leaves(bins, order.complete) + (np.arange(n_trees, dtype=np.int32) << depth)[:, None]
+        firsts = np.arange(n_trees, dtype=np.int32)[:, None] << depth
+        found = firsts + _leaves(bins, order.complete)
         weights = (None, np.tile(residuals, n_trees))
         leaves = np.array([np.bincount(found.ravel(), one, n_leaves) for one in weights], float)
         leaves = leaves.reshape(2, n_trees, -1)
@@ -155,7 +156,7 @@ def _steps(bins: np.ndarray, splits: np.ndarray, values: np.ndarray) -> np.ndarr
 def _histograms(
     bins: np.ndarray, residuals: np.ndarray, splits: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
-    """Row counts and residual sums by tree, candidate and node. An extra first line has all rows."""
+    """Row counts and residual sums by tree, candidate and node. A first line has all rows."""
     n_trees, n_candidates = candidates.shape
     found = np.zeros((2, n_trees, 1 + n_candidates, 1 << splits.shape[1]))
     right = np.empty((1 + n_candidates, len(residuals)))

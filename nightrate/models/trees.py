@@ -92,7 +92,8 @@ class Trees:
 
     def _leaves(self, rows: FeatureRows) -> Iterator[np.ndarray]:
         for slots, cuts in zip(self.slots, self.cuts):
-            yield leaf_numbers(np.array([rows.feature(slot) > cut for slot, cut in zip(slots, cuts)]))
+            goes_right = [rows.feature(slot) > cut for slot, cut in zip(slots, cuts)]
+            yield leaf_numbers(np.array(goes_right))
 
     def _credits(self) -> list[np.ndarray]:
         """For each level, its children's values less their parents'; 0 where it splits nothing."""
@@ -134,7 +135,7 @@ def node_values(values: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     levels = [np.zeros((len(values), 1))]
     for level in range(values.shape[1].bit_length()):
         shape = (len(values), 1 << level, -1)
-        n_rows, total = sizes.reshape(shape).sum(axis=2), (values * sizes).reshape(shape).sum(axis=2)
+        n_rows, total = (part.reshape(shape).sum(axis=2) for part in (sizes, values * sizes))
         parents = levels[-1].repeat(2 if level else 1, axis=1)
         levels.append(np.where(n_rows > 0, total / np.maximum(n_rows, 1), parents))
     return levels[1:]

@@ -98,13 +98,16 @@ def one_hot_rows(
     )
 
 
-def number_categories(rows: DataFrame, column: str, numbers: Mapping[str, int], name: str) -> DataFrame:
+def number_categories(
+    rows: DataFrame, column: str, numbers: Mapping[str, int], name: str
+) -> DataFrame:
     """Add as ``name`` the number of each row's category in ``column``; null if it has none.
 
     A few categories are written into the expression. More are joined as a table.
     """
     if len(numbers) <= INLINE_CATEGORIES:
-        known = f"map_from_arrays({_texts(numbers)}, array({', '.join(map(str, numbers.values()))}))"
+        values = ", ".join(map(str, numbers.values()))
+        known = f"map_from_arrays({_texts(numbers)}, array({values}))"
         return derive(rows, **{name: f"int(try_element_at({known}, {quoted(column)}))"})
     records = ({column: category, name: number} for category, number in numbers.items())
     table = small_frame(rows.sparkSession, records, f"{quoted(column)} string, {quoted(name)} int")

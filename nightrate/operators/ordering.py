@@ -45,14 +45,14 @@ def sums_before(
 
 
 def with_rank(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """``rows`` with a ``rank`` from 1 without gaps in each group; null is a group like any other."""
+    """``rows`` with a ``rank`` from 1 without gaps in each group, the null one included."""
     grouped = rows.withColumn("_group", F.struct(*map(quoted, within)))
     counted = sums_before(grouped, order, ["_group"], rank="1L")
     return derive(counted, rank="rank + 1").drop("_group")
 
 
 def with_previous(rows: DataFrame, within: Sequence[str], order: str, part: str) -> DataFrame:
-    """``rows`` with the row before each in its group as the struct ``previous``; null for the first.
+    """``rows`` with the row before each in its group, if any, as the struct ``previous``.
 
     ``order`` must be unique in a group. The expression ``part`` cuts groups into parts, and must
     not fall as ``order`` rises. Only the first and last row of each part meet those of the others.

@@ -51,7 +51,8 @@ def build_market_features(inputs: Inputs, shares: Shares) -> MarketFeatures:
 
     train = listings.where(IS_TRAIN)
     margin = f"{literal(float(settings.outlier_deviations))} * stddev_samp(price)"
-    limits = f"{steady_mean('price')} - {margin} AS lower, {steady_mean('price')} + {margin} AS upper"
+    mean = steady_mean("price")
+    limits = f"{mean} - {margin} AS lower, {mean} + {margin} AS upper"
     own_fills, bounds = concurrently(
         spark,
         lambda: measure(group_fills(train, MARKET, MEAN_FILLED, MODE_FILLED)),
@@ -72,7 +73,8 @@ def build_market_features(inputs: Inputs, shares: Shares) -> MarketFeatures:
     filled = lookup_join(_fill(_fill(trimmed, occupancy), means), kept, MARKET)
     is_kept = {name: f"array_contains(kept.{name}, {name})" for name in LUMPED}
     columns = [MARKET, *ROW_KEY, "split", *NOMINAL, *LISTING_NUMBERS, "price"]
-    rows = materialize_columns(keep_columns(expand_seasons(recode_keeping(filled, is_kept)), columns))
+    seasonal = expand_seasons(recode_keeping(filled, is_kept))
+    rows = materialize_columns(keep_columns(seasonal, columns))
 
     seen = value_counts(rows.where(IS_TRAIN), NOMINAL, by=[MARKET])
     categories = aggregate(seen, MARKET, categories=_by_column(NOMINAL))

@@ -58,7 +58,7 @@ class SavedSurroundings(Surroundings):
         return cls(workspace, restaurants, settings)
 
     def bring_up_to_date(self) -> bool:
-        """Make the saved features true of these restaurants; false if none are saved to build on."""
+        """Make the saved features true of these restaurants; false if there are none to use."""
         saved_basis = self.table.versions.latest_tag()
         if self._must_search or not saved_basis.startswith(self._radius_tag):
             return False

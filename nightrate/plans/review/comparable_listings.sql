@@ -5,7 +5,7 @@ WITH ends AS (
            atan((1 - 1 / 298.257223563) * tan(radians(site.latitude))) AS site_lat,
            atan((1 - 1 / 298.257223563) * tan(radians(place.latitude))) AS place_lat,
            radians(place.longitude - site.longitude) AS turn
-    FROM (SELECT DISTINCT id, latitude, longitude, room_type, accommodates FROM new_listings) AS site
+    FROM (SELECT DISTINCT ON (id) * FROM new_listings) AS site
     JOIN clean_listings AS place USING (room_type, accommodates)
     WHERE place.id != site.id AND place.price IS NOT NULL
 ),

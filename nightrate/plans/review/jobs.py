@@ -32,7 +32,7 @@ def audit_listing_prices(
 def new_listing_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """How far new listings depart from the train listings in each feature, to tell when to refit."""
+    """How far new listings depart from the train ones in each feature, to tell when to refit."""
     inputs = Inputs(Workspace(spark, output_dir), data_dir, settings)
     table = inputs.feature_table(TWO_WAY)
     arrivals = read_table(spark, data_dir, "new_listings").dropDuplicates(["id"])

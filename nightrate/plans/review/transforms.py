@@ -50,7 +50,9 @@ def drift(table: DataFrame, arrivals: DataFrame) -> DataFrame:
     return found.withColumnsRenamed({"n_known": "n_train", "known_mean": "train_mean"})
 
 
-def comparables(arrivals: DataFrame, listings: DataFrame, count: int, radius_km: float) -> DataFrame:
+def comparables(
+    arrivals: DataFrame, listings: DataFrame, count: int, radius_km: float
+) -> DataFrame:
     """For each distinct raw new listing, the ``count`` nearest usable and priced ones like it.
 
     A republished listing is not compared with itself. Without a position, room type or size, or

@@ -53,7 +53,7 @@ def split_records(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
     # A broadcast join leaves the lines in their tasks and in their order.
-    told = lines.join(F.broadcast(parities.rows), "range_id").select("range_id", "in_quotes", "text")
+    told = lines.join(F.broadcast(parities.rows), "range_id").drop("file", "start")
     pieces = materialize_columns(told.mapInArrow(_join_lines, _PIECES))
 
     in_file = "PARTITION BY file ORDER BY start, place"

@@ -66,7 +66,7 @@ def test_each_market_is_modelled_as_if_it_were_alone(spark, small_data, tmp_path
         train, validation = splits(folder_of(str(number), own))
         in_market = pooled_validation[pooled_validation.id.isin([record["id"] for record in own])]
         sizes = (len(train), len(validation), len(train.features.iloc[0]) if len(train) else 67)
-        expected = (*sizes, *ridge_scores(train, validation), *ridge_scores(pooled_train, in_market))
+        expected = sizes + ridge_scores(train, validation) + ridge_scores(pooled_train, in_market)
         assert row[1:] == pytest.approx(expected, abs=1e-6), market
 
     saved = Workspace(spark, f"{data}/out").table("markets/models").read().where("n_train > 0")

@@ -86,14 +86,15 @@ def best_stump(sizes: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def stump_errors(rate: float, n_trees: int, per_pass: int) -> list[float]:
-    """The train error after each stump on ``size``, whose split is chosen a pass before its leaves."""
+    """The train error after each stump on ``size``, whose split is chosen a pass earlier."""
     features, labels = planted(600, seed=1)
     history = [labels - labels.mean()]
     for tree in range(n_trees):
         known = history[max(tree // per_pass - 1, 0) * per_pass]
         sides = best_stump(features[:, NAMES.index("size")], known)
         low, residuals = sides == sides[0], history[-1]
-        history.append(residuals - rate * np.where(low, residuals[low].mean(), residuals[~low].mean()))
+        means = np.where(low, residuals[low].mean(), residuals[~low].mean())
+        history.append(residuals - rate * means)
     return [np.mean(residuals**2) for residuals in history[1:]]
 
 
@@ -182,7 +183,7 @@ def test_all_settings_and_folds_share_their_passes_and_shorter_ones_their_trees(
     run_pass = boosting._Residuals.run_pass
     with mock.patch.object(boosting._Residuals, "run_pass", autospec=True) as passes:
         passes.side_effect = run_pass
-        trials = {trial.method: trial for trial in selection.try_settings(methods, train, n_folds=3)}
+        trials = {trial.method: trial for trial in selection.try_settings(methods, train, 3)}
     assert passes.call_count == BOOSTING.iterations + BOOSTING.depth + 1
     assert len(passes.call_args_list[0].args[1]) == 2 * 3
     assert trials[methods[0]].mean_r2 > trials[methods[1]].mean_r2

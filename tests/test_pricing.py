@@ -104,12 +104,12 @@ def test_contributions_add_up_to_the_prices_of_the_saved_model(spark, data, work
     found = explain_price_estimates(spark, data, workspace.path).toPandas()
     [version] = workspace.versions(PRICE_MODEL).finished()
     regressor = PriceModel.load(spark, version.path).regressor
-    prices = score_new_listings(spark, data, workspace.path).where("scored").drop("scored").collect()
+    prices = score_new_listings(spark, data, workspace.path).where("scored").drop("scored")
 
     by_row = found.groupby(["id", "summer", "weekend"])
     assert set(by_row.feature.agg(frozenset)) == {frozenset(regressor.names)}
     for totals in (by_row.prediction.first(), by_row.contribution.sum() + found.base_price[0]):
-        assert_rows(totals.reset_index().itertuples(index=False), prices)
+        assert_rows(totals.reset_index().itertuples(index=False), prices.collect())
     assert np.allclose(found.base_price, vectors.to_pandas().query("split == 'train'").label.mean())
     assert set(found[~found.feature.isin(regressor.features)].contribution) == {0}
 

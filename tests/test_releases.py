@@ -76,7 +76,8 @@ def test_the_better_version_goes_live_and_a_rerun_adds_none(spark, tiny_data, tm
     candidates, live = workspace.versions(releases.CANDIDATES), workspace.versions(PRICE_MODEL)
 
     def upkeep() -> list:
-        return sorted(retrain_and_promote_model(spark, tiny_data, workspace.path, MINIATURE).collect())
+        decision = retrain_and_promote_model(spark, tiny_data, workspace.path, MINIATURE)
+        return sorted(decision.collect())
 
     with mock.patch.object(releases, "_judge", side_effect=InterruptedError):
         with pytest.raises(InterruptedError):
