@@ -73,7 +73,7 @@ def mine_collocations(
 def phrase_counts(
     docs: DataFrame, mining: Mining = Mining(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per ``lang``, each frequent ``phrase`` of ``n_words`` with its count ``f``, overlaps included.
+    """Per ``lang``, each frequent ``phrase`` of ``n_words`` and its count ``f``, overlaps included.
 
     The phrase of no words counts all words of its language.
     """

@@ -35,7 +35,7 @@ def read_tokenizer(spark: SparkSession, path: str | None, default_name: str) ->
     """The file at ``path`` or else ``default_name`` in the local folder ``TOKENIZER_DIR``."""
     folder = os.environ.get("TOKENIZER_DIR")
     if not path and not folder:
-        raise FileNotFoundError(f"Give a path, or set TOKENIZER_DIR to the folder of {default_name}")
+        raise FileNotFoundError(f"Give a path, or set TOKENIZER_DIR to where {default_name} is")
     return files.read_bytes(spark, path or f"file://{os.path.abspath(folder)}/{default_name}")
 
 
