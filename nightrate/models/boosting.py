@@ -21,7 +21,6 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from types import SimpleNamespace
 
 import numpy as np
 from pyspark import RDD, Broadcast
@@ -30,7 +29,7 @@ from pyspark.storagelevel import StorageLevel
 
 from nightrate.models.binning import Binned
 from nightrate.models.matrix import Matrix
-from nightrate.models.tallies import Order, add, advance, decide, tally_blocks
+from nightrate.models.tallies import Decision, Order, add, advance, decide, tally_blocks
 from nightrate.models.trees import MAX_DEPTH, Trees
 from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
@@ -44,9 +43,12 @@ BATCH_LEAVES = 2_048
 BATCH_RATE = 0.8
 
 FITS_PER_TASK = 8
-TALLIES_PER_TASK = 64
 PASSES_PER_CHECKPOINT = 10
 
+# How many tallies one task adds up, and how few are collected rather than shuffled for that.
+TALLIES_PER_TASK = 64
+COLLECTED_TALLIES = 4
+
 NO_FOLD = -1
 
 # The part of a split that tasks need.
@@ -165,7 +167,7 @@ class _Growth:
         """Note that the stored residuals include all finished trees."""
         self._n_stored = len(self._finished)
 
-    def accept(self, decision: SimpleNamespace) -> None:
+    def accept(self, decision: Decision) -> None:
         """Move every batch on by one step, and start another."""
         self._errors += decision.errors.tolist()
         self._n_scored = len(self._finished)
@@ -240,8 +242,8 @@ class _Residuals:
         self._rows.persist(StorageLevel.MEMORY_AND_DISK)
         self._orders: Broadcast | None = None
 
-    def run_pass(self, orders: Mapping[int, Order]) -> dict[int, SimpleNamespace]:
-        """Tally all rows, add the tallies up in a tree of tasks, and collect only the decisions."""
+    def run_pass(self, orders: Mapping[int, Order]) -> dict[int, Decision]:
+        """Tally all rows, add the tallies up in a tree of tasks, and decide for every fit."""
         shared = self._context.broadcast(orders)
 
         def tally(task: int, blocks: Iterator) -> Iterator:
@@ -252,14 +254,15 @@ class _Residuals:
             return fewer.reduceByKey(add, n_left * self._n_groups, lambda k: k[0] * n_left + k[1])
 
         parts, n_parts = self._rows.mapPartitionsWithIndex(tally), self._n_parts
-        while n_parts > 1:
+        while n_parts > max(1, COLLECTED_TALLIES // len(orders)):
             n_parts = math.ceil(n_parts / TALLIES_PER_TASK)
             parts = merge(parts, n_parts)
-        decisions = parts.map(lambda part: (part[0][0], decide(part[1], shared.value[part[0][0]])))
+        if n_parts == 1:
+            parts = parts.mapPartitions(lambda own: decide(own, shared.value))
         try:
-            return dict(decisions.collect())
+            return dict(parts.collect() if n_parts == 1 else decide(parts.collect(), orders))
         finally:
-            decisions.cleanShuffleDependencies()
+            parts.cleanShuffleDependencies()
             shared.destroy()
 
     def store(self, orders: Mapping[int, Order]) -> None:

@@ -41,6 +41,12 @@ Order = SimpleNamespace
 #   pairs, shared: pairs of those leaves from different trees, sorted, and the rows in both.
 Tally = SimpleNamespace
 
+# What follows from a whole tally.
+#   errors: as tallied.
+#   chosen: per growing batch and tree, the best candidate, or -1 if none lowers the error.
+#   values, sizes: the value and the number of rows of each leaf of the complete batch.
+Decision = SimpleNamespace
+
 
 def pack(
     batches: Iterable[pa.RecordBatch], edges: Sequence[Sequence[float]], unit: float
@@ -100,14 +106,18 @@ def add(first: Tally, second: Tally) -> Tally:
     )
 
 
-def decide(total: Tally, order: Order) -> SimpleNamespace:
-    """From a whole tally: the ``errors``, the ``chosen`` candidates and the leaves.
-
-    A choice is -1 where no candidate lowers the error.
-    """
-    chosen = [_best_candidates(*histogram) for histogram in total.histograms]
-    values = None if order.complete is None else _leaf_values(total, order.rate)
-    return SimpleNamespace(errors=total.errors, chosen=chosen, values=values, sizes=total.leaves[0])
+def decide(
+    parts: Iterable[tuple[tuple[int, int], Tally]], orders: Mapping[int, Order]
+) -> Iterator[tuple[int, Decision]]:
+    """The decision for each fit, from all of its tallies, which are keyed by fit and task."""
+    totals: dict[int, Tally] = {}
+    for (fit, _), part in parts:
+        totals[fit] = add(totals[fit], part) if fit in totals else part
+    for fit, total in totals.items():
+        chosen = [_best_candidates(*histogram) for histogram in total.histograms]
+        values = None if orders[fit].complete is None else _leaf_values(total, orders[fit].rate)
+        sizes = total.leaves[0]
+        yield fit, Decision(errors=total.errors, chosen=chosen, values=values, sizes=sizes)
 
 
 def _tally(block: Block, residuals: np.ndarray, order: Order) -> Tally:

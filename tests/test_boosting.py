@@ -68,8 +68,12 @@ def test_a_split_credits_its_feature_with_the_change_in_the_mean_addition(train,
     assert not found[:, NAMES.index("flat")].any()
 
 
-def test_partitions_checkpoints_and_lost_caches_change_no_tree(spark, train, trees, monkeypatch):
-    monkeypatch.setattr(boosting, "TALLIES_PER_TASK", 3)
+@pytest.mark.parametrize("n_collected", [1, 4])
+def test_partitions_checkpoints_and_lost_caches_change_no_tree(
+    spark, train, trees, monkeypatch, n_collected
+):
+    monkeypatch.setattr(boosting, "TALLIES_PER_TASK", 2)
+    monkeypatch.setattr(boosting, "COLLECTED_TALLIES", n_collected)
     monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 1)
     monkeypatch.setattr(tallies, "BLOCK_ROWS", 50)
     run_pass = boosting._Residuals.run_pass
@@ -80,7 +84,7 @@ def test_partitions_checkpoints_and_lost_caches_change_no_tree(spark, train, tre
         return run_pass(residuals, orders)
 
     monkeypatch.setattr(boosting._Residuals, "run_pass", after_a_loss)
-    scattered = fit(METHOD, replace(train, rows=train.rows.repartition(5, "label"))).model
+    scattered = fit(METHOD, replace(train, rows=train.rows.repartition(3, "label"))).model
     for name, expected in vars(trees).items():
         assert np.array_equal(getattr(scattered, name), expected), name
 
