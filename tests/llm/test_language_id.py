@@ -100,7 +100,7 @@ def test_held_out_accuracy(spark, small_data):
 
 
 def test_a_tie_goes_to_the_language_that_sorts_first(model):
-    undecided = replace(model, weights=np.ones_like(model.weights))
+    undecided = replace(model, weights=np.ones_like(model.weights), scale=1.0)
     assert undecided.predict(["either"]) == [("aa", pytest.approx(1 / 3))]
 
 
