@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark import RDD
@@ -20,6 +21,10 @@ from nightrate.operators.splitting import fold_hash
 
 N_BINS = 64
 
+# A cut lies this far from one quantile to the next. Round shares fall on values of the data, and
+# the last bit of a mean would then decide which way a row goes.
+CUT_SHARE = math.sqrt(0.249)
+
 # Labels are rounded to this many binary digits of the largest. Sums of residuals are then sums of
 # whole numbers, so neither the partitions nor the order of adding them can change a tree.
 LABEL_BITS = 26
@@ -44,7 +49,7 @@ class Binned:
 
 
 def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
-    """Bin numbers at the quantiles of their distinct values, and give each category its own bin.
+    """Cut numbers between the quantiles of their distinct values, and give each category a bin.
 
     Every position of the layout weighs the same, and within one a category weighs as much as the
     rows that it sets apart. Rare categories thus never crowd out the other features.
@@ -75,7 +80,7 @@ def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
                 for code, slot in enumerate(edges[-1][1:], 1)
             ]
         else:
-            edges.append(sorted(set(found[0].quantiles))[:-1])
+            edges.append(_cuts_between(found[0].quantiles))
             slot, top = layout.positions.index(position), len(edges[-1])
             offered = [(code, top, slot, cut, 1) for code, cut in enumerate(edges[-1], 1)]
         total = sum(weight for *_, weight in offered)
@@ -86,3 +91,8 @@ def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
     packed = labelled.mapInArrow(partial(tallies.pack, edges=edges, unit=unit), tallies.PACKED)
     blocks = packed.rdd.map(tallies.unpack).persist(StorageLevel.MEMORY_AND_DISK)
     return Binned(blocks, np.array(splits, SPLIT), unit)
+
+
+def _cuts_between(quantiles: list[float]) -> list[float]:
+    gaps = (gap for gap in pairwise(quantiles) if not math.isclose(*gap, rel_tol=1e-12))
+    return [low + CUT_SHARE * (high - low) for low, high in gaps]

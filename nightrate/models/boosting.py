@@ -30,7 +30,7 @@ from pyspark.storagelevel import StorageLevel
 from nightrate.models.binning import Binned
 from nightrate.models.matrix import Matrix
 from nightrate.models.tallies import Decision, Order, add, advance, decide, tally_blocks
-from nightrate.models.trees import MAX_DEPTH, Trees
+from nightrate.models.trees import MAX_DEPTH, Trees, node_values
 from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
 from nightrate.runtime import shared_folder
@@ -193,7 +193,8 @@ class _Growth:
         unit, kept = self._binned.unit, slice(self._stalled_at())
         numbers, values, sizes = (np.concatenate(part)[kept] for part in zip(*self._finished))
         slots, cuts = (self._binned.splits[field][numbers] for field in ("slot", "cut"))
-        trees = Trees(self.start * unit, slots, cuts, values.astype(float) * unit, sizes)
+        values = node_values(values.astype(float), sizes)[-1]
+        trees = Trees(self.start * unit, slots, cuts, values * unit, sizes)
         if self._held_out is None:
             return Boosted(trees, self._n_fit)
         n_rows = self._held_out.n_rows
