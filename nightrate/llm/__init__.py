@@ -3,9 +3,9 @@
 Nothing else in the library imports this package.
 """
 
-import sys
+from nightrate.runtime import ship_with_tasks
+from nightrate.sources import files
 
-from pyspark import cloudpickle
-
-# Task functions travel with their tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The tokenizer classes travel to the tasks with their loaders, which refer to ``files``.
+ship_with_tasks(__name__)
+ship_with_tasks(files.__name__)

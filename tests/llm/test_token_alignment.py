@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from functools import reduce
 from itertools import accumulate, pairwise
@@ -13,6 +15,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -20,7 +23,7 @@ from nightrate.llm import jobs
 from nightrate.llm.fragments import Fragment
 from nightrate.llm.token_alignment import align_documents
 from nightrate.llm.token_pairs import DEFAULT_BYTE_BPE, TokenizerPair, Tokens
-from nightrate.llm.tokenization import DEFAULT_MODEL
+from nightrate.llm.tokenization import DEFAULT_MODEL, PieceCodec
 from tests.builders import records_of
 from tests.compare import assert_rows
 from tests.llm.builders import cluttered, documents, prose
@@ -101,6 +104,13 @@ def test_a_table_without_tokens_has_no_links(spark, rows):
     assert_rows(scored, [(1, 0, 0, 0, 0, 0, 0, "")] * len(rows))
 
 
+def test_tokenizers_work_on_an_executor_without_the_library(spark, tmp_path):
+    sent = cloudpickle.dumps((TokenizerPair.load(spark), PieceCodec.load(spark)))
+    task = "import pickle, sys; pair, codec = pickle.load(sys.stdin.buffer)"
+    task += "; pair.encode([b' word']); codec.encode(['word'])"
+    subprocess.run([sys.executable, "-E", "-c", task], input=sent, cwd=tmp_path, check=True)
+
+
 def test_a_missing_folder_is_named(spark, monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
