@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.sql import as_rows, literal, record
+from nightrate.llm.ordering import sums_before
 from nightrate.llm.storage import stored
 from nightrate.llm.word_windows import BLOCK_BYTES, PADDING, count_windows, word_columns
 from nightrate.operators.columns import aggregate, derive, project
@@ -60,12 +61,9 @@ def mine_collocations(
     candidates = derive(candidates, words="split(phrase, ' ')")
     scored = _weakest_cuts(_without_nested(candidates, mining), counts)
 
-    # Each stripe sends on only its best, so that no task ranks all phrases of a language.
-    n_stripes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for group in (f"lang, pmod(xxhash64(phrase), {n_stripes})", "lang"):
-        rank = f"row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase)"
-        scored = derive(scored, rank=rank).where(f"rank <= {mining.top}")
-    ranked = derive(scored, rank="bigint(rank)")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    placed = sums_before(stored(scored), order, within=["lang"], n_better="1L")
+    ranked = derive(placed.where(f"n_better < {mining.top}"), rank="n_better + 1")
     totals = project(counts.where("n_words = 0"), "lang", n="f")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 

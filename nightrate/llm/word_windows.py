@@ -39,7 +39,7 @@ _NORMALISED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(),
     f"{string.ascii_lowercase} ".encode() + b"\n" * len(PIECE_ENDS),
 )
-_BUNDLES = "group string, bucket bigint, is_spread boolean, words binary, counts binary"
+_BUNDLES = "group string, bucket int, is_spread boolean, words binary, counts binary"
 
 
 def word_columns(n_words: int) -> list[str]:
@@ -72,7 +72,8 @@ def count_windows(
         return counted
 
     words = ", ".join(f"{name} string" for name in word_columns(n_words))
-    buckets = texts.select("group", "text").mapInArrow(bundle, _BUNDLES).groupBy("group", "bucket")
+    bundles = texts.select("group", "text").mapInArrow(bundle, _BUNDLES)
+    buckets = bundles.repartitionById(n_buckets, "bucket").groupBy("group", "bucket")
     return buckets.applyInArrow(settle, f"group string, {words}, n bigint")
 
 
@@ -117,7 +118,7 @@ def _bundles(
     return pa.record_batch(
         {
             "group": pa.repeat(group, len(found)),
-            "bucket": found.astype(np.int64) // 2,
+            "bucket": (found // 2).astype(np.int32),
             "is_spread": found % 2 == 1,
             "words": pc.binary_join(listed, b" "),
             "counts": byte_strings(counts[order].astype(np.int32), 4 * sizes),
