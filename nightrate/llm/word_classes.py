@@ -2,7 +2,8 @@
 
 The commonest words are exchanged until they settle, on their bigram counts from the whole
 corpus; that matrix has a fixed size. All other words then make one exchange each, side by side
-on the cluster, judged by the classes of all their neighbours.
+on the cluster, judged by the classes of their neighbours; one outside the core counts as rare. The
+core is collected, so a word of over ``CORE_WORD_BYTES`` stays outside it however common it is.
 """
 
 from __future__ import annotations
