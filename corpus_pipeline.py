@@ -26,6 +26,9 @@ from nightrate.sources.workspace import Workspace
 MIN_LANGUAGE_SCORE = 0.4
 NEAR_DUPLICATE_PERCENT = 80
 
+# By the last stage the executors' heaps have grown to their limit, which leaves Python little room.
+ENCODING_BLOCK_BYTES = 384 << 10
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows, unchanged, whose text is clearly in a language that the labelled rows teach.
@@ -70,7 +73,8 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids. Other columns are left behind, and rows stay in their order.
     """
-    encoded = encode_documents(docs, PieceCodec.load(spark), keep=["doc_id", "lang", "source"])
+    codec, kept = PieceCodec.load(spark), ["doc_id", "lang", "source"]
+    encoded = encode_documents(docs, codec, kept, block_bytes=ENCODING_BLOCK_BYTES)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

@@ -138,14 +138,19 @@ class PieceCodec:
 
 
 def encode_documents(
-    docs: DataFrame, codec: PieceCodec, keep: Sequence[str] = ("doc_id",), verify: bool = True
+    docs: DataFrame,
+    codec: PieceCodec,
+    keep: Sequence[str] = ("doc_id",),
+    verify: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per row of ``docs``, repeated or not: ``keep``, ``token_ids`` and two checks.
 
     A null or empty text has no ids. ``parity`` says whether the ``sentencepiece`` library agrees
     on the whole text, and ``round_trip`` whether the ids decode to it. Both are null without
     ``verify``, which is most of the cost. Kept columns that have the name of a result are replaced.
-    Texts of any length are encoded whole, and an empty table gives no rows.
+    Texts of any length are encoded whole, and an empty table gives no rows. Smaller ``block_bytes``
+    take less memory and more time, and change no result.
     """
 
     def encode(texts: list[str]) -> Iterator[tuple]:
@@ -156,7 +161,7 @@ def encode_documents(
         return zip(encoded, codec.has_parity(texts, encoded), restored)
 
     schema = "token_ids array<int>, parity boolean, round_trip boolean"
-    return map_texts(docs, encode, schema, keep, n_bytes=BLOCK_BYTES)
+    return map_texts(docs, encode, schema, keep, n_bytes=block_bytes)
 
 
 def decoded(token_ids: Column | str, codec: PieceCodec) -> Column:
