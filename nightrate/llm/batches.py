@@ -16,6 +16,7 @@ from nightrate.operators.columns import keep_columns
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+CELLS = "cell bigint, value double"
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -104,7 +105,11 @@ def sum_arrays(
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "value": sums.take(cells)})
 
-    partial = rows.mapInArrow(add_up, "cell bigint, value double")
+    return sum_cells(rows.mapInArrow(add_up, CELLS), shape)
+
+
+def sum_cells(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    """The array of one ``shape`` in which each flat ``cell`` holds the sum of its ``value``s."""
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)
     total.put(cells["cell"].to_numpy(), cells["value"].to_numpy())

@@ -6,12 +6,36 @@ algorithm takes each word out of its class and puts it where that likelihood gai
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 # Two classes are fixed: the end of a text, and words that have no class of their own.
 END, RARE = 0, 1
 N_FIXED = 2
 
+WORDS_AT_ONCE = 64
+
+
+class Neighbours(NamedTuple):
+    """How often (``n``) some ``words`` have each kind of neighbour, sorted by word.
+
+    A kind is the class of a preceding word, or the number of classes plus that of a following one.
+    """
+
+    words: np.ndarray
+    kinds: np.ndarray
+    n: np.ndarray
+
+    def class_bigrams(self, classes: np.ndarray, n_classes: int) -> np.ndarray:
+        """These words' share of the class bigrams, but for those between two fixed classes."""
+        cells = self.kinds * n_classes + classes[self.words]
+        sides = np.bincount(cells, self.n, 2 * n_classes**2)
+        ending, opening = sides.reshape(2, n_classes, n_classes)
+        ending[:, :N_FIXED] = opening.T[:, :N_FIXED]
+        ending[:N_FIXED, :N_FIXED] = 0
+        return ending
+
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """A class for each symbol of a square matrix of bigram counts.
@@ -44,16 +68,53 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return member.T @ bigrams @ member
 
 
-def neighbour_gains(counts: np.ndarray) -> np.ndarray:
-    """What one neighbour adds to a word's gain from joining each movable class.
+def log_likelihood(counts: np.ndarray) -> float:
+    """The part of a text's log likelihood that depends on the classes, from their bigram counts."""
+    cells, rows, columns = (_n_log_n(n).sum() for n in (counts, counts.sum(1), counts.sum(0)))
+    return float(cells - rows - columns)
+
+
+def exchange_together(
+    counts: np.ndarray, neighbours: Neighbours, classes: np.ndarray
+) -> np.ndarray:
+    """Each word's best class if it alone were exchanged, and its neighbours kept their classes.
 
-    For a word that is rare beside the classes, the exchange gain is a sum over its neighbours.
-    There is one row per class of a preceding word, then one per class of a following word.
+    ``counts`` are the class bigrams of the whole text, and ``classes`` the present ones of the
+    words in ``neighbours``. No word depends on another's choice, so any share of a vocabulary can
+    be exchanged anywhere. A tie goes to the first class.
     """
-    smoothed = counts + 1.0
-    precede = smoothed / smoothed.sum(axis=0)
-    follow = smoothed.T / smoothed.sum(axis=1)
-    return np.log(np.vstack([precede, follow]))[:, N_FIXED:]
+    starts = np.searchsorted(neighbours.words, np.arange(len(classes) + 1))
+    chosen = classes.copy()
+    for first in range(0, len(classes), WORDS_AT_ONCE):
+        last = min(first + WORDS_AT_ONCE, len(classes))
+        words, kinds, n = (column[starts[first] : starts[last]] for column in neighbours)
+        gains = _sparse_gains(counts, Neighbours(words - first, kinds, n), classes[first:last])
+        chosen[first:last] = N_FIXED + gains[:, N_FIXED:].argmax(axis=1)
+    return chosen
+
+
+def _sparse_gains(counts: np.ndarray, neighbours: Neighbours, classes: np.ndarray) -> np.ndarray:
+    """Like ``_gains``, for many words that are still in ``counts`` and have few neighbours."""
+    words, kinds, n = neighbours
+    sides, beside = np.divmod(kinds, len(counts))
+    tallies = np.zeros((2, len(classes), len(counts)))
+    tallies[sides, words, beside] = n
+    (precede, follow), is_own = tallies, np.eye(len(counts))[classes]
+
+    # A word leaves both the row and the column of its class.
+    cells, is_mate = np.vstack([counts, counts.T])[kinds], beside == classes[words]
+    cells[np.arange(len(n)), classes[words]] -= n
+    cells[is_mate] -= tallies[1 - sides[is_mate], words[is_mate]]
+    gains = np.add.reduceat(_rise(cells, n[:, None]), np.flatnonzero(np.diff(words, prepend=-1)))
+
+    own = counts.diagonal() - is_own * (precede + follow)
+    crossing = _rise(own, precede + follow) - _rise(own, precede) - _rise(own, follow)
+    totals = follow.sum(axis=1, keepdims=True)
+    return gains + crossing - 2 * _rise(counts.sum(axis=0) - is_own * totals, totals)
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
 
 
 def _add(

@@ -68,10 +68,10 @@ def tokenize(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES)
             slots = np.asarray(encoded.indices)[1:].tobytes()
             yield pa.record_batch(
                 {
-                    "doc_ids": _one_list(part["doc_id"]),
-                    "held_out": _one_list(part["held_out"]),
-                    "lengths": _one_list(tokens.value_lengths()),
-                    "words": pc.binary_join(_one_list(encoded.dictionary), " "),
+                    "doc_ids": one_list(part["doc_id"]),
+                    "held_out": one_list(part["held_out"]),
+                    "lengths": one_list(tokens.value_lengths()),
+                    "words": pc.binary_join(one_list(encoded.dictionary), " "),
                     "slots": pa.array([pa.compress(slots, "zstd", asbytes=True)]),
                 }
             )
@@ -98,5 +98,6 @@ def byte_strings(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
-def _one_list(values: pa.Array) -> pa.Array:
+def one_list(values: pa.Array | np.ndarray) -> pa.Array:
+    """A list column whose only row holds ``values``."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -1,36 +1,47 @@
 """Giving every word of a corpus a class.
 
-The commonest words are exchanged until they settle, on their bigram counts from the whole
-corpus; that matrix has a fixed size. All other words then make one exchange each, side by side
-on the cluster, judged by the classes of their neighbours; one outside the core counts as rare. The
-core is collected, so a word of over ``CORE_WORD_BYTES`` stays outside it however common it is.
+The classes are seeded by exchanging the commonest words one after another, on a matrix of their
+bigram counts that has a fixed size. Then all words, those included, are exchanged side by side on
+the cluster until the likelihood of the training text settles.
+
+In one sweep the shards of the vocabulary send their classes to the blocks of text. Each block
+counts, per word, the classes before and after it, so a word sends back at most two counts per
+class however often it occurs there. The shards add these up and choose their words' next classes.
 """
 
 from __future__ import annotations
 
+import itertools
+import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.batches import sum_arrays
+from nightrate.llm.batches import CELLS, sum_arrays, sum_cells
 from nightrate.llm.exchange import (
     END,
     N_FIXED,
     RARE,
-    class_bigrams,
+    Neighbours,
     exchange_classes,
-    neighbour_gains,
+    exchange_together,
+    log_likelihood,
 )
 from nightrate.llm.storage import stored
-from nightrate.llm.token_blocks import byte_strings, read_blocks
+from nightrate.llm.token_blocks import Block, one_list
+from nightrate.llm.word_shards import RoutedWords, packed, shard_words, unpacked, visit_blocks
+from nightrate.operators.columns import derive, project
+
+_LABELS = "shard int, labels array<int>"
+_BLOCK_TALLIES = "shard int, cells binary, counts binary"
+_TALLIES = "shard int, cells array<bigint>, counts array<double>"
 
-VOCABULARY = "word string, n bigint, word_class bigint"
-CORE_WORD_BYTES = 64
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -39,103 +50,169 @@ class Clustering:
 
     Attributes:
         n_classes: From 3 to 256, the two fixed ones included.
-        core_words: How many of the commonest words are exchanged repeatedly.
-        max_sweeps: The most exchanges of each of those.
+        core_words: How many of the commonest words seed the classes.
+        core_sweeps: The most exchanges of each of those while seeding.
         min_count: A word seen less often has too few neighbours to go by, and stays rare.
+        min_gain: The classes have settled once a sweep over all words lowers the perplexity of
+            the training text by less than this share.
+        shard_tokens: The vocabulary has one shard per this many tokens. It changes no result.
     """
 
     n_classes: int = 64
     core_words: int = 1500
-    max_sweeps: int = 8
+    core_sweeps: int = 8
     min_count: int = 5
+    min_gain: float = 0.01
+    shard_tokens: int = 1 << 21
 
     def __post_init__(self) -> None:
         if not N_FIXED < self.n_classes <= 256:
             raise ValueError("n_classes must be from 3 to 256")
+        if not 0 < self.min_gain < 1:
+            raise ValueError("min_gain must lie between 0 and 1")
 
 
 def classify_words(blocks: DataFrame, clustering: Clustering) -> DataFrame:
-    """Every ``word`` of the training documents, with its count ``n`` and its ``word_class``."""
-    counts = blocks.mapInArrow(_count_words, "word string, n bigint")
-    counts = counts.where(F.octet_length("word") <= CORE_WORD_BYTES)
-    counts = counts.groupBy("word").agg(F.sum("n").alias("n"))
-    core = counts.where(F.col("n") >= clustering.min_count).orderBy(F.desc("n"), "word")
-    core = core.limit(clustering.core_words).toArrow()
-    core_words = core["word"].combine_chunks()
-
-    bigrams = _core_bigrams(blocks, core_words)
-    classes = exchange_classes(bigrams, clustering.n_classes, clustering.max_sweeps)
-    gains = neighbour_gains(class_bigrams(bigrams, classes, clustering.n_classes))
-
-    contexts = blocks.mapInArrow(
-        lambda batches: _contexts(batches, core_words, classes), "word string, neighbours binary"
-    )
-    by_word = contexts.repartition("word").sortWithinPartitions("word")
-    others = by_word.mapInArrow(
-        lambda batches: _exchange_once(batches, gains, clustering.min_count), VOCABULARY
+    """Every ``word`` of the training documents, with its count ``n`` and its ``word_class``.
+
+    Words of any length are treated alike, and the classes do not depend on the partitioning.
+    """
+    shards = shard_words(blocks, clustering.min_count, clustering.shard_tokens)
+    classes = _settle(blocks, shards, _seed(blocks, shards, clustering), clustering)
+    labelled = derive(shards.join(classes, "shard", "left"), labels="coalesce(labels, array())")
+    entries = labelled.selectExpr("inline(arrays_zip(words, counts, labels)) AS (word, n, label)")
+    return stored(project(entries, "word", "n", word_class=f"bigint(coalesce(label, {RARE}))"))
+
+
+def _seed(blocks: DataFrame, shards: DataFrame, clustering: Clustering) -> DataFrame:
+    """The classes of the commonest words as labels; all others start out rare."""
+    routed = "posexplode(slice(arrays_zip(words, counts), 1, n_routed)) AS (place, entry)"
+    words = shards.selectExpr("shard", routed).selectExpr(
+        "shard", "place", "entry.counts AS n", "xxhash64(entry.words) AS tie_break"
     )
-    core = core.append_column("word_class", pa.array(classes[N_FIXED:]))
-    return stored(others.union(blocks.sparkSession.createDataFrame(core, VOCABULARY)))
+    core = words.orderBy(F.desc("n"), "tie_break").limit(clustering.core_words).toArrow()
+    size = N_FIXED + core.num_rows
+
+    def count(block: Block, routed: RoutedWords) -> pa.Table:
+        symbols = _labels_by_slot(block, routed)[block.slots[block.is_training]]
+        bigrams = np.roll(symbols, 1) * np.int64(size) + symbols
+        cells, counts = np.unique(bigrams, return_counts=True)
+        return pa.table({"cell": cells, "value": counts.astype(float)})
+
+    symbols = _label_core(shards, core, np.arange(N_FIXED, size))
+    bigrams = sum_cells(visit_blocks(blocks, shards, symbols, count, CELLS), (size, size))
+    classes = exchange_classes(bigrams, clustering.n_classes, clustering.core_sweeps)
+    return _label_core(shards, core, classes[N_FIXED:])
+
+
+def _label_core(shards: DataFrame, core: pa.Table, values: np.ndarray) -> DataFrame:
+    homes, places = core["shard"].to_numpy(), core["place"].to_numpy()
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            labels, is_own = np.full(row["n_routed"], RARE), homes == row["shard"]
+            labels[places[is_own]] = values[is_own]
+            yield _label_row(row["shard"], labels)
+
+    return stored(shards.select("shard", "n_routed").mapInArrow(label, _LABELS))
+
+
+def _settle(
+    blocks: DataFrame, shards: DataFrame, classes: DataFrame, clustering: Clustering
+) -> DataFrame:
+    """Sweeps from the seeded ``classes``. One that makes the text less likely is taken back."""
+    tokens = "aggregate(counts, 0L, (total, n) -> total + n)"
+    n_tokens, n_movable = shards.selectExpr(f"sum({tokens})", "sum(n_routed)").first()
+    if not n_movable:
+        return classes
+    enough = -math.log1p(-clustering.min_gain)
+
+    # The seeded classes leave most words rare, so the first sweep always counts.
+    classes = _move(*_tally(blocks, shards, classes, clustering.n_classes))
+    earlier, earlier_likelihood = classes, -math.inf
+    while True:
+        tallies, counts = _tally(blocks, shards, classes, clustering.n_classes)
+        likelihood = log_likelihood(counts) / n_tokens
+        log.info("The log likelihood of the classes is %.4f per token", likelihood)
+        if likelihood < earlier_likelihood + enough:
+            return classes if likelihood > earlier_likelihood else earlier
+        earlier, earlier_likelihood = classes, likelihood
+        classes = _move(tallies, counts)
+
+
+def _tally(
+    blocks: DataFrame, shards: DataFrame, classes: DataFrame, n_classes: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each shard's classes with the neighbours of its words, and the counts of class bigrams."""
+
+    def tally(block: Block, routed: RoutedWords) -> pa.Table:
+        return _tally_block(block, routed, n_classes)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for _, own, neighbours in _read_tallies(batches, n_classes):
+            yield neighbours.class_bigrams(own, n_classes)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, words in read_blocks(batches):
-        counts = np.bincount(block.slots[block.is_training], minlength=len(words))
-        yield pa.record_batch({"word": words, "n": counts})[1:].filter(counts[1:] > 0)
+    by_shard = visit_blocks(blocks, shards, classes, tally, _BLOCK_TALLIES).groupBy("shard")
+    tallies = stored(by_shard.applyInArrow(_add_up, _TALLIES).join(classes, "shard"))
+    return tallies, sum_arrays(tallies, count, (n_classes, n_classes))
 
 
-def _symbols(words: pa.Array, core_words: pa.Array) -> np.ndarray:
-    """For each slot of a dictionary, its row in the bigram matrix."""
-    symbols = pc.add(pc.index_in(words, core_words), N_FIXED).fill_null(RARE)
-    return np.append(END, symbols[1:])
+def _move(tallies: DataFrame, counts: np.ndarray) -> DataFrame:
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own, neighbours in _read_tallies(batches, len(counts)):
+            yield _label_row(shard, exchange_together(counts, neighbours, own))
 
+    return stored(tallies.mapInArrow(move, _LABELS))
 
-def _core_bigrams(blocks: DataFrame, core_words: pa.Array) -> np.ndarray:
-    size = N_FIXED + len(core_words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for block, words in read_blocks(batches):
-            symbols = _symbols(words, core_words)[block.slots[block.is_training]]
-            cells = np.roll(symbols, 1) * size + symbols
-            yield np.bincount(cells, minlength=size * size).reshape(size, size)
+def _tally_block(block: Block, routed: RoutedWords, n_classes: int) -> pa.Table:
+    """Per shard, the counts of ``cells`` that each stand for a word, a side and a class."""
+    width, slots = 2 * n_classes, block.slots[block.is_training]
+    by_slot = _labels_by_slot(block, routed).astype(np.uint8)
+    first_cells = np.full(len(by_slot), -1)
+    first_cells[routed.slots] = np.arange(len(routed.slots)) * width
 
-    return sum_arrays(blocks, count, (size, size))
+    sequence, own = by_slot[slots], first_cells[slots]
+    is_routed = own >= 0
+    own = own[is_routed].astype(np.min_scalar_type((len(routed.slots) + 1) * width))
+    before, after = np.roll(sequence, 1)[is_routed], np.roll(sequence, -1)[is_routed]
+    cells, counts = np.unique(np.append(own + before, own + n_classes + after), return_counts=True)
 
+    words, kinds = np.divmod(cells, width)
+    shards, sizes = np.unique(routed.shards[words], return_counts=True)
+    cells = packed(routed.places[words] * width + kinds, sizes)
+    return pa.table({"shard": shards, "cells": cells, "counts": packed(counts, sizes)})
 
-def _contexts(
-    batches: Iterator[pa.RecordBatch], core_words: pa.Array, classes: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Per block and word outside the core: the classes before and after each occurrence."""
-    for block, words in read_blocks(batches):
-        slots = block.slots[block.is_training]
-        sequence = classes[_symbols(words, core_words)].astype(np.uint8)[slots]
-        at = np.flatnonzero(sequence == RARE)
-        at = at[np.argsort(slots[at])]
-        found, counts = np.unique(slots[at], return_counts=True)
-        neighbours = byte_strings(np.stack([sequence[at - 1], sequence[at + 1]], 1), 2 * counts)
-        yield pa.record_batch({"word": words.take(found), "neighbours": neighbours})
-
-
-def _exchange_once(
-    batches: Iterator[pa.RecordBatch], gains: np.ndarray, min_count: int
+
+def _add_up(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The vocabulary, from contexts sorted by word. Only one word's tally outlives a batch."""
-    width = len(gains)
+    """One shard's tallies from all blocks, which stream past so that only their sum is held."""
+    cells, counts = np.zeros(0, np.int64), np.zeros(0)
+    for batch in batches:
+        merged = pa.array(np.append(cells, unpacked(batch["cells"]))).dictionary_encode()
+        counts = np.bincount(merged.indices, np.append(counts, unpacked(batch["counts"])))
+        cells = np.asarray(merged.dictionary)
+    order = np.argsort(cells)
+    columns = [pa.repeat(key[0], 1), one_list(cells[order]), one_list(counts[order])]
+    yield pa.record_batch(columns, names=["shard", "cells", "counts"])
 
-    def choose(words: pa.Array, tallies: np.ndarray) -> pa.RecordBatch:
-        n = tallies.sum(axis=1) // 2
-        best = np.where(n >= min_count, N_FIXED + (tallies @ gains).argmax(axis=1), RARE)
-        return pa.record_batch({"word": words, "n": n, "word_class": best})
 
-    words, tallies = pa.array([], pa.string()), np.zeros((0, width), np.int64)
+def _read_tallies(
+    batches: Iterator[pa.RecordBatch], n_classes: int
+) -> Iterator[tuple[int, np.ndarray, Neighbours]]:
     for batch in batches:
-        encoded = pa.concat_arrays([words, batch["word"].cast(pa.string())]).dictionary_encode()
-        rows = np.asarray(encoded.indices, np.int64)[len(words) :]
-        cells = np.repeat(rows * width, pc.binary_length(batch["neighbours"]))
-        cells += np.frombuffer(b"".join(np.asarray(batch["neighbours"])), np.uint8)
-        cells[1::2] += width // 2
-        found = np.bincount(cells, minlength=len(encoded.dictionary) * width).reshape(-1, width)
-        found[: len(words)] += tallies
-        yield choose(encoded.dictionary[:-1], found[:-1])
-        words, tallies = encoded.dictionary[-1:], found[-1:]
-    yield choose(words, tallies)
+        for shard, *lists in zip(*batch.select(["shard", "labels", "cells", "counts"]).columns):
+            classes, cells, counts = (np.asarray(one.values) for one in lists)
+            yield shard.as_py(), classes, Neighbours(*np.divmod(cells, 2 * n_classes), counts)
+
+
+def _labels_by_slot(block: Block, routed: RoutedWords) -> np.ndarray:
+    labels = np.full(block.slots.max() + 1, RARE, np.int32)
+    labels[0], labels[routed.slots] = END, routed.labels
+    return labels
+
+
+def _label_row(shard: int, labels: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array([shard], pa.int32()), one_list(labels.astype(np.int32))]
+    return pa.record_batch(columns, names=["shard", "labels"])

@@ -10,9 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightrate.llm.class_lm import fit_and_score, score_documents
-from nightrate.llm.exchange import END, N_FIXED, RARE, class_bigrams, exchange_classes
+from nightrate.llm.exchange import (
+    END,
+    N_FIXED,
+    RARE,
+    Neighbours,
+    class_bigrams,
+    exchange_classes,
+    exchange_together,
+)
 from nightrate.llm.jobs import language_model_scores
-from nightrate.llm.word_classes import Clustering
+from nightrate.llm.token_blocks import tokenize
+from nightrate.llm.word_classes import Clustering, classify_words
 from tests.builders import records_of
 from tests.compare import assert_rows
 from tests.llm.builders import cluttered, documents, numbered, split_words
@@ -44,24 +53,41 @@ def fitted(spark):
     # Small batches and blocks put the rows of one word on both sides of a border.
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rows = [(None, text) for text in TRAINING] + list(enumerate(HELD_OUT))
-    clustering = Clustering(n_classes=6, core_words=20)
+    clustering = Clustering(n_classes=6, core_words=20, shard_tokens=40_000)
     docs = cluttered(documents(session, rows))
     return fit_and_score(docs, F.col("doc_id") >= 0, 3, clustering, block_bytes=900)
 
 
-def test_no_single_exchange_can_improve_the_result():
-    bigrams = np.random.default_rng(0).poisson(2, (14, 14)).astype(float) ** 2
+def likelihood(bigrams: np.ndarray, classes: np.ndarray) -> float:
+    counts = class_bigrams(bigrams, classes, 5)
+    cells, rows, columns = (n[n > 0] for n in (counts, counts.sum(0), counts.sum(1)))
+    return cells @ np.log(cells) - rows @ np.log(rows) - columns @ np.log(columns)
 
-    def likelihood(classes: np.ndarray) -> float:
-        counts = class_bigrams(bigrams, classes, 5)
-        cells, rows, columns = (n[n > 0] for n in (counts, counts.sum(0), counts.sum(1)))
-        return cells @ np.log(cells) - rows @ np.log(rows) - columns @ np.log(columns)
 
+def test_no_single_exchange_can_improve_the_result():
+    bigrams = np.random.default_rng(0).poisson(2, (14, 14)).astype(float) ** 2
     found = exchange_classes(bigrams, 5, max_sweeps=50)
     for word in range(N_FIXED, 14):
         for other in range(N_FIXED, 5):
             moved = np.where(np.arange(14) == word, other, found)
-            assert likelihood(moved) <= likelihood(found) + 1e-9
+            assert likelihood(bigrams, moved) <= likelihood(bigrams, found) + 1e-9
+
+
+def test_words_exchanged_together_each_take_their_best_single_move():
+    pick, size = np.random.default_rng(1), 90
+    text = (pick.random(3000) ** 2 * size).astype(int)
+    text = text[text != np.roll(text, 1)]
+    bigrams = np.zeros((size, size))
+    np.add.at(bigrams, (np.roll(text, 1), text), 1)
+    classes = np.append([END, RARE], pick.integers(N_FIXED, 5, size - N_FIXED))
+
+    tallies = np.hstack([bigrams.T @ np.eye(5)[classes], bigrams @ np.eye(5)[classes]])[N_FIXED:]
+    neighbours = Neighbours(*tallies.nonzero(), tallies[tallies > 0])
+    counts = neighbours.class_bigrams(classes[N_FIXED:], 5)
+    chosen = exchange_together(counts, neighbours, classes[N_FIXED:])
+    for word, found in enumerate(chosen, N_FIXED):
+        moves = [np.where(np.arange(size) == word, other, classes) for other in range(N_FIXED, 5)]
+        assert found == N_FIXED + np.argmax([likelihood(bigrams, moved) for moved in moves])
 
 
 def test_words_inside_and_outside_the_core_find_their_kind(fitted):
@@ -72,6 +98,35 @@ def test_words_inside_and_outside_the_core_find_their_kind(fitted):
     assert sorted(map(list, classes)) == [[2], [3], [4], [5]]
 
 
+def test_classes_do_not_depend_on_blocks_or_shards(spark, fitted):
+    blocks = tokenize(numbered(spark, TRAINING).coalesce(1), F.lit(False))
+    found = classify_words(blocks, Clustering(n_classes=6, core_words=20))
+    assert_rows(found, fitted[0].vocabulary.collect())
+
+
+def test_sweeps_carry_the_classes_to_long_words_that_never_meet_the_core(spark):
+    def spelled(*words: str) -> str:
+        return " ".join(word + "_" * 80 for word in words)
+
+    # No core word ever stands beside adj1 or verb1, so the first sweep cannot tell them apart.
+    common = spelled(*KINDS * 30)
+    uncommon = spelled(*("det1", "adj", "noun1", "verb") * 10)
+    texts = [common, f"{spelled('det1', 'adj1', 'noun1', 'verb1')} {uncommon}"] * 6
+    blocks = tokenize(numbered(spark, texts), F.lit(False))
+    clustering = Clustering(n_classes=6, core_words=4, min_gain=1e-6, shard_tokens=400)
+    vocabulary = classify_words(blocks, clustering).collect()
+    classes = [{row.word_class for row in vocabulary if row.word.startswith(k)} for k in KINDS]
+    assert sorted(map(list, classes)) == [[2], [3], [4], [5]]
+
+
+def test_shards_with_only_rare_words_keep_their_counts(spark):
+    texts = ["often " * 5, "a b c d e f g h a"]
+    blocks = tokenize(numbered(spark, texts), F.lit(False))
+    found = classify_words(blocks, Clustering(n_classes=3, shard_tokens=4))
+    counts = Counter(" ".join(texts).split())
+    assert_rows(found, [(word, n, N_FIXED if n == 5 else RARE) for word, n in counts.items()])
+
+
 def test_scores_match_a_plain_loop(fitted):
     model, scored = fitted
     known = {row.word: (row.n, row.word_class) for row in model.vocabulary.collect()}
