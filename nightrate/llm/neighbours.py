@@ -1,8 +1,7 @@
 """Approximate nearest neighbours by multiprobe p-stable hashing.
 
-Rows are dealt into shards by id, and each shard is indexed on its own with the same hash
-functions, so a crowded bucket is spread over all shards. A block of queries probes each shard,
-merges the candidates of all tables, ranks them by exact distance and sends on only its best.
+Every vector is hashed once into a ``VectorIndex``. A query's probes lead it to the shards that hold
+its candidates; each merges those of all tables, ranks them by exact distance and sends on its best.
 
 Vectors are rows of ``vec_id`` and ``embedding``. Pass them through ``usable_vectors`` first.
 """
@@ -18,13 +17,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightrate.llm.corpus import IS_USABLE_VECTOR
-from nightrate.llm.pstable import BucketIndex, HashTables, Probing
+from nightrate.llm.pstable import HashTables, Probing
 from nightrate.llm.storage import stored
+from nightrate.llm.vector_index import (
+    FOUND,
+    SHARD_VALUES,
+    VectorIndex,
+    count_parts,
+    nearest_among,
+    sorted_vectors,
+)
 from nightrate.operators.columns import aggregate
 
-SHARD_VALUES = 1 << 22
 WIDENING = 1.15
 
 log = logging.getLogger(__name__)
@@ -97,7 +105,8 @@ def nearest_neighbours(
     vectors of its own length but the one with its id. If its probes turn up fewer than ``k``, it
     is searched by brute force instead. Without vectors or queries there are no rows.
     """
-    found = stored(_search(vectors, queries, k, probing, shard_values))
+    index = VectorIndex.build(vectors, probing, shard_values)
+    found = stored(_ranked(index.nearest_per_shard(queries, k), k))
     served = found.where(F.col("rank") == k).select("query_id")
     starved = queries.join(served, F.expr("vec_id = query_id"), "anti")
     if starved.isEmpty():
@@ -109,24 +118,10 @@ def nearest_neighbours(
 def exact_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, shard_values: int = SHARD_VALUES
 ) -> DataFrame:
-    """Like ``nearest_neighbours``, but by brute force: the yardstick for recall."""
-    return _search(vectors, queries, k, None, shard_values)
+    """Like ``nearest_neighbours``, but every block of queries meets every shard of vectors.
 
-
-def _probes_needed(tables: HashTables, query: list[float], near: list[list[float]]) -> np.ndarray:
-    """For each neighbour, how many probes it takes to reach it; infinite if none does."""
-    turn = {key: n for n, key in enumerate(tables.probes(np.array(query)).tolist(), 1)}
-    homes = tables.buckets(np.array(near)).T.tolist()
-    return np.array([min(turn.get(key, math.inf) for key in keys) for keys in homes])
-
-
-def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, probing: Probing | None, shard_values: int
-) -> DataFrame:
-    def n_parts(rows: DataFrame) -> int:
-        # A row's entries in the hash tables take about as much room as 64 components.
-        [n_values] = rows.selectExpr("coalesce(sum(size(embedding) + 64), 0)").first()
-        return n_values // shard_values + 1
+    This is the yardstick for recall.
+    """
 
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.selectExpr(
@@ -139,32 +134,26 @@ def _search(
         )
 
     def search(task: pa.Table) -> pa.Table:
-        return _search_shard(task, k, probing)
-
-    parts = {"shard": n_parts(vectors), "block": n_parts(queries)}
+        n_dims = task["n_dims"][0].as_py()
+        shard = sorted_vectors(task.filter(pc.invert(task["is_query"])), n_dims)
+        block = sorted_vectors(task.filter(task["is_query"]), n_dims)
+        found = [nearest_among(*query, *shard, k) for query in zip(*block)]
+        return pa.Table.from_batches(found, schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(FOUND))
+    sides = {"shard": vectors, "block": queries}
+    parts = {side: count_parts(rows, shard_values) for side, rows in sides.items()}
     dealt = deal(vectors, "shard", "block").unionByName(deal(queries, "block", "shard"))
-    best = dealt.groupBy("n_dims", "shard", "block").applyInArrow(
-        search, "query_id bigint, vec_id bigint, score double"
-    )
+    return _ranked(dealt.groupBy("n_dims", "shard", "block").applyInArrow(search, FOUND), k)
+
+
+def _probes_needed(tables: HashTables, query: list[float], near: list[list[float]]) -> np.ndarray:
+    """For each neighbour, how many probes it takes to reach it; infinite if none does."""
+    turn = {key: n for n, key in enumerate(tables.probes(np.array(query)).tolist(), 1)}
+    homes = tables.buckets(np.array(near)).T.tolist()
+    return np.array([min(turn.get(key, math.inf) for key in keys) for keys in homes])
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _search_shard(task: pa.Table, k: int, probing: Probing | None) -> pa.Table:
-    def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.sort_by("vec_id")
-        values = pc.list_flatten(rows["embedding"]).to_numpy()
-        return rows["vec_id"].to_numpy(), values.reshape(-1, task["n_dims"][0].as_py())
-
-    ids, vectors = unpack(task.filter(pc.invert(task["is_query"])))
-    index = BucketIndex(probing, vectors) if probing and len(ids) else None
-    found = {"query_id": [ids[:0]], "vec_id": [ids[:0]], "score": [np.zeros(0)]}
-    for query_id, query in zip(*unpack(task.filter(task["is_query"]))):
-        rows = index.candidates(query) if index else np.arange(len(ids))
-        rows = rows[ids[rows] != query_id]
-        distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        nearest = np.argsort(distances, kind="stable")[:k]
-        found["query_id"].append(np.full(len(nearest), query_id))
-        found["vec_id"].append(ids[rows[nearest]])
-        found["score"].append(distances[nearest])
-    return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

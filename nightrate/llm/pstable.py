@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations, product
+from typing import NamedTuple
 
 import numpy as np
 
@@ -70,24 +71,27 @@ class HashTables:
         return own[tables] + self._key_changes[tables, steps]
 
 
-class BucketIndex:
-    """Some vectors, sorted by their bucket in every table."""
+class Buckets(NamedTuple):
+    """The positions of some vectors, bucket after bucket, and where each bucket ``starts``."""
 
-    def __init__(self, probing: Probing, vectors: np.ndarray):
-        self._tables = HashTables(probing, vectors.shape[1])
-        keys = self._tables.buckets(vectors).ravel()
-        order = np.argsort(keys)
-        self._keys, self._rows, self._n_rows = keys[order], order % len(vectors), len(vectors)
+    starts: np.ndarray
+    members: np.ndarray
 
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """The positions of the vectors in any probed bucket, each once and in order."""
-        keys = np.sort(self._tables.probes(query))
-        starts = np.searchsorted(self._keys, keys, "left")
-        sizes = np.searchsorted(self._keys, keys, "right") - starts
+    @classmethod
+    def of(cls, tables: HashTables, vectors: np.ndarray) -> tuple[np.ndarray, Buckets]:
+        """The keys of the buckets that ``vectors`` fill in all tables, and those buckets."""
+        keys = tables.buckets(vectors).ravel()
+        order = np.argsort(keys, kind="stable")
+        filled, starts = np.unique(keys[order], return_index=True)
+        starts, members = np.append(starts, len(keys)), order % len(vectors)
+        return filled, cls(starts.astype(np.int32), members.astype(np.int32))
+
+    def merged(self, numbers: np.ndarray) -> np.ndarray:
+        """The positions of the vectors in any of the numbered buckets, each once and in order."""
+        starts = self.starts[numbers]
+        sizes = self.starts[numbers + 1] - starts
         entries = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        found = np.zeros(self._n_rows, bool)
-        found[self._rows[entries]] = True
-        return np.flatnonzero(found)
+        return np.flatnonzero(np.bincount(self.members[entries]))
 
 
 def _slots(positions: np.ndarray) -> np.ndarray:

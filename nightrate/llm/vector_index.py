@@ -1,0 +1,145 @@
+"""A stored index of p-stable hash tables, which any number of searches can probe.
+
+Vectors are dealt into shards by id and hashed once, so a crowded bucket is spread over all shards.
+A directory says which shards hold each bucket. Probes are joined to it, and a query then visits
+only the shards in which it has candidates. A search moves each shard once, however many queries
+there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightrate.llm.batches import limit_batches
+from nightrate.llm.pstable import Buckets, HashTables, Probing
+from nightrate.llm.storage import stored
+from nightrate.llm.token_blocks import one_list
+from nightrate.operators.columns import aggregate, derive, project
+from nightrate.operators.joins import Measured, measure, tiled_join
+from nightrate.runtime import materialize
+
+SHARD_VALUES = 1 << 21
+QUERIES_AT_ONCE = 64
+
+FOUND = "query_id bigint, vec_id bigint, score double"
+_PROBES = "query_id bigint, n_dims int, buckets array<bigint>"
+_SHARDS = """
+    shard bigint, ids array<bigint>, components array<double>,
+    keys array<bigint>, starts array<int>, members array<int>
+"""
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """Every one of some vectors, in all the tables that ``probing`` describes.
+
+    Attributes:
+        n_shards: Into how many shards the vectors of each length are dealt.
+        shards: One row per shard, with its vectors in order of id and their buckets.
+        directory: Each ``bucket`` that a ``shard`` holds, and its ``bucket_no`` there.
+    """
+
+    probing: Probing
+    n_shards: int
+    shards: DataFrame
+    directory: Measured
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, probing: Probing, shard_values: int = SHARD_VALUES
+    ) -> VectorIndex:
+        """The index of rows of ``vec_id`` and ``embedding`` that passed ``usable_vectors``."""
+
+        def index(rows: pa.Table) -> pa.Table:
+            ids, points = sorted_vectors(rows, len(rows["embedding"][0]))
+            keys, buckets = Buckets.of(HashTables(probing, points.shape[1]), points)
+            lists = {"ids": ids, "components": points.ravel(), "keys": keys, **buckets._asdict()}
+            columns = {name: one_list(values) for name, values in lists.items()}
+            return pa.table({"shard": rows["shard"][:1], **columns})
+
+        n_shards = count_parts(vectors, shard_values)
+        shard = f"size(embedding) * {n_shards}L + pmod(xxhash64(vec_id), {n_shards})"
+        dealt = project(vectors, "vec_id", "embedding", shard=shard).groupBy("shard")
+        shards = stored(dealt.applyInArrow(index, _SHARDS), materialize)
+        directory = shards.selectExpr("shard", "posexplode(keys) AS (bucket_no, bucket)")
+        return cls(probing, n_shards, shards, measure(directory))
+
+    def visits(self, queries: DataFrame) -> DataFrame:
+        """Per ``query_id`` and ``shard`` in which it has candidates, the ``bucket_nos`` it hits."""
+        probing = self.probing
+
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tables = cache(lambda n_dims: HashTables(probing, n_dims))
+            for batch in batches:
+                for first in range(0, batch.num_rows, QUERIES_AT_ONCE):
+                    ids, embeddings = batch.slice(first, QUERIES_AT_ONCE).columns
+                    keys = [tables(len(one)).probes(np.asarray(one.values)) for one in embeddings]
+                    n_dims = embeddings.value_lengths()
+                    yield pa.record_batch({"query_id": ids, "n_dims": n_dims, "buckets": keys})
+
+        probes = queries.select("vec_id", "embedding").mapInArrow(probe, _PROBES)
+        probes = project(probes, "query_id", "n_dims", bucket="explode(buckets)")
+        hits = tiled_join(probes, self.directory, "bucket", f"shard div {self.n_shards} = n_dims")
+        return aggregate(hits, "query_id", "shard", bucket_nos="collect_list(bucket_no)")
+
+    def nearest_per_shard(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` nearest candidates in each shard that it visits, by exact distance."""
+
+        def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for row in batch.to_struct_array():
+                    if not row["is_visit"].as_py():
+                        ids, components, *tables = (
+                            np.asarray(row[name].values)
+                            for name in ("ids", "components", *Buckets._fields)
+                        )
+                        points, buckets = components.reshape(len(ids), -1), Buckets(*tables)
+                        continue
+                    rows = buckets.merged(np.asarray(row["bucket_nos"].values))
+                    query = row["query_id"].as_py(), np.asarray(row["embedding"].values)
+                    found.append(nearest_among(*query, ids[rows], points[rows], k))
+                if found:
+                    yield pa.concat_batches(found)
+
+        limit_batches(queries.sparkSession)
+        asking = project(queries, "embedding", query_id="vec_id", is_visit="true")
+        visits = self.visits(queries).join(asking, "query_id")
+        shards = derive(self.shards.drop("keys"), is_visit="false")
+        both = shards.unionByName(visits, allowMissingColumns=True)
+        # A task holds one shard, and that shard's visits stream past it.
+        by_shard = both.repartitionById(self.n_shards, F.expr(f"int(shard % {self.n_shards})"))
+        return by_shard.sortWithinPartitions("shard", "is_visit").mapInArrow(rerank, FOUND)
+
+
+def count_parts(vectors: DataFrame, part_values: int) -> int:
+    """Into how many parts ``vectors`` must be dealt for each to hold about ``part_values``."""
+    # A row's entries in the hash tables take about as much room as 64 components.
+    [n_values] = vectors.selectExpr("coalesce(sum(size(embedding) + 64), 0)").first()
+    return n_values // part_values + 1
+
+
+def sorted_vectors(rows: pa.Table, n_dims: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``rows`` in ascending order, and their embeddings as a matrix."""
+    rows = rows.sort_by("vec_id")
+    values = pc.list_flatten(rows["embedding"]).to_numpy()
+    return rows["vec_id"].to_numpy(), values.reshape(-1, n_dims)
+
+
+def nearest_among(
+    query_id: int, query: np.ndarray, ids: np.ndarray, points: np.ndarray, k: int
+) -> pa.RecordBatch:
+    """The ``k`` of ``points`` that are nearest to a query, but for its own; ties to the first."""
+    others = np.flatnonzero(ids != query_id)
+    distances = np.sqrt(np.square(points - query).sum(axis=1))
+    nearest = others[np.argsort(distances[others], kind="stable")[:k]]
+    columns = [np.full(len(nearest), query_id), ids[nearest], distances[nearest]]
+    return pa.record_batch(columns, names=["query_id", "vec_id", "score"])

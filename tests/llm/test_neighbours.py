@@ -7,7 +7,8 @@ import pytest
 
 from nightrate.llm import neighbours
 from nightrate.llm.jobs import embedding_neighbours
-from nightrate.llm.pstable import BucketIndex, HashTables, Probing
+from nightrate.llm.pstable import Buckets, HashTables, Probing
+from nightrate.llm.vector_index import VectorIndex
 from tests.builders import frame, records_of
 from tests.compare import assert_rows
 from tests.llm.builders import cluttered
@@ -55,10 +56,36 @@ def test_clustered_vectors_are_found_among_few_candidates_in_any_sharding(spark)
     probing = neighbours.tune_probing(vectors, queries, n_samples=30)
     found = neighbours.nearest_neighbours(vectors, queries, probing).collect()
     assert recall(found, expected) >= 0.9
-    assert len(BucketIndex(probing, points).candidates(points[0])) < 200
+    tables = HashTables(probing, 24)
+    keys, buckets = Buckets.of(tables, points)
+    assert len(buckets.merged(np.flatnonzero(np.isin(keys, tables.probes(points[0]))))) < 200
     assert_rows(neighbours.nearest_neighbours(vectors, queries, probing, 10, 16_000), found)
 
 
+def test_a_query_visits_only_the_shards_of_its_candidates_and_meets_them_all(either_spark):
+    random = np.random.default_rng(2)
+    points = 100 * random.normal(size=(100, 8)).repeat(3, 0) + random.normal(0, 0.1, (300, 8))
+    points[200:] = points[200]
+    probing = Probing(width=2, n_probes=40, n_tables=4, n_directions=6)
+    vectors = vectors_of(either_spark, enumerate(points.tolist()))
+    index = VectorIndex.build(vectors, probing, shard_values=3000)
+    queries = vectors.where("vec_id % 10 = 0")
+
+    tables = HashTables(probing, 8)
+    homes = tables.buckets(points)
+    expected = [
+        (query, other)
+        for query in range(0, 300, 10)
+        for other in np.flatnonzero(np.isin(homes, tables.probes(points[query])).any(0)).tolist()
+        if other != query
+    ]
+    assert_rows(index.nearest_per_shard(queries, k=300).drop("score"), expected)
+
+    n_visits = dict(index.visits(queries).groupBy("query_id").count().collect())
+    assert n_visits[200] == index.n_shards == 8
+    assert max(n for query, n in n_visits.items() if query < 200) <= 3
+
+
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (7, [1.0, 1.0, 1.0])]
