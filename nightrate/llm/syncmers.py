@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from nightrate.llm.corpus import or_empty
@@ -136,18 +136,28 @@ def fingerprint_documents(
 
 
 def compare_fingerprints(
-    rows: DataFrame, others: Sequence[str], syncmers: Syncmers = Syncmers()
+    rows: DataFrame,
+    others: Sequence[str],
+    syncmers: Syncmers = Syncmers(),
+    order: WindowSpec | None = None,
 ) -> DataFrame:
     """``rows`` with ``text`` and the ``others`` replaced by fingerprints and likenesses.
 
     Beside the ``fingerprint`` of ``text``, each other column gives ``<name>_fingerprint`` and
-    ``near_<name>``. Null texts are empty, and nothing is shuffled.
+    ``near_<name>``. Null texts are empty. Nothing is shuffled unless there is an ``order``: then
+    ``near_next`` is the likeness to the next row's text, whose anchors are passed along instead of
+    being found twice. It is null in the last row of each of the window's partitions.
     """
-    anchored = rows.withColumns({name: syncmers.anchors(name) for name in ("text", *others)})
-    results = {"fingerprint": to_fingerprint("text")}
-    results |= {f"{name}_fingerprint": to_fingerprint(name) for name in others}
-    results |= {f"near_{name}": likeness(F.col("text"), F.col(name)) for name in others}
-    return anchored.withColumns(results).drop("text", *others)
+    anchors = {name: f"_{name}_anchors" for name in ("text", *others)}
+    anchored = rows.withColumns({anchors[name]: syncmers.anchors(name) for name in anchors})
+    own, following = F.col(anchors["text"]), "_following_row_anchors"
+    results = {"fingerprint": to_fingerprint(own)}
+    results |= {f"{name}_fingerprint": to_fingerprint(anchors[name]) for name in others}
+    results |= {f"near_{name}": likeness(own, F.col(anchors[name])) for name in others}
+    if order is not None:
+        anchored = anchored.withColumn(following, F.lead(own).over(order))
+        results["near_next"] = F.when(F.isnotnull(following), likeness(own, F.col(following)))
+    return anchored.withColumns(results).drop(*anchors, *anchors.values(), following)
 
 
 def _unique_matches(left: Column | str, right: Column | str) -> Column:

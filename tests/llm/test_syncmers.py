@@ -4,6 +4,7 @@ import re
 import struct
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -104,3 +105,14 @@ def test_other_texts_of_a_row_are_fingerprinted_and_held_against_its_own(spark):
     assert_no_python(found)
     sameness = found.selectExpr("n", "fingerprint = other_fingerprint", "near_other")
     assert_rows(sameness, [(0, True, 1.0), (1, False, 0.0)])
+
+
+def test_each_text_is_held_against_the_next_one_in_its_group(spark):
+    own, other = prose("own", 400), prose(1, 400)
+    texts = [(0, 0, own), (1, 0, own), (2, 0, other), (3, 1, None), (4, 1, "")]
+    rows = frame(spark, "n int, part int, text string", texts)
+    found = compare_fingerprints(rows, [], order=Window.partitionBy("part").orderBy("n"))
+    assert_no_python(found)
+    assert found.columns == ["n", "part", "fingerprint", "near_next"]
+    expected = [(0, 1.0), (1, 0.0), (2, None), (3, 1.0), (4, None)]
+    assert_rows(found.select("n", "near_next"), expected)
