@@ -35,7 +35,7 @@ from nightrate.llm.exchange import (
 from nightrate.llm.storage import stored
 from nightrate.llm.token_blocks import Block, one_list
 from nightrate.llm.word_shards import RoutedWords, packed, shard_words, unpacked, visit_blocks
-from nightrate.operators.columns import derive, project
+from nightrate.operators.columns import aggregate, derive, project
 
 _LABELS = "shard int, labels array<int>"
 _BLOCK_TALLIES = "shard int, cells binary, counts binary"
@@ -100,7 +100,9 @@ def _seed(blocks: DataFrame, shards: DataFrame, clustering: Clustering) -> DataF
         return pa.table({"cell": cells, "value": counts.astype(float)})
 
     symbols = _label_core(shards, core, np.arange(N_FIXED, size))
-    bigrams = sum_cells(visit_blocks(blocks, shards, symbols, count, CELLS), (size, size))
+    partial = visit_blocks(blocks, shards, symbols, count, CELLS)
+    # Storing the sums releases the shuffled blocks before the sweeps begin.
+    bigrams = sum_cells(stored(aggregate(partial, "cell", value="sum(value)")), (size, size))
     classes = exchange_classes(bigrams, clustering.n_classes, clustering.core_sweeps)
     return _label_core(shards, core, classes[N_FIXED:])
 
