@@ -82,12 +82,14 @@ class Scanner:
     """What counts as a secret.
 
     A candidate that a pattern of ``allow_list`` matches in full is not judged by its entropy.
-    The list never suppresses what a rule finds.
+    The list never suppresses what a rule finds. A rule's span is its group, which is the credential
+    alone, or with ``whole_matches`` all that it matched, such as the name before a password.
     """
 
     rules: tuple[Rule, ...] = RULES
     classes: tuple[CharacterClass, ...] = CHARACTER_CLASSES
     allow_list: tuple[str, ...] = ALLOW_LIST
+    whole_matches: bool = False
 
     def scan(self, text: str) -> list[tuple[str, int, int]]:
         """The kind, start and end of each secret: by start, then in the order declared.
@@ -95,7 +97,7 @@ class Scanner:
         Rules may overlap each other. Entropy adds only spans that are not yet wholly covered.
         """
         found = [
-            (rule.kind, *match.span(rule.group))
+            (rule.kind, *match.span(0 if self.whole_matches else rule.group))
             for rule in self.rules
             for match in re.finditer(rule.pattern, text)
             if len(match[rule.group]) >= rule.min_length
