@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -89,6 +90,52 @@ def test_partitions_checkpoints_and_lost_caches_change_no_tree(
         assert np.array_equal(getattr(scattered, name), expected), name
 
 
+@pytest.mark.parametrize("depth", [3, 9])
+def test_near_copies_are_tallied_as_one_and_change_no_tree(spark, monkeypatch, depth):
+    features = FEATURES.repeat(2, axis=0)
+    features[:, 0] = np.arange(len(features)) % 2
+    copies = matrix(spark, features, LABELS.repeat(2) + 15 * features[:, 0])
+    assert copies.binned.blocks.mapPartitions(tallies.joined).first().bins.shape[1] == len(LABELS)
+
+    one = Fit(replace(METHOD, depth=depth), tuple(range(len(NAMES))), fold=1)
+    [(_, merged)] = boost(copies, [one], n_folds=3)
+    monkeypatch.setattr(tallies, "MOST_PARTING_SPLITS", 0)
+    [(_, apart)] = boost(copies, [one], n_folds=3)
+    assert merged.trees.importances(len(NAMES))[0] > 0
+    assert merged.errors == apart.errors
+    for name, expected in vars(apart.trees).items():
+        assert np.array_equal(getattr(merged.trees, name), expected), name
+
+
+@pytest.mark.parametrize("largest", [2**10, 2**27])
+def test_histograms_are_exact_however_large_the_residuals(largest):
+    random, n_rows = np.random.default_rng(2), tallies.TALLIED_ROWS + 900
+    bins = random.integers(0, 4, (2, n_rows), np.uint8)
+    labels = random.integers(-largest, largest, n_rows).astype(float)
+    blocks = (
+        tallies.Block(bins=bins[:, at], labels=labels[at], fold_hashes=at)
+        for at in np.array_split(np.arange(n_rows), 9)
+    )
+    batch = [np.array([[test]], boosting._TEST) for test in [(0, 2, 3), (1, 1, 2)]]
+    order = tallies.Order(
+        fold=boosting.NO_FOLD, n_folds=1, added=[], n_unscored=0, growing=[batch], complete=None
+    )
+    runs = [(one, {0: one.labels}) for one in tallies.joined(blocks)]
+    [(_, tally)] = tallies.tally_blocks(runs, {0: order})
+    sides = (np.ones(n_rows), np.isin(bins[1], [1, 2]))
+    expected = [[[np.bincount(bins[0] >= 2, side * one) for side in sides]] for one in (1, labels)]
+    assert len(runs) == 2 and np.array_equal(tally.histograms[0], expected)
+
+
+def test_many_fits_share_fewer_partitions_and_change_no_tree(train, trees):
+    scattered = replace(train, rows=train.rows.repartition(5))
+    alike = dict.fromkeys(range(4), 1)
+    with closing(boosting._Residuals(scattered, alike, alike)) as residuals:
+        assert (residuals._n_parts, residuals._n_groups) == (2, 4)
+    fits = [Fit(replace(METHOD, seed=METHOD.seed + n), tuple(range(len(NAMES)))) for n in alike]
+    assert np.array_equal(dict(boost(scattered, fits))[fits[0]].trees.values, trees.values)
+
+
 def test_no_row_meets_a_model_that_was_fitted_on_its_id(spark, train):
     folds = in_row_order(train.rows.selectExpr("n", f"{fold_number('id', 3)} AS fold"), "fold")
     poisoned = matrix(spark, FEATURES, np.where(folds == 1, LABELS.max(), LABELS))
