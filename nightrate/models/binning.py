@@ -41,15 +41,16 @@ class Binned:
     """Cached ``blocks`` of rows whose labels count in ``unit``, and all their possible ``splits``.
 
     The first split sends every row left; it stands in where no other is of use. The rows of an id
-    lie side by side.
+    lie side by side. Each position's bin numbers are below its entry in ``n_bins``.
     """
 
     blocks: RDD
     splits: np.ndarray
     unit: float
+    n_bins: tuple[int, ...]
 
 
-def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
+def bin_rows(rows: DataFrame, layout: Layout, n_bins: int = N_BINS) -> Binned:
     """Cut numbers between the quantiles of their distinct values, and give each category a bin.
 
     Every position of the layout weighs the same, and within one a category weighs as much as the
@@ -58,7 +59,7 @@ def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
     shared = {layout.positions[slot] for slot in layout.indicators}
     cells = rows.selectExpr("posexplode(array_append(features, abs(label))) AS (position, value)")
     values = aggregate(cells, "position", "value", n_rows="count(*)")
-    shares = ", ".join(literal(step / N_BINS) for step in range(N_BINS + 1))
+    shares = ", ".join(literal(step / n_bins) for step in range(n_bins + 1))
     summaries = aggregate(
         derive(values, category=f"IF({one_of('position', sorted(shared))}, value, NULL)"),
         "position",
@@ -93,7 +94,7 @@ def bin_rows(rows: DataFrame, layout: Layout) -> Binned:
     labelled = project(ordered, "features", "label", fold_hash=fold_hash("id"))
     packed = labelled.mapInArrow(partial(tallies.pack, edges=edges, unit=unit), tallies.PACKED)
     blocks = packed.rdd.map(tallies.unpack).persist(StorageLevel.MEMORY_AND_DISK)
-    return Binned(blocks, np.array(splits, SPLIT), unit)
+    return Binned(blocks, np.array(splits, SPLIT), unit, tuple(len(own) + 1 for own in edges))
 
 
 def _cuts_between(quantiles: list[float]) -> list[float]:

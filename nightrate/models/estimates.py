@@ -1,4 +1,4 @@
-"""Applying boosted trees to the ``features`` column of a DataFrame, a batch of rows at a time."""
+"""Applying trees to the ``features`` column of a DataFrame, a batch of rows at a time."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightrate.models.deep_trees import DeepTrees
 from nightrate.models.layout import Layout
 from nightrate.models.matrix import Matrix
 from nightrate.models.trees import FeatureRows, Trees
 from nightrate.operators.columns import aggregate
 
 
-def routed(models: Sequence[Trees | None], layout: Layout, choice: str = "0") -> Column:
+def routed(models: Sequence[Trees | DeepTrees | None], layout: Layout, choice: str = "0") -> Column:
     """Each row's estimate by the one of ``models`` whose index the expression ``choice`` gives.
 
     It is null where that model is missing.

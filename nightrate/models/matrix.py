@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from nightrate.models.binning import Binned, bin_rows
+from nightrate.models.binning import N_BINS, Binned, bin_rows
 from nightrate.models.layout import VECTOR, Layout
 from nightrate.operators.columns import aggregate, project
 from nightrate.operators.splitting import fold_number
@@ -32,6 +33,8 @@ class Matrix:
     rows: DataFrame
     layout: Layout
     n_rows: int
+    _binned: dict[int, Binned] = field(default_factory=dict, init=False, compare=False)
+    _binning: threading.Lock = field(default_factory=threading.Lock, init=False, compare=False)
 
     @classmethod
     def store(cls, rows: DataFrame, layout: Layout, key: Sequence[str]) -> Matrix:
@@ -57,10 +60,17 @@ class Matrix:
         totals = vectors.select(summary.alias("of"), F.stddev_pop("label").alias("label_std"))
         return totals.select("of.*", "label_std").first()
 
-    @cached_property
+    @property
     def binned(self) -> Binned:
-        """The rows as bin numbers, which are made once for all boosted fits."""
-        return bin_rows(self.rows, self.layout)
+        """The rows as the bin numbers of boosted fits."""
+        return self.in_bins(N_BINS)
+
+    def in_bins(self, n_bins: int) -> Binned:
+        """The rows as bin numbers, which are made once for all fits, even concurrent ones."""
+        with self._binning:
+            if n_bins not in self._binned:
+                self._binned[n_bins] = bin_rows(self.rows, self.layout, n_bins)
+        return self._binned[n_bins]
 
     def folds(self, n_folds: int) -> list[tuple[Matrix, Matrix]]:
         """For each fold, the rows outside it and the rows inside it."""

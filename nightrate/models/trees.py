@@ -110,6 +110,8 @@ class FeatureRows:
     def __init__(self, arrays: pa.Array, positions: tuple[int, ...], indicators: frozenset[int]):
         self.positions, self._indicators = positions, indicators
         self._columns = np.asarray(arrays.flatten()).reshape(-1, max(positions) + 1).T.copy()
+        self._firsts = np.array(positions) * len(self)
+        self._is_indicator = np.isin(np.arange(len(positions)), list(indicators))
 
     def __len__(self) -> int:
         return self._columns.shape[1]
@@ -118,6 +120,11 @@ class FeatureRows:
         stored = self._columns[self.positions[slot]]
         return stored == slot if slot in self._indicators else stored
 
+    def features(self, slots: np.ndarray) -> np.ndarray:
+        """For each row, the feature in its own entry of ``slots``."""
+        stored = self._columns.ravel()[self._firsts[slots] + np.arange(len(self))]
+        return np.where(self._is_indicator[slots], stored == slots, stored)
+
 
 def leaf_numbers(goes_right: np.ndarray) -> np.ndarray:
     """The leaf of each row, from an array whose last two axes are the levels and the rows."""
