@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from nightrate.functions.parsing import flag, is_date, money
-from nightrate.functions.sql import record
 from nightrate.operators.columns import aggregate, derive, project, require_columns, union_all
-from nightrate.operators.deduplication import greatest_per_key
+from nightrate.operators.deduplication import (
+    greatest_per_day,
+    greatest_per_key,
+    pack_days,
+    unpack_days,
+)
 from nightrate.operators.joins import lookup_join, measure
 from nightrate.operators.ordering import with_previous
 from nightrate.plans.calendar.transforms import nights
@@ -80,34 +84,38 @@ class LatestCalendar:
         """Insert new nights, update those captured later, and set unreadable dates aside.
 
         The rows are scanned once and go in by ascending ``delivery``, an integer expression with
-        few values. Returns the tables of the quarters that they touched.
+        few values. The nights that a capture gives the same state are shuffled as one row. Returns
+        the tables of the quarters that they touched.
         """
         require_columns(calendar, CALENDAR, "A calendar to merge")
         night = f"IF({is_date('date')}, try_cast(date AS DATE), NULL)"
-        state = record(scraped_at="scraped_at", available=flag("available"), price=money("price"))
-        parsed = project(
-            calendar,
+        dated = derive(calendar, night=night, delivery=f"int({delivery})")
+        placed = project(
+            dated,
             "listing_id",
-            date=night,
-            state=state,
-            undated=f"IF({night} IS NULL, struct({', '.join(CALENDAR)}), NULL)",
-            quarter=f"coalesce(year({night}) * 10 + quarter({night}), 0)",
-            delivery=f"int({delivery})",
+            *PRECEDENCE,
+            "night",
+            "delivery",
+            date="IF(night IS NULL, date, NULL)",
+            quarter="coalesce(year(night) * 10 + quarter(night), 0)",
         )
-        groups = ("quarter", "delivery")
-        winners = aggregate(parsed, *groups, *KEY, "undated", state="max(state)", n_rows="count(*)")
+        packed = materialize_columns(pack_days(placed, "night", n_rows="count(*)"))
+        self.quarantine.upsert(packed.where("quarter = 0").select(*CALENDAR, "n_rows"))
+
+        groups, raw = ("quarter", "delivery"), packed.where("quarter > 0").drop("date", "n_rows")
+        read = derive(raw, available=flag("available"), price=money("price"))
+        winners = greatest_per_day(read, [*groups, "listing_id"], PRECEDENCE)
         winners = materialize_columns(winners, partition_by=groups)
-        self.quarantine.upsert(winners.where("quarter = 0").select("undated.*", "n_rows"))
 
         def merge_quarter(touched: tuple[int, list[int]]) -> Table:
             quarter, numbers = touched
             table = self._table(f"{quarter // 10:04d}q{quarter % 10}")
             for number in sorted(numbers):
                 rows = winners.where(f"quarter = {quarter} AND delivery = {number}")
-                table.upsert(rows.select(*KEY, "state.*").select(*_COLUMNS))
+                table.upsert(unpack_days(rows, "date").select(*_COLUMNS))
             return table
 
-        touched = aggregate(winners.where("quarter > 0"), "quarter", n="collect_set(delivery)")
+        touched = aggregate(winners, "quarter", n="collect_set(delivery)")
         return map_concurrently(self.workspace.spark, merge_quarter, touched.collect())
 
     def read(self) -> DataFrame:
