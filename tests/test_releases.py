@@ -20,7 +20,7 @@ from nightrate.plans.pricing.study import Study
 from nightrate.plans.pricing.tuning import TuningRecord
 from nightrate.sources.inputs import read_table
 from nightrate.sources.workspace import Workspace
-from tests.builders import MINIATURE, deliver, night, records_of
+from tests.builders import MINIATURE, deliver, night, records_of, table
 from tests.compare import assert_rows, assert_same_table, run_sql
 from tests.ridge import scores
 
@@ -71,6 +71,18 @@ def test_the_latest_captures_are_the_rows_that_a_merge_keeps(spark, small_data):
     assert_same_table(nights(latest, keep=["scraped_at"]).toArrow(), merged)
 
 
+def test_the_latest_captures_are_chosen_once_for_all_their_uses(spark, tmp_path):
+    kept = [night(1, "2016-01-04", "$10"), night(2, "0001-01-01", None)]
+    data = deliver(tmp_path, "calendar", [*kept, night(1, "2016-01-04", "$9"), night(2, "", "$1")])
+    settings = replace(MINIATURE, latest_captures=True)
+    inputs = Inputs(Workspace(spark), data, settings, table(spark, "restaurants", []))
+    whole, some = inputs.calendar, inputs.calendar_covering(spark.range(2))
+    assert_rows(whole, table(spark, "calendar", kept).collect())
+    assert_rows(some.select(whole.columns), table(spark, "calendar", kept[:1]).collect())
+    assert set(some.inputFiles()) == set(whole.inputFiles())
+    assert not any(data in path for path in whole.inputFiles())
+
+
 def test_the_better_version_goes_live_and_a_rerun_adds_none(spark, tiny_data, tmp_path):
     workspace = Workspace(spark, str(tmp_path))
     candidates, live = workspace.versions(releases.CANDIDATES), workspace.versions(PRICE_MODEL)
