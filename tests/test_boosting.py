@@ -94,7 +94,7 @@ def test_partitions_checkpoints_and_lost_caches_change_no_tree(
 def test_near_copies_are_tallied_as_one_and_change_no_tree(spark, monkeypatch, depth):
     features = FEATURES.repeat(2, axis=0)
     features[:, 0] = np.arange(len(features)) % 2
-    copies = matrix(spark, features, LABELS.repeat(2) + 15 * features[:, 0])
+    copies = matrix(spark, features, LABELS.repeat(2) + 60 * features[:, 0])
     assert copies.binned.blocks.mapPartitions(tallies.joined).first().bins.shape[1] == len(LABELS)
 
     one = Fit(replace(METHOD, depth=depth), tuple(range(len(NAMES))), fold=1)
