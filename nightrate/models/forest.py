@@ -24,8 +24,10 @@ from nightrate.settings import Forest
 # The most drawn rows of a branch that is grown in one task.
 BRANCH_ROWS = 400_000
 
-# The rows of this many trees are on disk at a time.
+# A forest has the rows of at most this many trees on disk at a time, and of no more trees than
+# draw this many rows together, though always of one.
 TREES_PER_SHUFFLE = 34
+ROWS_PER_SHUFFLE = 20_000_000
 
 MAX_DEPTH = 30
 
@@ -57,8 +59,9 @@ def grow_forest(method: Forest, train: Matrix, slots: Sequence[int]) -> DeepTree
             trees[tree] = _grafted(trees[tree], nodes, children)
             newest[tree] = children[grower.may_split(children)]
 
-    for first in range(0, method.n_trees, TREES_PER_SHUFFLE):
-        some = range(method.n_trees)[first : first + TREES_PER_SHUFFLE]
+    n_together = max(1, min(TREES_PER_SHUFFLE, ROWS_PER_SHUFFLE // train.n_rows))
+    for first in range(0, method.n_trees, n_together):
+        some = range(method.n_trees)[first : first + n_together]
         small = {tree: _located(trees[tree], waiting[tree]) for tree in some}
         for tree, branch in _grow_branches(binned.blocks, grower, small, method.seed):
             trees[tree] = _grafted(trees[tree], branch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -60,6 +61,18 @@ def test_every_node_takes_its_best_split_wherever_it_is_grown(train, monkeypatch
         assert sorted(steps["value"][np.isinf(steps["cut"])]) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize(("most_rows", "expected"), [(5_000, [2, 1]), (100, [1, 1, 1])])
+def test_fewer_trees_share_a_shuffle_when_they_have_many_rows(
+    train, monkeypatch, most_rows, expected
+):
+    together = fit(METHOD, train).model
+    monkeypatch.setattr(forest, "ROWS_PER_SHUFFLE", most_rows)
+    with mock.patch.object(forest, "_grow_branches", wraps=forest._grow_branches) as shuffle:
+        in_turns = fit(METHOD, train).model
+    assert [len(call.args[2]) for call in shuffle.call_args_list] == expected
+    assert [tree.tolist() for tree in in_turns.trees] == [tree.tolist() for tree in together.trees]
+
+
 def test_the_forest_finds_the_planted_signal_in_the_features_it_may_read(spark, train):
     regressor = fit(METHOD, train)
     assert regressor.score(matrix(spark, *planted(200, seed=2)))["r2"] > 0.95
