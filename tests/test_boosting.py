@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from contextlib import closing
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from nightrate.models import boosting, estimates, tallies
 from nightrate.models.boosting import Fit, boost
@@ -136,6 +138,13 @@ def test_many_fits_share_fewer_partitions_and_change_no_tree(train, trees):
     assert np.array_equal(dict(boost(scattered, fits))[fits[0]].trees.values, trees.values)
 
 
+def test_a_lone_fit_on_few_rows_shuffles_no_tallies(train, trees):
+    with mock.patch.object(RDD, "reduceByKey", side_effect=AssertionError("tallies were shuffled")):
+        scattered = fit(METHOD, replace(train, rows=train.rows.repartition(8))).model
+    for name, expected in vars(trees).items():
+        assert np.array_equal(getattr(scattered, name), expected), name
+
+
 def test_no_row_meets_a_model_that_was_fitted_on_its_id(spark, train):
     folds = in_row_order(train.rows.selectExpr("n", f"{fold_number('id', 3)} AS fold"), "fold")
     poisoned = matrix(spark, FEATURES, np.where(folds == 1, LABELS.max(), LABELS))
