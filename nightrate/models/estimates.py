@@ -36,6 +36,19 @@ def routed(models: Sequence[Trees | DeepTrees | None], layout: Layout, choice: s
     return estimate(F.expr(choice), "features")
 
 
+def side_by_side(models: Sequence[Trees | DeepTrees], layout: Layout) -> Column:
+    """Each row's array of the estimates of all ``models``, from one reading of its features."""
+    read = _reader(layout)
+
+    @F.arrow_udf("array<double>")
+    def estimate(features: pa.Array) -> pa.Array:
+        rows = read(features)
+        found = np.column_stack([trees.estimates(rows) for trees in models])
+        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, len(models)), found.ravel())
+
+    return estimate("features")
+
+
 def contributions(trees: Trees, layout: Layout) -> Column:
     """Each row's array of what every feature adds to the mean estimate, by slot."""
     read = _reader(layout)

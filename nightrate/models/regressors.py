@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.ml import Model
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from nightrate.functions.aggregates import regression_metrics
 from nightrate.models import estimates
@@ -18,7 +19,7 @@ from nightrate.models.forest import grow_forest
 from nightrate.models.layout import VECTOR, FeatureSubset, Layout
 from nightrate.models.matrix import Matrix
 from nightrate.models.trees import Trees
-from nightrate.operators.columns import derive, project
+from nightrate.operators.columns import aggregate, derive, project
 from nightrate.runtime import map_concurrently
 from nightrate.settings import Boosting, Forest, Ridge
 
@@ -110,6 +111,18 @@ def scores_of(predicted: DataFrame) -> Scores:
     return project(predicted, **regression_metrics("label", "prediction")).collect()[0].asDict()
 
 
+def score_each(regressors: Sequence[Regressor], matrix: Matrix) -> list[Scores]:
+    """The scores of each model on ``matrix``. Boosted models share one pass over the rows."""
+    models = [one.model for one in regressors]
+    if not (models and matrix.n_rows and all(isinstance(model, Trees) for model in models)):
+        return map_concurrently(matrix.rows.sparkSession, lambda one: one.score(matrix), regressors)
+    numbered = F.posexplode(estimates.side_by_side(models, matrix.layout))
+    predicted = matrix.rows.select("label", numbered.alias("model", "prediction"))
+    metrics = regression_metrics("label", "prediction")
+    totals = sorted(aggregate(predicted, "model", **metrics).collect())
+    return [{name: total[name] for name in metrics} for total in totals]
+
+
 def fit(method: Method, train: Matrix, features: Collection[str] | None = None) -> Regressor:
     """Fit on ``features``, by default all. Their order does not affect the model."""
     return fit_each(method, train, [features])[0]

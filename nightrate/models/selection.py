@@ -16,7 +16,7 @@ from nightrate.models import estimates
 from nightrate.models.boosting import Boosted, Fit, boost
 from nightrate.models.layout import Layout
 from nightrate.models.matrix import Matrix
-from nightrate.models.regressors import Method, Regressor, Scores, fit, fit_each
+from nightrate.models.regressors import Method, Regressor, Scores, fit, fit_each, score_each
 from nightrate.models.trees import Trees
 from nightrate.operators.splitting import fold_number
 from nightrate.runtime import map_concurrently
@@ -75,8 +75,7 @@ def sweep_feature_counts(
     """Score ``method`` on the top features of ``ranker`` for each count, smallest first."""
     ordered = sorted(counts)
     chosen = [ranker.top_features(count) for count in ordered]
-    models = fit_each(method, train, chosen)
-    scores = map_concurrently(train.rows.sparkSession, lambda one: one.score(validation), models)
+    scores = score_each(fit_each(method, train, chosen), validation)
     return list(map(SweepStep, ordered, chosen, scores))
 
 

@@ -214,3 +214,13 @@ def test_the_first_highest_score_wins_even_if_negative():
     scores = [[None, None], [-3.0, None], [-1.0, -3.0], [-2.0, None]]
     trials = [selection.Trial(Ridge(), [{"r2": r2} for r2 in folds]) for folds in scores]
     assert selection.best_trial(trials) is trials[2]
+
+
+def test_a_sweep_scores_its_models_together_as_each_would_alone(train, unseen):
+    ranker = fit(BOOSTING, train)
+    with mock.patch.object(type(ranker), "score", side_effect=AssertionError("a pass per model")):
+        steps = selection.sweep_feature_counts(BOOSTING, train, unseen, ranker, [9, 1, 2])
+    assert [step.count for step in steps] == [1, 2, 9]
+    for step in steps:
+        alone = fit(BOOSTING, train, step.features).score(unseen)
+        assert step.scores == pytest.approx(alone, rel=1e-12)
