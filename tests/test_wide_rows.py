@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from nightrate.operators.splitting import TWO_WAY
 from nightrate.plans.pricing.dataset import Inputs
+from nightrate.plans.restaurants.transforms import Surroundings
 from nightrate.runtime import METHOD_LIMIT
 from nightrate.settings import DEFAULTS
+from nightrate.sources.inputs import read_table
 from nightrate.sources.workspace import Workspace
 
 
@@ -17,3 +20,11 @@ def test_a_run_limits_generated_methods_unless_the_session_does(spark, tiny_data
         session.conf.set(METHOD_LIMIT, given)
     Inputs(Workspace(session, None), tiny_data, DEFAULTS)
     assert session.conf.get(METHOD_LIMIT) == expected
+
+
+def test_a_session_that_only_applies_a_recipe_limits_them_too(spark, tiny_data):
+    recipe = Inputs(Workspace(spark, None), tiny_data, DEFAULTS).feature_table(TWO_WAY).recipe
+    session = spark.newSession()
+    surroundings = Surroundings(read_table(session, tiny_data, "restaurants"), DEFAULTS.radius_km)
+    recipe.transform(read_table(session, tiny_data, "new_listings"), surroundings, DEFAULTS)
+    assert session.conf.get(METHOD_LIMIT) == "8000"
