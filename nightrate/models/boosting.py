@@ -21,6 +21,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -114,7 +115,7 @@ def boost(
 
     starts = {number: growth.start for number, growth in running.items()}
     costs = {n: one.fit.method.iterations * one.fit.method.depth for n, one in running.items()}
-    with closing(_Residuals(train, starts, costs)) as residuals:
+    with closing(_Residuals(train, starts, costs, n_folds)) as residuals:
         while running:
             orders = {number: growth.order() for number, growth in running.items()}
             decisions = residuals.run_pass(orders)
@@ -252,7 +253,9 @@ class _Residuals:
     per fit and pass, so the more fits there are to share out, the fewer partitions the rows get.
     """
 
-    def __init__(self, train: Matrix, starts: Mapping[int, int], costs: Mapping[int, int]):
+    def __init__(
+        self, train: Matrix, starts: Mapping[int, int], costs: Mapping[int, int], n_folds: int = 1
+    ):
         self._spark = train.rows.sparkSession
         self._context = self._spark.sparkContext
         blocks, n_cores = train.binned.blocks, self._context.defaultParallelism
@@ -264,7 +267,7 @@ class _Residuals:
         spare = min(n_cores // self._n_parts, len(starts))
         self._n_groups = max(math.ceil(len(starts) / FITS_PER_TASK), spare)
         self._group_of = _balanced(costs, self._n_groups)
-        blocks = _dealt(blocks, self._n_parts).mapPartitions(joined)
+        blocks = _dealt(blocks, self._n_parts).mapPartitions(partial(joined, n_folds=n_folds))
 
         def begin(group: int) -> RDD:
             own = {fit: start for fit, start in starts.items() if self._group_of[fit] == group}

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import cache
+from functools import cache, partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -29,8 +30,15 @@ TALLIED_ROWS = 65_535
 # The rows of an id are tallied as one if at most this many splits can tell any such rows apart.
 MOST_PARTING_SPLITS = 16
 
-# The binary digits of every byte, highest first.
-_DIGITS = np.unpackbits(np.arange(256, dtype=np.uint8)[None], axis=0).astype(float)
+# How many candidates are tallied at once, and the binary digits of all their turns, highest first.
+_MOST_DIGITS = 9
+_DIGITS = (np.arange(1 << _MOST_DIGITS) >> np.arange(_MOST_DIGITS)[::-1, None] & 1).astype(float)
+
+# A position, and the lowest and the highest of its bins that go right.
+Split = tuple[int, int, int]
+
+# From some splits to a number for each row or run, with a binary digit per split.
+Turns = Callable[[Sequence[Split]], np.ndarray]
 
 # Rows by column: ``bins`` has one line per position, beside ``labels`` and ``fold_hashes``.
 Block = SimpleNamespace
@@ -85,17 +93,17 @@ def unpack(row: tuple[bytes]) -> Block:
     return Block(**np.load(io.BytesIO(row[0])))
 
 
-def joined(blocks: Iterable[Block]) -> Iterator[Runs]:
-    """The rows of the blocks as runs, up to ``TALLIED_ROWS`` at a time."""
+def joined(blocks: Iterable[Block], n_folds: int = 1) -> Iterator[Runs]:
+    """The rows of the blocks as runs, up to ``TALLIED_ROWS`` at a time and ordered by fold."""
     waiting, n_rows = [], 0
     for block in blocks:
         if waiting and n_rows + len(block.labels) > TALLIED_ROWS:
-            yield _runs(stacked(waiting))
+            yield _runs(stacked(waiting), n_folds)
             waiting, n_rows = [], 0
         waiting.append(block)
         n_rows += len(block.labels)
     if waiting:
-        yield _runs(stacked(waiting))
+        yield _runs(stacked(waiting), n_folds)
 
 
 def stacked(blocks: Sequence[Block]) -> Block:
@@ -117,13 +125,21 @@ def advance(
 def tally_blocks(
     blocks: Iterable[tuple[Runs, Mapping[int, np.ndarray]]], orders: Mapping[int, Order]
 ) -> Iterable[tuple[int, Tally]]:
-    """One tally per fit over all the blocks of a task."""
+    """One tally per fit over all the blocks of a task.
+
+    The folds of one model draw the same candidates, so those are applied once for all of them.
+    """
     totals: dict[int, Tally] = {}
     for block, residuals in blocks:
         rows = _Rows(block.bins, block.parting, block.sizes)
+        alike = defaultdict(list)
         for fit in residuals.keys() & orders.keys():
-            found = _tally(rows, block.fold_hashes, residuals[fit], orders[fit])
-            totals[fit] = add(totals[fit], found) if fit in totals else found
+            alike[tuple(drawn.tobytes() for _, drawn in orders[fit].growing)].append(fit)
+        for fits in alike.values():
+            known = cache(rows.run_turns) if len(fits) > 1 else None
+            for fit in fits:
+                found = _tally(rows, block.fold_hashes, residuals[fit], orders[fit], known)
+                totals[fit] = add(totals[fit], found) if fit in totals else found
     return totals.items()
 
 
@@ -159,9 +175,10 @@ def decide(
         yield fit, Decision(errors=total.errors, chosen=chosen, values=values, sizes=sizes)
 
 
-def _runs(block: Block) -> Runs:
+def _runs(block: Block, n_folds: int) -> Runs:
     """Neighbouring rows with one fold hash form a run, unless such rows differ in too much."""
-    bins, hashes = block.bins, block.fold_hashes
+    by_fold = np.argsort(block.fold_hashes % n_folds, kind="stable")
+    bins, hashes = block.bins.take(by_fold, axis=1), block.fold_hashes[by_fold]
     continues = hashes[1:] == hashes[:-1]
     parting = np.flatnonzero(((bins[:, 1:] != bins[:, :-1]) & continues).any(axis=1)).tolist()
     if bins[parting].max(axis=1).sum() > MOST_PARTING_SPLITS:
@@ -171,7 +188,7 @@ def _runs(block: Block) -> Runs:
         bins=bins.take(firsts, axis=1),
         fold_hashes=hashes[firsts],
         sizes=_narrowed(np.diff(firsts, append=len(hashes))),
-        labels=block.labels,
+        labels=block.labels[by_fold],
         parting={position: bins[position] for position in parting},
     )
 
@@ -187,22 +204,22 @@ class _Rows:
 
     def only(self, is_kept: np.ndarray) -> _Rows:
         """The rows of some of the runs."""
-        runs, rows = np.flatnonzero(is_kept), np.flatnonzero(is_kept[self.run_of])
-        parting = {position: line[rows] for position, line in self.parting.items()}
-        return _Rows(self._bins.take(runs, axis=1, mode="wrap"), parting, self.sizes[runs])
+        runs, rows = _picker(is_kept), _picker(is_kept[self.run_of])
+        parting = {position: rows(line) for position, line in self.parting.items()}
+        return _Rows(runs(self._bins), parting, runs(self.sizes))
 
-    def is_parted_by(self, splits: np.ndarray) -> bool:
-        return not self.parting.keys().isdisjoint(splits["position"].tolist())
+    def is_parted_by(self, splits: Sequence[Split]) -> bool:
+        return any(position in self.parting for position, _, _ in splits)
 
     def by_run(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.run_of, weights)
 
-    def run_turns(self, splits: np.ndarray) -> np.ndarray:
+    def run_turns(self, splits: Sequence[Split]) -> np.ndarray:
         """For each run, a binary digit per split: 1 if it goes right, 0 if left or it may part."""
         if len(splits) > 8:
             return self.run_turns(splits[:-8]).astype(np.uint16) * 256 + self.run_turns(splits[-8:])
         found = np.zeros(len(self.sizes), np.uint8)
-        for position, low, high in splits.tolist():
+        for position, low, high in splits:
             found += found
             line, top = self._lines[position], self._tops[position]
             if position in self.parting:
@@ -213,10 +230,10 @@ class _Rows:
                 found += (line >= low if high >= top else _within(line, low, high)).view(np.uint8)
         return found
 
-    def turns(self, splits: np.ndarray) -> np.ndarray:
+    def turns(self, splits: Sequence[Split]) -> np.ndarray:
         """For each row, a binary digit per split, which is 1 if it goes right."""
         found = self.run_turns(splits).take(self.run_of, mode="wrap")
-        for digit, (position, low, high) in enumerate(reversed(splits.tolist())):
+        for digit, (position, low, high) in enumerate(reversed(splits)):
             if position in self.parting:
                 found += _within(self.parting[position], low, high).astype(found.dtype) * 2**digit
         return found
@@ -225,7 +242,7 @@ class _Rows:
         """What all trees of the ``batches`` add to each row."""
         to_rows, to_runs = np.zeros(len(self.run_of)), np.zeros(len(self.sizes))
         for batch, values in batches:
-            for splits, added in zip(batch, values.astype(float)):
+            for splits, added in zip(batch.tolist(), values.astype(float)):
                 if self.is_parted_by(splits):
                     to_rows += added.take(self.turns(splits), mode="wrap")
                 else:
@@ -237,14 +254,24 @@ def _within(line: np.ndarray, low: int, high: int) -> np.ndarray:
     return (line >= low) & (line <= high)
 
 
-def _tally(rows: _Rows, fold_hashes: np.ndarray, residuals: np.ndarray, order: Order) -> Tally:
+def _picker(is_kept: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Cuts the last axis of arrays to what is kept, quickly if that lies in few stretches."""
+    ends = np.flatnonzero(np.diff(is_kept, prepend=False, append=False)).tolist() or [0, 0]
+    stretches = list(map(slice, ends[::2], ends[1::2]))
+    return lambda array: np.concatenate([array[..., one] for one in stretches], axis=-1)
+
+
+def _tally(
+    rows: _Rows, fold_hashes: np.ndarray, residuals: np.ndarray, order: Order, known: Turns | None
+) -> Tally:
+    """One fit's tally. If given, ``known`` has the turns of its candidates in all folds."""
     is_held_out, errors = fold_hashes % order.n_folds == order.fold, []
     n_scored = len(order.added) - order.n_unscored
     if is_held_out.any():
         held_out, is_fitted = rows.only(is_held_out), ~is_held_out[rows.run_of]
         left = residuals[~is_fitted] - held_out.added_by(order.added[:n_scored])
         for batch, values in order.added[n_scored:]:
-            for splits, added in zip(batch, values.astype(float)):
+            for splits, added in zip(batch.tolist(), values.astype(float)):
                 left -= added.take(held_out.turns(splits), mode="wrap")
                 errors.append(np.square(left).sum())
         rows, residuals = rows.only(~is_held_out), residuals[is_fitted]
@@ -255,7 +282,9 @@ def _tally(rows: _Rows, fold_hashes: np.ndarray, residuals: np.ndarray, order: O
     leaves, pairs, shared = np.zeros((2, 0, 0)), np.zeros(0, np.int32), np.zeros(0, np.uint8)
     if order.complete is not None:
         leaves, pairs, shared = _leaf_totals(rows, residuals, order.complete)
-    histograms = _histograms(rows, residuals, order.growing)
+    fitted = _picker(~is_held_out)
+    turns = rows.run_turns if known is None else lambda group: fitted(known(group))
+    histograms = _histograms(rows, residuals, order.growing, turns)
     return Tally(
         errors=np.array(errors), histograms=histograms, leaves=leaves, pairs=pairs, shared=shared
     )
@@ -263,14 +292,14 @@ def _tally(rows: _Rows, fold_hashes: np.ndarray, residuals: np.ndarray, order: O
 
 def _leaf_totals(rows: _Rows, residuals: np.ndarray, batch: np.ndarray) -> tuple[np.ndarray, ...]:
     """The ``leaves``, ``pairs`` and ``shared`` of a tally."""
-    n_trees, n_leaves = len(batch), 1 << batch.shape[1]
-    is_parted = list(map(rows.is_parted_by, batch))
+    n_trees, n_leaves, splits = len(batch), 1 << batch.shape[1], batch.tolist()
+    is_parted = list(map(rows.is_parted_by, splits))
     sizes = {True: None, False: rows.sizes.astype(float)}
     sums = {True: residuals, False: rows.by_run(residuals)}
 
     @cache
     def leaves_of(tree: int, by_row: bool) -> np.ndarray:
-        return (rows.turns if by_row else rows.run_turns)(batch[tree])
+        return (rows.turns if by_row else rows.run_turns)(splits[tree])
 
     leaves = np.zeros((2, n_trees, n_leaves))
     pairs, shared = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
@@ -296,65 +325,81 @@ def _narrowed(counts: np.ndarray) -> np.ndarray:
 
 
 def _histograms(
-    rows: _Rows, residuals: np.ndarray, batches: Sequence[tuple[np.ndarray, np.ndarray]]
+    rows: _Rows,
+    residuals: np.ndarray,
+    batches: Sequence[tuple[np.ndarray, np.ndarray]],
+    run_turns: Turns,
 ) -> list[np.ndarray]:
     """Per batch, row counts and residual sums by tree, candidate and node.
 
     A first line has all rows. One sum gives both figures, with the count in its low digits, as
     long as a double holds it exactly.
     """
-    digits = len(residuals).bit_length()
+    digits, sums = len(residuals).bit_length(), partial(_sums, rows, batches, run_turns)
     largest_sum = (np.abs(residuals).sum() + abs(residuals.sum())) / 2
     if largest_sum + 1 < 2 ** (53 - digits):
-        packed = (one.astype(np.int64) for one in _sums(rows, residuals * 2**digits + 1, batches))
+        packed = (one.astype(np.int64) for one in sums(residuals * 2**digits + 1))
         found = ((one & (2**digits - 1), one >> digits) for one in packed)
     else:
-        found = zip(*(_sums(rows, one, batches) for one in (np.ones(len(residuals)), residuals)))
+        found = zip(sums(np.ones(len(residuals))), sums(residuals))
     return [np.array(both, float) for both in found]
 
 
 def _sums(
-    rows: _Rows, weights: np.ndarray, batches: Sequence[tuple[np.ndarray, np.ndarray]]
+    rows: _Rows,
+    batches: Sequence[tuple[np.ndarray, np.ndarray]],
+    run_turns: Turns,
+    weights: np.ndarray,
 ) -> list[np.ndarray]:
-    """Per batch, the ``_sums_right`` of each tree; by run, unless its splits part the runs."""
-    run_weights = rows.by_run(weights)
+    """Per batch, the ``_sums_right`` of each tree.
 
-    @cache
-    def sent_right(position: int, low: int, high: int) -> np.ndarray:
-        return rows.by_run(weights * _within(rows.parting[position], low, high))
+    They are taken by run, once for each side of a split that parts the runs. Only a tree with
+    several such splits is tallied by row.
+    """
 
-    def of_tree(splits: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        n_nodes = 1 << len(splits)
-        if rows.is_parted_by(splits):
+    @cache
+    def weights_on(*sides: tuple[Split, bool]) -> np.ndarray:
+        kept = weights
+        for (position, low, high), is_right in sides:
+            kept = kept * (_within(rows.parting[position], low, high) == is_right)
+        return rows.by_run(kept)
+
+    def of_tree(splits: list[Split], candidates: list[Split]) -> np.ndarray:
+        n_nodes, turns = 1 << len(splits), cache(run_turns)
+
+        def of_runs(nodes: np.ndarray, *sides: tuple[Split, bool]) -> np.ndarray:
+            found = _sums_right(nodes, n_nodes, weights_on(*sides), candidates, turns)
+            for line, candidate in enumerate(candidates, 1):
+                if candidate[0] in rows.parting:
+                    found[line] = np.bincount(nodes, weights_on(*sides, (candidate, True)), n_nodes)
+            return found
+
+        parted = [one for one in enumerate(reversed(splits)) if one[1][0] in rows.parting]
+        if len(parted) > 1:
             return _sums_right(rows.turns(splits), n_nodes, weights, candidates, rows.turns)
         nodes = rows.run_turns(splits)
-        found = _sums_right(nodes, n_nodes, run_weights, candidates, rows.run_turns)
-        for line, candidate in enumerate(candidates.tolist(), 1):
-            if candidate[0] in rows.parting:
-                found[line] = np.bincount(nodes, sent_right(*candidate), n_nodes)
-        return found
+        if not parted:
+            return of_runs(nodes)
+        [(digit, split)] = parted
+        return of_runs(nodes, (split, False)) + of_runs(nodes + 2**digit, (split, True))
 
-    return [np.array(list(map(of_tree, *batch))) for batch in batches]
+    return [np.array(list(map(of_tree, own.tolist(), drawn.tolist()))) for own, drawn in batches]
 
 
 def _sums_right(
-    nodes: np.ndarray,
-    n_nodes: int,
-    weights: np.ndarray,
-    candidates: np.ndarray,
-    turns: Callable[[np.ndarray], np.ndarray],
+    nodes: np.ndarray, n_nodes: int, weights: np.ndarray, candidates: Sequence[Split], turns: Turns
 ) -> np.ndarray:
     """The weight in each node of a tree, then the part of it that each candidate sends right.
 
-    Weights are added up by their node and the turns of up to eight candidates at once. A
+    Weights are added up by their node and the turns of several candidates at once. A
     candidate's sums then follow from those cells, of which there are fewer than weights.
     """
-    most = min(max(len(weights).bit_length() - n_nodes.bit_length(), 2), 8)
+    most = min(max(len(weights).bit_length() - n_nodes.bit_length() - 1, 2), _MOST_DIGITS)
     width = math.ceil(len(candidates) / math.ceil(len(candidates) / most))
     firsts = nodes.astype(np.min_scalar_type(n_nodes << width)) * (1 << width)
     found = np.empty((1 + len(candidates), n_nodes))
     for at in range(0, len(candidates), width):
-        group = candidates[at : at + width]
+        group = tuple(candidates[at : at + width])
         sums = np.bincount(firsts + turns(group), weights, n_nodes << width).reshape(n_nodes, -1)
         found[1 + at : 1 + at + width] = _DIGITS[-len(group) :, : 1 << width] @ sums.T
     found[0] = sums.sum(axis=1)

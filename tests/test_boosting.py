@@ -129,6 +129,32 @@ def test_histograms_are_exact_however_large_the_residuals(largest):
     assert len(runs) == 2 and np.array_equal(tally.histograms[0], expected)
 
 
+@pytest.mark.parametrize("positions", [(1, 2), (0, 1), (1, 0), (0, 0)])
+def test_folds_apply_their_common_candidates_once_and_tally_them_exactly(positions):
+    random, hashes = np.random.default_rng(3), np.arange(200).repeat(3)
+    bins = random.integers(0, 3, (4, 200), np.uint8).repeat(3, axis=1)
+    bins[0] = np.arange(len(hashes)) % 3
+    labels = random.integers(-99, 99, len(hashes)).astype(float)
+    splits, drawn = [(positions[0], 1, 2), (positions[1], 2, 2)], [(3, 1, 2), (0, 1, 1), (2, 1, 2)]
+    batch = [np.array([tests], boosting._TEST) for tests in (splits, drawn)]
+    common = {"n_folds": 3, "added": [], "n_unscored": 0, "growing": [batch], "complete": None}
+    orders = {fold: tallies.Order(fold=fold, **common) for fold in range(3)}
+    [runs] = tallies.joined([tallies.Block(bins=bins, labels=labels, fold_hashes=hashes)])
+
+    run_turns = tallies._Rows.run_turns
+    with mock.patch.object(tallies._Rows, "run_turns", autospec=True, side_effect=run_turns) as spy:
+        found = dict(tallies.tally_blocks([(runs, dict.fromkeys(orders, runs.labels))], orders))
+
+    first, second, *sides = ((bins[at] >= lo) & (bins[at] <= hi) for at, lo, hi in splits + drawn)
+    for fold in orders:
+        kept = [side & (hashes % 3 != fold) for side in (True, *sides)]
+        sums = [[[np.bincount(2 * first + second, on * one) for on in kept]] for one in (1, labels)]
+        assert np.array_equal(found[fold].histograms[0], sums)
+    # A tree that parts the rows of an id twice is tallied by row, in each fold by itself.
+    applied = [call for call in spy.call_args_list if len(call.args[1]) == len(drawn)]
+    assert len(applied) == (len(orders) if positions == (0, 0) else 1)
+
+
 def test_many_fits_share_fewer_partitions_and_change_no_tree(train, trees):
     scattered = replace(train, rows=train.rows.repartition(5))
     alike = dict.fromkeys(range(4), 1)
