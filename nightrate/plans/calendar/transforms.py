@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nightrate.functions.dates import season_flag, weekend_flag
-from nightrate.functions.parsing import flag, is_date, money
+from nightrate.functions.parsing import flag, is_date, iso_date, money, quick_money
 from nightrate.functions.sql import as_rows, record
 from nightrate.operators.columns import aggregate, derive, project
 from nightrate.operators.joins import lookup_join, measure
@@ -121,8 +121,14 @@ def listing_seasons(calendar: DataFrame, summer_weeks: tuple[int, int]) -> DataF
         total = f"coalesce(sum(cents) {only}, 0) + {gaps} * avg(cents)"
         return f"try_divide({total}, count(*) {only}) / 100"
 
+    # A filter would read every date a second time, so rows without one are blanked instead.
+    typed = derive(calendar, date=iso_date("date"), price=quick_money("price"))
     totals = aggregate(
-        derive(add_date_features(nights(calendar), summer_weeks), cents=_CENTS),
+        derive(
+            add_date_features(typed, summer_weeks),
+            available=f"IF(date IS NULL, NULL, {flag('available')})",
+            cents=f"IF(date IS NULL, NULL, {_CENTS})",
+        ),
         "listing_id",
         occupancy="avg(available)",
         n_priced="count(cents)",

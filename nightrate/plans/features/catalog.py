@@ -101,7 +101,9 @@ def pack(table: DataFrame, categories: Categories, /, *kept: str, **derived: str
 
 def incomplete(table: DataFrame, keep: Sequence[str], numbers: Sequence[str]) -> DataFrame:
     """One row per table row and each of the ``numbers`` that it lacks, as ``column_name``."""
-    return project(table, *keep, column_name=f"explode({null_names(numbers)})")
+    # Listing a row's gaps costs far more than finding that it has none.
+    with_gaps = table.where(f"NOT ({all_filled(numbers)})")
+    return project(with_gaps, *keep, column_name=f"explode({null_names(numbers)})")
 
 
 def left_out(table: DataFrame) -> DataFrame:

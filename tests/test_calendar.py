@@ -85,6 +85,24 @@ def test_seasons_take_one_scan_and_one_shuffle(spark, tiny_data):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_seasons_read_each_date_once_and_match_no_pattern(spark, tiny_data):
+    calendar = read_table(spark, tiny_data, "calendar")
+    plan = plan_of(transforms.listing_seasons(calendar, DEFAULTS.summer_weeks))
+    assert (plan.count("try_cast(date"), plan.count("RLIKE")) == (1, 0)
+
+
+def test_rows_without_a_readable_date_count_in_no_season(spark):
+    # The broken dates are made up for the test.
+    broken = ("2016-02-30", "2016-1-04", "2016-01-04T00", "", None)
+    sound = [night(1, day, price) for day, price in zip(PERIOD_NIGHTS, ["$10.00", None, "$30.50"])]
+    mixed = sound + [night(owner, day, "$999.00") for owner in (1, 2) for day in broken]
+    expected, found = (
+        transforms.listing_seasons(table(spark, "calendar", rows), DEFAULTS.summer_weeks).collect()
+        for rows in (sound, mixed)
+    )
+    assert found == expected and [row.price_weekend for row in found] == [20.25]
+
+
 def test_the_peak_may_wrap_and_ties_go_to_the_first_week(spark):
     mondays = {week: str(date.fromisocalendar(2015, week, 1)) for week in range(1, 54)}
     rows = [night(1, day, "$1" if 7 <= week <= 46 else "$3") for week, day in mondays.items()]

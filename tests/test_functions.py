@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -40,6 +41,14 @@ def test_readers_accept_only_the_exact_form(spark, reader, readable, unreadable)
     assert_maps(spark, reader("x"), readable | dict.fromkeys([*unreadable, None]))
 
 
+def test_quick_money_agrees_with_the_pattern_on_all_near_misses(spark):
+    # Made up for the test: every short amount over the characters that a cast treats specially.
+    amounts = ("".join(one) for size in range(5) for one in product("09.,eE-+ dx\n", repeat=size))
+    texts = [f"${one}" for one in (*amounts, "0x1p3", "0X1P3", "NaN", "inf", "1٥1", "9" * 400)]
+    rows = frame(spark, "x string", [(one,) for one in (*texts, "E85", "x7", "€8.5", "", None)])
+    assert_rows(rows.where(f"NOT {parsing.quick_money('x')} <=> {parsing.money('x')}"), [])
+
+
 def test_only_a_bare_t_is_true(spark):
     assert_maps(spark, parsing.flag("x"), {"t": 1, "f": 0, "T": 0, "true": 0, "t ": 0, None: 0})
 

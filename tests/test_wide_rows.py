@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from nightrate.operators.splitting import TWO_WAY
+from nightrate.plans.features import catalog
 from nightrate.plans.pricing.dataset import Inputs
 from nightrate.plans.restaurants.transforms import Surroundings
 from nightrate.runtime import METHOD_LIMIT
 from nightrate.settings import DEFAULTS
 from nightrate.sources.inputs import read_table
 from nightrate.sources.workspace import Workspace
+from tests.compare import assert_rows, plan_of
 
 
 @pytest.mark.parametrize(("given", "expected"), [(None, "8000"), ("20000", "20000")])
@@ -28,3 +30,10 @@ def test_a_session_that_only_applies_a_recipe_limits_them_too(spark, tiny_data):
     surroundings = Surroundings(read_table(session, tiny_data, "restaurants"), DEFAULTS.radius_km)
     recipe.transform(read_table(session, tiny_data, "new_listings"), surroundings, DEFAULTS)
     assert session.conf.get(METHOD_LIMIT) == "8000"
+
+
+def test_only_rows_with_a_gap_have_their_gaps_listed(spark):
+    rows = spark.range(3).selectExpr("id", "nullif(id, 1) AS beds", "IF(id = 0, 1, NULL) AS rooms")
+    gaps = catalog.incomplete(rows, ["id"], ["beds", "rooms"])
+    assert "Filter" in plan_of(gaps).partition("Generate")[2]
+    assert_rows(gaps, [(1, "beds"), (1, "rooms"), (2, "rooms")])
